@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_CHARACTERS = "0123456789.+-eE "
-EXACT_MONEY_TYPE = "decimal(28,8)"
-EXACT_MONEY_LIMIT = 1e20
-SHARE_SCALE = float(2**24)
+HIGH_PART_SCALE = 1e4
+LOW_PART_SCALE = 1e9
 
 
 def parse_number(text: Column) -> Column:
@@ -21,27 +20,17 @@ def parse_number(text: Column) -> Column:
     return F.when(is_decimal & (F.abs(value) < math.inf), value)
 
 
-def money_sum(amount: Column) -> Column:
-    """Aggregate: the sum of double amounts, taken in decimal so that it is repeatable. Nulls count as 0.
+def repeatable_sum(value: Column) -> Column:
+    """Aggregate: a sum of doubles that is the same to the last bit in any row order. Nulls count as 0.
 
-    Amounts too large for the decimal type are added as doubles, so a mistyped price neither stops the
-    job nor vanishes.
+    Each value is split into its first 4 and its next 9 decimal places. Both parts are whole numbers, which
+    doubles add without error. Unlike decimal arithmetic this is as fast as a plain sum, and where a total
+    grows too large for it, it only loses its last bits instead of overflowing.
     """
-    exact = F.sum(amount.try_cast(EXACT_MONEY_TYPE)).cast("double")
-    oversized = F.sum(F.when(F.abs(amount) >= EXACT_MONEY_LIMIT, amount))
-    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(oversized, F.lit(0.0))
-
-
-def share_sum(share: Column) -> Column:
-    """Aggregate: a repeatable sum of values between 0 and 1, each taken to 48 binary places.
-
-    The places are added as two integers, which is much cheaper than decimal arithmetic and leaves room
-    for 500 billion rows per group.
-    """
-    scaled = share * SHARE_SCALE
-    high = F.floor(scaled)
-    low = F.floor((scaled - high) * SHARE_SCALE + 0.5)
-    return (F.sum(high) + F.sum(low) / SHARE_SCALE) / SHARE_SCALE
+    scaled = value * HIGH_PART_SCALE
+    high = F.rint(scaled)
+    low = F.rint((scaled - high) * LOW_PART_SCALE)
+    return F.coalesce((F.sum(high) + F.sum(low) / LOW_PART_SCALE) / HIGH_PART_SCALE, F.lit(0.0))
 
 
 def sales_sum(gross_sales: Column | str = "gross_sales") -> Column:

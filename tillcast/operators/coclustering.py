@@ -9,6 +9,7 @@ joined. An epoch is one pass over the cached rows, which returns three sums per
 Those are enough to move the items and to compute the next shifts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.hashing import random_group
 from tillcast.functions.literals import constant
-from tillcast.functions.numbers import clip_to_unit, share_sum
+from tillcast.functions.numbers import clip_to_unit, repeatable_sum
 from tillcast.operators.frames import evaluate_once
-from tillcast.runtime import cached
+from tillcast.runtime import cached, task_count
 
 CUSTOMER_CLUSTERS = 3
 ITEM_CLUSTERS = 3
 EPOCHS = 20
+MIN_CUSTOMERS_PER_TASK = 10_000
 
 MATRIX = "array<array<double>>"
 
@@ -101,18 +103,26 @@ class _Tally(NamedTuple):
     customer_means: np.ndarray
 
 
-def _tally(customers: DataFrame, cluster: Column, shape: tuple[int, int]) -> _Tally:
-    cells = (
-        customers.select(cluster.alias("cluster"), "customer_mean", "rates")
-        .select("cluster", "customer_mean", F.inline("rates"))
-        .groupBy("cluster", "slot")
-        .agg(F.count("*"), share_sum(F.col("rate")), share_sum(F.col("customer_mean")))
-        .collect()
-    )
-    sums = np.zeros((len(_Tally._fields), *shape))
-    for customer_cluster, slot, *values in cells:
-        sums[:, customer_cluster, slot] = values
-    return _Tally(*sums)
+def _tallier(customers: DataFrame, shape: tuple[int, int]) -> Callable[[np.ndarray | None], _Tally]:
+    """One pass over the customers, in the clusters that the given shifts favour or else in their ``start``.
+
+    The expressions are built once, so an epoch only swaps one literal.
+    """
+    best_cluster, each_rate = _best_cluster(F.col("shifts")), F.inline("rates")
+    sums = [F.count("*"), repeatable_sum(F.col("rate")), repeatable_sum(F.col("customer_mean"))]
+
+    def tally(shifts: np.ndarray | None) -> _Tally:
+        if shifts is None:
+            placed = customers.withColumnRenamed("start", "cluster")
+        else:
+            placed = customers.withColumn("shifts", constant(shifts.tolist(), MATRIX)).withColumn("cluster", best_cluster)
+        cells = placed.select("cluster", "customer_mean", each_rate).groupBy("cluster", "slot").agg(*sums).collect()
+        table = np.zeros((len(sums), *shape))
+        for cluster, slot, *values in cells:
+            table[:, cluster, slot] = values
+        return _Tally(*table)
+
+    return tally
 
 
 class _Means:
@@ -152,7 +162,7 @@ def fit_coclustering(
     cluster per side the estimate is the customer's mean plus the item's mean minus the overall mean.
 
     Args:
-        customers: One row per ``customer_id``.
+        customers: One row per ``customer_id``. It is read twice, so it should be materialized.
         rates: An array of the ``slot`` and ``rate`` of the customer's rated items. Others are missing, not 0.
         slots: The length of the menu.
         customer_k: The number of customer clusters.
@@ -160,17 +170,17 @@ def fit_coclustering(
         epochs: How often to move both sides. Epochs that could change nothing any more are skipped.
         seed: Picks the start.
     """
-    shape = (customer_k, slots)
     item_clusters = np.random.default_rng(seed).integers(item_k, size=slots)
     start = random_group(customer_k, seed, "customer_id").alias("start")
     rated = _with_means(customers, rates).where(F.size("rates") > 0).select("rates", "customer_mean", start)
-    with cached(rated) as rows:
-        customer_count = rows.count()
-        tally = _tally(rows, F.col("start"), shape)
+    customer_count = rated.count()
+    with cached(rated.coalesce(task_count(customers.sparkSession, customer_count, MIN_CUSTOMERS_PER_TASK))) as rows:
+        tally_under = _tallier(rows, (customer_k, slots))
+        tally = tally_under(None)
         placing = means = _Means(tally, item_clusters, item_k)
         for _ in range(epochs):
             placing = means
-            tally = _tally(rows, _best_cluster(constant(placing.shifts.tolist(), MATRIX)), shape)
+            tally = tally_under(placing.shifts)
             previous_clusters, item_clusters = item_clusters, placing.best_item_clusters(tally)
             means = _Means(tally, item_clusters, item_k)
             if np.array_equal(previous_clusters, item_clusters) and np.array_equal(placing.shifts, means.shifts):

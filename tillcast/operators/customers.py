@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.classes import NO_RETURN_DAYS, horizon_class
 from tillcast.functions.literals import constant
-from tillcast.functions.numbers import money_sum
+from tillcast.functions.numbers import repeatable_sum
 from tillcast.operators.lines import is_history
 
 REVENUE_DECIMALS = 4
@@ -33,7 +33,7 @@ def frequency() -> Column:
 
 def revenue() -> Column:
     """Aggregate: price times quantity, summed. Refunds lower it, and lines without a price add nothing."""
-    return F.round(money_sum(F.col("spend")), REVENUE_DECIMALS).alias("revenue")
+    return F.round(repeatable_sum(F.col("spend")), REVENUE_DECIMALS).alias("revenue")
 
 
 def purchase_dates() -> Column:
@@ -44,7 +44,7 @@ def purchase_dates() -> Column:
 def purchase_days(purchases: DataFrame) -> DataFrame:
     """Purchases added up per customer and day. The summaries below take these in place of single purchases."""
     return purchases.groupBy("customer_id", "order_date").agg(
-        F.sum("line_rows").alias("line_rows"), money_sum(F.col("spend")).alias("spend")
+        F.sum("line_rows").alias("line_rows"), repeatable_sum(F.col("spend")).alias("spend")
     )
 
 

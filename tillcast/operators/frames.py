@@ -38,6 +38,9 @@ def with_global_rank(frame: DataFrame, order: Sequence[Column], name: str = "ran
 
 
 def count_cells(rows: DataFrame, cells: DataFrame, name: str) -> DataFrame:
-    """Count ``rows`` by the columns of ``cells``, giving 0 to each listed cell that has none."""
-    counted = rows.select(*cells.columns, F.lit(1).alias(name))
-    return counted.unionByName(cells.withColumn(name, F.lit(0))).groupBy(*cells.columns).agg(F.sum(name).alias(name))
+    """Count ``rows`` by the columns of a small grid of ``cells``, giving 0 to each cell that has none.
+
+    The result is one partition, so further steps on it need no shuffle.
+    """
+    counted = rows.select(*cells.columns, F.lit(1).alias(name)).unionByName(cells.withColumn(name, F.lit(0)))
+    return counted.groupBy(*cells.columns).agg(F.sum(name).alias(name)).coalesce(1)

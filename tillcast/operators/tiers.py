@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.classes import value_segment
 from tillcast.functions.literals import constant
-from tillcast.functions.numbers import money_sum
+from tillcast.functions.numbers import repeatable_sum
 
 TIERS = 3
 MAX_PASSES = 50
@@ -51,7 +51,7 @@ def _histograms(frame: DataFrame, anchors: dict[str, list[float]]) -> dict[str,
         frame.select(F.posexplode(values).alias("measure", "value"))
         .where(F.abs("value") < np.inf)
         .groupBy("measure", F.transform(own_anchors, log_distance).alias("bin"))
-        .agg(F.min("value"), F.max("value"), F.count("*"), money_sum(F.col("value")))
+        .agg(F.min("value"), F.max("value"), F.count("*"), repeatable_sum(F.col("value")))
         .drop("bin")
         .collect()
     )
@@ -146,6 +146,6 @@ def tier_profiles(segments: DataFrame) -> DataFrame:
             F.count("*").alias("customers"),
             F.min("v").alias("min_value"),
             F.max("v").alias("max_value"),
-            (money_sum(F.col("v")) / F.count("*")).alias("mean_value"),
+            (repeatable_sum(F.col("v")) / F.count("*")).alias("mean_value"),
         )
     )
