@@ -53,5 +53,5 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
-        assert actual.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        assert actual.dtypes == list(zip(expected.columns, [SPARK_TYPE_NAMES.get(kind, kind) for kind in types]))
         assert_rows(actual, expected.fetchall())

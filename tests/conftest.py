@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.shop import Shop, untidy_shop
+from tests.brute_force import Run
+from tests.shop import RUN_DATE, Shop, untidy_shop
+from tillcast.operators.recommender import Fit, fit_recommender
 from tillcast.session import build_session
+from tillcast.settings import Settings
 from tillcast.sources.tables import Tables
 
 
@@ -49,3 +52,19 @@ def shop_dir(shop: Shop, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def shop_tables(spark: SparkSession, shop_dir: str) -> Tables:
     return Tables.in_folder(spark, shop_dir)
+
+
+@pytest.fixture(scope="session")
+def shop_fit(shop_tables: Tables) -> Fit:
+    return fit_recommender(shop_tables.lines, shop_tables.traits, Settings(RUN_DATE))
+
+
+@pytest.fixture(scope="session")
+def shop_clusters(shop_fit: Fit) -> dict[str, int]:
+    return dict(shop_fit.products.select("item_id", "cluster_id").collect())
+
+
+@pytest.fixture(scope="session")
+def expected(shop: Shop, shop_clusters: dict[str, int]) -> Run:
+    """The shop's standard run, by brute force."""
+    return Run(shop, shop_clusters, Settings(RUN_DATE))

@@ -13,8 +13,10 @@ from tillcast.sources.schemas import FEED_COLUMNS, LINE_COLUMNS, SETTING_COLUMNS
 
 RUN_DATE = date(2022, 9, 30)
 SHARED_TOKEN = "00000000042"
-AWKWARD_TEXTS = ["", " ", "007", "7", "007 ", "a,b", 'say "hi"', "two\nlines", "back\\slash", "null", "é", "é", "😀", "ｚ"]
-NOT_NUMBERS = [None, "", " ", "NaN", "Infinity", "-inf", "N/A", "$2.49", "1,5", "1d", "2f", "0x1p3", "1e999", "\t1", "1 2"]
+AWKWARD_TEXTS = ["", " ", "007", "7", "007 ", "a,b", 'say "hi"', "two\nlines", "back\\slash", "null"]
+AWKWARD_TEXTS += ["é", "é", "\U0001f600", "ｚ"]
+NOT_NUMBERS = [None, "", " ", "NaN", "Infinity", "-inf", "N/A", "$2.49", "1,5"]
+NOT_NUMBERS += ["1d", "2f", "0x1p3", "1e999", "\t1", "1 2"]
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -114,7 +116,8 @@ def _orders(rng: random.Random, codes: list[str]) -> list[dict]:
     for order_id, (customer, day, choices) in enumerate(visits):
         daypart = rng.choice(["Breakfast", "Breakfast", "Lunch", "Lunch", "Dinner", "BREAKFAST", None])
         for line_no in range(1, rng.randint(2, 5)):
-            quantity, price = rng.choice(["1", "1", "1", "2", " 1 ", "0", "-1", "0.125", "1e1"]), rng.randint(0, 900) / 100
+            quantity = rng.choice(["1", "1", "1", "2", " 1 ", "0", "-1", "0.125", "1e1"])
+            price = rng.randint(0, 900) / 100
             ordered = line(customer, order_id, date(2022, 1, 1) + timedelta(day), rng.choice(choices), line_no)
             amounts = {"price_text": f"{price:.2f}", "gross_sales": Decimal(f"{float(quantity) * price + 0:.2f}")}
             lines.append(ordered | amounts | {"quantity_text": quantity, "daypart": daypart, "actpromoqty": 0})
@@ -148,7 +151,8 @@ def untidy_shop(seed: int = 1) -> Shop:
     lines = [row | _fault(rng) if rng.random() < 0.1 else row for row in _orders(rng, codes)]
     lines += [row | _fault(rng) for row in rng.sample(lines, 200)] + [lines[0]] * 50
     lines += [line(None, -1, "05-05", "cash only", gross_sales="90000.00"), line("007", -2, "11-11", "autumn special")]
-    lines += [line("corrected away", -3, "06-06", "I003"), line("7", -4, "02-02", "I004"), line("7", -4, "02-02", "I005", 65)]
+    lines += [line("corrected away", -3, "06-06", "I003")]
+    lines += [line("7", -4, "02-02", "I004"), line("7", -4, "02-02", "I005", line_no=65)]
     rng.shuffle(lines)
 
     corrections = [row | _fault(rng) for row in rng.sample(lines, 80) * 2]

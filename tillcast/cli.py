@@ -16,7 +16,18 @@ from tillcast.jobs.runs import run_all
 from tillcast.jobs.timing import score_next_purchase, train_next_purchase
 from tillcast.operators.classifier import Boosting
 from tillcast.operators.timing_metrics import classifier_accuracy
-from tillcast.plans import backtests, collaborative, customers, estimates, intake, live, recommendations, steps, tastes, timing
+from tillcast.plans import (
+    backtests,
+    collaborative,
+    customers,
+    estimates,
+    intake,
+    live,
+    recommendations,
+    steps,
+    tastes,
+    timing,
+)
 from tillcast.session import build_session
 from tillcast.settings import Settings, SettingsError
 from tillcast.sources.schemas import SchemaError

@@ -52,7 +52,8 @@ class DecayedWeights:
             parts = added.select("customer_id", "item_id", self._weight(F.col("order_date"), as_of).alias("weight"))
             if earlier:
                 parts = parts.unionByName(self._carried_over(earlier, added, as_of))
-            parts.groupBy("customer_id", "item_id").agg(F.sum("weight").alias("weight")).write.parquet(f"{path}/weights")
+            weights = parts.groupBy("customer_id", "item_id").agg(F.sum("weight").alias("weight"))
+            weights.write.parquet(f"{path}/weights")
 
         self._versions.publish(write, as_of.isoformat())
 

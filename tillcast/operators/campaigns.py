@@ -39,7 +39,8 @@ def item_demand(fit: Fit, predictions: DataFrame) -> DataFrame:
     slots = model.coclusters.rated_slots
     customers = fit.customers(predictions.select("customer_id", "predicted_class"))
     pairs = score_items(customers, model, slots, fit.settings.content_ratio, "predicted_class")
-    cells = [{"item_id": model.menu.items[slot], "predicted_class": one} for slot, one in product(slots, TIMING_CLASSES)]
+    items = [model.menu.items[slot] for slot in slots]
+    cells = [{"item_id": item, "predicted_class": one} for item, one in product(items, TIMING_CLASSES)]
     every_cell = literal_table(spark, cells, "item_id string, predicted_class int")
     bought = F.col("is_actual") == 1
     demand = (
@@ -59,7 +60,8 @@ def item_demand(fit: Fit, predictions: DataFrame) -> DataFrame:
 def item_exposure(fit: Fit, size: int = BASKET_SIZE) -> DataFrame:
     """Per universe item: its buyers, and the baskets that hold it as a repeat, as a new item and in first place."""
     model = fit.model
-    shown = fit.customers().select("inclusions", F.posexplode(model.ranking(fit.settings, size)).alias("position", "slot"))
+    basket = model.ranking(fit.settings, size)
+    shown = fit.customers().select("inclusions", F.posexplode(basket).alias("position", "slot"))
     placements = shown.select("slot", "position", F.map_contains_key("inclusions", F.col("slot")).alias("bought"))
     universe = model.menu.table(shown.sparkSession).select("slot", "sales_rank")
     counts = (

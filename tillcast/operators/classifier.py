@@ -78,11 +78,17 @@ def fit_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) ->
     if rows[SOON] == 0:
         logger.warning("No customer to learn from: the timing model will predict the latest class for everyone.")
     laid_out = train.repartition(task_count(spark, rows[SOON], MIN_ROWS_PER_TASK), "customer_id")
-    examples = materialize(assembler.transform(laid_out.sortWithinPartitions("customer_id")).select("label", "_features"))
+    vectors = assembler.transform(laid_out.sortWithinPartitions("customer_id"))
+    examples = materialize(vectors.select("label", "_features"))
     fits = [partial(_fit_window, examples, window, count, boosting) for window, count in rows.items() if count]
     return PipelineModel([assembler, *concurrently(spark, *fits)])
 
 
+def fit_on_train_split(features: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
+    """Learn from the customers whose ``split`` is ``"train"``."""
+    return fit_horizon_classifier(features.where(F.col("split") == "train"), boosting)
+
+
 def predict_horizon(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add the class probabilities ``p0`` to ``p2``, ``predicted_class`` and its wording, ``next_purchase``.
 

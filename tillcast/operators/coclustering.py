@@ -115,7 +115,8 @@ def _tallier(customers: DataFrame, shape: tuple[int, int]) -> Callable[[np.ndarr
         if shifts is None:
             placed = customers.withColumnRenamed("start", "cluster")
         else:
-            placed = customers.withColumn("shifts", constant(shifts.tolist(), MATRIX)).withColumn("cluster", best_cluster)
+            with_shifts = customers.withColumn("shifts", constant(shifts.tolist(), MATRIX))
+            placed = with_shifts.withColumn("cluster", best_cluster)
         cells = placed.select("cluster", "customer_mean", each_rate).groupBy("cluster", "slot").agg(*sums).collect()
         table = np.zeros((len(sums), *shape))
         for cluster, slot, *values in cells:
@@ -135,7 +136,8 @@ class _Means:
         self.items = self._mean(tally.rates.sum(axis=0), tally.counts.sum(axis=0))
         self.customer_clusters = self._mean(block_rates.sum(axis=1), block_counts.sum(axis=1))
         self.item_clusters = self._mean(block_rates.sum(axis=0), block_counts.sum(axis=0))
-        self.block_offsets = self._mean(block_rates, block_counts) - self.customer_clusters[:, None] - self.item_clusters
+        blocks = self._mean(block_rates, block_counts)
+        self.block_offsets = blocks - self.customer_clusters[:, None] - self.item_clusters
         self.shifts = self.items + self.block_offsets[:, item_clusters]
 
     def _mean(self, rates: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -129,7 +129,8 @@ def gap_stats(history: DataFrame) -> DataFrame:
     The sums are integers, so the result is the same to the last bit on every run.
     """
     count = F.size("dates") - 1
-    gaps = F.zip_with(F.slice("dates", 2, count), F.slice("dates", 1, count), lambda b, a: F.datediff(b, a).cast("long"))
+    ends, starts = F.slice("dates", 2, count), F.slice("dates", 1, count)
+    gaps = F.zip_with(ends, starts, lambda end, start: F.datediff(end, start).cast("long"))
     squares = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap * gap)
     span = F.datediff(F.array_max("dates"), F.array_min("dates")).cast("long")
     variance = F.try_divide(count * squares - span * span, count.cast("long") * (count - 1))

@@ -40,12 +40,12 @@ def assemble_features(customers: DataFrame) -> DataFrame:
     return encode_features(require_gap_history(value_segments(recency(customers))))
 
 
-def timing_features(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Features as of ``cutoff`` and the ``label`` that followed, from one scan and one shuffle of the purchases."""
-    customers = materialize(buying_rhythm(customer_history(purchases, cutoff)))
-    return next_purchase_gap(assemble_features(customers))
-
-
 def train_test_split(customers: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split``. It depends only on the customer's id, so nobody changes sides between runs."""
     return customers.withColumn("split", random_split(test_fraction, seed, "customer_id"))
+
+
+def timing_features(purchases: DataFrame, cutoff: date) -> DataFrame:
+    """Features as of ``cutoff`` with each customer's ``label`` and ``split``, from one scan and one shuffle."""
+    customers = materialize(buying_rhythm(customer_history(purchases, cutoff)))
+    return train_test_split(next_purchase_gap(assemble_features(customers)))

@@ -128,7 +128,7 @@ class Fit:
         return task_count(self.profiles.sparkSession, pairs, MIN_PAIRS_PER_TASK)
 
     def customers(self, joined_to: DataFrame | None = None) -> DataFrame:
-        """The placed profiles, spread out for scoring; if ``joined_to`` is given, only its customers, with its columns."""
+        """The placed profiles, spread out for scoring, and inner-joined to ``joined_to`` if that is given."""
         profiles = self.profiles.repartition(self.scoring_tasks, "customer_id")
         return self.model.place(profiles if joined_to is None else profiles.join(joined_to, "customer_id"))
 
@@ -176,16 +176,28 @@ def rank_recommendations(customers: DataFrame, model: Recommender, settings: Set
     return listed.select("customer_id", *described, (F.col("position") + 1).alias("rank"), "candidates")
 
 
-def score_items(customers: DataFrame, model: Recommender, slots: list[int], content_ratio: float, *keep: str) -> DataFrame:
+def score_items(
+    customers: DataFrame, model: Recommender, slots: list[int], content_ratio: float, *keep: str
+) -> DataFrame:
     """One unranked row per placed customer and item in ``slots``, with the customer's columns in ``keep``."""
     pairs = customers.withColumn("slot", F.explode(constant(slots, "array<int>")))
     return pairs.select("customer_id", *model.describe(F.col("slot"), content_ratio), *keep)
 
 
-def product_audience(customers: DataFrame, model: Recommender, item: str | None, content_ratio: float) -> DataFrame:
-    """All placed customers in order of their score for ``item``, with their ``rank``. An unrated item has none."""
-    slots = [slot for slot in model.coclusters.rated_slots if model.menu.items[slot] == item]
-    scores = score_items(customers, model, slots, content_ratio)
+def filter_new_items(pairs: DataFrame) -> DataFrame:
+    """The scored pairs whose customer never bought the item."""
+    return pairs.where(F.col("is_actual") == 0)
+
+
+def product_audience(customers: DataFrame, model: Recommender, settings: Settings) -> DataFrame:
+    """The placed customers in order of their score for ``settings.item``, with their ``rank``.
+
+    An item that nobody has a rate for has no audience.
+    """
+    slots = [slot for slot in model.coclusters.rated_slots if model.menu.items[slot] == settings.item]
+    scores = score_items(customers, model, slots, settings.content_ratio)
+    if settings.new_only:
+        scores = filter_new_items(scores)
     return with_global_rank(scores, [rank_key(F.col("score")).desc(), F.asc("customer_id")])
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.literals import constant
+from tillcast.functions.literals import constant, literal_table
 from tillcast.operators.universe import Menu, restrict_to_universe
 from tillcast.runtime import broadcast_if_small, materialize
 
@@ -21,6 +21,11 @@ FREQUENT_ITEMS_ERROR = 3.5
 MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    """Splits the tasks' sketches into groups that are merged first, so that no task has to read them all."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def item_reach(lines: DataFrame) -> DataFrame:
     """Estimated distinct customers and orders per item, for each month and, by merging the months, for ``"all"``."""
     counted = {"customers": F.xxhash64("customer_id"), "orders": F.xxhash64("customer_id", "order_id")}
@@ -46,9 +51,13 @@ def audience_overlap(history: DataFrame, menu: Menu) -> DataFrame:
     Pairs are formed from one sketch per item, so their cost depends on the menu and not on the customers.
     """
     bought = restrict_to_universe(history.where(F.col("customer_id").isNotNull()), menu)
-    buyers = materialize(
-        bought.groupBy("slot", "item_id").agg(F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch"))
+    partial = (
+        bought.select("slot", "item_id", "customer_id", _merge_group())
+        .groupBy("slot", "item_id", "merge_group")
+        .agg(F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch"))
     )
+    merged = F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")
+    buyers = materialize(partial.groupBy("slot", "item_id").agg(merged))
     slots = constant(list(menu.slots.values()), "array<int>")
     first = buyers.select(
         F.col("item_id").alias("item_a"),
@@ -67,7 +76,7 @@ def audience_overlap(history: DataFrame, menu: Menu) -> DataFrame:
 
 
 def percentiles(values: DataFrame, by: str, value: str, percents: Sequence[int], count: str) -> DataFrame:
-    """One row per ``by`` group and ``percent``: the group's exact size, named ``count``, and that percentile of ``value``."""
+    """Per ``by`` group and ``percent``: the group's exact size, named ``count``, and that percentile of ``value``."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     groups = values.groupBy(by).agg(
         F.count("*").alias(count), F.map_from_arrays(constant(percents, "array<int>"), estimates).alias("estimates")
@@ -79,22 +88,19 @@ def heavy_customers(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Customers who hold a large share of the lines, without shuffling the others.
 
     Everyone with ``min_share`` is reported and nobody with less than half of it; ``line_rows`` is right to
-    within a quarter of ``min_share`` of all lines. The tasks' sketches are merged in two levels, so that
-    no task has to read them all.
+    within a quarter of ``min_share`` of all lines.
     """
     tolerance = min_share / 4
     threshold = min_share - tolerance
     tracked = int(FREQUENT_ITEMS_ERROR / tolerance) + 1
+    # Spark cannot merge zero sketches. One more line without a customer makes sure that there is one.
+    tokens = lines.select("customer_id").union(literal_table(lines.sparkSession, [{}], "customer_id string"))
     partial = (
-        lines.where(F.col("customer_id").isNotNull())
-        .select("customer_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        tokens.select("customer_id", _merge_group())
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("sketch"), F.count("*").alias("rows"))
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
-    )
-    top = merged.select(
-        F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("customer_id", "line_rows"), "total_rows"
+        .agg(F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"), F.count("customer_id").alias("rows"))
     )
-    return top.withColumn("share", F.col("line_rows") / F.col("total_rows")).where(F.col("share") >= threshold)
+    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})"), F.sum("rows")).toDF("sketch", "total_rows")
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("customer_id", "line_rows")
+    shares = merged.select(top, "total_rows").withColumn("share", F.try_divide("line_rows", "total_rows"))
+    return shares.where(F.col("customer_id").isNotNull() & (F.col("share") >= threshold))

@@ -136,7 +136,7 @@ def value_segments(customers: DataFrame) -> DataFrame:
 def tier_profiles(segments: DataFrame) -> DataFrame:
     """The size, bounds and mean of every tier of every measure."""
     measures = [
-        F.struct(F.lit(name).alias("measure"), F.col(f"{name}_tier").alias("tier"), F.col(name).cast("double").alias("v"))
+        F.struct(F.lit(name).alias("measure"), F.col(f"{name}_tier").alias("tier"), F.col(name).alias("value"))
         for name in MEASURES
     ]
     return (
@@ -144,8 +144,8 @@ def tier_profiles(segments: DataFrame) -> DataFrame:
         .groupBy("measure", "tier")
         .agg(
             F.count("*").alias("customers"),
-            F.min("v").alias("min_value"),
-            F.max("v").alias("max_value"),
-            (repeatable_sum(F.col("v")) / F.count("*")).alias("mean_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            (repeatable_sum(F.col("value")) / F.count("*")).alias("mean_value"),
         )
     )

@@ -123,7 +123,8 @@ def hit_rate_by_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's hit rates by how many orders it knew of the customer."""
     fit = fit_in(spark, data_dir)
     depth = F.coalesce(*[F.when(F.col("orders") >= fewest, band) for band, fewest in DEPTH_BANDS.items()])
-    baskets = evaluate_once(customers_with_next_order(fit), basket=fit.model.ranking(SETTINGS, BASKET_SIZE), depth=depth)
+    basket = fit.model.ranking(fit.settings, BASKET_SIZE)
+    baskets = evaluate_once(customers_with_next_order(fit), basket=basket, depth=depth)
     return hit_rate_at_k(baskets, literal_table(spark, [{"depth": band} for band in DEPTH_BANDS], "depth string"))
 
 
@@ -135,7 +136,8 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def hit_rates(menu: Menu, settings: Settings) -> DataFrame:
         fit = fit_on_menu(lines, menu, products, settings)
-        variants = [({"hybrid": True}, fit.model.ranking(settings, BASKET_SIZE)), ({"hybrid": False}, favourite_slots())]
+        hybrid = fit.model.ranking(settings, BASKET_SIZE)
+        variants = [({"hybrid": True}, hybrid), ({"hybrid": False}, favourite_slots())]
         rates = compare_baskets(customers_with_next_order(fit), variants, "hybrid boolean")
         return rates.withColumn("run_date", F.lit(settings.run_date))
 

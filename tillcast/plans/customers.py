@@ -1,5 +1,6 @@
 """Who the customers are: value, buying rhythm, segments, and the features and labels made from them."""
 
+from calendar import monthrange
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,7 @@ from tillcast.operators.tiers import MEASURES, tier_profiles, value_segments
 from tillcast.plans.defaults import PREVIOUS_QUARTER_END, RUN_DATE, features_in, past_purchases_in, purchases_in
 from tillcast.runtime import concurrently, materialize
 
-SNAPSHOT_DATES = (date(2022, 4, 30), date(2022, 5, 31), date(2022, 6, 30), date(2022, 7, 31), date(2022, 8, 31), RUN_DATE)
+SNAPSHOT_DATES = [date(2022, month, monthrange(2022, month)[1]) for month in range(4, 10)]
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ NEXT_PURCHASE_LABELS = f"WITH {LABELS} SELECT * FROM labels"
 SPLIT_TRAINING_CUSTOMERS = f"""
 WITH {PAST_PURCHASES}
 SELECT customer_id,
-       CASE WHEN ('0x' || md5('44:' || customer_id)[:8])::BIGINT < 0.2 * pow(2, 32) THEN 'test' ELSE 'train' END AS split
+       if(('0x' || md5('44:' || customer_id)[:8])::BIGINT < 0.2 * pow(2, 32), 'test', 'train') AS split
 FROM rhythms
 """
 

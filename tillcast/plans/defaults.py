@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.operators.classifier import fit_on_train_split, predict_horizon
 from tillcast.operators.features import timing_features
 from tillcast.operators.lines import is_history, menu_lines, project_purchases
 from tillcast.operators.recommender import Fit, fit_recommender
@@ -33,6 +34,12 @@ def features_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing_features(purchases_in(spark, data_dir), RUN_DATE)
 
 
+def predictions_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timing features at the run date, with the predictions of a model trained on them."""
+    features = features_in(spark, data_dir)
+    return predict_horizon(fit_on_train_split(features), features)
+
+
 def menu_lines_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """All menu lines."""
     tables = Tables.in_folder(spark, data_dir)

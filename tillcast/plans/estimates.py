@@ -27,7 +27,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the days between purchases, by the month of the later one, to judge the class limits by."""
+    """Percentiles of the days between purchases, by the month of the later one, to check the class limits against."""
     gaps = purchase_gaps(purchases_in(spark, data_dir)).select(
         F.trunc("order_date", "month").alias("month"), F.col("day_diff").alias("gap_days")
     )

@@ -20,7 +20,8 @@ _DELIVERIES = f"""deliveries AS (
 
 STREAM_INGEST_FEED = f"""
 WITH {_DELIVERIES}
-SELECT delivery_id, order_id, line_no, customer_id, order_date, item_id, modifier_code, quantity, unit_price, gross_sales,
+SELECT delivery_id, order_id, line_no, customer_id, order_date, item_id, modifier_code,
+       quantity, unit_price, gross_sales,
        CASE WHEN order_date IS NULL THEN 'quarantined' ELSE 'stored' END AS outcome
 FROM deliveries
 """
@@ -40,7 +41,8 @@ sales AS (
     FROM (SELECT {SHORT_COLUMNS} FROM winners)
     WHERE order_date IS NOT NULL AND modifier_code = 'N/A' AND {IS_LISTED} GROUP BY item_id
 )
-SELECT *, (row_number() OVER (ORDER BY gross_sales DESC, item_id))::INT AS sales_rank FROM sales QUALIFY sales_rank <= 125
+SELECT *, (row_number() OVER (ORDER BY gross_sales DESC, item_id))::INT AS sales_rank
+FROM sales QUALIFY sales_rank <= 125
 """
 
 STREAM_CUSTOMER_RFM = f"WITH {purchases()} SELECT * FROM rfm"

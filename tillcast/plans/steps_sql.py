@@ -15,13 +15,16 @@ WITH {lines()} SELECT {_TRACE}, gross_sales, copies FROM (SELECT *, count(*) AS
 
 DAYPART_LINES = f"WITH {lines()} SELECT {_TRACE} FROM lines WHERE {_IS_MENU_LINE} AND daypart = 'Breakfast'"
 
-UNIVERSE_LINES = f"WITH {MENU} SELECT {_TRACE}, sales_rank FROM lines JOIN universe USING (item_id) WHERE {_IS_MENU_LINE}"
+UNIVERSE_LINES = f"""
+WITH {MENU} SELECT {_TRACE}, sales_rank FROM lines JOIN universe USING (item_id) WHERE {_IS_MENU_LINE}
+"""
 
 KNOWN_CUSTOMERS = f"WITH {PAST_PURCHASES} SELECT DISTINCT customer_id FROM purchases"
 
 DAILY_PURCHASES = f"""
 WITH {PAST_PURCHASES}
-SELECT customer_id, order_date, count(*) AS line_rows, coalesce(sum(spend), 0)::DOUBLE AS spend FROM purchases GROUP BY ALL
+SELECT customer_id, order_date, count(*) AS line_rows, coalesce(sum(spend), 0)::DOUBLE AS spend
+FROM purchases GROUP BY ALL
 """
 
 DECAYED_ORDER_COUNTS = f"WITH {MENU}, {rates('history', weight(), 'DOUBLE')} SELECT * FROM order_totals"

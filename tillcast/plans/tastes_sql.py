@@ -15,7 +15,8 @@ covered AS (
            count(DISTINCT (customer_id, item_id)) FILTER (customer_id IS NOT NULL) AS bought_pairs,
            count(DISTINCT item_id) FILTER (customer_id IS NOT NULL) AS items
     FROM sizes
-    LEFT JOIN (SELECT history.*, sales_rank FROM history JOIN ranked_sales USING (item_id)) ON sales_rank <= universe_size
+    LEFT JOIN (SELECT history.*, sales_rank FROM history JOIN ranked_sales USING (item_id))
+        ON sales_rank <= universe_size
     GROUP BY universe_size
 )
 SELECT universe_size, gross_sales,
@@ -35,7 +36,8 @@ DAYPART_INCLUSION_RATES = f"""
 WITH {MENU}, {rates("history", by="daypart, customer_id")},
 daypart_ranks AS (
     SELECT daypart, item_id,
-           (row_number() OVER (PARTITION BY daypart ORDER BY coalesce(sum(gross_sales), 0) DESC, item_id))::INT AS sales_rank
+           (row_number() OVER (PARTITION BY daypart ORDER BY coalesce(sum(gross_sales), 0) DESC, item_id))::INT
+               AS sales_rank
     FROM history GROUP BY daypart, item_id
 )
 SELECT daypart, customer_id, item_id, sales_rank, orders, inclusions, rate
@@ -50,7 +52,8 @@ held AS (
     FROM history JOIN flags ON item_id = child_product_code WHERE flag > 0 GROUP BY customer_id, trait
 ),
 grid AS (SELECT customer_id, unnest({list(TRAITS)}) AS trait, orders FROM order_totals)
-SELECT customer_id, trait, orders, coalesce(trait_orders, 0) AS trait_orders, coalesce(trait_orders, 0) / orders AS share,
+SELECT customer_id, trait, orders, coalesce(trait_orders, 0) AS trait_orders,
+       coalesce(trait_orders, 0) / orders AS share,
        share * (1 - pow(orders + 0.25, -0.6)) AS affinity
 FROM grid LEFT JOIN held USING (customer_id, trait)
 """

@@ -1,20 +1,27 @@
-"""When customers will be back: training, scoring and judging the timing model."""
+"""When customers will be back: training, scoring and testing the timing model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.classes import horizon_class
-from tillcast.jobs.timing import fit_on_train_split, load_model, publish_model, score_next_purchase, train_next_purchase
-from tillcast.operators.classifier import predict_horizon
+from tillcast.jobs.timing import load_model, publish_model, score_next_purchase, train_next_purchase
+from tillcast.operators.classifier import fit_on_train_split, predict_horizon
 from tillcast.operators.customers import buying_rhythm, customer_history, next_purchase_gap, require_gap_history
-from tillcast.operators.features import timing_features, train_test_split
+from tillcast.operators.features import timing_features
 from tillcast.operators.timing_metrics import (
     classifier_accuracy,
     confusion_matrix,
     cross_validate,
     permutation_importance,
 )
-from tillcast.plans.defaults import PREVIOUS_QUARTER_END, RUN_DATE, features_in, past_purchases_in, purchases_in
+from tillcast.plans.defaults import (
+    PREVIOUS_QUARTER_END,
+    RUN_DATE,
+    features_in,
+    past_purchases_in,
+    predictions_in,
+    purchases_in,
+)
 from tillcast.runtime import concurrently, work_folder
 from tillcast.sources.tables import Tables
 
@@ -33,8 +40,7 @@ def score_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timing_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy on its train and its test customers, per class and overall."""
-    _, predictions = fit_on_train_split(features_in(spark, data_dir))
-    return classifier_accuracy(predictions)
+    return classifier_accuracy(predictions_in(spark, data_dir))
 
 
 def timing_out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +63,7 @@ def timing_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def timing_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's inputs, ranked by how far its predictions move when each is scrambled."""
     features = features_in(spark, data_dir)
-    model, _ = fit_on_train_split(features)
-    return permutation_importance(model, train_test_split(features))
+    return permutation_importance(fit_on_train_split(features), features)
 
 
 def cadence_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from tillcast.operators.backtest import first_hit_rank, first_orders, order_bask
 from tillcast.operators.lines import MENU_LINE_INPUTS, menu_lines, split_as_of
 from tillcast.operators.ratings import favourite_slots, item_profiles, order_count, with_whole_orders
 from tillcast.operators.universe import Menu, pick_menu
-from tillcast.runtime import broadcast_if_small, cached
+from tillcast.runtime import broadcast_if_small, materialize
 from tillcast.settings import UNIVERSE_SIZE, Settings
+from tillcast.streaming.dedupe import first_arrivals
 from tillcast.streaming.job import StreamJob
 
 
@@ -29,12 +30,15 @@ class LiveInclusionRates(StreamJob):
         super().__init__(spark, folder)
         self._traits = traits
         self._rates = self.keyed_table(
-            "rates", ["customer_id"], "customer_id string, item_id string, orders bigint, inclusions bigint, rate double"
+            "rates",
+            ["customer_id"],
+            "customer_id string, item_id string, orders bigint, inclusions bigint, rate double",
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        entries = with_whole_orders(menu_lines(stream, self._traits)).drop("order_date").dropDuplicates()
-        counts = entries.groupBy("customer_id", "item_id").agg(order_count().alias("inclusions"))
+        entries = with_whole_orders(menu_lines(stream, self._traits)).drop("order_date")
+        distinct = first_arrivals(entries, entries.columns)
+        counts = distinct.groupBy("customer_id", "item_id").agg(order_count().alias("inclusions"))
         return counts.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
@@ -42,18 +46,18 @@ class LiveInclusionRates(StreamJob):
 
     def _apply(self, changed_counts: DataFrame, _batch_id: int) -> None:
         """Counts only rise, so taking the greatest of stored and new ones is right however often it is done."""
-        with cached(changed_counts) as changed:
-            stored = self._rates.read(broadcast_if_small(changed.select("customer_id")))
-            fresh = changed.withColumn("orders", F.when(F.isnull("item_id"), F.col("inclusions")))
-            counts = (
-                stored.drop("rate")
-                .unionByName(fresh)
-                .withColumn("orders", F.max("orders").over(Window.partitionBy("customer_id")))
-                .dropna(subset="item_id")
-                .groupBy("customer_id", "item_id", "orders")
-                .agg(F.max("inclusions").alias("inclusions"))
-            )
-            self._rates.upsert(counts.withColumn("rate", order_share(F.col("inclusions"), F.col("orders"))))
+        changed = materialize(changed_counts)
+        stored = self._rates.read(broadcast_if_small(changed.select("customer_id")))
+        fresh = changed.withColumn("orders", F.when(F.isnull("item_id"), F.col("inclusions")))
+        counts = (
+            stored.drop("rate")
+            .unionByName(fresh)
+            .withColumn("orders", F.max("orders").over(Window.partitionBy("customer_id")))
+            .dropna(subset="item_id")
+            .groupBy("customer_id", "item_id", "orders")
+            .agg(F.max("inclusions").alias("inclusions"))
+        )
+        self._rates.upsert(counts.withColumn("rate", order_share(F.col("inclusions"), F.col("orders"))))
 
 
 class LiveNextOrderHits(StreamJob):
@@ -96,12 +100,12 @@ class LiveNextOrderHits(StreamJob):
 
     def _apply(self, changed_orders: DataFrame, _batch_id: int) -> None:
         """More lines can only make an order earlier and its hit better, so the least row ever seen is the right one."""
-        with cached(first_orders(changed_orders)) as orders:
-            touched = broadcast_if_small(orders.select("customer_id"))
-            checked = self._baskets.read(touched).join(orders, "customer_id")
-            candidates = self._hits.read(touched).unionByName(
-                checked.withColumn("first_hit_rank", first_hit_rank(F.col("basket"))).drop("basket", "ordered")
-            )
-            precedence = F.struct("order_date", "order_id", F.isnull("first_hit_rank").alias("missed"), "first_hit_rank")
-            best = candidates.groupBy("customer_id").agg(F.min(precedence).alias("best"))
-            self._hits.upsert(best.select("customer_id", "best.*"))
+        orders = materialize(first_orders(changed_orders))
+        touched = broadcast_if_small(orders.select("customer_id"))
+        checked = self._baskets.read(touched).join(orders, "customer_id")
+        candidates = self._hits.read(touched).unionByName(
+            checked.withColumn("first_hit_rank", first_hit_rank(F.col("basket"))).drop("basket", "ordered")
+        )
+        precedence = F.struct("order_date", "order_id", F.isnull("first_hit_rank").alias("missed"), "first_hit_rank")
+        best = candidates.groupBy("customer_id").agg(F.min(precedence).alias("best"))
+        self._hits.upsert(best.select("customer_id", "best.*"))

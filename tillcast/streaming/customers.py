@@ -40,7 +40,8 @@ class LiveCustomerTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._totals = self.keyed_table("totals", ["customer_id"], f"customer_id string, last_date date, {TOTAL_COLUMNS}")
+        columns = f"customer_id string, last_date date, {TOTAL_COLUMNS}"
+        self._totals = self.keyed_table("totals", ["customer_id"], columns)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         totals = customer_totals(project_purchases(stream))

@@ -11,9 +11,10 @@ from tillcast.operators.catalogue import flag_listed
 from tillcast.operators.feed import latest_deliveries, newer_deliveries
 from tillcast.operators.lines import coerce_types, menu_lines
 from tillcast.operators.universe import top_sellers
-from tillcast.runtime import broadcast_if_small, cached
+from tillcast.runtime import broadcast_if_small, materialize
 from tillcast.settings import UNIVERSE_SIZE
 from tillcast.sources.schemas import FEED_COLUMNS, LINE_KEY, SHORT_NAMES, ddl, with_short_names
+from tillcast.streaming.dedupe import first_arrivals
 from tillcast.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 1
@@ -32,7 +33,7 @@ class FeedIngest(StreamJob):
         return coerce_types(deliveries).withColumn("outcome", outcome())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        typed = self._typed(stream.dropDuplicates(["delivery_id"]))
+        typed = self._typed(first_arrivals(stream, ["delivery_id"]))
         return typed.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/deliveries")
 
     def read(self) -> DataFrame:
@@ -56,7 +57,7 @@ class FeedHealth(StreamJob):
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        deliveries = flag_listed(stream.select(*self.inputs), self._traits).dropDuplicates(["delivery_id"])
+        deliveries = flag_listed(first_arrivals(stream.select(*self.inputs), ["delivery_id"]), self._traits)
         sent_date = F.col("sent_at").cast("date")
         days_late = F.datediff(sent_date, "order_date")
         days = deliveries.groupBy(sent_date.alias("sent_date")).agg(
@@ -100,13 +101,13 @@ class LiveUniverse(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Sales are written first and only once per batch, because they need the lines as they were before it."""
-        with cached(latest_deliveries(batch)) as winners:
-            with cached(self._lines.read(broadcast_if_small(winners.select(*LINE_KEY)))) as held:
-                changes = newer_deliveries(winners, held)
-                if self._sales.last_note() != str(batch_id):
-                    replaced = held.join(changes, list(LINE_KEY), "left_semi")
-                    self._sales.replace(self._sales_after(changes, replaced), str(batch_id))
-                self._lines.upsert(changes)
+        winners = materialize(latest_deliveries(batch))
+        held = materialize(self._lines.read(broadcast_if_small(winners.select(*LINE_KEY))))
+        changes = materialize(newer_deliveries(winners, held))
+        if self._sales.last_note() != str(batch_id):
+            replaced = held.join(changes, list(LINE_KEY), "left_semi")
+            self._sales.replace(self._sales_after(changes, replaced), str(batch_id))
+        self._lines.upsert(changes)
         self._universe.replace(top_sellers(self._sales.read(), self._size))
 
     def _sales_after(self, added: DataFrame, removed: DataFrame) -> DataFrame:

@@ -50,8 +50,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"5 minutes"``; without one, stop when nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
         with _state_on_disk(self.spark):
-            return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through all that has arrived, and return the result."""
