@@ -236,3 +236,12 @@ def test_item_demand(shop_fit, expected, classes, predictions):
             new = scores.get((code, timing_class, 0), [])
             rows.append((code, timing_class, len(repeat + new), len(repeat), sum(repeat, 0.0), sum(new, 0.0), *totals))
     assert_rows(campaigns.item_demand(shop_fit, predictions), rows)
+
+
+def test_hit_rate_by_timing_class(query, shop_fit, expected, classes, predictions, monkeypatch):
+    monkeypatch.setattr(backtests, "fit_and_predictions_in", lambda *_: (shop_fit, predictions))
+    rankings, rows = expected.rankings(), []
+    for timing_class in range(3):
+        members = {customer: rankings[customer] for customer in rankings if classes.get(customer) == timing_class}
+        rows += [(timing_class, *rates) for rates in expected.hit_rates(members)]
+    assert_rows(query(backtests.hit_rate_by_timing_class), rows)

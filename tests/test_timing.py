@@ -14,7 +14,7 @@ from tillcast.jobs.timing import load_model, score_next_purchase, train_next_pur
 from tillcast.operators.classifier import Boosting, fit_horizon_classifier, fit_on_train_split, predict_horizon
 from tillcast.operators.features import FEATURES, timing_features
 from tillcast.operators.lines import project_purchases
-from tillcast.operators.timing_metrics import classifier_accuracy, cross_validate, permutation_importance
+from tillcast.operators.timing_metrics import calibration, classifier_accuracy, cross_validate, permutation_importance
 from tillcast.plans import timing
 from tillcast.runtime import materialize
 from tillcast.sources.tables import Tables
@@ -88,6 +88,12 @@ def test_accuracy_report_counts_every_cell(spark):
     assert_rows(classifier_accuracy(predictions), rows)
 
 
+def test_calibration_sets_probabilities_beside_outcomes(spark):
+    outcomes = [(2, 0.0, 0.0, 1.0), (1, 0.1, 0.3, 0.6)]
+    bands = calibration(spark.createDataFrame(outcomes, "label int, p0 double, p1 double, p2 double"), bands=2)
+    assert_rows(bands, [(0, 0, 2, 0.05, 0.0), (1, 0, 2, 0.15, 0.5), (2, 1, 2, 0.8, 0.5)])
+
+
 def test_cross_validation_gives_everyone_one_prediction(features):
     rows = cross_validate(features, folds=3, boosting=SMALL_FOREST).collect()
     assert len({row.customer_id for row in rows}) == len(rows) == features.count()

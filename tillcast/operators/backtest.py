@@ -96,8 +96,7 @@ def hit_rate_at_k(baskets: DataFrame, groups: DataFrame | None = None, size: int
 
 def backtest(fit: Fit) -> DataFrame:
     """The hit rates of a fit's own recommendations."""
-    basket = fit.model.ranking(fit.settings, BASKET_SIZE)
-    return hit_rate_at_k(evaluate_once(customers_with_next_order(fit), basket=basket))
+    return hit_rate_at_k(evaluate_once(customers_with_next_order(fit), basket=fit.basket()))
 
 
 def compare_baskets(

@@ -60,8 +60,7 @@ def item_demand(fit: Fit, predictions: DataFrame) -> DataFrame:
 def item_exposure(fit: Fit, size: int = BASKET_SIZE) -> DataFrame:
     """Per universe item: its buyers, and the baskets that hold it as a repeat, as a new item and in first place."""
     model = fit.model
-    basket = model.ranking(fit.settings, size)
-    shown = fit.customers().select("inclusions", F.posexplode(basket).alias("position", "slot"))
+    shown = fit.customers().select("inclusions", F.posexplode(fit.basket(size)).alias("position", "slot"))
     placements = shown.select("slot", "position", F.map_contains_key("inclusions", F.col("slot")).alias("bought"))
     universe = model.menu.table(shown.sparkSession).select("slot", "sales_rank")
     counts = (

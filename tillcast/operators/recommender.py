@@ -127,6 +127,10 @@ class Fit:
         pairs = self.model.coclusters.customers * len(self.model.coclusters.rated_slots)
         return task_count(self.profiles.sparkSession, pairs, MIN_PAIRS_PER_TASK)
 
+    def basket(self, size: int = BASKET_SIZE) -> Column:
+        """For a placed customer: the slots of their ``size`` best items under the run's settings."""
+        return self.model.ranking(self.settings, size)
+
     def customers(self, joined_to: DataFrame | None = None) -> DataFrame:
         """The placed profiles, spread out for scoring, and inner-joined to ``joined_to`` if that is given."""
         profiles = self.profiles.repartition(self.scoring_tasks, "customer_id")
@@ -169,11 +173,13 @@ def rank_recommendations(customers: DataFrame, model: Recommender, settings: Set
 
     ``candidates`` counts the customer's unbought items, whether or not they made the list.
     """
-    listed = customers.withColumn("candidates", len(model.coclusters.rated_slots) - F.size("inclusions")).select(
-        "*", F.posexplode(model.ranking(settings)).alias("position", "slot")
+    ranked = evaluate_once(customers, slots=model.ranking(settings))
+    return ranked.select("*", F.posexplode("slots").alias("position", "slot")).select(
+        "customer_id",
+        *model.describe(F.col("slot"), settings.content_ratio),
+        (F.col("position") + 1).alias("rank"),
+        (len(model.coclusters.rated_slots) - F.size("inclusions")).alias("candidates"),
     )
-    described = model.describe(F.col("slot"), settings.content_ratio)
-    return listed.select("customer_id", *described, (F.col("position") + 1).alias("rank"), "candidates")
 
 
 def score_items(

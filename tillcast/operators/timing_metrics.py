@@ -17,6 +17,7 @@ from tillcast.operators.frames import count_cells
 from tillcast.runtime import concurrently
 
 SPLITS = ("train", "test")
+CALIBRATION_BANDS = 10
 FOLDS = 5
 FOLD_SEED = 5
 SHUFFLE_SEED = 15
@@ -60,6 +61,20 @@ def classifier_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Per class and ``band`` of its predicted probability: the mean probability beside the share that came true.
+
+    The bands are equally wide and count from 0; those without customers have no row.
+    """
+    chances = predictions.select("label", F.posexplode(F.array("p0", "p1", "p2")).alias("timing_class", "chance"))
+    band = F.least(F.floor(F.col("chance") * bands), F.lit(bands - 1)).cast("int")
+    return chances.groupBy("timing_class", band.alias("band")).agg(
+        F.count("*").alias("customers"),
+        F.avg("chance").alias("mean_probability"),
+        F.avg((F.col("label") == F.col("timing_class")).cast("int")).alias("observed_share"),
+    )
+
+
 def cross_validate(features: DataFrame, folds: int = FOLDS, boosting: Boosting = Boosting()) -> DataFrame:
     """Add each customer's ``fold`` and the prediction of a model that learned from the other folds."""
     folded = features.withColumn("fold", random_group(folds, FOLD_SEED, "customer_id"))

@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.classes import TIMING_CLASSES
 from tillcast.functions.literals import constant, literal_table
 from tillcast.functions.scores import order_share, ranked_slots
 from tillcast.operators.backtest import (
@@ -25,7 +26,7 @@ from tillcast.operators.product_clusters import cluster_products
 from tillcast.operators.ratings import favourite_slots, item_profiles, order_count, weighted_order_count
 from tillcast.operators.recommender import fit_on_menu
 from tillcast.operators.universe import Menu, pick_menu, pick_menus, restrict_to_universe
-from tillcast.plans.defaults import NEXT_MONTH_END, RUN_DATE, SETTINGS, fit_in, menu_lines_in
+from tillcast.plans.defaults import NEXT_MONTH_END, RUN_DATE, SETTINGS, fit_and_predictions_in, fit_in, menu_lines_in
 from tillcast.runtime import concurrently, materialize, work_folder
 from tillcast.settings import BASKET_SIZE, Settings
 from tillcast.sources.reports import write_report
@@ -71,7 +72,7 @@ def next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer and each of their ten best items, whether it was in their next order."""
     fit = fit_in(spark, data_dir)
-    return rank_hits(customers_with_next_order(fit), fit.model.ranking(fit.settings, BASKET_SIZE), fit.model.menu)
+    return rank_hits(customers_with_next_order(fit), fit.basket(), fit.model.menu)
 
 
 def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +124,18 @@ def hit_rate_by_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's hit rates by how many orders it knew of the customer."""
     fit = fit_in(spark, data_dir)
     depth = F.coalesce(*[F.when(F.col("orders") >= fewest, band) for band, fewest in DEPTH_BANDS.items()])
-    basket = fit.model.ranking(fit.settings, BASKET_SIZE)
-    baskets = evaluate_once(customers_with_next_order(fit), basket=basket, depth=depth)
+    baskets = evaluate_once(customers_with_next_order(fit), basket=fit.basket(), depth=depth)
     return hit_rate_at_k(baskets, literal_table(spark, [{"depth": band} for band in DEPTH_BANDS], "depth string"))
 
 
+def hit_rate_by_timing_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommender's hit rates by how soon the customer is expected back, from one fit of each model."""
+    fit, predictions = fit_and_predictions_in(spark, data_dir)
+    scored = customers_with_next_order(fit).join(predictions.select("customer_id", "predicted_class"), "customer_id")
+    classes = literal_table(spark, [{"predicted_class": one} for one in TIMING_CLASSES], "predicted_class int")
+    return hit_rate_at_k(evaluate_once(scored, basket=fit.basket()), classes)
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest at three month ends, each with a fit of its own, beside the successes of plain favourites."""
     tables = Tables.in_folder(spark, data_dir)
@@ -136,8 +144,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def hit_rates(menu: Menu, settings: Settings) -> DataFrame:
         fit = fit_on_menu(lines, menu, products, settings)
-        hybrid = fit.model.ranking(settings, BASKET_SIZE)
-        variants = [({"hybrid": True}, hybrid), ({"hybrid": False}, favourite_slots())]
+        variants = [({"hybrid": True}, fit.basket()), ({"hybrid": False}, favourite_slots())]
         rates = compare_baskets(customers_with_next_order(fit), variants, "hybrid boolean")
         return rates.withColumn("run_date", F.lit(settings.run_date))
 

@@ -8,6 +8,7 @@ from tillcast.operators.classifier import fit_on_train_split, predict_horizon
 from tillcast.operators.features import timing_features
 from tillcast.operators.lines import is_history, menu_lines, project_purchases
 from tillcast.operators.recommender import Fit, fit_recommender
+from tillcast.runtime import concurrently
 from tillcast.settings import Settings
 from tillcast.sources.tables import Tables
 
@@ -55,3 +56,9 @@ def fit_in(spark: SparkSession, data_dir: str) -> Fit:
     """The recommender under the standard settings."""
     tables = Tables.in_folder(spark, data_dir)
     return fit_recommender(tables.lines, tables.traits, SETTINGS)
+
+
+def fit_and_predictions_in(spark: SparkSession, data_dir: str) -> tuple[Fit, DataFrame]:
+    """The recommender and the timing predictions, fitted side by side."""
+    fit, predictions = concurrently(spark, lambda: fit_in(spark, data_dir), lambda: predictions_in(spark, data_dir))
+    return fit, predictions

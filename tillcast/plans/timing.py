@@ -9,6 +9,7 @@ from tillcast.operators.classifier import fit_on_train_split, predict_horizon
 from tillcast.operators.customers import buying_rhythm, customer_history, next_purchase_gap, require_gap_history
 from tillcast.operators.features import timing_features
 from tillcast.operators.timing_metrics import (
+    calibration,
     classifier_accuracy,
     confusion_matrix,
     cross_validate,
@@ -43,6 +44,11 @@ def timing_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_accuracy(predictions_in(spark, data_dir))
 
 
+def timing_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the class probabilities hold true for the test customers, so that campaigns can be sized by them."""
+    return calibration(predictions_in(spark, data_dir).where(F.col("split") == "test"))
+
+
 def timing_out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix at the run date of a model trained a quarter earlier on what was known by the run date."""
     model_folder = work_folder(spark, "timing-model")

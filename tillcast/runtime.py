@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_CALLS = 8
 MAX_TASK_GROWTH = 100
@@ -67,7 +68,7 @@ def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
     ``MAX_TASK_GROWTH`` times the minimum.
     """
     small_tasks = max(1, math.ceil(rows / min_rows_per_task))
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    width = int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
     return max(min(small_tasks, width), math.ceil(small_tasks / MAX_TASK_GROWTH))
 
 

@@ -1,30 +1,36 @@
 """What all streaming jobs share: where they keep their progress, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.functions.literals import empty_table
+from tillcast.runtime import SHUFFLE_WIDTH_SETTING, task_count
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.streaming.sources import replay
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MIN_ROWS_PER_STATE_PARTITION = 50_000
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query started in this block keep its state in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings to a query started in this block. It keeps a copy; the session gets its own back."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -32,9 +38,14 @@ class StreamJob(ABC):
 
     A job started on the folder of a stopped one goes on where that one ended. Spark then repeats the last
     batch, so every job's writes are made to be repeatable. No line is ever too late: there are no watermarks,
-    and the state grows with the number of keys, which is why it is not kept on the heap.
+    and the state grows with the number of keys. It is kept in RocksDB unless the session names another store.
+
+    Attributes:
+        inputs: The columns that the job needs from its stream.
     """
 
+    inputs: Sequence[str]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -47,18 +58,34 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at each interval, such as ``"5 minutes"``; without one, stop when nothing is left."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job.
+
+        Args:
+            stream: The lines or deliveries.
+            every: The time between batches, such as ``"5 minutes"``. Without it the job stops when idle.
+            partitions: How many ways to split the state, if not by the session's shuffle width. Spark fixes
+                this at the first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with _state_on_disk(self.spark):
+        settings = {STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)}
+        if partitions is not None:
+            settings[SHUFFLE_WIDTH_SETTING] = str(partitions)
+        with _query_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Work through all that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.read()
 
+    def backfill(self, table: DataFrame, path: str) -> DataFrame:
+        """Catch up on a finished input ``table``, which lies at ``path``, with state split according to its size."""
+        rows = table.count()
+        stream = replay(table.select(*self.inputs), path, rows, f"{self.folder}/replay")
+        return self.catch_up(stream, task_count(self.spark, rows, MIN_ROWS_PER_STATE_PARTITION))
+
     def keyed_table(self, name: str, key: Sequence[str], columns: str) -> KeyedTable:
         """A table of this job that starts empty."""
         return KeyedTable(f"{self.folder}/{name}", key, empty_table(self.spark, columns))
