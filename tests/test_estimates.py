@@ -93,7 +93,10 @@ def test_rfm_percentiles(spark, shop_dir):
 def test_heavy_customers_stand_out_from_more_tokens_than_are_tracked(spark):
     token = """CASE WHEN id % 3 = 0 THEN 'shared' WHEN id % 999 = 1 THEN '' WHEN id % 2100 = 2 THEN 'too light'
                WHEN id % 30 = 5 THEN NULL ELSE string(id) END AS customer_id"""
-    rows = {row.customer_id: row for row in heavy_customers(spark.range(0, 300_000, 1, 3).selectExpr(token)).collect()}
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = session.range(0, 300_000, 1, 3).selectExpr(token)
+    rows = {row.customer_id: row for row in heavy_customers(lines).collect()}
     assert rows.keys() == {"shared", ""}
     assert {row.total_rows for row in rows.values()} == {290_000}
     assert [rows["shared"].line_rows, rows[""].line_rows] == pytest.approx([100_000, 301], abs=0.00025 * 290_000)

@@ -74,7 +74,7 @@ def test_each_valid_run_gets_its_own_reports_and_is_done_only_once(spark, shop,
     settings = [
         *run("mornings", daypart_name="Breakfast", time_decay_factor="0.9", product_universe_size="8"),
         *run("spot/light", specific_product="007", new_items_only="1", product_universe_size="99999999999"),
-        *run("too_early", run_date="1/1/2020", date_training_cutoff="1/1/2020", specific_cluster="0"),
+        *run("too_early", run_date="9/30/0222", date_training_cutoff="1/1/2020", specific_cluster="0"),
         *run("draft", content_filtering_ratio="1.4"),
     ]
     tables, output = Tables.in_folder(spark, replace(shop, settings=settings).write(tmp_path)), str(tmp_path / "out")

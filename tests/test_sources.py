@@ -97,3 +97,18 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         assert_rows(table.read(), pairs(model))
     wanted = frame(dict.fromkeys(range(7), [0])).select("key")
     assert_rows(table.read(wanted), [pair for pair in pairs(model) if pair[0] < 7])
+
+
+def test_a_key_that_most_rows_share_is_split_when_changes_cannot_be_broadcast(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("tillcast.sources.keyed_table.broadcast_if_small", lambda frame: frame)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, id, 1) AS key", "id AS value")
+    table = KeyedTable(str(tmp_path), ["key"], rows)
+    table.upsert(rows.where("key = 3"))
+    merged = table.read()
+    assert len(merged.collect()) == 6000
+    merged.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,11 @@ def constant(value: Sequence[Any], data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
 
 
+def date_literal(day: date) -> Column:
+    """A date of any year. ``lit`` fails before the year 1000, which a slip in a settings file can produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
     """A handful of rows as a table that needs no Python worker. ``columns`` is a DDL list."""
     return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))

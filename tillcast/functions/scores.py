@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillcast.functions.literals import date_literal
+
 DAYS_PER_MONTH = 30.436875
 SMALLEST_WEIGHT = 1e-300
 
@@ -21,7 +23,7 @@ def time_decay_weight(order_date: Column, as_of: date, decay: float) -> Column:
     """``(1 + decay) ** -months``, the months running from ``order_date`` to ``as_of``. It is never 0."""
     if decay == 0:
         return F.lit(1.0)
-    months = F.datediff(F.lit(as_of), order_date) / DAYS_PER_MONTH
+    months = F.datediff(date_literal(as_of), order_date) / DAYS_PER_MONTH
     return F.greatest(F.pow(F.lit(1.0 + decay), -months), F.lit(SMALLEST_WEIGHT))
 
 

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.runtime import broadcast_if_small
 from tillcast.sources.schemas import TRAITS
 
 
@@ -30,4 +31,4 @@ def item_traits(traits: DataFrame) -> DataFrame:
 def flag_listed(lines: DataFrame, traits: DataFrame) -> DataFrame:
     """Add ``is_listed``: whether the trait sheet has the line's item. ``lines`` may be a stream."""
     listed = traits.select("item_id", F.lit(True).alias("is_listed")).distinct()
-    return lines.join(listed, "item_id", "left").fillna(False, ["is_listed"])
+    return lines.join(broadcast_if_small(listed), "item_id", "left").fillna(False, ["is_listed"])

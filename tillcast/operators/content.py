@@ -8,6 +8,7 @@ from tillcast.functions.scores import content_affinity, order_share, rank_key
 from tillcast.operators.catalogue import item_traits
 from tillcast.operators.product_clusters import PRODUCT_CLUSTERS
 from tillcast.operators.ratings import CLUSTER_GROUPING, order_count, order_profiles
+from tillcast.runtime import broadcast_if_small
 from tillcast.sources.schemas import TRAITS
 
 AUDIENCE_SIZE = 100
@@ -15,7 +16,7 @@ AUDIENCE_SIZE = 100
 
 def attach_product_clusters(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add each line's ``cluster_id``. Lines of items without traits drop out."""
-    return lines.join(products.select("item_id", "cluster_id"), "item_id")
+    return lines.join(broadcast_if_small(products.select("item_id", "cluster_id")), "item_id")
 
 
 def cluster_orders(cluster_id: Column) -> Column:
@@ -53,7 +54,7 @@ def customer_trait_grid(history: DataFrame, traits: DataFrame) -> DataFrame:
     masks = item_traits(traits).select("item_id", mask.alias("mask"))
     orders = (
         history.where(F.col("customer_id").isNotNull())
-        .join(masks, "item_id")
+        .join(broadcast_if_small(masks), "item_id")
         .groupBy("customer_id", "order_id")
         .agg(F.bit_or("mask").alias("mask"))
     )

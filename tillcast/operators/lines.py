@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.hashing import row_fingerprint
+from tillcast.functions.literals import date_literal
 from tillcast.functions.numbers import parse_number
+from tillcast.runtime import broadcast_if_small
 from tillcast.settings import ALL_DAYPARTS
 from tillcast.sources.schemas import LINE_KEY
 
@@ -63,7 +65,7 @@ def menu_lines(lines: DataFrame, traits: DataFrame) -> DataFrame:
     that add up sales pay for ``dedupe_lines``.
     """
     dated = drop_modifier_lines(lines).where(F.col("order_date").isNotNull())
-    return dated.join(traits.select("item_id"), "item_id", "left_semi")
+    return dated.join(broadcast_if_small(traits.select("item_id")), "item_id", "left_semi")
 
 
 def dedupe_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -89,7 +91,7 @@ def filter_daypart(lines: DataFrame, daypart: str) -> DataFrame:
 
 def is_history(as_of: date | Column) -> Column:
     """Whether a line is dated on or before ``as_of``."""
-    return F.col("order_date") <= F.lit(as_of)
+    return F.col("order_date") <= (date_literal(as_of) if isinstance(as_of, date) else as_of)
 
 
 def split_as_of(lines: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:

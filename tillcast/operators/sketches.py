@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.literals import constant, literal_table
+from tillcast.functions.literals import constant
 from tillcast.operators.universe import Menu, restrict_to_universe
 from tillcast.runtime import broadcast_if_small, materialize
 
@@ -16,8 +16,8 @@ MAX_BROADCAST_SKETCHES = 1000
 # A percentile's position is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
 
-# A frequent-items sketch that tracks n keys is off by at most this many n-ths of all rows.
-FREQUENT_ITEMS_ERROR = 3.5
+# A frequent-items sketch that tracks n keys miscounts or omits a key by at most this many n-ths of its rows.
+FREQUENT_ITEMS_ERROR = 7
 MERGE_GROUPS = 256
 
 
@@ -88,19 +88,23 @@ def heavy_customers(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Customers who hold a large share of the lines, without shuffling the others.
 
     Everyone with ``min_share`` is reported and nobody with less than half of it; ``line_rows`` is right to
-    within a quarter of ``min_share`` of all lines.
+    within a quarter of ``min_share`` of all lines. Each group of tasks keeps to that error on its own
+    rows, so the sum of the groups' estimates does too.
     """
     tolerance = min_share / 4
     threshold = min_share - tolerance
     tracked = int(FREQUENT_ITEMS_ERROR / tolerance) + 1
-    # Spark cannot merge zero sketches. One more line without a customer makes sure that there is one.
-    tokens = lines.select("customer_id").union(literal_table(lines.sparkSession, [{}], "customer_id string"))
-    partial = (
-        tokens.select("customer_id", _merge_group())
+    sketches = materialize(
+        lines.where(F.col("customer_id").isNotNull())
+        .select("customer_id", _merge_group())
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"), F.count("customer_id").alias("rows"))
+        .agg(F.expr(f"approx_top_k(customer_id, {tracked}, {tracked})").alias("top"), F.count("*").alias("rows"))
+    )
+    return (
+        sketches.select(F.inline("top").alias("customer_id", "line_rows"))
+        .groupBy("customer_id")
+        .agg(F.sum("line_rows").alias("line_rows"))
+        .withColumn("total_rows", sketches.agg(F.sum("rows")).scalar())
+        .withColumn("share", F.col("line_rows") / F.col("total_rows"))
+        .where(F.col("share") >= threshold)
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})"), F.sum("rows")).toDF("sketch", "total_rows")
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("customer_id", "line_rows")
-    shares = merged.select(top, "total_rows").withColumn("share", F.try_divide("line_rows", "total_rows"))
-    return shares.where(F.col("customer_id").isNotNull() & (F.col("share") >= threshold))

@@ -57,7 +57,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow, already computed table for broadcast if it is short; a longer one is shuffled."""
+    """Mark a narrow table for broadcast if it is short; a longer one is left to a shuffle join.
+
+    The rows are counted, so the table should be stored, materialized or otherwise cheap to read.
+    """
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.runtime import broadcast_if_small
 from tillcast.sources.versions import Version, Versions
 
 FULL, CHANGES, ALL_CHANGES = "full", "changes", "allchanges"
@@ -42,17 +43,23 @@ class KeyedTable:
         return current.label.partition("-")[2] if current else ""
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching``, which holds some of the key columns."""
+        """The current rows, or only those that agree with ``matching``, which holds some of the key columns.
+
+        The changed keys are joined in without being aggregated. If they are too many to broadcast, that is the
+        form of join in which adaptive execution can split a key that very many stored rows share.
+        """
         rows, change_sets = self._parts()
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if change_sets:
             changes = self._read_changes(change_sets)
-            if matching is not None:
-                changes = changes.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                changed_keys = broadcast_if_small(changes.select(self._key))
+            else:
+                changed_keys = changes = changes.join(matching, matching.columns, "left_semi")
             latest = self._latest(changes) if len(change_sets) > 1 else changes
             kept = latest.where(~F.col("_deleted")).select(rows.columns)
-            rows = rows.join(changes, self._key, "left_anti").unionByName(kept)
+            rows = rows.join(changed_keys, self._key, "left_anti").unionByName(kept)
         return rows.select(self._initial.columns)
 
     def replace(self, rows: DataFrame, note: str = "") -> None:

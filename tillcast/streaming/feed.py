@@ -111,11 +111,10 @@ class LiveUniverse(StreamJob):
         self._universe.replace(top_sellers(self._sales.read(), self._size))
 
     def _sales_after(self, added: DataFrame, removed: DataFrame) -> DataFrame:
-        def signed(lines: DataFrame, sign: int) -> DataFrame:
-            return menu_lines(lines, self._traits).select(
-                "item_id", (F.col("gross_sales") * sign).alias("gross_sales"), F.lit(sign).alias("line_rows")
-            )
-
-        parts = self._sales.read().unionByName(signed(added, 1)).unionByName(signed(removed, -1))
+        signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        differences = menu_lines(signed, self._traits).select(
+            "item_id", (F.col("gross_sales") * F.col("sign")).alias("gross_sales"), F.col("sign").alias("line_rows")
+        )
+        parts = self._sales.read().unionByName(differences)
         totals = parts.groupBy("item_id").agg(sales_sum().alias("gross_sales"), F.sum("line_rows").alias("line_rows"))
         return totals.where(F.col("line_rows") > 0)
