@@ -99,7 +99,7 @@ def test_each_valid_run_gets_its_own_reports_and_is_done_only_once(spark, shop,
     assert_rows(reports.read("accuracy"), mornings.hit_rates(mornings.rankings()))
     assert "accuracy" not in names_in(current_reports(spark, runs.run_folder(output, "spot/light")).path)
 
-    monkeypatch.setattr(runs, "pick_menus", lambda *_: pytest.fail("A finished run was carried out again."))
+    monkeypatch.setattr(runs, "fit_on_menu", lambda *_: pytest.fail("A finished run was carried out again."))
     assert runs.run_all(tables, output).collect() == status
 
 

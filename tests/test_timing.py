@@ -114,9 +114,10 @@ def test_only_inputs_that_the_trees_split_on_are_important(spark, features, trai
     assert rows[0].changed_share > 0.1 and rows[0].accuracy_drop > 0
 
 
-def test_a_single_class_is_predicted_for_everyone(features):
-    model = fit_horizon_classifier(features.where("label = 2"), SMALL_FOREST)
-    assert_rows(predict_horizon(model, features).select("predicted_class").distinct(), [(2,)])
+@pytest.mark.parametrize(("label", "examples"), [(2, 1000), (1, 1)])
+def test_a_single_class_is_predicted_for_everyone(features, label, examples):
+    model = fit_horizon_classifier(features.where(F.col("label") == label).limit(examples), SMALL_FOREST)
+    assert_rows(predict_horizon(model, features).select("predicted_class").distinct(), [(label,)])
 
 
 def test_nobody_with_four_purchase_days_gives_no_predictions(spark, tmp_path):

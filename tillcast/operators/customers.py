@@ -83,8 +83,9 @@ def recency(customers: DataFrame) -> DataFrame:
 
     ``customers`` is read twice, so it should be stored or materialized.
     """
-    latest = customers.agg(F.max("last_date")).scalar()
-    return customers.withColumn("recency", F.datediff(latest, "last_date"))
+    last_day = F.unix_date("last_date")
+    latest_day = customers.agg(F.max(last_day)).first()[0]
+    return customers.withColumn("recency", F.lit(latest_day).cast("int") - last_day)
 
 
 def recency_per_cutoff(histories: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ The model is as small as the menu and is sent to the tasks as literals. Scoring
 each customer's profile row, so the grid of customers and items is never shuffled or sorted.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from tillcast.operators.ratings import (
     rated_customers,
     weighted_order_count,
 )
-from tillcast.operators.universe import Menu, attach_slots, pick_menu, restrict_to_universe
+from tillcast.operators.universe import Menu, attach_slots, pick_menus, restrict_to_universe
 from tillcast.runtime import concurrently, materialize, task_count
 from tillcast.settings import BASKET_SIZE, Settings
 
@@ -52,6 +54,16 @@ class Recommender:
     product_clusters: list[int]
     coclusters: CoClusters
 
+    def to_json(self) -> str:
+        """The whole model as one line of text."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Recommender":
+        """Undo ``to_json``."""
+        saved = json.loads(text)
+        return cls(Menu(**saved["menu"]), saved["product_clusters"], CoClusters(**saved["coclusters"]))
+
     def place(self, profiles: DataFrame) -> DataFrame:
         """Add what scoring needs once per customer: their co-cluster and their affinity for each product cluster."""
         clusters = constant(list(range(max(self.product_clusters, default=0) + 1)), "array<int>")
@@ -154,12 +166,18 @@ def fit_on_menu(lines: DataFrame, menu: Menu, products: DataFrame, settings: Set
     return Fit(settings, model, profiles, products, future)
 
 
+def menus_and_products(lines: DataFrame, traits: DataFrame, runs: Sequence[Settings]) -> tuple[list[Menu], DataFrame]:
+    """What ``fit_on_menu`` needs for some runs: the universe of each, and the product clusters of all."""
+    menus, products = concurrently(
+        lines.sparkSession, lambda: pick_menus(lines, runs), lambda: cluster_products(traits)
+    )
+    return menus, products
+
+
 def fit_recommender(lines: DataFrame, traits: DataFrame, settings: Settings) -> Fit:
     """Fit on raw lines through the run date. Options that narrow the output never narrow the fit."""
     listed = menu_lines(lines, traits)
-    menu, products = concurrently(
-        lines.sparkSession, lambda: pick_menu(listed, settings), lambda: cluster_products(traits)
-    )
+    (menu,), products = menus_and_products(listed, traits, [settings])
     return fit_on_menu(listed, menu, products, settings)
 
 

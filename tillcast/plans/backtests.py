@@ -22,10 +22,9 @@ from tillcast.operators.backtest import (
 )
 from tillcast.operators.frames import evaluate_once
 from tillcast.operators.lines import menu_lines, split_as_of
-from tillcast.operators.product_clusters import cluster_products
 from tillcast.operators.ratings import favourite_slots, item_profiles, order_count, weighted_order_count
-from tillcast.operators.recommender import fit_on_menu
-from tillcast.operators.universe import Menu, pick_menu, pick_menus, restrict_to_universe
+from tillcast.operators.recommender import fit_on_menu, menus_and_products
+from tillcast.operators.universe import Menu, pick_menu, restrict_to_universe
 from tillcast.plans.defaults import NEXT_MONTH_END, RUN_DATE, SETTINGS, fit_and_predictions_in, fit_in, menu_lines_in
 from tillcast.runtime import concurrently, materialize, work_folder
 from tillcast.settings import BASKET_SIZE, Settings
@@ -140,22 +139,25 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest at three month ends, each with a fit of its own, beside the successes of plain favourites."""
     tables = Tables.in_folder(spark, data_dir)
     lines, runs = menu_lines(tables.lines, tables.traits), [Settings(run_date) for run_date in BACKTEST_DATES]
-    menus, products = concurrently(spark, partial(pick_menus, lines, runs), partial(cluster_products, tables.traits))
+    menus, products = menus_and_products(lines, tables.traits, runs)
 
     def hit_rates(menu: Menu, settings: Settings) -> DataFrame:
         fit = fit_on_menu(lines, menu, products, settings)
-        variants = [({"hybrid": True}, fit.basket()), ({"hybrid": False}, favourite_slots())]
-        rates = compare_baskets(customers_with_next_order(fit), variants, "hybrid boolean")
+        variants = [({"strategy": "hybrid"}, fit.basket()), ({"strategy": "favourites"}, favourite_slots())]
+        rates = compare_baskets(customers_with_next_order(fit), variants, "strategy string")
         return rates.withColumn("run_date", F.lit(settings.run_date))
 
+    def of_strategy(strategy: str, column: str) -> Column:
+        return F.max(F.when(F.col("strategy") == strategy, F.col(column)))
+
     months = concurrently(spark, *[partial(hit_rates, menu, settings) for menu, settings in zip(menus, runs)])
     return (
         reduce(DataFrame.unionByName, months)
         .groupBy("run_date", "basket_size")
         .agg(
-            F.max("customers").alias("customers"),
-            F.min_by("successes", "hybrid").alias("favourite_successes"),
-            F.max_by("successes", "hybrid").alias("successes"),
-            F.max_by("hit_rate", "hybrid").alias("hit_rate"),
+            of_strategy("hybrid", "customers").alias("customers"),
+            of_strategy("favourites", "successes").alias("favourite_successes"),
+            of_strategy("hybrid", "successes").alias("successes"),
+            of_strategy("hybrid", "hit_rate").alias("hit_rate"),
         )
     )

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from tillcast.runtime import broadcast_if_small
 from tillcast.sources.versions import Version, Versions
 
+# The kinds of version: the whole table, one upsert, or all upserts since the last whole table. Changed rows
+# carry two more columns: _deleted, and _follows, the version that they were written on top of.
 FULL, CHANGES, ALL_CHANGES = "full", "changes", "allchanges"
 
 
@@ -48,18 +50,20 @@ class KeyedTable:
         The changed keys are joined in without being aggregated. If they are too many to broadcast, that is the
         form of join in which adaptive execution can split a key that very many stored rows share.
         """
-        rows, change_sets = self._parts()
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+
+        def wanted(frame: DataFrame) -> DataFrame:
+            return frame if matching is None else frame.join(matching, matching.columns, "left_semi")
+
+        full, change_sets = self._parts()
+        rows = wanted(full)
         if change_sets:
-            changes = self._read_changes(change_sets)
+            changes = wanted(self._read_changes(change_sets))
+            changed_keys = changes.select(self._key)
             if matching is None:
-                changed_keys = broadcast_if_small(changes.select(self._key))
-            else:
-                changed_keys = changes = changes.join(matching, matching.columns, "left_semi")
+                changed_keys = broadcast_if_small(changed_keys)
             latest = self._latest(changes) if len(change_sets) > 1 else changes
-            kept = latest.where(~F.col("_deleted")).select(rows.columns)
-            rows = rows.join(changed_keys, self._key, "left_anti").unionByName(kept)
+            added = latest.where(~F.col("_deleted")).select(rows.columns)
+            rows = rows.join(changed_keys, self._key, "left_anti").unionByName(added)
         return rows.select(self._initial.columns)
 
     def replace(self, rows: DataFrame, note: str = "") -> None:

@@ -23,8 +23,8 @@ from tillcast.operators.lines import PURCHASE_INPUTS, project_purchases
 from tillcast.sources.schemas import ddl
 from tillcast.streaming.job import StreamJob
 
-TOTAL_COLUMNS = "frequency bigint, revenue double"
-RHYTHM_COLUMNS = (
+TOTALS_SCHEMA = "frequency bigint, revenue double"
+RHYTHM_SCHEMA = (
     "customer_id string, purchase_days int, last_date date, "
     "day_diff int, day_diff2 int, day_diff3 int, day_diff_mean double, day_diff_std double"
 )
@@ -40,7 +40,7 @@ class LiveCustomerTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = f"customer_id string, last_date date, {TOTAL_COLUMNS}"
+        columns = f"customer_id string, last_date date, {TOTALS_SCHEMA}"
         self._totals = self.keyed_table("totals", ["customer_id"], columns)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -58,7 +58,7 @@ class LiveBuyingRhythm(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._rhythms = self.keyed_table("rhythms", ["customer_id"], RHYTHM_COLUMNS)
+        self._rhythms = self.keyed_table("rhythms", ["customer_id"], RHYTHM_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         dates = project_purchases(stream).groupBy("customer_id").agg(purchase_dates())
@@ -81,7 +81,7 @@ class LiveTimingScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: PipelineModel):
         super().__init__(spark, folder)
         self._model = model
-        self._customers = self.keyed_table("customers", ["customer_id"], f"{RHYTHM_COLUMNS}, {TOTAL_COLUMNS}")
+        self._customers = self.keyed_table("customers", ["customer_id"], f"{RHYTHM_SCHEMA}, {TOTALS_SCHEMA}")
         self._predictions = self.keyed_table("predictions", ["customer_id"], ddl(PREDICTION_COLUMNS))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
