@@ -15,6 +15,7 @@ from tillcast.jobs import runs
 from tillcast.jobs.ingest import ingest_lines, ingest_traits
 from tillcast.jobs.recommend import Reports, current_reports, publish_reports, recommend
 from tillcast.jobs.timing import scan_customer_predictions
+from tillcast.plans.recommendations import run_from_settings
 from tillcast.settings import Settings
 from tillcast.sources.schemas import TRAIT_COLUMNS
 from tillcast.sources.tables import Tables
@@ -103,6 +104,11 @@ def test_each_valid_run_gets_its_own_reports_and_is_done_only_once(spark, shop,
     assert runs.run_all(tables, output).collect() == status
 
 
+def test_a_table_of_rejected_runs_needs_no_fit(spark, tmp_path):
+    status = run_from_settings(spark, Shop(settings=run("draft", run_date="31/11/2022")).write(tmp_path))
+    assert_rows(status, [("draft", "rejected", None, None, None, None)])
+
+
 def test_loading_the_same_extract_twice_changes_nothing(spark, tmp_path):
     lines = [line("u1", 1, "03-01")] * 2 + [line("u1", 1, "03-01", quantity_text="1.0"), line("u2", 2, None)]
     tables, folder = Tables.in_folder(spark, Shop(lines).write(tmp_path)), tmp_path / "typed"

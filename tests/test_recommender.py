@@ -24,11 +24,29 @@ from tillcast.sources.tables import Tables
 STANDARD = Settings(RUN_DATE)
 
 
+@pytest.fixture(scope="module")
+def classes(expected):
+    """Timing classes for most rated customers and for a stranger. Nobody is in class 1."""
+    return {customer: 2 * (index % 2) for index, customer in enumerate([*sorted(expected.orders)[:40], "stranger"])}
+
+
+@pytest.fixture(scope="module")
+def predictions(spark, classes):
+    rows = [
+        {"customer_id": customer, "segment": "Low-Value", "recency": 3, "predicted_class": timing_class}
+        for customer, timing_class in classes.items()
+    ]
+    return literal_table(spark, rows, "customer_id string, segment string, recency int, predicted_class int")
+
+
 @pytest.fixture
-def query(spark, shop_dir, shop_fit, monkeypatch):
-    """Runs a query on the shop, with the standard fit made only once for all of them."""
+def query(spark, shop_dir, shop_fit, predictions, monkeypatch):
+    """Runs a query on the shop, with known timing classes and with the standard fit made only once."""
     for module in (backtests, recommendations):
         monkeypatch.setattr(module, "fit_in", lambda *_: shop_fit)
+        monkeypatch.setattr(module, "fit_and_predictions_in", lambda *_: (shop_fit, predictions))
+    monkeypatch.setattr("tillcast.jobs.recommend.train_and_score", lambda *_: predictions)
+    monkeypatch.setattr("tillcast.operators.recommender.cluster_products", lambda _: shop_fit.products)
     monkeypatch.setattr(tastes, "cluster_products", lambda _: shop_fit.products)
     return lambda function: function(spark, shop_dir)
 
@@ -88,6 +106,25 @@ def test_ranking(shop_fit, expected, options):
     assert_rows(ranked.drop("candidates"), expected.rows(settings))
 
 
+def test_runs_that_share_the_standard_fit(query, shop_fit, expected, classes, monkeypatch):
+    monkeypatch.setattr("tillcast.jobs.recommend.fit_recommender", lambda *args: replace(shop_fit, settings=args[-1]))
+    assert_rows(query(recommendations.recommend_products), expected.rows())
+    assert_rows(query(recommendations.recommend_shortlists), expected.rows(replace(STANDARD, max_new_items=10)))
+    due = [(*row[:5], row.score, row.rank, 2) for row in expected.rows() if classes.get(row.customer_id) == 2]
+    assert_rows(query(recommendations.recommend_for_timing_class), due)
+
+
+@pytest.mark.parametrize(
+    ("function", "options"),
+    [
+        (recommendations.recommend_for_daypart, {"daypart": "Breakfast"}),
+        (recommendations.recommend_with_decay, {"decay": 0.05}),
+    ],
+)
+def test_runs_with_a_fit_of_their_own(query, shop, shop_clusters, function, options):
+    assert_rows(query(function), Run(shop, shop_clusters, replace(STANDARD, **options)).rows())
+
+
 def test_new_items(query, expected):
     unseen = expected.rankings(replace(STANDARD, new_only=True))
     assert_rows(
@@ -180,6 +217,18 @@ def test_monthly_backtest(query, shop, shop_clusters):
     assert_rows(query(backtests.monthly_backtest), rows)
 
 
+def test_basket_stability(query, shop, shop_clusters, expected):
+    later = Run(shop, shop_clusters, Settings(backtests.NEXT_MONTH_END))
+    later_rankings, outcomes = later.rankings(), []
+    for customer, ranking in expected.rankings().items():
+        before, after = ([row.item_id for row in rows[:10]] for rows in (ranking, later_rankings.get(customer, [])))
+        if after:
+            group = later.orders[customer] > expected.orders[customer], len(set(before) & set(after))
+            outcomes.append((group, before[0] == after[0]))
+    counts = grouped(outcomes, lambda same: (len(same), sum(same)))
+    assert_rows(query(backtests.basket_stability), [group + count for group, count in counts.items()])
+
+
 def test_cluster_affinity(query, expected):
     rows = []
     for customer, orders in expected.orders.items():
@@ -201,31 +250,16 @@ def test_cold_start_audiences(query, expected):
     assert_rows(query(tastes.cold_start_audiences), rows)
 
 
-@pytest.fixture(scope="module")
-def classes(expected):
-    """Timing classes for most rated customers and for a stranger. Nobody is in class 1."""
-    return {customer: 2 * (index % 2) for index, customer in enumerate([*sorted(expected.orders)[:40], "stranger"])}
-
-
-@pytest.fixture(scope="module")
-def predictions(spark, classes):
-    rows = [
-        {"customer_id": customer, "segment": "Low-Value", "recency": 3, "predicted_class": timing_class}
-        for customer, timing_class in classes.items()
-    ]
-    return literal_table(spark, rows, "customer_id string, segment string, recency int, predicted_class int")
-
-
-def test_target_list(shop_fit, expected, classes, predictions):
+def test_target_list(query, expected, classes):
     rows = []
     for customer, ranking in expected.rankings().items():
         if classes.get(customer) == 2:
             usual, new = (next(row for row in ranking if row.is_actual == bought) for bought in (1, 0))
             rows.append((customer, "Low-Value", 3, usual.item_id, usual.score, new.item_id, new.score))
-    assert_rows(campaigns.target_list(shop_fit, predictions), rows)
+    assert_rows(query(recommendations.campaign_target_list), rows)
 
 
-def test_item_demand(shop_fit, expected, classes, predictions):
+def test_item_demand(query, expected, classes):
     scored = [row for row in expected.rows() if row.customer_id in classes]
     scores = grouped((((row.item_id, classes[row.customer_id], row.is_actual), row.score) for row in scored), list)
     rows = []
@@ -235,11 +269,10 @@ def test_item_demand(shop_fit, expected, classes, predictions):
         for timing_class, repeat in enumerate(repeats):
             new = scores.get((code, timing_class, 0), [])
             rows.append((code, timing_class, len(repeat + new), len(repeat), sum(repeat, 0.0), sum(new, 0.0), *totals))
-    assert_rows(campaigns.item_demand(shop_fit, predictions), rows)
+    assert_rows(query(recommendations.expected_item_demand), rows)
 
 
-def test_hit_rate_by_timing_class(query, shop_fit, expected, classes, predictions, monkeypatch):
-    monkeypatch.setattr(backtests, "fit_and_predictions_in", lambda *_: (shop_fit, predictions))
+def test_hit_rate_by_timing_class(query, expected, classes):
     rankings, rows = expected.rankings(), []
     for timing_class in range(3):
         members = {customer: rankings[customer] for customer in rankings if classes.get(customer) == timing_class}

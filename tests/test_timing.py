@@ -14,7 +14,6 @@ from tillcast.jobs.timing import load_model, score_next_purchase, train_next_pur
 from tillcast.operators.classifier import Boosting, fit_horizon_classifier, fit_on_train_split, predict_horizon
 from tillcast.operators.features import FEATURES, timing_features
 from tillcast.operators.lines import project_purchases
-from tillcast.operators.timing_metrics import calibration, classifier_accuracy, cross_validate, permutation_importance
 from tillcast.plans import timing
 from tillcast.runtime import materialize
 from tillcast.sources.tables import Tables
@@ -35,8 +34,13 @@ def regulars():
 
 
 @pytest.fixture(scope="module")
-def tables(spark, regulars, tmp_path_factory):
-    return Tables.in_folder(spark, Shop(regulars).write(tmp_path_factory.mktemp("regulars")))
+def regulars_dir(regulars, tmp_path_factory):
+    return Shop(regulars).write(tmp_path_factory.mktemp("regulars"))
+
+
+@pytest.fixture(scope="module")
+def tables(spark, regulars_dir):
+    return Tables.in_folder(spark, regulars_dir)
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +79,7 @@ def test_scoring_uses_the_saved_model_and_no_later_purchase(spark, regulars, tra
     assert wording == {(2, "Less than 20 days"), (1, "20 to 50 days"), (0, "More than 50 days")}
 
 
-def test_accuracy_report_counts_every_cell(spark):
+def test_accuracy_report_counts_every_cell(spark, monkeypatch):
     outcomes = [("train", 2, 2), ("train", 2, 1), ("train", 1, 1), ("train", 0, 2), ("test", 2, 0)]
     rows = []
     for split, name in product(("train", "test"), ("0", "1", "2", "all")):
@@ -85,19 +89,22 @@ def test_accuracy_report_counts_every_cell(spark):
         correct = sum(row[1] == row[2] for row in own)
         rows.append((split, name, len(true), len(own), guessed, correct, correct / len(own) if own else None))
     predictions = spark.createDataFrame(outcomes, "split string, label int, predicted_class int")
-    assert_rows(classifier_accuracy(predictions), rows)
+    monkeypatch.setattr(timing, "predictions_in", lambda *_: predictions)
+    assert_rows(timing.timing_accuracy_report(spark, "unused"), rows)
 
 
-def test_calibration_sets_probabilities_beside_outcomes(spark):
-    outcomes = [(2, 0.0, 0.0, 1.0), (1, 0.1, 0.3, 0.6)]
-    bands = calibration(spark.createDataFrame(outcomes, "label int, p0 double, p1 double, p2 double"), bands=2)
-    assert_rows(bands, [(0, 0, 2, 0.05, 0.0), (1, 0, 2, 0.15, 0.5), (2, 1, 2, 0.8, 0.5)])
+def test_calibration_sets_held_out_probabilities_beside_outcomes(spark, monkeypatch):
+    outcomes = [("test", 2, 0.0, 0.0, 1.0), ("test", 1, 0.02, 0.04, 0.94), ("train", 0, 0.5, 0.25, 0.25)]
+    predictions = spark.createDataFrame(outcomes, "split string, label int, p0 double, p1 double, p2 double")
+    monkeypatch.setattr(timing, "predictions_in", lambda *_: predictions)
+    bands = timing.timing_calibration(spark, "unused")
+    assert_rows(bands, [(0, 0, 2, 0.01, 0.0), (1, 0, 2, 0.02, 0.5), (2, 9, 2, 0.97, 0.5)])
 
 
-def test_cross_validation_gives_everyone_one_prediction(features):
-    rows = cross_validate(features, folds=3, boosting=SMALL_FOREST).collect()
+def test_cross_validation_gives_everyone_one_prediction(spark, regulars_dir, features):
+    rows = timing.timing_cross_validation(spark, regulars_dir).collect()
     assert len({row.customer_id for row in rows}) == len(rows) == features.count()
-    assert min(Counter(row.fold for row in rows)[fold] for fold in range(3)) > len(rows) / 5
+    assert min(Counter(row.fold for row in rows)[fold] for fold in range(5)) > 0.6 * len(rows) / 5
     for row in rows:
         chances = [row.p0, row.p1, row.p2]
         assert min(chances) >= 0 and sum(chances) == pytest.approx(1)
@@ -105,10 +112,11 @@ def test_cross_validation_gives_everyone_one_prediction(features):
     assert sum(row.label == row.predicted_class for row in rows) >= 0.95 * len(rows)
 
 
-def test_only_inputs_that_the_trees_split_on_are_important(spark, features, trained, model_folder):
+def test_only_inputs_that_the_trees_split_on_are_important(spark, regulars_dir, trained, model_folder, monkeypatch):
     model = load_model(spark, model_folder)
+    monkeypatch.setattr(timing, "fit_on_train_split", lambda _: model)
     used = {FEATURES[index] for trees in model.stages[1:] for index in trees.featureImportances.indices}
-    rows = permutation_importance(model, features).orderBy("rank").collect()
+    rows = timing.timing_feature_importance(spark, regulars_dir).orderBy("rank").collect()
     assert [row.rank for row in rows] == list(range(1, 16))
     assert {row.feature for row in rows if row.probability_shift > 0} <= used
     assert rows[0].changed_share > 0.1 and rows[0].accuracy_drop > 0
@@ -124,6 +132,13 @@ def test_nobody_with_four_purchase_days_gives_no_predictions(spark, tmp_path):
     assert timing.score_purchase_timing(spark, Shop([line("u1", 1, "01-01")]).write(tmp_path)).count() == 0
 
 
+def test_held_out_accuracy_beats_guessing_the_commonest_class(spark, data_root):
+    rows = timing.train_timing_model(spark, str(data_root / "sf0.01")).collect()
+    commonest = Counter(row.label for row in rows if row.split == "train").most_common(1)[0][0]
+    gains = [(row.label == row.predicted_class) - (row.label == commonest) for row in rows if row.split == "test"]
+    assert sum(gains) / len(gains) >= 0.15
+
+
 def test_a_model_from_an_earlier_quarter_beats_guessing_the_commonest_class(spark, data_root):
     cells = timing.timing_out_of_time_backtest(spark, str(data_root / "sf0.01")).collect()
     customers = sum(cell.customers for cell in cells)

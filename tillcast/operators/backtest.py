@@ -17,26 +17,26 @@ from tillcast.operators.universe import Menu, restrict_to_universe
 from tillcast.settings import BASKET_SIZE
 
 
-def order_baskets(future: DataFrame, menu: Menu) -> DataFrame:
+def order_baskets(future: DataFrame, menu: Menu, by: Sequence[str] = ()) -> DataFrame:
     """Per order with a universe line: its earliest date and, as ``ordered``, its slots. Works on a stream."""
     lines = restrict_to_universe(future.where(F.col("customer_id").isNotNull()), menu)
-    return lines.groupBy("customer_id", "order_id").agg(
+    return lines.groupBy(*by, "customer_id", "order_id").agg(
         F.min("order_date").alias("order_date"), F.sort_array(F.collect_set("slot")).alias("ordered")
     )
 
 
-def first_orders(orders: DataFrame) -> DataFrame:
+def first_orders(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each customer's first row of ``order_baskets``, by date and then by check number.
 
     An aggregate and not a window, so that a customer with very many orders is reduced before the shuffle.
     """
     first = F.min(F.struct("order_date", "order_id", "ordered")).alias("first")
-    return orders.groupBy("customer_id").agg(first).select("customer_id", "first.*")
+    return orders.groupBy(*by, "customer_id").agg(first).select(*by, "customer_id", "first.*")
 
 
-def next_order(future: DataFrame, menu: Menu) -> DataFrame:
-    """Each customer's first order among the ``future`` lines that holds a universe item."""
-    return first_orders(order_baskets(future, menu))
+def next_order(future: DataFrame, menu: Menu, by: Sequence[str] = ()) -> DataFrame:
+    """Each customer's first order among the ``future`` lines that holds a universe item, in each ``by`` group."""
+    return first_orders(order_baskets(future, menu, by), by)
 
 
 def customers_with_next_order(fit: Fit) -> DataFrame:
@@ -69,15 +69,17 @@ def rank_hits(customers: DataFrame, basket: Column, menu: Menu, size: int = BASK
     )
 
 
-def hit_rate_at_k(baskets: DataFrame, groups: DataFrame | None = None, size: int = BASKET_SIZE) -> DataFrame:
+def hit_rate_at_k(
+    baskets: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None, size: int = BASKET_SIZE
+) -> DataFrame:
     """Customers, successes and hit rate for each basket size from 1 to ``size``.
 
     Args:
         baskets: Rows with a ``basket`` and what was ``ordered``. Empty baskets are not counted.
-        groups: The values of the columns to report by. Each gets its rows, even without customers.
+        by: The columns to report by.
+        groups: Values of these columns that get their rows even without customers.
         size: The largest basket size.
     """
-    by = [] if groups is None else groups.columns
     trials = baskets.where(F.size("basket") > 0).select(
         *by, F.lit(True).alias("counted"), first_hit_rank(F.col("basket")).alias("first_hit")
     )
@@ -113,4 +115,5 @@ def compare_baskets(
     tried = customers.select("ordered", F.posexplode(F.array(*baskets)).alias("variant", "basket"))
     name = constant(names, f"array<struct<{columns}>>")[F.col("variant")]
     named = tried.withColumn("name", name).select("name.*", "basket", "ordered")
-    return hit_rate_at_k(named, literal_table(customers.sparkSession, names, columns))
+    groups = literal_table(customers.sparkSession, names, columns)
+    return hit_rate_at_k(named, groups.columns, groups)

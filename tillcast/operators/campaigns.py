@@ -81,3 +81,23 @@ def item_exposure(fit: Fit, size: int = BASKET_SIZE) -> DataFrame:
         "new_slots",
         "first_slots",
     )
+
+
+def basket_turnover(earlier: Fit, later: Fit) -> DataFrame:
+    """The customers of both fits, counted by how many items of their basket were kept.
+
+    Where ``ordered_since`` is false the customer did nothing new, so any change is the model's own.
+    """
+
+    def baskets(fit: Fit, name: str) -> DataFrame:
+        items = fit.model.menu.items_at(fit.basket()).alias("items")
+        return fit.customers().select("customer_id", F.struct("orders", items).alias(name))
+
+    both = baskets(earlier, "before").join(baskets(later, "after"), "customer_id")
+    return both.groupBy(
+        (F.col("after.orders") > F.col("before.orders")).alias("ordered_since"),
+        F.size(F.array_intersect("before.items", "after.items")).alias("kept_items"),
+    ).agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.get("before.items", 0) == F.get("after.items", 0)).alias("same_first_item"),
+    )

@@ -1,5 +1,6 @@
 """The inputs of the timing model, built by the same code for training, scoring and streaming."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,17 +11,20 @@ from tillcast.functions.hashing import random_split
 from tillcast.operators.customers import (
     GAP_COLUMNS,
     buying_rhythm,
+    customer_histories,
     customer_history,
     next_purchase_gap,
     recency,
+    recency_per_cutoff,
     require_gap_history,
 )
-from tillcast.operators.tiers import value_segments
+from tillcast.operators.tiers import MEASURES, value_segments
 from tillcast.runtime import materialize
 
 VALUE_COLUMNS = ("recency", "recency_tier", "revenue", "revenue_tier", "frequency", "frequency_tier", "overall_score")
 SEGMENT_FLAGS = {"segment_high": HIGH_VALUE, "segment_low": LOW_VALUE, "segment_mid": MID_VALUE}
 FEATURES = (*VALUE_COLUMNS, *GAP_COLUMNS, *SEGMENT_FLAGS)
+UNTIERED_FEATURES = (*MEASURES, *GAP_COLUMNS)
 
 TEST_FRACTION = 0.2
 SPLIT_SEED = 44
@@ -45,6 +49,13 @@ def train_test_split(customers: DataFrame, test_fraction: float = TEST_FRACTION,
     return customers.withColumn("split", random_split(test_fraction, seed, "customer_id"))
 
 
+def feature_snapshots(purchases: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """The ``UNTIERED_FEATURES`` and the ``label`` as they stood at each ``cutoff``, from one scan."""
+    snapshots = recency_per_cutoff(materialize(buying_rhythm(customer_histories(purchases, cutoffs))))
+    labelled = next_purchase_gap(require_gap_history(snapshots))
+    return labelled.select("cutoff", "customer_id", *UNTIERED_FEATURES, "label")
+
+
 def timing_features(purchases: DataFrame, cutoff: date) -> DataFrame:
     """Features as of ``cutoff`` with each customer's ``label`` and ``split``, from one scan and one shuffle."""
     customers = materialize(buying_rhythm(customer_history(purchases, cutoff)))

@@ -106,9 +106,9 @@ def rated_customers(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.size("inclusions") > 0)
 
 
-def item_profiles(history: DataFrame, menu: Menu, total: Column) -> DataFrame:
+def item_profiles(history: DataFrame, menu: Menu, total: Column, by: Sequence[str] = ()) -> DataFrame:
     """The rated customers' profiles, with ``inclusions`` only."""
-    return rated_customers(order_profiles(attach_slots(history, menu), ITEM_GROUPING, total))
+    return rated_customers(order_profiles(attach_slots(history, menu), ITEM_GROUPING, total, by))
 
 
 def own_rate(slot: Column) -> Column:

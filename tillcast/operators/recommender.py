@@ -7,6 +7,7 @@ each customer's profile row, so the grid of customers and items is never shuffle
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,11 +175,17 @@ def menus_and_products(lines: DataFrame, traits: DataFrame, runs: Sequence[Setti
     return menus, products
 
 
+def fit_recommenders(lines: DataFrame, traits: DataFrame, runs: Sequence[Settings]) -> list[Fit]:
+    """Fit several runs side by side, each on the raw lines through its run date."""
+    listed = menu_lines(lines, traits)
+    menus, products = menus_and_products(listed, traits, runs)
+    fits = [partial(fit_on_menu, listed, menu, products, settings) for menu, settings in zip(menus, runs)]
+    return concurrently(lines.sparkSession, *fits)
+
+
 def fit_recommender(lines: DataFrame, traits: DataFrame, settings: Settings) -> Fit:
     """Fit on raw lines through the run date. Options that narrow the output never narrow the fit."""
-    listed = menu_lines(lines, traits)
-    (menu,), products = menus_and_products(listed, traits, [settings])
-    return fit_on_menu(listed, menu, products, settings)
+    return fit_recommenders(lines, traits, [settings])[0]
 
 
 def filter_by_horizon(profiles: DataFrame, predictions: DataFrame, timing_class: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """How good the timing model is, and what it relies on."""
 
 import math
+from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 from itertools import product
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.classes import TIMING_CLASSES
 from tillcast.functions.hashing import random_group, uniform_draw
-from tillcast.functions.literals import constant, literal_table
+from tillcast.functions.literals import constant, date_literal, literal_table
 from tillcast.operators.classifier import Boosting, fit_horizon_classifier, predict_horizon
 from tillcast.operators.features import FEATURES
 from tillcast.operators.frames import count_cells
@@ -18,6 +20,7 @@ from tillcast.runtime import concurrently
 
 SPLITS = ("train", "test")
 CALIBRATION_BANDS = 10
+SMALLEST_BIN_SHARE = 0.0001
 FOLDS = 5
 FOLD_SEED = 5
 SHUFFLE_SEED = 15
@@ -75,6 +78,33 @@ def calibration(predictions: DataFrame, bands: int = CALIBRATION_BANDS) -> DataF
     )
 
 
+def feature_drift(snapshots: DataFrame, features: Sequence[str], baseline: date) -> DataFrame:
+    """Each feature's means, and its population stability index, between the ``baseline`` cutoff and one other.
+
+    Values are binned by powers of two, which needs no pass to find bin edges and is not moved by outliers.
+    An index above 0.25 is commonly taken as a reason to train again.
+    """
+    value, is_old = F.col("value"), F.col("cutoff") == date_literal(baseline)
+    sides = {"old": is_old, "new": ~is_old}
+    bins = (
+        snapshots.unpivot("cutoff", list(features), "feature", "value")
+        .groupBy("feature", F.length(F.bin(F.floor(F.greatest(value, F.lit(0))))))
+        .agg(
+            *[F.count_if(member).alias(side) for side, member in sides.items()],
+            *[F.sum(F.when(member, value)).alias(f"{side}_sum") for side, member in sides.items()],
+        )
+    )
+    old_share, new_share = (
+        F.greatest(F.try_divide(side, F.sum(side).over(Window.partitionBy("feature"))), F.lit(SMALLEST_BIN_SHARE))
+        for side in sides
+    )
+    parts = bins.withColumn("part", (new_share - old_share) * F.log(new_share / old_share))
+    return parts.groupBy("feature").agg(
+        *[F.try_divide(F.sum(f"{side}_sum"), F.sum(side)).alias(f"{side}_mean") for side in sides],
+        F.sum("part").alias("stability_index"),
+    )
+
+
 def cross_validate(features: DataFrame, folds: int = FOLDS, boosting: Boosting = Boosting()) -> DataFrame:
     """Add each customer's ``fold`` and the prediction of a model that learned from the other folds."""
     folded = features.withColumn("fold", random_group(folds, FOLD_SEED, "customer_id"))

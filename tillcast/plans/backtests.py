@@ -1,8 +1,9 @@
 """How well baskets foretell next orders, and how that depends on the settings."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +21,14 @@ from tillcast.operators.backtest import (
     order_baskets,
     rank_hits,
 )
+from tillcast.operators.campaigns import basket_turnover
 from tillcast.operators.frames import evaluate_once
-from tillcast.operators.lines import menu_lines, split_as_of
+from tillcast.operators.lines import split_as_of
 from tillcast.operators.ratings import favourite_slots, item_profiles, order_count, weighted_order_count
-from tillcast.operators.recommender import fit_on_menu, menus_and_products
+from tillcast.operators.recommender import Fit, fit_recommenders
 from tillcast.operators.universe import Menu, pick_menu, restrict_to_universe
 from tillcast.plans.defaults import NEXT_MONTH_END, RUN_DATE, SETTINGS, fit_and_predictions_in, fit_in, menu_lines_in
-from tillcast.runtime import concurrently, materialize, work_folder
+from tillcast.runtime import materialize, work_folder
 from tillcast.settings import BASKET_SIZE, Settings
 from tillcast.sources.reports import write_report
 from tillcast.sources.tables import Tables
@@ -44,6 +46,11 @@ def _menu_history_and_future(spark: SparkSession, data_dir: str) -> tuple[Menu,
     return pick_menu(lines, SETTINGS), *split_as_of(lines, RUN_DATE)
 
 
+def _fits_at(spark: SparkSession, data_dir: str, run_dates: Sequence[date]) -> list[Fit]:
+    tables = Tables.in_folder(spark, data_dir)
+    return fit_recommenders(tables.lines, tables.traits, [Settings(run_date) for run_date in run_dates])
+
+
 def future_order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct universe items of every order after the run date."""
     menu, _, future = _menu_history_and_future(spark, data_dir)
@@ -106,6 +113,20 @@ def decay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_baskets(customers, variants, "decay_percent int")
 
 
+def daypart_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each time of day, whether its own or the all-day favourites better foretell the next order in it.
+
+    Both are taken from the all-day universe and tested on the same customers: those with history in the daypart.
+    """
+    menu, history, future = _menu_history_and_future(spark, data_dir)
+    by = ["daypart"]
+    all_day = item_profiles(history, menu, order_count()).select("customer_id", favourite_slots().alias("all_day"))
+    own = item_profiles(history, menu, order_count(), by).select(*by, "customer_id", favourite_slots().alias("own"))
+    customers = own.join(next_order(future, menu, by), [*by, "customer_id"]).join(all_day, "customer_id")
+    baskets = customers.unpivot([*by, "ordered"], ["own", "all_day"], "favourites", "basket")
+    return hit_rate_at_k(baskets, [*by, "favourites"])
+
+
 def content_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rates of five blends of affinity and estimate from one fit, with and without already bought items."""
     fit = fit_in(spark, data_dir)
@@ -124,7 +145,8 @@ def hit_rate_by_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fit_in(spark, data_dir)
     depth = F.coalesce(*[F.when(F.col("orders") >= fewest, band) for band, fewest in DEPTH_BANDS.items()])
     baskets = evaluate_once(customers_with_next_order(fit), basket=fit.basket(), depth=depth)
-    return hit_rate_at_k(baskets, literal_table(spark, [{"depth": band} for band in DEPTH_BANDS], "depth string"))
+    bands = literal_table(spark, [{"depth": band} for band in DEPTH_BANDS], "depth string")
+    return hit_rate_at_k(baskets, ["depth"], bands)
 
 
 def hit_rate_by_timing_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,27 +154,22 @@ def hit_rate_by_timing_class(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, predictions = fit_and_predictions_in(spark, data_dir)
     scored = customers_with_next_order(fit).join(predictions.select("customer_id", "predicted_class"), "customer_id")
     classes = literal_table(spark, [{"predicted_class": one} for one in TIMING_CLASSES], "predicted_class int")
-    return hit_rate_at_k(evaluate_once(scored, basket=fit.basket()), classes)
+    return hit_rate_at_k(evaluate_once(scored, basket=fit.basket()), ["predicted_class"], classes)
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest at three month ends, each with a fit of its own, beside the successes of plain favourites."""
-    tables = Tables.in_folder(spark, data_dir)
-    lines, runs = menu_lines(tables.lines, tables.traits), [Settings(run_date) for run_date in BACKTEST_DATES]
-    menus, products = menus_and_products(lines, tables.traits, runs)
 
-    def hit_rates(menu: Menu, settings: Settings) -> DataFrame:
-        fit = fit_on_menu(lines, menu, products, settings)
+    def hit_rates(fit: Fit) -> DataFrame:
         variants = [({"strategy": "hybrid"}, fit.basket()), ({"strategy": "favourites"}, favourite_slots())]
         rates = compare_baskets(customers_with_next_order(fit), variants, "strategy string")
-        return rates.withColumn("run_date", F.lit(settings.run_date))
+        return rates.withColumn("run_date", F.lit(fit.settings.run_date))
 
     def of_strategy(strategy: str, column: str) -> Column:
         return F.max(F.when(F.col("strategy") == strategy, F.col(column)))
 
-    months = concurrently(spark, *[partial(hit_rates, menu, settings) for menu, settings in zip(menus, runs)])
     return (
-        reduce(DataFrame.unionByName, months)
+        reduce(DataFrame.unionByName, map(hit_rates, _fits_at(spark, data_dir, BACKTEST_DATES)))
         .groupBy("run_date", "basket_size")
         .agg(
             of_strategy("hybrid", "customers").alias("customers"),
@@ -161,3 +178,8 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
             of_strategy("hybrid", "hit_rate").alias("hit_rate"),
         )
     )
+
+
+def basket_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of customers' baskets survives the next month's refit, apart for those who ordered nothing since."""
+    return basket_turnover(*_fits_at(spark, data_dir, (RUN_DATE, NEXT_MONTH_END)))

@@ -1,6 +1,6 @@
 """The results of ``plans.backtests`` that need no fitted recommender, stated for DuckDB."""
 
-from tillcast.plans.defaults_sql import FAVOURITES, LATER_ORDERS, rates, weight
+from tillcast.plans.defaults_sql import FAVOURITES, LATER_ORDERS, MENU, RUN_DATE, rates, weight
 
 
 def _hit_rates(variant: str, values: str) -> str:
@@ -48,3 +48,35 @@ baskets AS (
 ),
 {_hit_rates("decay_percent", "[0, 2, 5, 10, 20]")}
 """
+
+DAYPART_BACKTEST = f"""
+WITH {MENU},
+bought AS (SELECT * FROM menu_lines SEMI JOIN universe USING (item_id) WHERE customer_id IS NOT NULL),
+own AS (
+    SELECT daypart, customer_id, item_id,
+           row_number() OVER (PARTITION BY daypart, customer_id ORDER BY count(DISTINCT order_id) DESC, item_id) AS rank
+    FROM bought WHERE order_date <= {RUN_DATE} GROUP BY daypart, customer_id, item_id
+),
+all_day AS (
+    SELECT customer_id, item_id,
+           row_number() OVER (PARTITION BY customer_id ORDER BY count(DISTINCT order_id) DESC, item_id) AS rank
+    FROM bought WHERE order_date <= {RUN_DATE} GROUP BY customer_id, item_id
+),
+first_orders AS (
+    SELECT daypart, customer_id, list(item_id) AS items
+    FROM bought SEMI JOIN own USING (daypart, customer_id)
+    WHERE order_date > {RUN_DATE} GROUP BY daypart, customer_id, order_id
+    QUALIFY row_number() OVER (PARTITION BY daypart, customer_id ORDER BY min(order_date), order_id) = 1
+),
+offers AS (
+    SELECT 'own' AS favourites, * FROM first_orders JOIN own USING (daypart, customer_id)
+    UNION ALL SELECT 'all_day', * FROM first_orders JOIN all_day USING (customer_id)
+),
+first_hits AS (
+    SELECT daypart, favourites, customer_id, min(rank) FILTER (list_contains(items, item_id)) AS first_hit
+    FROM offers GROUP BY ALL
+)
+SELECT daypart, favourites, basket_size, count(*) AS customers, count(*) FILTER (first_hit <= basket_size) AS successes,
+       successes / customers AS hit_rate
+FROM (SELECT *, unnest(range(1, 11))::INT AS basket_size FROM first_hits) GROUP BY daypart, favourites, basket_size
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.classes import SEGMENTS
 from tillcast.functions.literals import constant
 from tillcast.operators import customers
-from tillcast.operators.features import FEATURES, train_test_split
+from tillcast.operators.features import FEATURES, feature_snapshots, train_test_split
 from tillcast.operators.tiers import MEASURES, tier_profiles, value_segments
 from tillcast.plans.defaults import PREVIOUS_QUARTER_END, RUN_DATE, features_in, past_purchases_in, purchases_in
 from tillcast.runtime import concurrently, materialize
@@ -63,10 +63,7 @@ def split_training_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's value, rhythm and label as they stood at six month ends, from one scan of the lines."""
-    histories = customers.customer_histories(purchases_in(spark, data_dir), SNAPSHOT_DATES)
-    snapshots = customers.recency_per_cutoff(materialize(customers.buying_rhythm(histories)))
-    labelled = customers.next_purchase_gap(customers.require_gap_history(snapshots))
-    return labelled.select("cutoff", "customer_id", *MEASURES, *customers.GAP_COLUMNS, "label")
+    return feature_snapshots(purchases_in(spark, data_dir), SNAPSHOT_DATES)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

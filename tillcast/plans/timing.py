@@ -7,12 +7,13 @@ from tillcast.functions.classes import horizon_class
 from tillcast.jobs.timing import load_model, publish_model, score_next_purchase, train_next_purchase
 from tillcast.operators.classifier import fit_on_train_split, predict_horizon
 from tillcast.operators.customers import buying_rhythm, customer_history, next_purchase_gap, require_gap_history
-from tillcast.operators.features import timing_features
+from tillcast.operators.features import UNTIERED_FEATURES, feature_snapshots, timing_features
 from tillcast.operators.timing_metrics import (
     calibration,
     classifier_accuracy,
     confusion_matrix,
     cross_validate,
+    feature_drift,
     permutation_importance,
 )
 from tillcast.plans.defaults import (
@@ -72,6 +73,12 @@ def timing_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_importance(fit_on_train_split(features), features)
 
 
+def timing_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's measured inputs moved over the last quarter, to tell when an older model needs training."""
+    snapshots = feature_snapshots(past_purchases_in(spark, data_dir), (PREVIOUS_QUARTER_END, RUN_DATE))
+    return feature_drift(snapshots, UNTIERED_FEATURES, PREVIOUS_QUARTER_END)
+
+
 def cadence_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the rule that customers return after their mean gap, which the model has to beat."""
     history = customer_history(purchases_in(spark, data_dir), RUN_DATE)

@@ -1,5 +1,6 @@
 """The results of ``plans.timing`` that need no model, stated for DuckDB."""
 
+from tillcast.plans.customers_sql import MONTHLY_FEATURE_SNAPSHOTS
 from tillcast.plans.defaults_sql import LABELS, RUN_DATE, timing_class
 
 CADENCE_RULE_CONFUSION = f"""
@@ -15,3 +16,27 @@ counts AS (
 )
 SELECT *, customers / nullif(sum(customers) OVER (PARTITION BY label), 0) AS label_share FROM counts
 """
+
+TIMING_FEATURE_DRIFT = f"""
+WITH snapshots AS (
+    SELECT cutoff < {RUN_DATE} AS is_old, COLUMNS('recency|frequency|revenue|day_diff')::DOUBLE
+    FROM ({MONTHLY_FEATURE_SNAPSHOTS}) WHERE month(cutoff) IN (6, 9)
+),
+measured AS (UNPIVOT snapshots ON COLUMNS(* EXCLUDE is_old) INTO NAME feature VALUE amount),
+bins AS (
+    SELECT feature, floor(log2(greatest(floor(round(amount, 9)), 1))) AS bin,
+           count(*) FILTER (is_old) AS old_rows, count(*) FILTER (NOT is_old) AS new_rows
+    FROM measured GROUP BY ALL
+),
+shares AS (
+    SELECT feature, greatest(old_rows / nullif(sum(old_rows) OVER per_feature, 0), 0.0001) AS old_share,
+           greatest(new_rows / nullif(sum(new_rows) OVER per_feature, 0), 0.0001) AS new_share
+    FROM bins WINDOW per_feature AS (PARTITION BY feature)
+),
+means AS (
+    SELECT feature, avg(amount) FILTER (is_old) AS old_mean, avg(amount) FILTER (NOT is_old) AS new_mean
+    FROM measured GROUP BY feature
+)
+SELECT feature, old_mean, new_mean, sum((new_share - old_share) * ln(new_share / old_share)) AS stability_index
+FROM shares JOIN means USING (feature) GROUP BY ALL
+"""

@@ -30,8 +30,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def content_stamp(spark: SparkSession, path: str) -> str:
-    """Text that changes when the files at ``path`` are replaced or added to."""
+    """Text that changes when the files at ``path``, which may be a glob, are replaced or added to."""
     system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}|{content.getFileCount()}|{content.getLength()}|{modified}"
+    facts = [path]
+    for status in system.globStatus(location) or []:
+        content = system.getContentSummary(status.getPath())
+        facts += [content.getFileCount(), content.getLength(), status.getModificationTime()]
+    return "|".join(map(str, facts))

@@ -25,10 +25,8 @@ def scan_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
 
     The stored schema is checked first, because a declared column that the files lack would read as nulls.
     """
-    stored = spark.read.parquet(path)
-    check_columns(dict(stored.dtypes), columns, path)
-    declared = stored.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()])
-    return with_short_names(declared)
+    check_columns(dict(spark.read.parquet(path).dtypes), columns, path)
+    return with_short_names(spark.read.schema(ddl(columns)).parquet(path))
 
 
 def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
