@@ -14,7 +14,8 @@ from tillcast.runtime import broadcast_if_small, concurrently, shared_folder, ta
 
 
 def fake_session(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -39,6 +40,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(fake_session("yarn", {}))
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    laptop = fake_session("local[2]", {})
+    assert shared_folder(laptop) == shared_folder(laptop) == str(next(tmp_path.iterdir()))
+
+
 def test_tasks_grow_in_number_then_in_size_then_in_number_again():
     session = fake_session("yarn", {"spark.sql.shuffle.partitions": "200"})
     assert [task_count(session, rows, 10) for rows in (0, 11, 5_000, 200_000, 2_000_000)] == [1, 2, 200, 200, 2000]
