@@ -2,11 +2,11 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("pos_lines", "pos_feed", "product_traits", "run_settings")
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
 
 
@@ -37,8 +37,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection
 
 

@@ -58,10 +58,11 @@ def test_a_failing_call_lets_the_others_finish(spark):
     assert finished == [True]
 
 
-def test_only_short_tables_are_broadcast(spark, plan_of):
+def test_only_short_tables_are_broadcast(spark, plan_of, monkeypatch):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    short, long = (session.range(99).join(broadcast_if_small(session.range(rows), 5), "id") for rows in (5, 6))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr("tillcast.runtime.MAX_BROADCAST_ROWS", 5)
+    short, long = (session.range(99).join(broadcast_if_small(session.range(rows)), "id") for rows in (5, 6))
     assert "Broadcast" in plan_of(short) and "Broadcast" not in plan_of(long)
 
 

@@ -23,6 +23,14 @@ def uniform_draw(seed: int, *keys: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
 
 
+def open_unit_hash(seed: int, *keys: Column | str) -> Column:
+    """A repeatable draw strictly between 0 and 1, for keys of any type.
+
+    It is cheaper and finer than ``uniform_draw``, but SQL engines other than Spark cannot reproduce it.
+    """
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(2**52)
+
+
 def random_group(groups: int, seed: int, *keys: Column | str) -> Column:
     """A repeatable, even draw of a group number from 0 to ``groups - 1``."""
     return F.floor(uniform_draw(seed, *keys) * groups).cast("int")

@@ -1,16 +1,28 @@
 """General table operations that Spark has no scalable one-liner for."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.hashing import open_unit_hash
 from tillcast.functions.literals import constant
-from tillcast.runtime import materialize
+from tillcast.runtime import is_small, materialize, shuffle_width
 
 # monotonically_increasing_id keeps the row's position in its lower 33 bits and the partition above them.
 POSITION_BITS = 33
+# A key is not split into parts of fewer rows than this.
+MIN_ROWS_PER_SALT = 200
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of ``frames`` has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -23,18 +35,78 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(values)))
 
 
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match, and the columns of ``rows`` keep their order."""
+    copies = {key: unused_name(f"_{key}", rows, table) for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(copy)) for key, copy in copies.items()]
+    return rows.join(table.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``null_safe_join`` in which one key may hold any share of ``rows``, but only few rows of ``table``.
+
+    The keys of ``rows`` are counted first, so they should be cheap to read. The commonest, at most one per
+    shuffle partition, are broadcast. Their rows go to different tasks by the partition they come from, which
+    also separates identical rows, and their rows of ``table`` are copied to all of those tasks.
+    """
+    width = shuffle_width(rows.sparkSession)
+    key_hash, salts, salt = (unused_name(name, rows, table) for name in ("_key_hash", "_salts", "_salt"))
+    counts = rows.groupBy(F.xxhash64(*keys).alias(key_hash)).count()
+    commonest = counts.where(F.col("count") > MIN_ROWS_PER_SALT).orderBy(F.desc("count"), key_hash).limit(width)
+    hot = commonest.select(key_hash, F.least(F.ceil(F.col("count") / MIN_ROWS_PER_SALT), F.lit(width)).alias(salts))
+    parts = F.coalesce(salts, F.lit(1)).cast("int")
+
+    def with_salt(frame: DataFrame, value: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col(key_hash), "left")
+        return marked.withColumn(salt, value).drop(key_hash, salts)
+
+    # Equal values of different types have different hashes.
+    table = table.withColumns({key: F.col(key).cast(rows.select(key).schema[0].dataType) for key in keys})
+    spread = with_salt(rows, F.spark_partition_id() % parts)
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return null_safe_join(spread, copied, [*keys, salt], how).drop(salt)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a narrow table that is cheap to count: by broadcast if it is short, otherwise by ``salted_join``."""
+    if is_small(table):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
 def with_global_rank(frame: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Number all rows from 1 in ``order``, which must have no ties, and return them in that order.
+    """Number all rows from 1 in ``order``, which should have few ties, and return them in that order.
 
     A window without partitions would pass every row through one task. Here each range partition numbers
     its own rows, and only the partitions' sizes are collected.
     """
-    ordered = materialize(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    partition = F.shiftright("_id", POSITION_BITS).cast("int")
+    row_id = unused_name("_id", frame)
+    ordered = materialize(frame.orderBy(*order).withColumn(row_id, F.monotonically_increasing_id()))
+    partition = F.shiftright(row_id, POSITION_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
-    position = F.col("_id").bitwiseAND(2**POSITION_BITS - 1)
-    return ordered.withColumn(name, constant(offsets, "array<bigint>")[partition] + position + 1).drop("_id")
+    position = F.col(row_id).bitwiseAND(2**POSITION_BITS - 1)
+    return ordered.withColumn(name, constant(offsets, "array<bigint>")[partition] + position + 1).drop(row_id)
+
+
+def with_group_position(frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of each group from 0 in ``order``, where a group or a tie is too large for a window's task."""
+    origin, first = unused_name("_origin", frame), unused_name("_first", frame)
+    traced = frame.withColumn(origin, F.spark_partition_id())
+    ranked = with_global_rank(traced, [*map(F.col, group), *order, F.col(origin)], name).drop(origin)
+    firsts = ranked.groupBy(*group).agg(F.min(name).alias(first))
+    return lookup(ranked, materialize(firsts), group).withColumn(name, F.col(name) - F.col(first)).drop(first)
+
+
+def bounded_sample(frame: DataFrame, max_rows: int, key: str, seed: int = 0) -> DataFrame:
+    """At most ``max_rows`` rows with different keys, drawn by hash, and so the same under any partitioning.
+
+    The rows are counted and thinned out first; otherwise every partition would send ``max_rows`` to one task.
+    """
+    draw = open_unit_hash(seed, key)
+    share = (max_rows + 5 * math.sqrt(max_rows)) / max(frame.count(), 1)
+    thinned = frame.where(draw < share).groupBy(key).agg(F.max(F.struct("*")).alias("_row")).select("_row.*")
+    return thinned.orderBy(draw).limit(max_rows)
 
 
 def count_cells(rows: DataFrame, cells: DataFrame, name: str) -> DataFrame:

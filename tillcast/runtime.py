@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_ROWS = 500_000
@@ -56,12 +57,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it is short; a longer one is left to a shuffle join.
+def is_small(frame: DataFrame) -> bool:
+    """Whether a narrow table is short enough to broadcast. None is if the session has broadcasts turned off.
 
     The rows are counted, so the table should be stored, materialized or otherwise cheap to read.
     """
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+    return frame.sparkSession.conf.get(BROADCAST_SETTING) != "-1" and frame.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``; a longer one is left to a shuffle join."""
+    return F.broadcast(frame) if is_small(frame) else frame
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
 def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
@@ -71,8 +82,7 @@ def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
     ``MAX_TASK_GROWTH`` times the minimum.
     """
     small_tasks = max(1, math.ceil(rows / min_rows_per_task))
-    width = int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
-    return max(min(small_tasks, width), math.ceil(small_tasks / MAX_TASK_GROWTH))
+    return max(min(small_tasks, shuffle_width(spark)), math.ceil(small_tasks / MAX_TASK_GROWTH))
 
 
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
