@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,8 +50,9 @@ def encoding(request):
 @given(text=st.text() | st.lists(st.sampled_from(AWKWARD_PARTS), max_size=30).map("".join))
 def test_the_short_cuts_give_the_tokenizers_own_ids(encoding, text):
     tokenizer, encoder = encoding
-    ids = np.frombuffer(encoder.encode(text.encode()), "<u4")
-    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = [text, "", text[::-1]]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_documents_come_back_whole_from_their_sequences(spark):

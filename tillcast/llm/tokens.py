@@ -2,92 +2,112 @@
 
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tillcast.llm.texts import limit_batch_bytes, text_bytes
+from tillcast.llm.texts import limit_batch_bytes
 
 ID_BYTES = 4
 PIECE_COLUMNS = "piece int, start bigint, length bigint, ids binary"
 PIECE_TYPE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 
-# Together these bound the memory for remembered words. Other words are encoded each time they occur.
+# Together these bound the memory for remembered words. Other words are encoded again in every batch.
 MAX_REMEMBERED_WORDS = 500_000
-MAX_REMEMBERED_WORD_BYTES = 40
+MAX_REMEMBERED_LENGTH = 24
 
-_PUNCTUATION = string.punctuation.encode()
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_SPACING_PROBE = " It's one\tof the  New York\n\ntimes , 1 2 !\r\n\x0b\x0c cafe \u0301x "
+_SPACING_PROBE = " It's one\tof the  New York\n\ntimes , 1 2 !\r\n\x0b\x0c cafe ́x "
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Encoder(dict):
-    """Encodes UTF-8 texts as little-endian 32-bit ids, exactly as its tokenizer does, but several times faster.
+class _Memory(dict):
+    """Remembers what ``encode`` gives for each word."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        found = map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(list(found), pa.binary()).take(distinct.indices)
+
+
+class Encoder:
+    """Encodes texts as little-endian 32-bit ids, exactly as its tokenizer does, but several times faster.
 
     It takes two short cuts, each only if the tokenizer passes a probe for it:
 
-    - ``by_word``: a tokenizer that drops white space gives a text the ids of its words, one after the other.
-      This dictionary then remembers the ids of each word.
-    - ``by_stem``: if it also respells Latin letters one by one and splits off trailing punctuation, such words
-      go straight to its model, past the normaliser and the splitter, which take most of its time.
+    - ``by_word``: a tokenizer that drops white space gives a text the ids of its words, one after the other,
+      so each distinct word has to be encoded only once.
+    - ``by_stem``: if it also ignores case and splits off trailing punctuation, a word of Latin letters goes
+      straight to its model, past the normaliser and the splitter, which take most of its time.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._spelling = {ord(letter): self._respell(letter) for letter in _LATIN_LETTERS}
+        self._stems, self._others = _Memory(self._by_model), _Memory(self._by_tokenizer)
         self.by_word, self.by_stem = True, False
-        self.by_word = self._agrees_on(_SPACING_PROBE)
+        self.by_word = self.by_stem = self._agrees_on(_SPACING_PROBE)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         stems = [_LATIN_LETTERS, *added, *(f"Thing{mark} it{mark}{mark}." for mark in string.punctuation)]
-        self.by_stem = self.by_word
         self.by_stem &= self._agrees_on(" ".join(stems))
 
     def _respell(self, letter: str) -> str:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        normal = normalizer.normalize_str(letter) if normalizer else letter
-        return " ".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+        splitter = self._tokenizer.pre_tokenizer
+        return " ".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
 
     def _agrees_on(self, probe: str) -> bool:
-        agrees = self.encode(probe.encode()) == self._by_tokenizer(probe.encode())
-        self.clear()
-        return agrees
-
-    def _by_tokenizer(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        letters = stem.decode(errors="replace")
-        if not (self.by_stem and letters) or letters.strip(_LATIN_LETTERS):
-            ids = self._by_tokenizer(word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = _packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        return self.encode(pa.array([probe])) == [self._by_tokenizer(probe)]
+
+    def _by_tokenizer(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _by_model(self, stem: str) -> bytes:
+        spelt = stem if stem.isascii() else stem.translate(self._spelling)
+        return _packed([token.id for token in self._model.tokenize(spelt)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if not self.by_stem:
+            return self._others.ids_of(words)
+        is_latin = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[[:punct:]]*$")
+        stems = pc.if_else(is_latin, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), "")
+        others = pc.if_else(is_latin, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
+        return pc.binary_join_element_wise(self._stems.ids_of(stems), self._others.ids_of(others), b"")
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text, without added special tokens."""
-        return b"".join(map(self.__getitem__, text.split())) if self.by_word else self._by_tokenizer(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each whole text, without added special tokens."""
+        if not self.by_word:
+            return list(map(self._by_tokenizer, texts.to_pylist()))
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        distinct = words.flatten().dictionary_encode()
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut only what is longer than ``max_length`` ids.
 
-    A null or empty text is one piece of just the end id. Every row is encoded, whether its id is null or
-    repeated. An empty corpus gives no rows.
+    A null or empty text is one piece of just the end id, and broken UTF-8 reads as U+FFFD. Every row is encoded,
+    whether its id is null or repeated. An empty corpus gives no rows.
 
     Args:
         documents: Has ``doc_id`` and ``text``.
@@ -105,14 +125,13 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, max_length: int =
     ending = _packed([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A broadcast value stays with its Python worker, so the words remembered in it outlive a task.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["tokenizer"])
-        encode = shared.value["encoder"].encode
         for batch in batches:
+            # A broadcast value stays with its Python worker, so the words remembered in it outlive a task.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["tokenizer"])
             rows, pieces = [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                ids = encode(text) + ending
+            for row, ids in enumerate(shared.value["encoder"].encode(batch["text"])):
+                ids += ending
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_length)):
                     own = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
                     rows.append(row)
@@ -120,5 +139,5 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, max_length: int =
             owners = batch["doc_id"].take(pa.array(rows, pa.int32()))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, PIECE_TYPE)).add_column(0, "doc_id", owners)
 
-    texts = documents.select("doc_id", text_bytes("text").alias("text"))
+    texts = documents.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(PIECE_COLUMNS)]))
