@@ -14,7 +14,7 @@ from tests.compare import assert_rows, sql_rows
 from tests.shop import Shop, item
 from tillcast.operators.product_clusters import cluster_products
 from tillcast.operators.tiers import cluster_metric
-from tillcast.plans import customers, steps, tastes
+from tillcast.plans import customers, intake, steps, tastes
 from tillcast.plans.defaults_sql import PAST_PURCHASES, purchases
 from tillcast.sources.tables import Tables
 
@@ -126,8 +126,7 @@ def assert_products_converged(products):
     return np.array([row.traits for row in rows], dtype=float), distances.sum()
 
 
-def test_product_clusters_are_as_good_as_independent_runs(shop_fit):
-    points, cost = assert_products_converged(shop_fit.products)
+def best_independent_cost(points):
     costs = []
     for seed in range(20):
         centres = np.random.default_rng(seed).permutation(np.unique(points, axis=0))[:10]
@@ -136,11 +135,24 @@ def test_product_clusters_are_as_good_as_independent_runs(shop_fit):
             nearest = distances.argmin(axis=1)
             centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
         costs.append(distances.min(axis=1).sum())
-    assert cost <= 1.1 * min(costs)
+    return min(costs)
+
+
+def test_product_clusters_are_as_good_as_independent_runs(shop_fit):
+    points, cost = assert_products_converged(shop_fit.products)
+    assert cost <= 1.1 * best_independent_cost(points)
 
 
-def test_product_clusters_converge_when_the_start_saw_only_some_items(shop_tables):
-    assert_products_converged(cluster_products(shop_tables.traits, seeding_vectors=12))
+def test_every_one_of_thousands_of_vectors_has_a_say_in_any_row_order(spark):
+    random = np.random.default_rng(0)
+    common = random.uniform(0, 30, (9, 3))[random.integers(9, size=2500)] + random.normal(0, 0.2, (2500, 3))
+    rows = [(str(number), *point) for number, point in enumerate([*common.tolist() * 2, [900.0, 0.0, 0.0]])]
+    sheet = spark.createDataFrame(rows, "item_id string, a double, b double, c double")
+    products = cluster_products(sheet, runs=2)
+    points, cost = assert_products_converged(products)
+    assert cost <= 1.5 * best_independent_cost(points)
+    assert products.where("item_id = '5000'").first().squared_distance == 0
+    assert_rows(cluster_products(sheet.repartition(3).sortWithinPartitions("b"), runs=2), products)
 
 
 def test_product_clusters_ignore_order_and_repetition(shop_tables, shop_clusters):
@@ -161,9 +173,11 @@ def test_no_items_give_no_clusters(spark, tmp_path):
     assert cluster_products(Tables.in_folder(spark, Shop().write(tmp_path)).traits).count() == 0
 
 
-def test_lines_get_the_cluster_of_their_item(spark, shop, shop_dir, shop_clusters):
-    menu = [row["item_id"] for row in shop.lines if row["order_date"] and row["modifier_code"] == "N/A"]
-    assert_rows(
-        steps.clustered_lines(spark, shop_dir).select("item_id", "cluster_id"),
-        [(code, shop_clusters[code]) for code in menu if code in shop_clusters],
-    )
+def test_the_steps_show_the_distinct_menu_lines(spark, shop_dir, shop_fit, shop_clusters):
+    columns = ("item_id", "customer_id", "order_id", "order_date")
+    menu = intake.weighted_menu_lines(spark, shop_dir)
+    clustered = [(*row, shop_clusters[row.item_id]) for row in menu.select(*columns).collect()]
+    assert_rows(steps.clustered_lines(spark, shop_dir).select(*columns, "cluster_id"), clustered)
+    in_universe = F.col("item_id").isin(shop_fit.model.menu.items)
+    for step, kept in (steps.daypart_lines, "daypart = 'Breakfast'"), (steps.universe_lines, in_universe):
+        assert_rows(step(spark, shop_dir).select(*columns), menu.where(kept).select(*columns))

@@ -1,5 +1,6 @@
 """Column expressions and general table operations."""
 
+import math
 import random
 from datetime import date
 
@@ -11,7 +12,7 @@ from tests.shop import NOT_NUMBERS, RUN_DATE
 from tillcast.functions.classes import horizon_class, value_segment
 from tillcast.functions.hashing import random_split, row_fingerprint
 from tillcast.functions.literals import constant, literal_table
-from tillcast.functions.numbers import parse_number, repeatable_sum
+from tillcast.functions.numbers import parse_number, repeatable_sum, weight_sum
 from tillcast.functions.scores import content_affinity, ranked_slots, time_decay_weight
 from tillcast.operators.frames import with_global_rank
 from tillcast.operators.lines import coerce_types
@@ -93,3 +94,10 @@ def test_global_rank_runs_across_partitions(spark):
     ranked = with_global_rank(rows, [F.desc("score"), F.asc("id")]).withColumn("part", F.spark_partition_id()).collect()
     assert len({row.part for row in ranked}) > 1
     assert [row.rank for row in sorted(ranked, key=lambda row: (-row.score, row.id))] == list(range(1, 1001))
+
+
+def test_summed_weights_ignore_row_order_and_tiny_ones_stay_above_zero(spark):
+    weights = spark.range(3000).select(F.pow(0.99, "id").alias("weight"))
+    totals = {weights.repartition(tasks).agg(weight_sum(F.col("weight"))).first()[0] for tasks in (1, 3, 7)}
+    assert list(totals) == [pytest.approx(math.fsum(row.weight for row in weights.collect()), rel=1e-15)]
+    assert weights.agg(weight_sum(F.col("weight") * 1e-200)).first()[0] == pytest.approx(1e-198, rel=1e-9, abs=0)

@@ -36,7 +36,8 @@ def test_recommendation_files_are_ordered_and_a_rerun_takes_their_place(spark, s
         publish_reports(replace(shop_fit, settings=settings), str(tmp_path))
     current = current_reports(spark, str(tmp_path))
     assert "accuracy" not in names_in(current.path)
-    parts, written = sorted(Path(current.path, "recommendations").glob("part-*.csv")), []
+    pointed_at = tmp_path / "reports" / (tmp_path / "reports" / "CURRENT").read_text()
+    parts, written = sorted((pointed_at / "recommendations").glob("part-*.csv")), []
     for part in parts:
         with part.open(newline="", encoding="utf-8") as text:
             written += [(row["customer_id"], int(row["rank"]), row["item_id"]) for row in csv.DictReader(text)]

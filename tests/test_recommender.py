@@ -13,11 +13,13 @@ from tillcast.functions.literals import literal_table
 from tillcast.operators import campaigns
 from tillcast.operators.backtest import backtest
 from tillcast.operators.coclustering import fit_coclustering
+from tillcast.operators.content import unsold_item_audiences
 from tillcast.operators.lines import menu_lines
 from tillcast.operators.ratings import own_rates
 from tillcast.operators.recommender import fit_on_menu, rank_recommendations
 from tillcast.operators.universe import pick_menu
 from tillcast.plans import backtests, recommendations, tastes
+from tillcast.plans.defaults import menu_history_in
 from tillcast.settings import Settings
 from tillcast.sources.tables import Tables
 
@@ -44,7 +46,7 @@ def query(spark, shop_dir, shop_fit, predictions, monkeypatch):
     """Runs a query on the shop, with known timing classes and with the standard fit made only once."""
     for module in (backtests, recommendations):
         monkeypatch.setattr(module, "fit_in", lambda *_: shop_fit)
-        monkeypatch.setattr(module, "fit_and_predictions_in", lambda *_: (shop_fit, predictions))
+        monkeypatch.setattr(module, "fit_and_predictions_in", lambda *_, **__: (shop_fit, predictions))
     monkeypatch.setattr("tillcast.jobs.recommend.train_and_score", lambda *_: predictions)
     monkeypatch.setattr("tillcast.operators.recommender.cluster_products", lambda _: shop_fit.products)
     monkeypatch.setattr(tastes, "cluster_products", lambda _: shop_fit.products)
@@ -238,7 +240,7 @@ def test_cluster_affinity(query, expected):
     assert_rows(query(tastes.cluster_affinity), rows)
 
 
-def test_cold_start_audiences(query, expected):
+def test_cold_start_audiences(spark, shop_dir, shop_fit, query, expected):
     unsold = expected.clusters.keys() - {row["item_id"] for row in expected.history}
     assert {"never sold", "autumn special"} <= unsold and "cash only" not in unsold
     rows = []
@@ -248,6 +250,14 @@ def test_cold_start_audiences(query, expected):
         keenest = sorted(liking, key=lambda customer: (-round(liking[customer], 9), customer.encode()))
         rows += [(code, k + 1, cluster, one, int(expected.orders[one]), liking[one]) for k, one in enumerate(keenest)]
     assert_rows(query(tastes.cold_start_audiences), rows)
+    keenest_five = unsold_item_audiences(menu_history_in(spark, shop_dir), shop_fit.products, 5)
+    assert_rows(keenest_five, [row for row in rows if row[1] <= 5])
+
+
+def test_a_cold_start_audience_ends_at_a_hundred(spark, tmp_path):
+    lines = [line(f"{number:03d}", number, "03-01") for number in range(130)]
+    audience = tastes.cold_start_audiences(spark, Shop(lines, [item("A"), item("new")]).write(tmp_path))
+    assert_rows(audience.select("rank", "customer_id"), [(number + 1, f"{number:03d}") for number in range(100)])
 
 
 def test_target_list(query, expected, classes):

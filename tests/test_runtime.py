@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import NO_BROADCASTS, plan_of, session_settings, shuffles
 from tests.shop import RUN_DATE
 from tillcast.operators.customers import customer_totals
 from tillcast.operators.lines import is_history, menu_lines, project_purchases
+from tillcast.operators.quality import conflicting_orders
 from tillcast.operators.ratings import item_profiles, order_count
 from tillcast.operators.recommender import rank_recommendations
 from tillcast.runtime import broadcast_if_small, concurrently, shared_folder, task_count, work_folder
@@ -19,16 +21,6 @@ def fake_session(master, settings):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        capsys.readouterr()
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_work_goes_to_the_folder_that_the_cluster_names():
     cluster = fake_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert work_folder(cluster, "model").startswith("hdfs:///shared/tillcast/model-")
@@ -58,7 +50,7 @@ def test_a_failing_call_lets_the_others_finish(spark):
     assert finished == [True]
 
 
-def test_only_short_tables_are_broadcast(spark, plan_of, monkeypatch):
+def test_only_short_tables_are_broadcast(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     monkeypatch.setattr("tillcast.runtime.MAX_BROADCAST_ROWS", 5)
@@ -66,14 +58,14 @@ def test_only_short_tables_are_broadcast(spark, plan_of, monkeypatch):
     assert "Broadcast" in plan_of(short) and "Broadcast" not in plan_of(long)
 
 
-def test_customer_totals_read_four_columns_and_shuffle_once(shop_tables, plan_of):
+def test_customer_totals_read_four_columns_and_shuffle_once(shop_tables):
     plan = plan_of(customer_totals(project_purchases(shop_tables.lines).where(is_history(RUN_DATE))))
     assert plan.count(") Exchange") == 1
     assert "LessThanOrEqual(business_date,2022-09-30)" in plan
     assert plan.partition("ReadSchema: ")[2].splitlines()[0].count(":") == 4
 
 
-def test_profiles_aggregate_before_every_shuffle(shop_tables, shop_fit, plan_of):
+def test_profiles_aggregate_before_every_shuffle(shop_tables, shop_fit):
     plan = plan_of(item_profiles(menu_lines(shop_tables.lines, shop_tables.traits), shop_fit.model.menu, order_count()))
     tree = plan.partition("\n\n")[0].splitlines()
     shuffled = [child for node, child in zip(tree, tree[1:]) if "- Exchange" in node]
@@ -81,7 +73,14 @@ def test_profiles_aggregate_before_every_shuffle(shop_tables, shop_fit, plan_of)
     assert "EqualTo(modification_product_code,N/A)" in plan and "lineitem_description" not in plan
 
 
-def test_ranking_needs_no_shuffle_join_or_python(shop_fit, plan_of):
+def test_ranking_needs_no_shuffle_join_or_python(shop_fit):
     ranked = rank_recommendations(shop_fit.model.place(shop_fit.profiles), shop_fit.model, shop_fit.settings)
     tree = plan_of(ranked.where(F.col("rank") <= 10)).partition("\n\n")[0]
     assert [word for word in ("Exchange", "Join", "Cartesian", "Sort", "Window", "Python") if word in tree] == []
+
+
+def test_the_search_for_conflicts_shuffles_no_description(spark, shop_tables):
+    with session_settings(spark, NO_BROADCASTS):
+        moved = shuffles(conflicting_orders(shop_tables.lines))
+    assert any("_fingerprint" in shuffle for shuffle in moved)
+    assert not any("description" in shuffle for shuffle in moved)

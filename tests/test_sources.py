@@ -1,13 +1,18 @@
 """Readers, CSV reports, published versions and the keyed table."""
 
 import random
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.plans import NO_BROADCASTS, session_settings, shuffles
 from tests.shop import AWKWARD_TEXTS, write_table
 from tillcast.functions.literals import literal_table
+from tillcast.operators.lines import coerce_types
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.reports import read_report, write_report
 from tillcast.sources.schemas import LINE_COLUMNS, TRAIT_HEADINGS, TRAITS, SchemaError
@@ -73,9 +78,44 @@ def test_a_stopped_writer_leaves_the_current_version_alone(spark, tmp_path):
     versions.ensure(note_writer("second"), "tuesday")
     assert Path(versions.current_path(), "note").read_text() == "second"
     assert Path(first, "note").read_text() == "first"
-
-
-def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
+    assert [version.name for version in versions.superseded()] == ["v000002-tuesday", "v000001-monday"]
+
+
+def test_any_column_of_a_sheet_can_be_a_trait(spark, tmp_path):
+    path = tmp_path / "traits.csv"
+    path.write_text("kcal.100g,child_product_code,`hot`\n1.5,007, \n,7,2\n")
+    traits = scan_product_traits(spark, str(path), None)
+    assert traits.columns == ["item_id", "kcal.100g", "`hot`"]
+    assert_rows(traits, [("007", 1.5, None), ("7", None, 2.0)])
+    path.write_text("child_product_code,hot\n007,very\n")
+    with pytest.raises(Exception, match="The trait hot is not a number: very"):
+        scan_product_traits(spark, str(path), None).collect()
+
+
+@pytest.mark.parametrize(
+    "day",
+    ["'2022-09-05'", "' 9/5/2022 23:30'", "TIMESTAMP_NTZ '2022-09-05 23:30'", "TIMESTAMP '2022-09-05 23:30:00Z'"],
+)
+def test_dates_and_numbers_of_other_types_load_only_on_request(spark, shop_tables, tmp_path, day):
+    other_types = {"business_date": F.expr(day), "actqtysold": F.lit(0.125), "actgrosssales": F.lit("2.49")}
+    spark.read.parquet(shop_tables.lines_path).limit(1).withColumns(other_types).write.parquet(str(tmp_path / "lines"))
+    with pytest.raises(SchemaError, match="actqtysold is double"):
+        scan_transactions(spark, str(tmp_path / "lines"))
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        lines = scan_transactions(spark, str(tmp_path / "lines"), coerce=True)
+        assert lines.dtypes == shop_tables.lines.dtypes
+        typed = coerce_types(lines).select("order_date", "quantity", "gross_sales")
+        assert_rows(typed, [(date(2022, 9, 5), 0.125, Decimal("2.49"))])
+
+
+def test_a_date_that_cannot_be_read_is_an_error(spark, tmp_path):
+    write_table(tmp_path / "lines.parquet", [{"order_date": "2/30/2022"}], LINE_COLUMNS | {"business_date": "string"})
+    with pytest.raises(Exception, match="business_date is not a date: 2/30/2022"):
+        scan_transactions(spark, str(tmp_path / "lines.parquet"), coerce=True).collect()
+
+
+@pytest.mark.parametrize("span", [None, 2], ids=["hashed", "ranges"])
+def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, span):
     def pairs(groups):
         return [(key, value) for key, values in groups.items() for value in values]
 
@@ -83,9 +123,10 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         rows = [{"key": key, "value": value} for key, value in pairs(groups)]
         return literal_table(spark, rows, "key int, value int")
 
+    monkeypatch.setattr("tillcast.sources.keyed_table.MAX_CHANGE_SETS", 2)
     rng = random.Random(5)
     model = {key: [0, 0] for key in range(12)}
-    table = KeyedTable(str(tmp_path), ["key"], frame(model), max_change_sets=2)
+    table = KeyedTable(str(tmp_path), ["key"], frame(model), span, part_count=7)
     for step in range(1, 8):
         rows = {key: [step, None][: rng.randint(1, 2)] for key in rng.sample(range(15), 4)}
         deleted = rng.sample(range(15), 3)
@@ -97,18 +138,35 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         assert_rows(table.read(), pairs(model))
     wanted = frame(dict.fromkeys(range(7), [0])).select("key")
     assert_rows(table.read(wanted), [pair for pair in pairs(model) if pair[0] < 7])
-
-
-def test_a_key_that_most_rows_share_is_split_when_changes_cannot_be_broadcast(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("tillcast.sources.keyed_table.broadcast_if_small", lambda frame: frame)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, id, 1) AS key", "id AS value")
+    reopened = KeyedTable.open(spark, str(tmp_path)).read()
+    assert_rows(reopened, pairs(model))
+    assert len(table.superseded()) == 7
+    assert not any(folder in file for folder in table.superseded() for file in reopened.inputFiles())
+
+
+@pytest.mark.parametrize("span", [None, 1000], ids=["hashed", "ranges"])
+def test_a_small_change_reads_and_writes_only_its_own_part(spark, tmp_path, span):
+    rows = spark.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, id, 1) AS key", "id AS value")
+    table, change = KeyedTable(str(tmp_path), ["key"], rows, span, part_count=6), rows.where("key = 3")
+    table.compact()
+    with session_settings(spark, NO_BROADCASTS):
+        table.upsert(change)
+        opened = {Path(file).parent.name for file in table.read(change.select("key")).inputFiles()}
+        assert_rows(table.read(), rows)
+        assert span is None or not shuffles(table.read())
+    assert len(list(tmp_path.glob("v000001/part=*"))) == 6
+    assert [part.name for part in tmp_path.glob("v000002/part=*")] == list(opened) and len(opened) == 1
+
+
+def test_a_key_that_most_rows_share_is_split_when_changes_cannot_be_broadcast(spark, tmp_path):
+    rows = spark.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, id, 1) AS key", "id AS value")
     table = KeyedTable(str(tmp_path), ["key"], rows)
-    table.upsert(rows.where("key = 3"))
-    merged = table.read()
-    assert len(merged.collect()) == 6000
-    merged.explain()
-    assert "skew=true" in capsys.readouterr().out
+    task_per_small_file = {
+        "spark.sql.files.maxRecordsPerFile": "500",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, NO_BROADCASTS | task_per_small_file):
+        table.upsert(rows.where("key = 3"))
+        tasks = table.read().where("key = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in tasks) == 4000 and max(size for _, size in tasks) < 2500

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.shop import AWKWARD_TEXTS, RUN_DATE, Shop, line
-from tillcast.jobs.timing import load_model, score_next_purchase, train_next_purchase
+from tests.shop import AWKWARD_TEXTS, RUN_DATE, Shop, line, run
+from tillcast import cli
+from tillcast.jobs.runs import run_folder
+from tillcast.jobs.timing import load_model, scan_customer_predictions, score_next_purchase, train_next_purchase
 from tillcast.operators.classifier import Boosting, fit_horizon_classifier, fit_on_train_split, predict_horizon
 from tillcast.operators.features import FEATURES, timing_features
 from tillcast.operators.lines import project_purchases
+from tillcast.operators.timing_metrics import cross_validate
 from tillcast.plans import timing
 from tillcast.runtime import materialize
 from tillcast.sources.tables import Tables
@@ -70,6 +73,32 @@ def test_a_fit_in_another_row_order_predicts_what_the_saved_model_does(features,
     assert_rows(predict_horizon(model, features).select(*columns), trained.select(*columns))
 
 
+def test_boosting_stops_early_only_on_validation_loss(features):
+    noisy = features.withColumn("label", F.pmod(F.hash("customer_id"), F.lit(2)) + 1)
+    assert fit_horizon_classifier(noisy).stages[1].getNumTrees < Boosting().trees == 100
+    assert fit_horizon_classifier(noisy, Boosting(trees=12, max_depth=1, validation_share=0)).stages[1].getNumTrees == 12
+
+
+def flipped(features, whose):
+    return features.withColumn("label", F.when(whose, (F.col("label") + 1) % 3).otherwise(F.col("label")))
+
+
+def test_the_labels_of_test_customers_change_no_prediction(features, trained):
+    model = fit_on_train_split(flipped(features, F.col("split") == "test"), SMALL_FOREST)
+    columns = ("customer_id", "p0", "p1", "p2")
+    assert_rows(predict_horizon(model, features).select(*columns), trained.select(*columns))
+
+
+def test_the_labels_of_a_fold_change_only_the_predictions_of_the_others(features):
+    def by_fold(labelled):
+        rows = cross_validate(labelled, 2, SMALL_FOREST).select("fold", "customer_id", F.round("p2", 9)).collect()
+        return [{row for row in rows if row.fold == fold} for fold in range(2)]
+
+    own, other = by_fold(features)
+    new_own, new_other = by_fold(flipped(features, F.col("customer_id").isin([row.customer_id for row in own])))
+    assert new_own == own and new_other != other
+
+
 def test_scoring_uses_the_saved_model_and_no_later_purchase(spark, regulars, trained, model_folder, tmp_path):
     past = Tables.in_folder(spark, Shop([row for row in regulars if row["order_date"] <= RUN_DATE]).write(tmp_path))
     written = score_next_purchase(past, RUN_DATE, model_folder, str(tmp_path / "predictions"))
@@ -145,3 +174,35 @@ def test_a_model_from_an_earlier_quarter_beats_guessing_the_commonest_class(spar
     right = sum(cell.customers for cell in cells if cell.label == cell.predicted_class)
     assert len(cells) == 9
     assert right / customers >= max(cell.label_total for cell in cells) / customers + 0.15
+
+
+def test_runs_are_trained_and_scored_from_their_two_dates(spark, regulars, trained, tmp_path):
+    settings = [
+        *run("weekly", content_filtering_ratio="not needed"),
+        *run("same dates", date_training_cutoff=" 09/30/2022 "),
+        *run("too_early", date_training_cutoff="1/2/2022"),
+        *run("undated", run_date=""),
+    ]
+    tables, output = Tables.in_folder(spark, Shop(regulars, settings=settings).write(tmp_path)), str(tmp_path / "out")
+    paths = "--lines", tables.lines_path, "--settings", tables.settings_path, "--output", output
+    cli.main(["train", *paths, "--trees", "2"])
+    cli.main(["score", *paths])
+    for name in "weekly", "same dates":
+        written = scan_customer_predictions(spark, f"{run_folder(output, name)}/predictions")
+        assert_rows(written, trained.select(written.columns))
+    status = spark.read.csv(Versions(spark, f"{output}/training_status").current_path(), header=True)
+    assert_rows(
+        status.where("status = 'rejected'").drop("status"),
+        [
+            ("too_early", "date_training_cutoff leaves no customer to train on"),
+            ("undated", "run_date must be month/day/year, not ''"),
+        ],
+    )
+
+
+def test_a_run_gives_labels_only_to_those_known_at_its_cutoff(spark, tmp_path):
+    visits = [line(who, month, f"{month:02d}-15") for who, first in (("old", 1), ("new", 5)) for month in range(first, 13)]
+    shop = Shop(visits, settings=run("half_year", date_training_cutoff="6/30/2022"))
+    rows = timing.timing_from_settings(spark, shop.write(tmp_path)).drop("day_diff_mean", "next_purchase")
+    dates = date(2022, 6, 30), RUN_DATE
+    assert_rows(rows, [("half_year", "old", *dates, 0, 9, 9.0, 1, 1), ("half_year", "new", *dates, 0, 5, 5.0, None, 1)])

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.jobs.corrections import customer_table, line_table, refresh_customers
 from tillcast.jobs.ingest import ingest_lines, load_summary
 from tillcast.jobs.recommend import recommend
+from tillcast.jobs.refresh import refresh_all
 from tillcast.jobs.runs import run_all
 from tillcast.jobs.timing import score_next_purchase, train_next_purchase
+from tillcast.jobs.timing_runs import TimingRuns
 from tillcast.operators.classifier import Boosting
 from tillcast.operators.timing_metrics import classifier_accuracy
 from tillcast.plans import (
@@ -30,8 +32,11 @@ from tillcast.plans import (
 )
 from tillcast.session import build_session
 from tillcast.settings import Settings, SettingsError
-from tillcast.sources.schemas import SchemaError
+from tillcast.sources import files
+from tillcast.sources.keyed_table import LAYOUT_FILE, KeyedTable
+from tillcast.sources.schemas import TRAITS, SchemaError
 from tillcast.sources.tables import Tables
+from tillcast.sources.versions import Versions
 
 QUERY_MODULES = (intake, steps, customers, timing, tastes, collaborative, recommendations, backtests, estimates, live)
 SHOWN_ROWS = 50
@@ -51,40 +56,83 @@ def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=False)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    trait_cols = None if args.trait_cols == ["all"] else args.trait_cols
+    return Tables(spark, args.lines, args.traits, args.feed, args.settings, args.coerce, trait_cols)
+
+
+def _boosting(args: argparse.Namespace) -> Boosting:
+    return Boosting(trees=args.trees, validation_share=args.validation_share)
+
+
+def _settings(args: argparse.Namespace) -> Settings:
+    given = {field.name: getattr(args, field.name) for field in fields(Settings)}
+    return Settings(**{name: value for name, value in given.items() if value is not None})
+
+
+def _require(args: argparse.Namespace, *names: str) -> None:
+    if missing := [f"--{name.replace('_', '-')}" for name in names if getattr(args, name) is None]:
+        raise SettingsError(f"{'with' if args.settings else 'without'} --settings, give {' and '.join(missing)}")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train and save the timing model, and show its accuracy."""
-    predictions = train_next_purchase(Tables(spark, args.lines), args.cutoff, args.model, Boosting(trees=args.trees))
-    _show(classifier_accuracy(predictions).orderBy("split", "label"))
+    """Train and save the timing model: at --cutoff into --model, or for each run of --settings under --output."""
+    if args.settings:
+        _require(args, "output")
+        _show(TimingRuns(_tables(spark, args), args.output).train(_boosting(args)))
+    else:
+        _require(args, "cutoff", "model")
+        predictions = train_next_purchase(_tables(spark, args), args.cutoff, args.model, _boosting(args))
+        _show(classifier_accuracy(predictions).orderBy("split", "label"))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write each customer's next-purchase window, and show how many fall in each."""
-    predictions = score_next_purchase(Tables(spark, args.lines), args.run_date, args.model, args.output)
-    _show(predictions.groupBy("predicted_class", "next_purchase").count().orderBy("predicted_class"))
+    """Write each customer's next-purchase window: at --run-date with --model, or for each run of --settings."""
+    if args.settings:
+        _show(TimingRuns(_tables(spark, args), args.output).score())
+    else:
+        _require(args, "run_date", "model")
+        predictions = score_next_purchase(_tables(spark, args), args.run_date, args.model, args.output, _boosting(args))
+        _show(predictions.groupBy("predicted_class", "next_purchase").count().orderBy("predicted_class"))
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the recommendations and their reports."""
-    given = {field.name: getattr(args, field.name) for field in fields(Settings)}
-    settings = Settings(**{name: value for name, value in given.items() if value is not None})
-    print(recommend(Tables(spark, args.lines, args.traits), settings, args.output, args.resume).path)
+    print(recommend(_tables(spark, args), _settings(args), args.output, args.resume, _boosting(args)).path)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Carry out the runs of a settings file or table."""
-    _show(run_all(Tables(spark, args.lines, args.traits, settings_path=args.settings), args.output))
+    """Carry out the recommender's runs of a settings file or table."""
+    _show(run_all(_tables(spark, args), args.output, _boosting(args)))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the extract into a typed table split by date."""
-    _show(load_summary(ingest_lines(Tables(spark, args.lines), args.output)).orderBy("business_date"))
+    """Load extracts into a typed table split by date, which the other commands accept as --lines."""
+    _show(load_summary(ingest_lines(_tables(spark, args), args.output)).orderBy("business_date"))
 
 
 def _apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a feed into the stored lines and customer totals."""
-    tables = Tables(spark, args.lines, feed_path=args.feed)
+    """Merge a feed into the stored customer totals and lines; the other commands accept those as --lines."""
+    tables = _tables(spark, args)
     lines = line_table(tables.lines, f"{args.output}/lines")
     refresh_customers(customer_table(lines, f"{args.output}/customers"), lines, tables.feed)
+    print(f"{args.output}/lines")
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a feed into the stored lines, then train, score and recommend from them."""
+    print(refresh_all(_tables(spark, args), _settings(args), args.output, _boosting(args)).reports.path)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the subfolders of a published folder that its current version does not need. Nothing is deleted."""
+    versions = Versions(spark, args.output)
+    if files.exists(spark, f"{versions.current_path()}/{LAYOUT_FILE}"):
+        paths = KeyedTable.open(spark, args.output).superseded()
+    else:
+        paths = [version.path for version in versions.superseded()]
+    for path in paths:
+        print(path)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,9 +144,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
-# Options that mean the same in every command that has them.
-_COMMON_OPTIONS = {
-    "--lines": {"help": "Parquet table of order lines"},
+# Options mean the same in every command that has them.
+_OPTIONS = {
+    "--lines": {"help": "Parquet extracts of order lines, or one ingested or merged table", "nargs": "+"},
     "--traits": {"help": "trait sheet, as .csv or Parquet"},
     "--feed": {"help": "Parquet table of deliveries"},
     "--settings": {"help": "one run's Field,Value .csv file, or a Parquet table of runs"},
@@ -106,6 +154,27 @@ _COMMON_OPTIONS = {
     "--output": {"help": "folder to publish to"},
     "--cutoff": {"help": "last day of history, as YYYY-MM-DD", "type": date.fromisoformat},
     "--run-date": {"help": "last day of history, as YYYY-MM-DD", "type": date.fromisoformat},
+    "--coerce": {"help": "convert dates and numbers that have another type than declared", "action": "store_true"},
+    "--trait-cols": {"help": "the traits to cluster on, or 'all'; by default the standard 17", "nargs": "+"},
+    "--trees": {"help": "most boosted trees per time window", "type": int, "default": Boosting.trees},
+    "--validation-share": {
+        "help": "share of customers whose loss stops the boosting early; 0 grows all trees",
+        "type": float,
+        "default": Boosting.validation_share,
+    },
+    "--resume": {"help": "keep reports that are already done for these inputs", "action": "store_true"},
+}
+_RECOMMENDER_OPTIONS = {
+    "--universe-size": {"help": "how many best sellers may be recommended", "type": int},
+    "--daypart": {"help": "use only this time of day"},
+    "--decay": {"help": "how much less an order weighs per month of age, such as 0.05", "type": float},
+    "--content-ratio": {"help": "weight of trait affinity in the score of unbought items", "type": float},
+    "--new-only": {"help": "leave out items that the customer has bought", "action": "store_true"},
+    "--max-new-items": {"help": "keep only this many unbought items per customer", "type": int},
+    "--item": {"help": "rank all customers for this item"},
+    "--timing-class": {"help": "keep only customers of this class; 2 is the soonest", "type": int},
+    "--training-cutoff": {"help": "last day of history for the timing model", "type": date.fromisoformat},
+    "--measure-accuracy": {"help": "check the baskets against the next orders", "action": "store_true"},
 }
 
 
@@ -113,34 +182,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Predict when customers order next, and what.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(name: str, action: Callable, *required: str) -> argparse.ArgumentParser:
+    def add_command(name: str, action: Callable, required: str = "", optional: str = "") -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        for option in required:
-            command.add_argument(option, required=True, **_COMMON_OPTIONS[option])
+        command.set_defaults(action=action, traits=None, feed=None, settings=None, trait_cols=TRAITS)
+        for option in f"{required} {optional}".split():
+            details = (_OPTIONS | _RECOMMENDER_OPTIONS)[option]
+            command.add_argument(option, required=option in required.split(), **details)
         return command
 
-    train = add_command("train", _train, "--lines", "--cutoff", "--model")
-    train.add_argument("--trees", type=int, default=Boosting.trees, help="boosted trees per time window")
-
-    add_command("score", _score, "--lines", "--run-date", "--model", "--output")
-
-    run = add_command("recommend", _recommend, "--lines", "--traits", "--run-date", "--output")
-    run.add_argument("--universe-size", type=int, help="how many best sellers may be recommended")
-    run.add_argument("--daypart", help="use only this time of day")
-    run.add_argument("--decay", type=float, help="how much less an order weighs per month of age, such as 0.05")
-    run.add_argument("--content-ratio", type=float, help="weight of trait affinity in the score of unbought items")
-    run.add_argument("--new-only", action="store_true", help="leave out items that the customer has bought")
-    run.add_argument("--max-new-items", type=int, help="keep only this many unbought items per customer")
-    run.add_argument("--item", help="rank all customers for this item")
-    run.add_argument("--timing-class", type=int, help="keep only customers of this class; 2 is the soonest")
-    run.add_argument("--training-cutoff", type=date.fromisoformat, help="last day of history for the timing model")
-    run.add_argument("--measure-accuracy", action="store_true", help="check the baskets against the next orders")
-    run.add_argument("--resume", action="store_true", help="keep reports that are already done for these inputs")
-
-    add_command("run", _run, "--lines", "--traits", "--settings", "--output")
-    add_command("ingest", _ingest, "--lines", "--output")
-    add_command("apply-feed", _apply_feed, "--lines", "--feed", "--output")
+    boosting = "--coerce --trees --validation-share"
+    recommending = f"{boosting} --trait-cols {' '.join(_RECOMMENDER_OPTIONS)}"
+    add_command("train", _train, "--lines", f"--cutoff --model --settings --output {boosting}")
+    add_command("score", _score, "--lines --output", f"--run-date --model --settings {boosting}")
+    add_command("recommend", _recommend, "--lines --traits --run-date --output", f"{recommending} --resume")
+    add_command("run", _run, "--lines --traits --settings --output", f"{boosting} --trait-cols")
+    add_command("ingest", _ingest, "--lines --output", "--coerce")
+    add_command("apply-feed", _apply_feed, "--lines --feed --output", "--coerce")
+    add_command("refresh", _refresh, "--lines --traits --run-date --output", f"--feed {recommending}")
+    add_command("superseded", _superseded, "--output")
 
     query = add_command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 DECIMAL_CHARACTERS = "0123456789.+-eE "
 HIGH_PART_SCALE = 1e4
 LOW_PART_SCALE = 1e9
+WEIGHT_BITS = 30
+MIN_EXACT_WEIGHT = 1e-13
 
 
 def parse_number(text: Column) -> Column:
@@ -33,6 +35,19 @@ def repeatable_sum(value: Column) -> Column:
     return F.coalesce((F.sum(high) + F.sum(low) / LOW_PART_SCALE) / HIGH_PART_SCALE, F.lit(0.0))
 
 
+def weight_sum(weight: Column) -> Column:
+    """Aggregate: a sum of weights between 0 and 1 that is the same to the last bit in any row order.
+
+    The first 90 binary places of each weight are added as three whole numbers. A total too small for those to
+    hold precisely is a plain sum, so that it stays above 0.
+    """
+    base, rest, total = 2.0**WEIGHT_BITS, weight, F.lit(0.0)
+    for place in range(1, 4):
+        digit = F.floor(rest * base)
+        rest, total = rest * base - digit, total + F.sum(digit) / base**place
+    return F.when(total > MIN_EXACT_WEIGHT, total).otherwise(F.sum(weight))
+
+
 def sales_sum(gross_sales: Column | str = "gross_sales") -> Column:
     """Aggregate: summed gross sales, 0 if all are null."""
     return F.coalesce(F.sum(gross_sales), F.lit(0)).cast("decimal(20,2)")

@@ -9,26 +9,29 @@ from tillcast.functions.literals import empty_table
 from tillcast.functions.scores import order_share, time_decay_weight
 from tillcast.operators.lines import is_history
 from tillcast.operators.ratings import with_whole_orders
-from tillcast.runtime import broadcast_if_small, materialize
-from tillcast.sources.versions import Version, Versions
+from tillcast.runtime import materialize
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.schemas import CHECKS_PER_PART
+from tillcast.sources.versions import Versions
 
-ORDER_KEY = ["customer_id", "order_id"]
-ORDER_COLUMNS = "customer_id string, order_id bigint, item_id string, order_date date"
+ORDER_KEY = ["order_id", "customer_id"]
+ORDER_COLUMNS = "order_id bigint, customer_id string, entries array<struct<item_id string, order_date date>>"
 WEIGHT_COLUMNS = "customer_id string, item_id string, weight double"
 
 
 class DecayedWeights:
     """Stored weights per customer and item, as of a date. A null item stands for the customer's whole orders.
 
-    Decay is exponential, so ageing all stored weights takes one factor. Each version also keeps the latest
-    dates of the orders that it added: an order that gets another line later then has its old weight taken
-    back, and counts once.
+    Decay is exponential, so ageing all stored weights takes one factor. A ledger keeps one row per order
+    with its latest dates: an order that gets another line later has its old weight taken back, and counts once.
+    The ledger is stored in ranges of ``span`` checks, of which an advance opens only those that its lines touch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, decay: float):
+    def __init__(self, spark: SparkSession, folder: str, decay: float, span: int = CHECKS_PER_PART):
         self._spark = spark
         self._decay = decay
-        self._versions = Versions(spark, f"{folder}/decay-{decay}")
+        self._versions = Versions(spark, f"{folder}/decay-{decay}/weights")
+        self._ledger = KeyedTable(f"{folder}/decay-{decay}/ledger", ORDER_KEY, empty_table(spark, ORDER_COLUMNS), span)
 
     def as_of(self) -> date | None:
         """The date of the stored weights; ``None`` before the first ``advance``."""
@@ -44,14 +47,18 @@ class DecayedWeights:
             if as_of < stored_date:
                 raise ValueError(f"The weights are as of {stored_date} and cannot go back to {as_of}.")
             lines = lines.where(~is_history(stored_date))
-        earlier = list(self._versions.published())
+        self._book_last_advance()
+        added = materialize(_latest_dates(with_whole_orders(lines.where(is_history(as_of)))))
+        reopened = materialize(_entries(self._ledger.read(added.where(F.isnull("item_id")).select(ORDER_KEY))))
 
         def write(path: str) -> None:
-            _latest_dates(with_whole_orders(lines.where(is_history(as_of)))).write.parquet(f"{path}/orders")
-            added = self._spark.read.schema(ORDER_COLUMNS).parquet(f"{path}/orders")
-            parts = added.select("customer_id", "item_id", self._weight(F.col("order_date"), as_of).alias("weight"))
-            if earlier:
-                parts = parts.unionByName(self._carried_over(earlier, added, as_of))
+            entries = F.collect_list(F.struct("item_id", "order_date")).alias("entries")
+            _latest_dates(added.unionByName(reopened)).groupBy(ORDER_KEY).agg(entries).write.parquet(f"{path}/orders")
+            ageing = self._weight(F.lit(stored_date or as_of), as_of)
+            parts = self._weights().withColumn("weight", F.col("weight") * ageing)
+            for sign, counted in (1, _entries(self._orders(path))), (-1, reopened):
+                weight = sign * self._weight(F.col("order_date"), as_of)
+                parts = parts.union(counted.select("customer_id", "item_id", weight))
             weights = parts.groupBy("customer_id", "item_id").agg(F.sum("weight").alias("weight"))
             weights.write.parquet(f"{path}/weights")
 
@@ -74,17 +81,18 @@ class DecayedWeights:
             return empty_table(self._spark, WEIGHT_COLUMNS)
         return self._spark.read.schema(WEIGHT_COLUMNS).parquet(f"{current.path}/weights")
 
-    def _carried_over(self, earlier: list[Version], added: DataFrame, as_of: date) -> DataFrame:
-        """The stored weights, aged, less what they hold for the entries that ``added`` counts anew."""
-        aged = self._weights().withColumn("weight", F.col("weight") * self._weight(F.lit(self.as_of()), as_of))
-        counted = self._spark.read.schema(ORDER_COLUMNS).parquet(*[f"{version.path}/orders" for version in earlier])
-        new_orders = broadcast_if_small(added.where(F.isnull("item_id")).select(ORDER_KEY))
-        reopened = materialize(_latest_dates(counted.join(new_orders, ORDER_KEY, "left_semi")))
-        same_entry = [added[name].eqNullSafe(reopened[name]) for name in (*ORDER_KEY, "item_id")]
-        taken_back = added.join(broadcast_if_small(reopened), same_entry).select(
-            added["customer_id"], added["item_id"], (-self._weight(reopened["order_date"], as_of)).alias("weight")
-        )
-        return aged.unionByName(taken_back)
+    def _orders(self, path: str) -> DataFrame:
+        return self._spark.read.schema(ORDER_COLUMNS).parquet(f"{path}/orders")
+
+    def _book_last_advance(self) -> None:
+        """Move the orders of the current version into the ledger. They wait there so that an advance is one write."""
+        current = self._versions.current()
+        if current and self._ledger.last_note() != current.label:
+            self._ledger.upsert(self._orders(current.path), note=current.label)
+
+
+def _entries(orders: DataFrame) -> DataFrame:
+    return orders.select(*ORDER_KEY, F.inline("entries"))
 
 
 def _latest_dates(entries: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import sales_sum
 from tillcast.operators.catalogue import item_traits
-from tillcast.operators.lines import coerce_types
-from tillcast.sources.files import content_stamp
-from tillcast.sources.tables import Tables, scan_product_traits
+from tillcast.operators.lines import coerce_types, line_copies
+from tillcast.sources.tables import Tables, scan_ingested, scan_product_traits
 from tillcast.sources.versions import Versions, label_of
 
 
@@ -20,18 +19,18 @@ def ingest_lines(tables: Tables, folder: str) -> DataFrame:
     """Store each distinct line of the extract once, typed and with its number of ``copies``, and read it back.
 
     The table is partitioned by ``outcome`` and ``order_date``. It is written once per state of the extract:
-    loading the same files again reuses it.
+    loading the same files again reuses it. All jobs accept ``folder`` in place of an extract.
     """
-    distinct = tables.lines.groupBy(tables.lines.columns).agg(F.count("*").alias("copies"))
+    lines = tables.lines
+    distinct = lines.groupBy(lines.drop("copies").columns).agg(F.sum(line_copies(lines)).alias("copies"))
     typed = coerce_types(distinct).withColumn("outcome", outcome())
 
     def write(path: str) -> None:
         # Rebalancing gathers each date into few files, but splits a date that is too large for one task.
         typed.hint("rebalance", "order_date").write.partitionBy("outcome", "order_date").parquet(path)
 
-    spark = tables.spark
-    path = Versions(spark, folder).ensure(write, label_of(content_stamp(spark, tables.lines_path)))
-    return spark.read.schema(typed.schema).parquet(path)
+    Versions(tables.spark, folder).ensure(write, label_of(tables.lines_stamp()))
+    return scan_ingested(tables.spark, folder)
 
 
 def load_summary(stored: DataFrame) -> DataFrame:

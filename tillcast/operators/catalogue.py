@@ -28,6 +28,19 @@ def item_traits(traits: DataFrame) -> DataFrame:
     )
 
 
+def trait_vectors(traits: DataFrame) -> DataFrame:
+    """Like ``item_traits``, but with all columns after ``item_id``, however named, as one vector ``traits``."""
+    names = traits.columns[1:]
+    numbered = traits.toDF("item_id", *[f"trait_{place}" for place in range(len(names))]).dropna(subset="item_id")
+    vector = F.array(*[F.max(F.coalesce(column, F.lit(0))).cast("double") for column in numbered.columns[1:]])
+    return numbered.groupBy("item_id").agg(vector.alias("traits", metadata={"names": names}))
+
+
+def trait_names(items: DataFrame) -> list[str]:
+    """What the places of the vector ``traits`` stand for, in a table made from ``trait_vectors``."""
+    return items.schema["traits"].metadata["names"]
+
+
 def flag_listed(lines: DataFrame, traits: DataFrame) -> DataFrame:
     """Add ``is_listed``: whether the trait sheet has the line's item. ``lines`` may be a stream."""
     listed = traits.select("item_id", F.lit(True).alias("is_listed")).distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.classes import LATE, MIDDLE, SOON, horizon_label
+from tillcast.functions.hashing import uniform_draw
 from tillcast.operators.features import FEATURES
 from tillcast.runtime import concurrently, materialize, task_count
 
@@ -30,37 +31,46 @@ class Boosting:
     """How the trees are grown.
 
     Attributes:
-        trees: Trees per question.
+        trees: The most trees per question.
         max_depth: The most splits from a tree's root to a leaf.
         min_leaf_weight: The fewest customers in a leaf.
         split_penalty: The summed loss that a split must save. MLlib measures gain per row, so the penalty
             is divided by the number of rows: exact at a tree's root and milder below it.
         learning_rate: The weight of every tree after the first.
-        seed: Seeds the sample from which MLlib picks candidate thresholds.
+        validation_share: The share of customers kept back to stop boosting once a tree no longer lowers their
+            loss. With 0, or if that share holds nobody, all ``trees`` are grown.
+        seed: Seeds that draw, and the sample from which MLlib picks candidate thresholds.
     """
 
-    trees: int = 10
+    trees: int = 100
     max_depth: int = 5
     min_leaf_weight: int = 3
     split_penalty: float = 5.0
     learning_rate: float = 0.3
+    validation_share: float = 0.15
     seed: int = 0
 
 
 def _fit_window(examples: DataFrame, timing_class: int, rows: int, boosting: Boosting) -> GBTClassificationModel:
     """Learn who returns in the window of ``timing_class``, among those who did not return sooner."""
     waiting = examples.where(F.col("label") <= timing_class)
+    kept_back = F.col("_kept_back")
+    checks, returners = waiting.agg(F.count_if(kept_back), F.count_if(F.col("label") == timing_class)).first()
+    validates = 0 < checks < rows
     trees = GBTClassifier(
         labelCol="_returned",
         featuresCol="_features",
         predictionCol=f"_answer_{timing_class}",
-        maxIter=boosting.trees,
+        # Where all answers are the same there is nothing to split, and later trees would repeat the first.
+        maxIter=boosting.trees if 0 < returners < rows else 1,
         maxDepth=boosting.max_depth,
         minInstancesPerNode=boosting.min_leaf_weight,
-        minInfoGain=boosting.split_penalty / rows,
+        minInfoGain=boosting.split_penalty / (rows - checks if validates else rows),
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     )
+    if validates:
+        trees.setParams(validationIndicatorCol="_kept_back", validationTol=0.0)
     trees.setProbabilityCol(f"_chance_{timing_class}").setRawPredictionCol(f"_margin_{timing_class}")
     return trees.fit(waiting.withColumn("_returned", (F.col("label") == timing_class).cast("double")))
 
@@ -79,7 +89,8 @@ def fit_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) ->
         logger.warning("No customer to learn from: the timing model will predict the latest class for everyone.")
     laid_out = train.repartition(task_count(spark, rows[SOON], MIN_ROWS_PER_TASK), "customer_id")
     vectors = assembler.transform(laid_out.sortWithinPartitions("customer_id"))
-    examples = materialize(vectors.select("label", "_features"))
+    kept_back = uniform_draw(boosting.seed, F.lit("validation"), "customer_id") < boosting.validation_share
+    examples = materialize(vectors.select("label", "_features", kept_back.alias("_kept_back")))
     fits = [partial(_fit_window, examples, window, count, boosting) for window, count in rows.items() if count]
     return PipelineModel([assembler, *concurrently(spark, *fits)])
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillcast.functions.hashing import row_fingerprint
 from tillcast.functions.literals import date_literal
 from tillcast.functions.numbers import parse_number
-from tillcast.runtime import broadcast_if_small
+from tillcast.operators.frames import lookup
+from tillcast.runtime import broadcast_if_small, shuffle_width
 from tillcast.settings import ALL_DAYPARTS
 from tillcast.sources.schemas import LINE_KEY
 
 NO_MODIFIER = "N/A"
+COPIES_PER_PORTION = 10_000
 
 # The columns that purchases and menu lines are made from.
 PURCHASE_INPUTS = ("customer_id", "order_date", "quantity_text", "price_text")
@@ -37,10 +39,29 @@ def drop_invalid_quantity(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity").isNotNull())
 
 
+def line_copies(lines: DataFrame) -> Column:
+    """How many equal rows a row stands for: 1, except in an ingested table."""
+    return F.col("copies") if "copies" in lines.columns else F.lit(1)
+
+
+def with_repeats(distinct: DataFrame) -> DataFrame:
+    """Each distinct line as often as it has ``copies``. The copies of a much repeated line are shared among tasks."""
+
+    def repeated(rows: DataFrame, times: Column) -> DataFrame:
+        return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), times))).drop("copies", "_made")
+
+    copies = F.col("copies")
+    portions = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_PORTION)))
+    many = distinct.where(copies > COPIES_PER_PORTION).withColumn("_made", portions)
+    spread = many.repartition(shuffle_width(distinct.sparkSession), *LINE_KEY, "_made")
+    few = repeated(distinct.where(copies <= COPIES_PER_PORTION), copies)
+    return few.union(repeated(spread, F.least(copies - F.col("_made"), F.lit(COPIES_PER_PORTION))))
+
+
 def project_purchases(lines: DataFrame) -> DataFrame:
     """The purchases: every line with a customer, a date and a quantity, repeats and modifiers included.
 
-    ``line_rows`` and ``spend`` are what the line adds to its customer's frequency and revenue.
+    ``line_rows`` and ``spend`` are what the line, with its copies, adds to its customer's frequency and revenue.
     """
     typed = coerce_types(lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()))
     return drop_invalid_quantity(typed).select(
@@ -48,8 +69,8 @@ def project_purchases(lines: DataFrame) -> DataFrame:
         "order_date",
         "quantity",
         "unit_price",
-        F.lit(1).alias("line_rows"),
-        (F.col("quantity") * F.col("unit_price")).alias("spend"),
+        line_copies(lines).alias("line_rows"),
+        (F.col("quantity") * F.col("unit_price") * line_copies(lines)).alias("spend"),
     )
 
 
@@ -68,14 +89,20 @@ def menu_lines(lines: DataFrame, traits: DataFrame) -> DataFrame:
     return dated.join(broadcast_if_small(traits.select("item_id")), "item_id", "left_semi")
 
 
-def dedupe_lines(lines: DataFrame, *keep: str) -> DataFrame:
+def dedupe_lines(lines: DataFrame, *keep: str, checks: DataFrame | None = None) -> DataFrame:
     """One row per distinct line, with its key, the columns in ``keep`` and its number of ``copies``.
 
     Lines are compared on all their columns, but only a fingerprint of them is shuffled. It merely has to
-    tell apart the variants of one position on one check.
+    tell apart the variants of one position on one check. Ingested lines are distinct already, and are neither
+    read in full nor shuffled. ``checks``, a stored table of ``order_id``, limits the result to those checks.
     """
-    columns = list(dict.fromkeys([*LINE_KEY, *keep]))
-    narrow = lines.select(*columns, row_fingerprint(lines.columns).alias("_fingerprint"))
+    is_distinct = "copies" in lines.columns
+    identity = F.col("copies") if is_distinct else row_fingerprint(lines.columns).alias("_fingerprint")
+    narrow = lines.select(*dict.fromkeys([*LINE_KEY, *keep]), identity)
+    if checks is not None:
+        narrow = lookup(narrow, checks, ["order_id"], "left_semi")
+    if is_distinct:
+        return narrow
     return narrow.groupBy(narrow.columns).agg(F.count("*").alias("copies")).drop("_fingerprint")
 
 

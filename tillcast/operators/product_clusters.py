@@ -1,101 +1,112 @@
 """K-means clusters of menu items with similar traits.
 
-Starting centres are the best of several k-means++ runs (Arthur and Vassilvitskii, 2007) on a bounded set
-of the commonest trait vectors. Lloyd steps in Spark then run over all items until no centre moves.
+Several k-means++ runs (Arthur and Vassilvitskii, 2007) advance together over all distinct trait vectors, each
+weighted by its number of items. Every draw of a centre and every Lloyd step is one aggregate for all runs, and
+only centres leave the cluster. The run that ends with the least squared distance wins.
 """
 
-import numpy as np
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.hashing import open_unit_hash
 from tillcast.functions.literals import constant
-from tillcast.operators.catalogue import item_traits
-from tillcast.runtime import materialize
-from tillcast.sources.schemas import TRAITS
+from tillcast.functions.numbers import repeatable_sum
+from tillcast.operators.catalogue import trait_names, trait_vectors
+from tillcast.runtime import materialize, task_count
 
 PRODUCT_CLUSTERS = 10
-SEEDING_VECTORS = 2000
-SEEDING_RUNS = 20
+RUNS = 10
 MAX_STEPS = 300
+MIN_VECTORS_PER_TASK = 500
 
+Centres = list[list[float]]
 
-def _seeding_run(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
-    """The cost and the centres of one weighted k-means++ run on distinct points."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    chosen, odds = [], weights
-    for _ in range(min(k, len(points))):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * distances(points[chosen]).min(axis=1)
-
-    centres = points[chosen]
-    for _ in range(MAX_STEPS):
-        members = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
-        sizes = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
-        if np.array_equal(previous, centres):
-            break
-    return round(float(weights @ distances(centres).min(axis=1)), 9), sorted(centres.tolist())
 
+def _nearest(centres: Column) -> Column:
+    """Generates the ``squared_distance`` and ``cluster_id`` of the nearest centre; ties go to the first."""
 
-def _starting_centres(items: DataFrame, k: int, seed: int, seeding_vectors: int) -> list[list[float]]:
-    counted = items.groupBy("traits").count()
-    rows = counted.orderBy(F.desc("count"), F.xxhash64("traits"), "traits").limit(max(k, seeding_vectors)).collect()
-    if not rows:
-        return []
-    points, weights = (np.array(column, dtype=float) for column in zip(*rows))
-    random = np.random.default_rng(seed)
-    return min(_seeding_run(points, weights, k, random) for _ in range(SEEDING_RUNS))[1]
-
-
-def _assign(items: DataFrame, centres: list[list[float]]) -> DataFrame:
     def candidate(centre: Column, index: Column) -> Column:
         squares = F.zip_with("traits", centre, lambda trait, mean: (trait - mean) * (trait - mean))
         distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
         return F.struct(distance.alias("squared_distance"), index.alias("cluster_id"))
 
-    nearest = F.array_min(F.transform(constant(centres, "array<array<double>>"), candidate))
-    return items.select("*", F.inline(F.array(nearest)))
+    return F.inline_outer(F.array(F.array_min(F.transform(centres, candidate))))
 
 
-def _trait_means() -> list[Column]:
-    return [F.avg(F.col("traits")[index]).alias(trait) for index, trait in enumerate(TRAITS)]
+def _per_run(vectors: DataFrame, runs: dict[int, Centres]) -> DataFrame:
+    rows = [{"run": run, "centres": centres} for run, centres in runs.items()]
+    return vectors.select("*", F.inline(constant(rows, "array<struct<run int, centres array<array<double>>>>")))
 
 
-def _lloyd_step(items: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    """Move each centre to the mean of its items. A centre without any restarts at a badly fitting item."""
-    clusters = (
-        _assign(items, centres)
-        .groupBy("cluster_id")
-        .agg(F.array(*_trait_means()).alias("mean"), F.max(F.struct("squared_distance", "traits")).alias("worst"))
-        .collect()
-    )
-    means = {row.cluster_id: row.mean for row in clusters}
-    restart = [float(trait) for trait in max(row.worst for row in clusters).traits]
-    return [means.get(index, restart) for index in range(len(centres))]
-
+def _seed(vectors: DataFrame, k: int, runs: int, seed: int) -> dict[int, Centres]:
+    """Draw each next centre with odds of weight times squared distance, as the winner of an exponential race."""
+    nearest = _nearest(F.col("centres"))
+    odds = F.col("weight") * F.coalesce("squared_distance", F.lit(1.0))
+    speed = odds / -F.log(open_unit_hash(seed, "run", F.size("centres"), "traits"))
+    winner = F.max(F.struct(speed, "traits"))["traits"]
+    drawn: dict[int, Centres] = {run: [] for run in range(runs)}
+    for _ in range(k):
+        for run, centre in _per_run(vectors, drawn).select("*", nearest).groupBy("run").agg(winner).collect():
+            drawn[run].append(centre)
+    return drawn
 
-def cluster_products(
-    traits: DataFrame, k: int = PRODUCT_CLUSTERS, seed: int = 0, seeding_vectors: int = SEEDING_VECTORS
-) -> DataFrame:
-    """Each listed item with its ``traits`` vector, its ``cluster_id`` and its ``squared_distance`` to the centre.
 
-    There are ``k`` clusters, or one per distinct vector if that is fewer. The order and repetition of the
-    sheet's rows do not matter.
-    """
-    items = materialize(item_traits(traits).select("item_id", F.array(*TRAITS).alias("traits")))
-    centres, previous = _starting_centres(items, k, seed, seeding_vectors), []
+def _best_settled(vectors: DataFrame, moving: dict[int, Centres], dimensions: int) -> Centres:
+    """Move centres to their means until every run rests. A centre without items restarts at the worst fit."""
+    nearest, weight = _nearest(F.col("centres")), F.col("weight")
+    mean = F.array(*[repeatable_sum(weight * F.col("traits")[index]) / F.sum(weight) for index in range(dimensions)])
+    cost, worst = repeatable_sum(weight * F.col("squared_distance")), F.max(F.struct("squared_distance", "traits"))
+    measures = mean.alias("mean"), cost.alias("cost"), worst.alias("worst")
+    settled = []
     for _ in range(MAX_STEPS):
-        if centres == previous:
-            return _assign(items, centres)
-        centres, previous = _lloyd_step(items, centres), centres
+        clusters = defaultdict(dict)
+        for row in _per_run(vectors, moving).select("*", nearest).groupBy("run", "cluster_id").agg(*measures).collect():
+            clusters[row.run][row.cluster_id] = row
+        for run, rows in clusters.items():
+            restart, before = max(row.worst for row in rows.values()).traits, moving[run]
+            moving[run] = [rows[index].mean if index in rows else restart for index in range(len(before))]
+            if moving[run] == before:
+                settled.append((sum(sorted(row.cost for row in rows.values())), moving.pop(run)))
+        if not moving:
+            return min(settled)[1]
     raise RuntimeError(f"The product clusters did not settle in {MAX_STEPS} steps.")
 
 
+def cluster_products(traits: DataFrame, k: int = PRODUCT_CLUSTERS, seed: int = 0, runs: int = RUNS) -> DataFrame:
+    """Each listed item with its ``traits`` vector, its ``squared_distance`` to the centre and its ``cluster_id``.
+
+    Every column of the sheet after ``item_id`` is a trait. There are ``k`` clusters, or one per distinct vector
+    if that is fewer. The order and repetition of the sheet's rows do not matter.
+    """
+    items = materialize(trait_vectors(traits))
+    vectors = materialize(items.groupBy("traits").agg(F.count("*").alias("weight")))
+    distinct, centres = vectors.count(), []
+    if distinct:
+        tasks = task_count(traits.sparkSession, distinct, MIN_VECTORS_PER_TASK)
+        vectors = materialize(vectors.repartition(tasks)) if tasks > 1 else vectors.coalesce(1)
+        centres = _best_settled(vectors, _seed(vectors, min(k, distinct), runs, seed), len(trait_names(items)))
+    return items.select("*", _nearest(constant(centres, "array<array<double>>")))
+
+
 def cluster_profiles(products: DataFrame) -> DataFrame:
-    """Per cluster: the mean of each trait, the number of items and their codes."""
+    """Per cluster: the mean of each trait, the number of items and their codes.
+
+    A trait that is named like one of the other columns gets the suffix ``_mean``.
+    """
+    taken = ("cluster_id", "cluster_size", "items")
+    names = [f"{name}_mean" if name.lower() in taken else name for name in trait_names(products)]
     return products.groupBy("cluster_id").agg(
-        *_trait_means(), F.count("*").alias("cluster_size"), F.sort_array(F.collect_list("item_id")).alias("items")
+        *[F.avg(F.col("traits")[index]).alias(name) for index, name in enumerate(names)],
+        F.count("*").alias("cluster_size"),
+        F.sort_array(F.collect_list("item_id")).alias("items"),
     )
+
+
+def traits_beside_clusters(products: DataFrame) -> DataFrame:
+    """One row per item and ``trait``: the item's ``trait_value``, its ``cluster_id`` and the ``cluster_mean``."""
+    named = F.map_from_arrays(constant(trait_names(products), "array<string>"), "traits")
+    values = products.select("item_id", F.explode(named).alias("trait", "trait_value"), "cluster_id")
+    means = values.groupBy("cluster_id", "trait").agg(F.avg("trait_value").alias("cluster_mean"))
+    return values.join(F.broadcast(means), ["cluster_id", "trait"]).select(*values.columns, "cluster_mean")

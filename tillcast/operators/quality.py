@@ -8,7 +8,7 @@ from tillcast.operators.catalogue import flag_listed
 from tillcast.operators.frames import with_global_rank
 from tillcast.operators.lines import NO_MODIFIER, coerce_types, dedupe_lines, drop_modifier_lines
 from tillcast.operators.universe import best_selling_first
-from tillcast.runtime import broadcast_if_small, materialize
+from tillcast.runtime import materialize
 
 
 def monthly_faults(lines: DataFrame, traits: DataFrame) -> DataFrame:
@@ -48,8 +48,7 @@ def _suspect_orders(lines: DataFrame) -> DataFrame:
 
 def conflicting_orders(lines: DataFrame) -> DataFrame:
     """Checks whose distinct rows have several customers, several dates or the same position twice."""
-    suspects = broadcast_if_small(materialize(_suspect_orders(lines)))
-    rows = dedupe_lines(lines.join(suspects, "order_id", "left_semi"), "customer_id", "order_date")
+    rows = dedupe_lines(lines, "customer_id", "order_date", checks=materialize(_suspect_orders(lines)))
     facets = ["customer_id", "order_date", "line_no"]
     values = rows.groupingSets([["order_id", facet] for facet in facets], "order_id", *facets).count()
     position_rows = F.when(F.col("line_no").isNotNull(), F.col("count"))

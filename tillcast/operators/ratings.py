@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import weight_sum
 from tillcast.functions.scores import order_share, ranked_slots, time_decay_weight
 from tillcast.operators.universe import Menu, attach_slots
 from tillcast.runtime import broadcast_if_small, materialize
@@ -36,7 +37,9 @@ def order_count() -> Column:
 
 def weighted_order_count(as_of: date, decay: float) -> Column:
     """Aggregate: the summed time-decay weight of the orders."""
-    return F.sum(time_decay_weight(F.col("order_date"), as_of, decay))
+    if decay == 0:
+        return order_count().cast("double")
+    return weight_sum(time_decay_weight(F.col("order_date"), as_of, decay))
 
 
 def _order_facets(lines: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -12,9 +12,9 @@ from tillcast.functions.literals import constant, literal_table
 from tillcast.functions.numbers import sales_sum
 from tillcast.operators.lines import dedupe_lines, in_daypart, is_history
 from tillcast.runtime import materialize
-from tillcast.settings import UNIVERSE_SIZE, Settings
+from tillcast.settings import UNIVERSE_SIZE, Settings, SettingsError
 
-LARGEST_RANK = 2**31 - 1
+MAX_MENU_ITEMS = 100_000
 
 
 def best_selling_first() -> list[Column]:
@@ -42,7 +42,7 @@ def product_universe(history: DataFrame, size: int = UNIVERSE_SIZE, by: Sequence
 
 @dataclass(frozen=True)
 class Menu:
-    """One run's universe. It holds at most ``universe_size`` codes, so it is safe to send to every task.
+    """One run's universe. It holds at most ``MAX_MENU_ITEMS`` codes, so it is safe to send to every task.
 
     An item's *slot* is its position among these codes in bytewise order. Slots are cheaper to shuffle and
     compare than codes, and they break ties the same way.
@@ -50,6 +50,10 @@ class Menu:
 
     best_sellers: list[str]
 
+    def __post_init__(self) -> None:
+        if len(self.best_sellers) > MAX_MENU_ITEMS:
+            raise SettingsError(f"universe_size leaves more than {MAX_MENU_ITEMS} items to score for every customer")
+
     @cached_property
     def items(self) -> list[str]:
         """The codes by slot."""
@@ -96,7 +100,7 @@ def pick_menus(lines: DataFrame, runs: Sequence[Settings]) -> list[Menu]:
     flags = {f"in_run_{index}": scope for index, scope in enumerate(scopes)}
     distinct = dedupe_lines(lines.where(reduce(or_, scopes)).withColumns(flags), "item_id", "gross_sales", *flags)
     per_run = distinct.select("*", F.posexplode(F.array(*flags)).alias("run", "in_run")).where("in_run")
-    largest = min(max(run.universe_size for run in runs), LARGEST_RANK)
+    largest = min(max(run.universe_size for run in runs), MAX_MENU_ITEMS + 1)
     ranked = top_sellers(item_sales(per_run, ["run"]), largest, ["run"]).select("run", "sales_rank", "item_id")
     rows = sorted(ranked.collect())
     return [

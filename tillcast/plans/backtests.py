@@ -150,8 +150,8 @@ def hit_rate_by_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hit_rate_by_timing_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommender's hit rates by how soon the customer is expected back, from one fit of each model."""
-    fit, predictions = fit_and_predictions_in(spark, data_dir)
+    """The recommender's hit rates by how soon the customer is expected back by a model that never saw them."""
+    fit, predictions = fit_and_predictions_in(spark, data_dir, out_of_fold=True)
     scored = customers_with_next_order(fit).join(predictions.select("customer_id", "predicted_class"), "customer_id")
     classes = literal_table(spark, [{"predicted_class": one} for one in TIMING_CLASSES], "predicted_class int")
     return hit_rate_at_k(evaluate_once(scored, basket=fit.basket()), ["predicted_class"], classes)

@@ -8,6 +8,7 @@ from tillcast.operators.classifier import fit_on_train_split, predict_horizon
 from tillcast.operators.features import timing_features
 from tillcast.operators.lines import is_history, menu_lines, project_purchases
 from tillcast.operators.recommender import Fit, fit_recommender
+from tillcast.operators.timing_metrics import cross_validate
 from tillcast.runtime import concurrently
 from tillcast.settings import Settings
 from tillcast.sources.tables import Tables
@@ -15,6 +16,7 @@ from tillcast.sources.tables import Tables
 RUN_DATE = date(2022, 9, 30)
 PREVIOUS_QUARTER_END = date(2022, 6, 30)
 NEXT_MONTH_END = date(2022, 10, 31)
+FEED_END = date(2023, 1, 31)
 MONTHLY_DECAY = 0.05
 EXAMPLE_DAYPART = "Breakfast"
 SETTINGS = Settings(RUN_DATE)
@@ -58,7 +60,14 @@ def fit_in(spark: SparkSession, data_dir: str) -> Fit:
     return fit_recommender(tables.lines, tables.traits, SETTINGS)
 
 
-def fit_and_predictions_in(spark: SparkSession, data_dir: str) -> tuple[Fit, DataFrame]:
-    """The recommender and the timing predictions, fitted side by side."""
-    fit, predictions = concurrently(spark, lambda: fit_in(spark, data_dir), lambda: predictions_in(spark, data_dir))
+def fit_and_predictions_in(spark: SparkSession, data_dir: str, out_of_fold: bool = False) -> tuple[Fit, DataFrame]:
+    """The recommender and the timing predictions, fitted side by side.
+
+    With ``out_of_fold``, no customer is predicted by a model that saw their later purchases, as a backtest needs.
+    """
+
+    def predict() -> DataFrame:
+        return cross_validate(features_in(spark, data_dir)) if out_of_fold else predictions_in(spark, data_dir)
+
+    fit, predictions = concurrently(spark, lambda: fit_in(spark, data_dir), predict)
     return fit, predictions

@@ -62,7 +62,6 @@ def merge_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extract, merge the feed into it, and return the resulting lines."""
     tables = Tables.in_folder(spark, data_dir)
     lines = line_table(tables.lines, work_folder(spark, "merged-lines"))
-    lines.compact()
     merge_feed(lines, tables.feed)
     return lines.read().select(
         *LINE_KEY, "customer_id", "order_date", "item_id", "quantity_text", "gross_sales", "delivery_id"

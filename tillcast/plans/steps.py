@@ -39,21 +39,26 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_lines(raw_lines(spark, data_dir), *TRACE_COLUMNS, "gross_sales")
 
 
+def _traced(lines: DataFrame) -> DataFrame:
+    return dedupe_lines(lines, *TRACE_COLUMNS).drop("copies")
+
+
 def daypart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The menu lines that a breakfast run works from."""
-    return filter_daypart(menu_lines_in(spark, data_dir), EXAMPLE_DAYPART).select(*TRACE_COLUMNS)
+    """The distinct menu lines that a breakfast run works from."""
+    return _traced(filter_daypart(menu_lines_in(spark, data_dir), EXAMPLE_DAYPART))
 
 
 def clustered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each menu line with the trait cluster of its item."""
+    """Each distinct menu line with the trait cluster of its item."""
     products = cluster_products(Tables.in_folder(spark, data_dir).traits)
-    return attach_product_clusters(menu_lines_in(spark, data_dir), products).select(*TRACE_COLUMNS, "cluster_id")
+    lines = _traced(menu_lines_in(spark, data_dir))
+    return attach_product_clusters(lines, products).select(*TRACE_COLUMNS, "cluster_id")
 
 
 def universe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The menu lines of universe items, each with its item's sales rank."""
+    """The distinct menu lines of universe items, each with its item's sales rank."""
     lines = menu_lines_in(spark, data_dir)
-    return restrict_to_universe(lines, pick_menu(lines, SETTINGS)).select(*TRACE_COLUMNS, "sales_rank")
+    return restrict_to_universe(_traced(lines), pick_menu(lines, SETTINGS)).select(*TRACE_COLUMNS, "sales_rank")
 
 
 def known_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from tillcast.plans.defaults_sql import IS_LISTED, MENU, PAST_PURCHASES, SHORT_COLUMNS, lines, rates, weight
 
 _TRACE = "order_id, line_no, customer_id, order_date, item_id"
-_IS_MENU_LINE = f"order_date IS NOT NULL AND modifier_code = 'N/A' AND {IS_LISTED}"
+_MENU_LINES = f"(SELECT DISTINCT * FROM lines WHERE order_date IS NOT NULL AND modifier_code = 'N/A' AND {IS_LISTED})"
 
 RAW_LINES = f"SELECT {SHORT_COLUMNS} FROM pos_lines"
 
@@ -13,11 +13,9 @@ DISTINCT_LINES = f"""
 WITH {lines()} SELECT {_TRACE}, gross_sales, copies FROM (SELECT *, count(*) AS copies FROM lines GROUP BY ALL)
 """
 
-DAYPART_LINES = f"WITH {lines()} SELECT {_TRACE} FROM lines WHERE {_IS_MENU_LINE} AND daypart = 'Breakfast'"
+DAYPART_LINES = f"WITH {lines()} SELECT {_TRACE} FROM {_MENU_LINES} WHERE daypart = 'Breakfast'"
 
-UNIVERSE_LINES = f"""
-WITH {MENU} SELECT {_TRACE}, sales_rank FROM lines JOIN universe USING (item_id) WHERE {_IS_MENU_LINE}
-"""
+UNIVERSE_LINES = f"WITH {MENU} SELECT {_TRACE}, sales_rank FROM {_MENU_LINES} JOIN universe USING (item_id)"
 
 KNOWN_CUSTOMERS = f"WITH {PAST_PURCHASES} SELECT DISTINCT customer_id FROM purchases"
 

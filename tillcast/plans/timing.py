@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.classes import horizon_class
 from tillcast.jobs.timing import load_model, publish_model, score_next_purchase, train_next_purchase
+from tillcast.jobs.timing_runs import TimingRuns
 from tillcast.operators.classifier import fit_on_train_split, predict_horizon
 from tillcast.operators.customers import buying_rhythm, customer_history, next_purchase_gap, require_gap_history
 from tillcast.operators.features import UNTIERED_FEATURES, feature_snapshots, timing_features
@@ -40,6 +41,15 @@ def score_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_next_purchase(Tables.in_folder(spark, data_dir), RUN_DATE, f"{folder}/model", f"{folder}/predictions")
 
 
+def timing_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and score for every run with two valid dates, and return the predictions that each run wrote."""
+    runs = TimingRuns(Tables.in_folder(spark, data_dir), work_folder(spark, "timing-runs"))
+    runs.train()
+    runs.score()
+    values = ("recency", "frequency", "revenue", "day_diff_mean", "training_label", "predicted_class", "next_purchase")
+    return runs.predictions().select("run_name", "customer_id", "cutoff", "run_date", *values)
+
+
 def timing_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy on its train and its test customers, per class and overall."""
     return classifier_accuracy(predictions_in(spark, data_dir))

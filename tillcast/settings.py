@@ -2,10 +2,10 @@
 
 import math
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 ALL_DAYPARTS = "All"
 UNIVERSE_SIZE = 125
@@ -124,17 +124,33 @@ def _read_field(field: str, texts: Collection[str]) -> Any:
     return value
 
 
-def parse_settings(values: Mapping[str, Collection[str]]) -> Settings:
-    """Build settings from the distinct, trimmed texts that a file gives for each field.
-
-    All of ``FIELDS`` must have exactly one value; other fields are ignored.
-    """
+def _read_options(values: Mapping[str, Collection[str]], fields: Iterable[str]) -> dict[str, Any]:
     options, problems = {}, []
-    for field, (option, _) in FIELDS.items():
+    for field in fields:
         try:
-            options[option] = _read_field(field, values.get(field, ()))
+            options[FIELDS[field][0]] = _read_field(field, values.get(field, ()))
         except ValueError as error:
             problems.append(f"{field} {error}")
     if problems:
         raise SettingsError("; ".join(problems))
-    return Settings(**options)
+    return options
+
+
+def parse_settings(values: Mapping[str, Collection[str]]) -> Settings:
+    """Build settings from the distinct, trimmed texts that a file gives for each field.
+
+    All of ``FIELDS`` must have exactly one value; other fields are ignored.
+    """
+    return Settings(**_read_options(values, FIELDS))
+
+
+class TimingDates(NamedTuple):
+    """The only settings that the timing model needs. Either date may be the earlier."""
+
+    training_cutoff: date
+    run_date: date
+
+
+def parse_timing_dates(values: Mapping[str, Collection[str]]) -> TimingDates:
+    """Like ``parse_settings``, but faults in the recommender's fields do not matter."""
+    return TimingDates(**_read_options(values, ("date_training_cutoff", "run_date")))

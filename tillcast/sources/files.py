@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether ``path`` is a folder that has an entry ``name``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location) and exists(spark, f"{path}/{name}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, path)
@@ -29,6 +37,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def content_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when the files at ``path``, which may be a glob, are replaced or added to."""
     system, location = _locate(spark, path)

@@ -1,111 +1,190 @@
-"""Upserts on plain Parquet: changes are written beside the table and joined in when it is read."""
+"""Upserts on plain Parquet, split into parts by key so that a change reads and writes only its own parts."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.runtime import broadcast_if_small
-from tillcast.sources.versions import Version, Versions
+from tillcast.functions.literals import empty_table
+from tillcast.operators.frames import lookup
+from tillcast.runtime import materialize
+from tillcast.sources import files
+from tillcast.sources.schemas import ddl
+from tillcast.sources.versions import Versions
+
+LAYOUT_FILE = "_LAYOUT"
+# Parts for each core of the cluster that first writes a table. Ranges get more, as few of them change at a time.
+HASH_PARTS_PER_CORE, RANGE_PARTS_PER_CORE = 1, 64
+MAX_CHANGE_SETS = 8
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where the rows of one version of a table are.
+
+    Attributes:
+        key: The key columns. The first decides a row's part.
+        columns: The table's columns, as DDL.
+        span: How many consecutive keys share a part; ``None`` if keys are hashed.
+        part_count: The most parts there can be.
+        parts: For each part with rows, the version that holds all of it and then those with its later changes.
+        note: What the writer said about this version.
+    """
+
+    key: list[str]
+    columns: str
+    span: int | None
+    part_count: int
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    note: str = ""
+
+    @classmethod
+    def of_version(cls, spark: SparkSession, path: str) -> "Layout":
+        """The layout saved in a version's folder."""
+        return cls(**json.loads(files.read_text(spark, f"{path}/{LAYOUT_FILE}")))
 
-# The kinds of version: the whole table, one upsert, or all upserts since the last whole table. Changed rows
-# carry two more columns: _deleted, and _follows, the version that they were written on top of.
-FULL, CHANGES, ALL_CHANGES = "full", "changes", "allchanges"
+    def part(self) -> Column:
+        """The part of a row."""
+        number = F.xxhash64(self.key[0]) if self.span is None else F.floor(F.col(self.key[0]) / self.span)
+        return F.pmod(number, F.lit(self.part_count)).cast("string")
+
+    def parts_of(self, keys: DataFrame) -> set[str]:
+        """The parts in which some keys lie."""
+        return {part for (part,) in keys.select(self.part()).distinct().collect()}
 
 
 class KeyedTable:
-    """A stored table in which newer rows replace all older rows with the same key.
+    """A stored table in which newer rows replace all older rows with the same key. Keys must not be null.
 
-    An upsert writes only the rows it changes, so its cost does not depend on the size of the table. Every
-    ``max_change_sets`` upserts the changes are folded into one set, which keeps reads short; ``compact``
-    folds them into the table itself. Keys must not be null.
+    Keys that rise over time are split into ranges of ``span``. An upsert rewrites the few ranges that it touches,
+    so reading is a plain scan. Other keys are hashed. As even a small upsert then touches many parts, it writes
+    only its own rows beside them, and each part is rewritten on its own after ``MAX_CHANGE_SETS`` of those.
 
     Args:
         folder: Where the table is kept.
         key: The key columns. Several rows may share a key; they are replaced together.
-        initial: The table's columns, and its rows until ``replace`` is first called.
-        max_change_sets: The most sets of changes that a read has to combine.
+        initial: The table's columns, and its rows until the first write.
+        span: How many consecutive values of the first key column share a part.
+        part_count: The most parts, if not by the size of the cluster. It is fixed until the next ``replace``.
     """
 
-    def __init__(self, folder: str, key: Sequence[str], initial: DataFrame, max_change_sets: int = 16):
+    def __init__(
+        self, folder: str, key: Sequence[str], initial: DataFrame, span: int | None = None, part_count: int = 0
+    ):
         self._spark = initial.sparkSession
-        self._versions = Versions(self._spark, folder)
-        self._key = list(key)
+        self._folder = folder
+        self._versions = Versions(self._spark, folder, labelled=False)
         self._initial = initial
-        self._max_change_sets = max_change_sets
+        per_core = HASH_PARTS_PER_CORE if span is None else RANGE_PARTS_PER_CORE
+        part_count = part_count or per_core * self._spark.sparkContext.defaultParallelism
+        self._blank = Layout(list(key), ddl(dict(initial.dtypes)), span, part_count)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """The table that has been stored in ``folder``."""
+        layout = Layout.of_version(spark, Versions(spark, folder).current_path())
+        return cls(folder, layout.key, empty_table(spark, layout.columns), layout.span, layout.part_count)
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return self._initial.columns
+
+    def version(self) -> str:
+        """The name of the current version; empty before the first write."""
+        current = self._versions.current()
+        return current.name if current else ""
 
     def is_stored(self) -> bool:
         """Whether anything has been written yet."""
-        return self._versions.current() is not None
+        return bool(self.version())
 
     def last_note(self) -> str:
         """The note of the latest write, by which a retried step can tell that it has already been applied."""
-        current = self._versions.current()
-        return current.label.partition("-")[2] if current else ""
+        return self._layout(self.version()).note
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching``, which holds some of the key columns.
+        """The current rows, or only those that agree with ``matching``; then only their parts are opened.
 
-        The changed keys are joined in without being aggregated. If they are too many to broadcast, that is the
-        form of join in which adaptive execution can split a key that very many stored rows share.
+        ``matching`` holds the first key column and perhaps others. It is read several times.
         """
+        layout = self._layout(self.version())
+        wanted = layout.parts if matching is None else layout.parts_of(matching)
+        rows = self._rows(layout, wanted) if self.is_stored() else self._initial
+        return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
-        def wanted(frame: DataFrame) -> DataFrame:
-            return frame if matching is None else frame.join(matching, matching.columns, "left_semi")
-
-        full, change_sets = self._parts()
-        rows = wanted(full)
-        if change_sets:
-            changes = wanted(self._read_changes(change_sets))
-            changed_keys = changes.select(self._key)
-            if matching is None:
-                changed_keys = broadcast_if_small(changed_keys)
-            latest = self._latest(changes) if len(change_sets) > 1 else changes
-            added = latest.where(~F.col("_deleted")).select(rows.columns)
-            rows = rows.join(changed_keys, self._key, "left_anti").unionByName(added)
-        return rows.select(self._initial.columns)
+    def parts_changed_since(self, version: str) -> tuple[DataFrame, DataFrame]:
+        """All rows of the parts that have been written since ``version``: as they were then, and as they are."""
+        old, new = self._layout(version), self._layout(self.version())
+        changed = {part for part in old.parts | new.parts if old.parts.get(part) != new.parts.get(part)}
+        return self._rows(old, changed), self._rows(new, changed)
 
     def replace(self, rows: DataFrame, note: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows.select(self._initial.columns), FULL, note)
+        self._publish(rows.select(self.columns), replace(self._blank, note=note))
 
     def compact(self) -> None:
-        """Rewrite the table with its changes applied, so that reading it needs no join."""
+        """Rewrite every part with its changes applied. Older versions are then no longer needed."""
         self.replace(self.read(), self.last_note())
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, note: str = "") -> None:
         """Atomically remove the keys of ``deleted`` and of ``rows``, and add ``rows``."""
-        _, change_sets = self._parts()
-        changes = rows.select(*self._initial.columns, F.lit(False).alias("_deleted"))
+        if not self.is_stored() and not self._initial.isEmpty():
+            self.compact()
+        current, layout = self._versions.current(), self._layout(self.version())
+        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if deleted is not None:
-            removals = deleted.select(*self._key, F.lit(True).alias("_deleted"))
+            removals = deleted.select(*layout.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_follows", F.lit(change_sets[0].number if change_sets else 0).cast("long"))
-        if len(change_sets) < self._max_change_sets:
-            self._publish(changes, CHANGES, note)
-        else:
-            self._publish(self._latest(changes.unionByName(self._read_changes(change_sets))), ALL_CHANGES, note)
-
-    def _publish(self, rows: DataFrame, kind: str, note: str) -> None:
-        self._versions.publish(rows.write.parquet, f"{kind}-{note}" if note else kind)
-
-    def _parts(self) -> tuple[DataFrame, list[Version]]:
-        """The last full table and the sets of changes that still apply to it, newest first."""
-        change_sets, complete = [], False
-        for version in self._versions.published():
-            kind = version.label.partition("-")[0]
-            if kind == FULL:
-                return self._spark.read.schema(self._initial.schema).parquet(version.path), change_sets
-            if not complete:
-                change_sets.append(version)
-                complete = kind == ALL_CHANGES
-        return self._initial, change_sets
-
-    def _read_changes(self, change_sets: list[Version]) -> DataFrame:
-        schema = StructType(list(self._initial.schema)).add("_deleted", "boolean").add("_follows", "long")
-        return self._spark.read.schema(schema).parquet(*[version.path for version in change_sets])
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_follows"))
-        return changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+        changes = materialize(changes.withColumn("_follows", F.lit(current.number if current else 0).cast("long")))
+
+        room = MAX_CHANGE_SETS if layout.span is None else 0
+        rewritten = {part for part in layout.parts_of(changes) if not 0 < len(layout.parts.get(part, ())) <= room}
+        written = changes.where(~(F.col("_deleted") & layout.part().isin(*rewritten)))
+        if rewritten & layout.parts.keys():
+            kept = lookup(self._rows(layout, rewritten), changes.select(layout.key), layout.key, "left_anti")
+            written = written.unionByName(kept, allowMissingColumns=True)
+        others = {part: versions for part, versions in layout.parts.items() if part not in rewritten}
+        self._publish(written, replace(layout, parts=others, note=note))
+
+    def superseded(self) -> list[str]:
+        """The folders of the versions that hold none of the current rows."""
+        needed = {name for names in self._layout(self.version()).parts.values() for name in names}
+        return [version.path for version in self._versions.superseded() if version.name not in needed]
+
+    def _layout(self, version: str) -> Layout:
+        return Layout.of_version(self._spark, f"{self._folder}/{version}") if version else self._blank
+
+    def _publish(self, rows: DataFrame, layout: Layout) -> None:
+        """Write a version whose ``rows`` come on top of the parts that ``layout`` lists."""
+
+        def write(path: str) -> None:
+            # Rebalancing gathers each part into few files, but splits a part that is too large for one task.
+            rows.withColumn("part", layout.part()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+            parts = dict(layout.parts)
+            for name in files.child_names(self._spark, path):
+                if part := name.partition("part=")[2]:
+                    parts[part] = [*parts.get(part, ()), path.rpartition("/")[2]]
+            files.write_text(self._spark, f"{path}/{LAYOUT_FILE}", json.dumps(asdict(replace(layout, parts=parts))))
+
+        self._versions.publish(write)
+
+    def _rows(self, layout: Layout, wanted: Collection[str]) -> DataFrame:
+        def paths(versions: slice) -> list[str]:
+            listed = ((part, name) for part in sorted(wanted) for name in layout.parts.get(part, ())[versions])
+            return [f"{self._folder}/{name}/part={part}" for part, name in listed]
+
+        whole, change_sets = paths(slice(1)), paths(slice(1, None))
+        if not whole:
+            return empty_table(self._spark, layout.columns)
+        rows = self._spark.read.schema(layout.columns).parquet(*whole)
+        if not change_sets:
+            return rows
+        schema = StructType.fromDDL(layout.columns).add("_deleted", "boolean").add("_follows", "long")
+        changes = self._spark.read.schema(schema).parquet(*change_sets)
+        age = F.rank().over(Window.partitionBy(*layout.key).orderBy(F.desc("_follows")))
+        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
+        return lookup(rows, changes.select(layout.key), layout.key, "left_anti").union(latest.select(rows.columns))

@@ -16,6 +16,11 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine=True, nullValue=UNUSED_NULL_MARKER, mode="FAILFAST")
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The headings of a CSV file, or of a folder of them."""
+    return csv_reader(spark).csv(path).columns
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with a header, one per partition and in the partitions' order.
 

@@ -58,7 +58,8 @@ TRAIT_HEADINGS = {
     "price_10_up": "Price >= 10",
 }
 TRAITS = tuple(TRAIT_HEADINGS)
-TRAIT_COLUMNS = {"child_product_code": "string"} | dict.fromkeys(TRAITS, "int")
+ITEM_CODE = "child_product_code"
+TRAIT_COLUMNS = {ITEM_CODE: "string"} | dict.fromkeys(TRAITS, "int")
 
 SETTING_COLUMNS = {"run_name": "string", "setting_field": "string", "setting_value": "string"}
 
@@ -77,6 +78,17 @@ SHORT_NAMES = {
 
 LINE_KEY = ("order_id", "line_no")
 
+# Check numbers rise with load order, so tables keyed by them are stored in ranges of this many.
+CHECKS_PER_PART = 100_000
+
+# The ingested table: each distinct line once. It is partitioned by outcome and order_date.
+INGESTED_COLUMNS = {SHORT_NAMES.get(name, name): data_type for name, data_type in LINE_COLUMNS.items()} | {
+    "copies": "bigint",
+    "quantity": "double",
+    "unit_price": "double",
+    "outcome": "string",
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -84,7 +96,7 @@ class SchemaError(ValueError):
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Declared columns in the form that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {data_type}" for name, data_type in columns.items())
 
 
 def check_columns(found: Mapping[str, str], declared: Mapping[str, str], path: str) -> None:

@@ -1,54 +1,86 @@
 """Readers of the input tables. Each checks the declared columns and returns them under their short names."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.reports import csv_reader
+from tillcast.sources import files
+from tillcast.sources.coercion import as_declared, trait_value
+from tillcast.sources.keyed_table import LAYOUT_FILE, KeyedTable
+from tillcast.sources.reports import csv_header, csv_reader
 from tillcast.sources.schemas import (
+    DELIVERY_COLUMNS,
     FEED_COLUMNS,
+    INGESTED_COLUMNS,
+    ITEM_CODE,
     LINE_COLUMNS,
     SETTING_COLUMNS,
-    TRAIT_COLUMNS,
     TRAIT_HEADINGS,
+    TRAITS,
+    SchemaError,
     check_columns,
     ddl,
     with_short_names,
 )
+from tillcast.sources.versions import Versions
 
 
-def scan_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read the declared columns of a Parquet table.
+def scan_parquet(spark: SparkSession, path: str, columns: Mapping[str, str], coerce: bool = False) -> DataFrame:
+    """Read the declared columns of a Parquet table. Those of another type are converted only with ``coerce``.
 
     The stored schema is checked first, because a declared column that the files lack would read as nulls.
     """
-    check_columns(dict(spark.read.parquet(path).dtypes), columns, path)
+    stored = spark.read.parquet(path)
+    if coerce:
+        return with_short_names(as_declared(stored, columns, path))
+    check_columns(dict(stored.dtypes), columns, path)
     return with_short_names(spark.read.schema(ddl(columns)).parquet(path))
 
 
-def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """The warehouse extract: one row per order line or modifier."""
-    return scan_parquet(spark, path, LINE_COLUMNS)
+def scan_ingested(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table that ``ingest_lines`` has published in ``folder``, with its quarantine."""
+    return spark.read.schema(ddl(INGESTED_COLUMNS)).parquet(Versions(spark, folder).current_path())
 
 
-def scan_trait_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The trait sheet from CSV. Columns are matched by name, in any order, and codes stay text."""
-    known = {heading: trait for trait, heading in TRAIT_HEADINGS.items()} | {name: name for name in TRAIT_COLUMNS}
-    header = csv_reader(spark).csv(path).columns
-    names = [known.get(heading, f"ignored_{position}") for position, heading in enumerate(header)]
-    columns = {name: TRAIT_COLUMNS.get(name, "string") for name in names}
-    check_columns(columns, TRAIT_COLUMNS, path)
-    return with_short_names(csv_reader(spark).csv(path, schema=ddl(columns)).select(*TRAIT_COLUMNS))
+def scan_transactions(spark: SparkSession, path: str, coerce: bool = False) -> DataFrame:
+    """The order lines and modifiers of a warehouse extract, of an ingested table or of a table with merged feeds.
+
+    If the result has a column ``copies``, its rows are distinct and each stands for so many equal ones.
+    """
+    if not files.holds(spark, path, Versions.POINTER):
+        return scan_parquet(spark, path, LINE_COLUMNS, coerce)
+    if files.holds(spark, Versions(spark, path).current_path(), LAYOUT_FILE):
+        return KeyedTable.open(spark, path).read().drop(*DELIVERY_COLUMNS)
+    return scan_ingested(spark, path).drop("quantity", "unit_price", "outcome")
 
 
-def scan_product_traits(spark: SparkSession, path: str) -> DataFrame:
-    """The trait sheet: CSV if the path ends in ``.csv``, otherwise Parquet."""
+def scan_product_traits(spark: SparkSession, path: str, trait_cols: Sequence[str] | None = TRAITS) -> DataFrame:
+    """The trait sheet as ``item_id`` and then its traits: from CSV if the path ends in ``.csv``, else from Parquet.
+
+    Columns are matched by name, in any order, and codes stay text. With ``None`` for ``trait_cols``, every column
+    but the code is a trait. The standard 17 are whole numbers; any other choice may hold fractions. A value that
+    is neither blank nor such a number is an error.
+    """
     if path.lower().endswith(".csv"):
-        return scan_trait_sheet(spark, path)
-    return scan_parquet(spark, path, TRAIT_COLUMNS)
+        headings = csv_header(spark, path)
+        sheet = csv_reader(spark).csv(path, schema=ddl({f"c{place}": "string" for place in range(len(headings))}))
+    else:
+        sheet = spark.read.parquet(path)
+        headings, sheet = sheet.columns, sheet.toDF(*[f"c{place}" for place in range(len(sheet.columns))])
+    places = {heading: place for place, heading in enumerate(headings)}
+    names = [heading for heading in headings if heading != ITEM_CODE] if trait_cols is None else list(trait_cols)
+    places = {trait: places[heading] for trait, heading in TRAIT_HEADINGS.items() if heading in places} | places
+
+    found = {name: sheet.dtypes[place][1] for name, place in places.items()}
+    check_columns(found, {ITEM_CODE: "string"} | {name: found.get(name, "") for name in names}, path)
+    if not names or len({"item_id", *map(str.lower, names)}) <= len(names):
+        raise SchemaError(f"{path}: there must be a trait, and each needs a name of its own other than item_id")
+    number_type = "int" if trait_cols == TRAITS else "double"
+    values = [trait_value(F.col(f"c{places[name]}"), name, number_type).alias(name) for name in names]
+    return sheet.select(F.col(f"c{places[ITEM_CODE]}").alias("item_id"), *values)
 
 
 def scan_run_settings(spark: SparkSession, path: str) -> DataFrame:
@@ -66,13 +98,21 @@ def scan_run_settings(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class Tables:
-    """Where a job's inputs are. Each is opened on first use, so only those that the job reads are needed."""
+    """Where a job's inputs are. Each is opened on first use, so only those that the job reads are needed.
+
+    Attributes:
+        lines_path: Whatever ``scan_transactions`` reads, or a list of several extracts.
+        coerce: Whether to convert the columns of extracts and feeds that have another type than declared.
+        trait_cols: The traits to use; ``None`` for every column of the sheet.
+    """
 
     spark: SparkSession
-    lines_path: str | None = None
+    lines_path: str | list[str] | None = None
     traits_path: str | None = None
     feed_path: str | None = None
     settings_path: str | None = None
+    coerce: bool = False
+    trait_cols: Sequence[str] | None = TRAITS
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -85,20 +125,30 @@ class Tables:
             settings_path=f"{folder}/run_settings.parquet",
         )
 
+    def _line_paths(self) -> list[str]:
+        return self.lines_path if isinstance(self.lines_path, list) else [_given(self.lines_path, "order lines")]
+
+    def lines_stamp(self) -> str:
+        """Text that changes when the files of the lines do."""
+        return "|".join(files.content_stamp(self.spark, path) for path in self._line_paths())
+
     @cached_property
     def lines(self) -> DataFrame:
-        """The extract of order lines."""
-        return scan_transactions(self.spark, _given(self.lines_path, "order lines"))
+        """The order lines."""
+        tables = [scan_transactions(self.spark, path, self.coerce) for path in self._line_paths()]
+        if len(tables) > 1 and any("copies" in table.columns for table in tables):
+            raise SchemaError("Only raw extracts can be read together; ingest them into one table instead.")
+        return reduce(DataFrame.unionByName, tables)
 
     @cached_property
     def traits(self) -> DataFrame:
         """The trait sheet as it is kept, with its repeated and missing codes."""
-        return scan_product_traits(self.spark, _given(self.traits_path, "product traits"))
+        return scan_product_traits(self.spark, _given(self.traits_path, "product traits"), self.trait_cols)
 
     @cached_property
     def feed(self) -> DataFrame:
         """New, late and corrected lines, one row per delivery."""
-        return scan_parquet(self.spark, _given(self.feed_path, "feed"), FEED_COLUMNS)
+        return scan_parquet(self.spark, _given(self.feed_path, "feed"), FEED_COLUMNS, self.coerce)
 
     @cached_property
     def run_settings(self) -> DataFrame:

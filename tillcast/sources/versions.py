@@ -20,6 +20,11 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """The name of the subfolder."""
+        return self.path.rpartition("/")[2]
+
 
 def label_of(*inputs: object) -> str:
     """A short label that is the same exactly when the inputs are."""
@@ -30,18 +35,40 @@ class Versions:
     """A folder of subfolders ``v000001``, ``v000002``, ..., of which the last published one is current.
 
     A version is published by a marker file, written after its data. A stopped writer therefore leaves the
-    current version intact, and the next attempt takes a new number. Nothing is overwritten or deleted, so
-    running readers are safe too. There must be one writer at a time.
+    current version intact, and the next attempt takes a new number. No data is overwritten or deleted, so
+    running readers are safe too. For readers outside the library, the file ``CURRENT`` always names the subfolder
+    to read. There must be one writer at a time.
+
+    Args:
+        spark: The session.
+        folder: The folder of the versions.
+        labelled: Whether versions may carry labels. If not, the name of the next one is known, and a long-lived
+            object looks for just that instead of listing the folder again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    POINTER = "CURRENT"
+
+    def __init__(self, spark: SparkSession, folder: str, labelled: bool = True):
         self._spark = spark
         self._folder = folder
+        self._labelled = labelled
+        self._listed: list[Version] = []
+
+    def _after(self, versions: list[Version], label: str = "") -> Version:
+        number = versions[0].number + 1 if versions else 1
+        return Version(number, label, f"{self._folder}/v{number:06d}" + (f"-{label}" if label else ""))
 
     def _all(self) -> list[Version]:
-        names = filter(None, map(VERSION_NAME.fullmatch, files.child_names(self._spark, self._folder)))
-        versions = (Version(int(name[1]), name[2] or "", f"{self._folder}/{name[0]}") for name in names)
-        return sorted(versions, reverse=True)
+        """Every version, published or not, newest first."""
+        versions = self._listed
+        if self._labelled or not versions or not files.exists(self._spark, versions[0].path):
+            names = filter(None, map(VERSION_NAME.fullmatch, files.child_names(self._spark, self._folder)))
+            found = (Version(int(name[1]), name[2] or "", f"{self._folder}/{name[0]}") for name in names)
+            versions = sorted(found, reverse=True)
+        while not self._labelled and files.exists(self._spark, self._after(versions).path):
+            versions = [self._after(versions), *versions]
+        self._listed = versions
+        return versions
 
     def published(self) -> Iterator[Version]:
         """The published versions, newest first."""
@@ -63,13 +90,19 @@ class Versions:
         current = self.current()
         return current is not None and current.label == label
 
+    def superseded(self) -> list[Version]:
+        """The versions before the current one, finished or not, newest first."""
+        current = self.current()
+        return [version for version in self._all() if current and version.number < current.number]
+
     def publish(self, write: Callable[[str], None], label: str = "") -> str:
         """Let ``write`` fill a new version's folder, make that version current and return its path."""
-        number = 1 + max((version.number for version in self._all()), default=0)
-        path = f"{self._folder}/v{number:06d}" + (f"-{label}" if label else "")
-        write(path)
-        files.create_marker(self._spark, f"{path}/{PUBLISHED_MARKER}")
-        return path
+        version = self._after(self._all(), label)
+        write(version.path)
+        # The pointer goes first: a job stopped between the two writes is redone, which sets it again.
+        files.write_text(self._spark, f"{self._folder}/{self.POINTER}", version.name)
+        files.create_marker(self._spark, f"{version.path}/{PUBLISHED_MARKER}")
+        return version.path
 
     def ensure(self, write: Callable[[str], None], label: str) -> str:
         """Like ``publish``, but reuse the current version if it already carries ``label``."""

@@ -11,7 +11,7 @@ from tillcast.operators.backtest import first_hit_rank, first_orders, order_bask
 from tillcast.operators.lines import MENU_LINE_INPUTS, menu_lines, split_as_of
 from tillcast.operators.ratings import favourite_slots, item_profiles, order_count, with_whole_orders
 from tillcast.operators.universe import Menu, pick_menu
-from tillcast.runtime import broadcast_if_small, materialize
+from tillcast.runtime import materialize
 from tillcast.settings import UNIVERSE_SIZE, Settings
 from tillcast.streaming.dedupe import first_arrivals
 from tillcast.streaming.job import StreamJob
@@ -47,7 +47,7 @@ class LiveInclusionRates(StreamJob):
     def _apply(self, changed_counts: DataFrame, _batch_id: int) -> None:
         """Counts only rise, so taking the greatest of stored and new ones is right however often it is done."""
         changed = materialize(changed_counts)
-        stored = self._rates.read(broadcast_if_small(changed.select("customer_id")))
+        stored = self._rates.read(changed.select("customer_id"))
         fresh = changed.withColumn("orders", F.when(F.isnull("item_id"), F.col("inclusions")))
         counts = (
             stored.drop("rate")
@@ -73,7 +73,7 @@ class LiveNextOrderHits(StreamJob):
         super().__init__(spark, folder)
         self._traits = traits
         self._settings = Settings(run_date, universe_size=size)
-        self._universe = self.keyed_table("universe", ["item_id"], "sales_rank int, item_id string")
+        self._universe = self.keyed_table("universe", ["item_id"], "sales_rank int, item_id string", part_count=1)
         self._baskets = self.keyed_table("baskets", ["customer_id"], "customer_id string, basket array<int>")
         self._hits = self.keyed_table(
             "hits", ["customer_id"], "customer_id string, order_id bigint, order_date date, first_hit_rank int"
@@ -101,7 +101,7 @@ class LiveNextOrderHits(StreamJob):
     def _apply(self, changed_orders: DataFrame, _batch_id: int) -> None:
         """More lines can only make an order earlier and its hit better, so the least row ever seen is the right one."""
         orders = materialize(first_orders(changed_orders))
-        touched = broadcast_if_small(orders.select("customer_id"))
+        touched = orders.select("customer_id")
         checked = self._baskets.read(touched).join(orders, "customer_id")
         candidates = self._hits.read(touched).unionByName(
             checked.withColumn("first_hit_rank", first_hit_rank(F.col("basket"))).drop("basket", "ordered")

@@ -20,6 +20,7 @@ from tillcast.operators.customers import (
 )
 from tillcast.operators.features import assemble_features
 from tillcast.operators.lines import PURCHASE_INPUTS, project_purchases
+from tillcast.runtime import materialize
 from tillcast.sources.schemas import ddl
 from tillcast.streaming.job import StreamJob
 
@@ -73,7 +74,7 @@ class LiveTimingScores(StreamJob):
     """Keeps next-purchase predictions current with a saved model, taking the latest purchase as the run date.
 
     A batch moves everyone's recency and may move the tiers, so all customers are scored again after each.
-    That reads their stored summaries, not their lines.
+    That reads their stored summaries, not their lines; only the summaries that the batch changes are written.
     """
 
     inputs = PURCHASE_INPUTS
@@ -86,11 +87,12 @@ class LiveTimingScores(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         customers = buying_rhythm(customer_totals(project_purchases(stream), purchase_dates()))
-        return customers.writeStream.outputMode("complete").foreachBatch(self._apply)
+        return customers.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return self._predictions.read()
 
-    def _apply(self, customers: DataFrame, _batch_id: int) -> None:
-        self._customers.replace(customers)
-        self._predictions.replace(predict_horizon(self._model, assemble_features(self._customers.read())))
+    def _apply(self, changed: DataFrame, _batch_id: int) -> None:
+        self._customers.upsert(changed)
+        everyone = materialize(self._customers.read())
+        self._predictions.replace(predict_horizon(self._model, assemble_features(everyone)))

@@ -11,9 +11,9 @@ from tillcast.operators.catalogue import flag_listed
 from tillcast.operators.feed import latest_deliveries, newer_deliveries
 from tillcast.operators.lines import coerce_types, menu_lines
 from tillcast.operators.universe import top_sellers
-from tillcast.runtime import broadcast_if_small, materialize
+from tillcast.runtime import materialize
 from tillcast.settings import UNIVERSE_SIZE
-from tillcast.sources.schemas import FEED_COLUMNS, LINE_KEY, SHORT_NAMES, ddl, with_short_names
+from tillcast.sources.schemas import CHECKS_PER_PART, FEED_COLUMNS, LINE_KEY, SHORT_NAMES, ddl, with_short_names
 from tillcast.streaming.dedupe import first_arrivals
 from tillcast.streaming.job import StreamJob
 
@@ -54,6 +54,7 @@ class FeedHealth(StreamJob):
             ["sent_date"],
             "sent_date date, deliveries bigint, late_lines bigint, undated bigint, max_days_late int, "
             "bad_quantity bigint, unlisted_item bigint",
+            part_count=1,
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -88,10 +89,11 @@ class LiveUniverse(StreamJob):
             LINE_KEY,
             "delivery_id bigint, sent_at timestamp_ntz, order_id bigint, line_no int, order_date date, "
             "item_id string, modifier_code string, gross_sales decimal(10,2)",
+            span=CHECKS_PER_PART,
         )
         sales_columns = "item_id string, gross_sales decimal(20,2), line_rows bigint"
-        self._sales = self.keyed_table("sales", ["item_id"], sales_columns)
-        self._universe = self.keyed_table("universe", ["item_id"], f"{sales_columns}, sales_rank int")
+        self._sales = self.keyed_table("sales", ["item_id"], sales_columns, part_count=1)
+        self._universe = self.keyed_table("universe", ["item_id"], f"{sales_columns}, sales_rank int", part_count=1)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*self.inputs).writeStream.foreachBatch(self._apply)
@@ -102,7 +104,7 @@ class LiveUniverse(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Sales are written first and only once per batch, because they need the lines as they were before it."""
         winners = materialize(latest_deliveries(batch))
-        held = materialize(self._lines.read(broadcast_if_small(winners.select(*LINE_KEY))))
+        held = materialize(self._lines.read(winners.select(*LINE_KEY)))
         changes = materialize(newer_deliveries(winners, held))
         if self._sales.last_note() != str(batch_id):
             replaced = held.join(changes, list(LINE_KEY), "left_semi")

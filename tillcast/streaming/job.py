@@ -1,8 +1,8 @@
 """What all streaming jobs share: where they keep their progress, and how they are started."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,20 +17,17 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 MIN_ROWS_PER_STATE_PARTITION = 50_000
 
 
-@contextmanager
-def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give settings to a query started in this block. It keeps a copy; the session gets its own back."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a copy of its session that has further ``settings``, which no other query then sees."""
+    spark, session = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 class StreamJob(ABC):
@@ -68,12 +65,11 @@ class StreamJob(ABC):
                 this at the first start.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
         settings = {STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)}
         if partitions is not None:
             settings[SHUFFLE_WIDTH_SETTING] = str(partitions)
-        with _query_settings(self.spark, settings):
-            return writer.start()
+        writer = self.writer(_in_own_session(stream, settings))
+        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Work through all that has arrived, and return the result."""
@@ -86,6 +82,6 @@ class StreamJob(ABC):
         stream = replay(table.select(*self.inputs), path, rows, f"{self.folder}/replay")
         return self.catch_up(stream, task_count(self.spark, rows, MIN_ROWS_PER_STATE_PARTITION))
 
-    def keyed_table(self, name: str, key: Sequence[str], columns: str) -> KeyedTable:
-        """A table of this job that starts empty."""
-        return KeyedTable(f"{self.folder}/{name}", key, empty_table(self.spark, columns))
+    def keyed_table(self, name: str, key: Sequence[str], columns: str, **layout: int) -> KeyedTable:
+        """A table of this job that starts empty. ``layout`` may give its ``span`` or ``part_count``."""
+        return KeyedTable(f"{self.folder}/{name}", key, empty_table(self.spark, columns), **layout)
