@@ -5,7 +5,6 @@ their share of a labelled sample, and their models are averaged. Documents that
 calibrate the probabilities, and show how many of a text's subwords a known language makes familiar.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -15,13 +14,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.hashing import open_unit_hash
 from tillcast.functions.literals import literal_table
 from tillcast.llm.texts import CAPITAL, KIND_OF_CODE_POINT, MARK, code_points, per_text, text_bytes
-from tillcast.operators.frames import unused_name
+from tillcast.operators.frames import unused_name, with_global_rank
 from tillcast.runtime import materialize
 
 UNDETERMINED = "und"
@@ -191,29 +190,28 @@ def _in_tasks(sample: DataFrame, tasks: int, work: Callable[..., Any], *seeds: i
     """The results of ``work(examples, random)`` for each task's share of the sample, in a repeatable order."""
 
     def run(share: pa.Table) -> pa.Table:
-        rows = share.sort_by([("turn", "ascending"), ("label", "ascending")]).to_pylist()
+        rows = share.sort_by("turn").to_pylist()
         examples = [(row["text"].decode(errors="replace"), row["label"]) for row in rows]
         result = work(examples, np.random.default_rng([*seeds, rows[0]["task"]]))
         return pa.table({"task": share["task"][:1], "result": [pickle.dumps(result)]})
 
     shares = sample.withColumn("task", F.col("turn") % tasks).repartition(4 * tasks, "task").groupBy("task")
-    return [pickle.loads(result) for _, result in sorted(shares.applyInArrow(run, "task int, result binary").collect())]
+    return [pickle.loads(result) for _, result in sorted(shares.applyInArrow(run, "task bigint, result binary").collect())]
 
 
 def _labelled_sample(documents: DataFrame, per_language: int, seed: int) -> tuple[list[str], DataFrame]:
-    """The languages, and up to ``per_language`` texts of each with its ``label`` and its ``turn`` from 1."""
+    """The languages, and about ``per_language`` texts of each with its ``label`` and its ``turn`` from 1."""
     counts = documents.dropna(subset="lang").groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    wanted = per_language + 5 * math.sqrt(per_language)
-    rates = [{"lang": lang, "label": label, "rate": wanted / count} for label, (lang, count) in enumerate(counts)]
-    rates = F.broadcast(literal_table(documents.sparkSession, rates, "lang string, label int, rate double"))
-    drawn = documents.select("lang", open_unit_hash(seed, "doc_id").alias("draw"), text_bytes("text").alias("text"))
-    thinned = drawn.join(rates, "lang").where(F.col("draw") < F.col("rate"))
-    distinct = thinned.groupBy("label", "draw").agg(F.max("text").alias("text"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    sample = distinct.select("label", "text", turn.alias("turn")).where(F.col("turn") <= per_language)
-    return [lang for lang, _ in counts], materialize(sample)
+    rows = [{"lang": lang, "label": label, "texts": count} for label, (lang, count) in enumerate(counts)]
+    labels = F.broadcast(literal_table(documents.sparkSession, rows, "lang string, label int, texts bigint"))
+    # About the document's place among those of its language, if they stood in a random order.
+    place = (open_unit_hash(seed, "doc_id") * F.col("texts")).alias("place")
+    drawn = documents.select("doc_id", "lang", "text").join(labels, "lang").where(place < per_language)
+    distinct = drawn.groupBy("label", place).agg(F.max(text_bytes("text")).alias("text"))
+    sample = materialize(distinct.orderBy("place", "label").limit(per_language * len(counts)))
+    return [lang for lang, _ in counts], with_global_rank(sample, [F.col("label"), F.col("place")], "turn")
 
 
 def fit_language_model(
@@ -223,8 +221,8 @@ def fit_language_model(
 
     Args:
         documents: Has ``doc_id``, ``text`` and ``lang``. Rows that share an id and a language count once.
-        per_language: The bound of the sample: so many whole documents of each language, drawn by hash. Every
-            fifth is kept back for calibration.
+        per_language: About so many whole documents of each language are drawn by hash, and never more in all
+            than this times the number of languages. Every fifth is kept back for calibration.
         epochs: Passes over the sample.
         tasks: How many tasks share a pass.
         seed: Selects the random draws.
