@@ -23,7 +23,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "3g",
             # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.

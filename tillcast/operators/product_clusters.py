@@ -53,22 +53,26 @@ def _seed(vectors: DataFrame, k: int, runs: int, seed: int) -> dict[int, Centres
     return drawn
 
 
-def _best_settled(vectors: DataFrame, moving: dict[int, Centres], dimensions: int) -> Centres:
+def _worst_fit(vectors: DataFrame, centres: Centres) -> list[float]:
+    placed = _per_run(vectors, {0: centres}).select("traits", _nearest(F.col("centres")))
+    return placed.agg(F.max(F.struct("squared_distance", "traits"))["traits"]).first()[0]
+
+
+def _best_settled(vectors: DataFrame, moving: dict[int, Centres]) -> Centres:
     """Move centres to their means until every run rests. A centre without items restarts at the worst fit."""
-    nearest, weight = _nearest(F.col("centres")), F.col("weight")
-    mean = F.array(*[repeatable_sum(weight * F.col("traits")[index]) / F.sum(weight) for index in range(dimensions)])
-    cost, worst = repeatable_sum(weight * F.col("squared_distance")), F.max(F.struct("squared_distance", "traits"))
-    measures = mean.alias("mean"), cost.alias("cost"), worst.alias("worst")
+    nearest, each_trait, weight = _nearest(F.col("centres")), F.posexplode("traits"), F.col("weight")
+    measures = repeatable_sum(weight * F.col("col")) / F.sum(weight), repeatable_sum(weight * F.col("squared_distance"))
     settled = []
     for _ in range(MAX_STEPS):
-        clusters = defaultdict(dict)
-        for row in _per_run(vectors, moving).select("*", nearest).groupBy("run", "cluster_id").agg(*measures).collect():
-            clusters[row.run][row.cluster_id] = row
-        for run, rows in clusters.items():
-            restart, before = max(row.worst for row in rows.values()).traits, moving[run]
-            moving[run] = [rows[index].mean if index in rows else restart for index in range(len(before))]
+        placed = _per_run(vectors, moving).select("run", "weight", "traits", nearest).select("*", each_trait)
+        means, costs = defaultdict(list), defaultdict(dict)
+        for run, cluster, _, mean, cost in sorted(placed.groupBy("run", "cluster_id", "pos").agg(*measures).collect()):
+            means[run, cluster].append(mean)
+            costs[run][cluster] = cost
+        for run, before in list(moving.items()):
+            moving[run] = [means[run, cluster] or _worst_fit(vectors, before) for cluster in range(len(before))]
             if moving[run] == before:
-                settled.append((sum(sorted(row.cost for row in rows.values())), moving.pop(run)))
+                settled.append((sum(costs[run].values()), moving.pop(run)))
         if not moving:
             return min(settled)[1]
     raise RuntimeError(f"The product clusters did not settle in {MAX_STEPS} steps.")
@@ -86,7 +90,7 @@ def cluster_products(traits: DataFrame, k: int = PRODUCT_CLUSTERS, seed: int = 0
     if distinct:
         tasks = task_count(traits.sparkSession, distinct, MIN_VECTORS_PER_TASK)
         vectors = materialize(vectors.repartition(tasks)) if tasks > 1 else vectors.coalesce(1)
-        centres = _best_settled(vectors, _seed(vectors, min(k, distinct), runs, seed), len(trait_names(items)))
+        centres = _best_settled(vectors, _seed(vectors, min(k, distinct), runs, seed))
     return items.select("*", _nearest(constant(centres, "array<array<double>>")))
 
 

@@ -26,8 +26,6 @@ ITEM_GROUPING = {"inclusions": "slot"}
 CLUSTER_GROUPING = {"cluster_orders": "cluster_id"}
 
 WHOLE_ORDER = -1
-DAY_BITS = 32
-LAST_DAY = 2**31 - 1
 
 
 def order_count() -> Column:
@@ -46,28 +44,13 @@ def _order_facets(lines: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
     """One row per order and *facet*, dated by the latest line of that facet.
 
     A facet is the whole order, or one value of one of the ``keys``; it is numbered ``value * len(keys) +
-    position of the key``. Facet and date share a long, so that an order travels as one set of primitives
-    in which each facet's latest date sorts first.
+    position of the key``. Unlike a set of facets per order, this plain aggregate stays in generated code.
     """
-    days_left = LAST_DAY - F.unix_date("order_date").cast("long")
-
-    def entry(facet: Column) -> Column:
-        return F.shiftleft(facet.cast("long"), DAY_BITS) + days_left
-
-    def facet_of(packed: Column) -> Column:
-        return F.shiftright(packed, DAY_BITS).cast("int")
-
-    held = [F.collect_set(entry(F.col(key) * len(keys) + position)) for position, key in enumerate(keys)]
-    orders = (
-        lines.where(F.col("customer_id").isNotNull())
-        .groupBy(*by, "customer_id", "order_id")
-        .agg(F.sort_array(F.concat(F.array(F.min(entry(F.lit(WHOLE_ORDER)))), *held)).alias("entries"))
-    )
-    entries = orders.select("*", F.posexplode("entries").alias("position", "entry"))
-    facet, previous_facet = facet_of(F.col("entry")), facet_of(F.get("entries", F.col("position") - 1))
-    order_date = F.date_from_unix_date((LAST_DAY - F.col("entry").bitwiseAND(2**DAY_BITS - 1)).cast("int"))
-    latest = entries.where(~facet.eqNullSafe(previous_facet))
-    return latest.select(*by, "customer_id", facet.alias("facet"), order_date.alias("order_date"))
+    values = [(F.col(key) * len(keys) + position).cast("int") for position, key in enumerate(keys)]
+    facet = F.explode(F.array(F.lit(WHOLE_ORDER), *values)).alias("facet")
+    entries = lines.where(F.col("customer_id").isNotNull()).select(*by, "customer_id", "order_id", "order_date", facet)
+    orders = entries.where(F.col("facet").isNotNull()).groupBy(*by, "customer_id", "order_id", "facet")
+    return orders.agg(F.max("order_date").alias("order_date")).drop("order_id")
 
 
 def order_totals(lines: DataFrame, groupings: Mapping[str, str], total: Column, by: Sequence[str] = ()) -> DataFrame:

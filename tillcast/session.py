@@ -14,6 +14,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the web page off, nobody reads the long description that every action would make of its plan.
+    "spark.sql.ui.explainMode": "simple",
+    # No job adds classes of its own, and a class loader per session slows down the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # One run compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -47,8 +47,10 @@ def as_declared(table: DataFrame, declared: Mapping[str, str], path: str) -> Dat
     return table.select([converted(name, data_type).alias(name) for name, data_type in declared.items()])
 
 
-def trait_value(cell: Column, name: str, number_type: str) -> Column:
+def trait_value(cell: Column, name: str, found_type: str, number_type: str) -> Column:
     """A cell of the trait sheet as an ``int`` or ``double``: null if it is blank, an error if it is anything else."""
+    if found_type == number_type == "int":
+        return cell
     text = F.nullif(F.trim(cell.cast("string")), F.lit(""))
     if number_type == "int":
         return _or_fail(text.try_cast("int"), text, f"The trait {name} is not a whole number")

@@ -74,12 +74,13 @@ def scan_product_traits(spark: SparkSession, path: str, trait_cols: Sequence[str
     names = [heading for heading in headings if heading != ITEM_CODE] if trait_cols is None else list(trait_cols)
     places = {trait: places[heading] for trait, heading in TRAIT_HEADINGS.items() if heading in places} | places
 
-    found = {name: sheet.dtypes[place][1] for name, place in places.items()}
+    types = [data_type for _, data_type in sheet.dtypes]
+    found = {name: types[place] for name, place in places.items()}
     check_columns(found, {ITEM_CODE: "string"} | {name: found.get(name, "") for name in names}, path)
     if not names or len({"item_id", *map(str.lower, names)}) <= len(names):
         raise SchemaError(f"{path}: there must be a trait, and each needs a name of its own other than item_id")
     number_type = "int" if trait_cols == TRAITS else "double"
-    values = [trait_value(F.col(f"c{places[name]}"), name, number_type).alias(name) for name in names]
+    values = [trait_value(F.col(f"c{places[name]}"), name, found[name], number_type).alias(name) for name in names]
     return sheet.select(F.col(f"c{places[ITEM_CODE]}").alias("item_id"), *values)
 
 
