@@ -34,7 +34,7 @@ ODD_ROWS = [
     (9006, prose(40, 1), "aa", None),
     (9006, prose(40, 1), "aa", None),
     (9007, prose(40, 1), None, "web"),
-    (-9008, "\U0001f600 Ünï cöde\x00 İ   ΣΑΣ", None, "Web"),
+    (-9008, "\U0001f600 Ünï\u00a0cöde\x00 İ \u2028 ΣΑΣ", None, "Web"),
     (None, prose(30, 2), "aa", "web"),
     (None, None, None, None),
 ]

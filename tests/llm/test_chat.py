@@ -28,7 +28,8 @@ def read_back(chats, template: ChatTemplate) -> dict:
 
 
 def test_adjacent_turns_of_a_role_share_one_heading(spark):
-    rows = [(1, 2, "assistant", "😀 </s>"), (1, 0, "user", "Hello"), (1, 1, "user", r"a<b [x] \n"), (1, 3, "assistant", "")]
+    rows = [(1, 2, "assistant", "😀 </s>"), (1, 0, "user", "Hello"), (1, 1, "user", r"a<b [x] \n")]
+    rows += [(1, 3, "assistant", "")]
     chats = format_chats(spark.createDataFrame(rows, TURN_COLUMNS))
     assert len(shuffles(chats)) == 1
     user, assistant = r"<|start|>user<|message|>Hello<|next|>a<b [x] \n<|end|>", "<|start|>assistant<|message|>"
@@ -39,12 +40,14 @@ def test_adjacent_turns_of_a_role_share_one_heading(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS], ids=["default", "brackets"])
 def test_hostile_texts_and_roles_read_back_exactly(spark, template):
     draw = random.Random(0)
-    parts = ["\\", "\\", "\n", "😀", "$1", *(control[cut] for control in template.controls for cut in (0, slice(1, None)))]
+    parts = ["\\", "\\", "\n", "😀", "$1"]
+    parts += [part for control in template.controls for part in (control[0], control[1:])]
 
     def hostile() -> str:
         return "".join(draw.choices([*parts, *template.controls], k=draw.randrange(7)))
 
-    chats = {n: [(draw.choice(["user", "assistant", "tool", hostile()]), hostile()) for _ in range(9)] for n in range(200)}
+    roles = "user", "assistant", "tool"
+    chats = {n: [(draw.choice([*roles, hostile()]), hostile()) for _ in range(9)] for n in range(200)}
     rows = [(n, turn, *said) for n, turns in chats.items() for turn, said in enumerate(turns)]
     table = spark.createDataFrame(draw.sample(rows, len(rows)), TURN_COLUMNS)
     trained = {n: [text for role, text in turns if role in template.trained_roles] for n, turns in chats.items()}
@@ -54,8 +57,8 @@ def test_hostile_texts_and_roles_read_back_exactly(spark, template):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
-    rows += [(None, 0, "assistant", LONG_TEXT), (None, 1, "assistant", None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows += [(1, -1, None, None), (None, 0, "assistant", LONG_TEXT), (None, 1, "assistant", None)]
     table = with_clashing_columns(spark.createDataFrame(rows, TURN_COLUMNS), "said", "segment", "formatted")
     assert read_back(format_chats(table), ChatTemplate()) == {
         1: ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], []),

@@ -20,7 +20,8 @@ from tillcast.llm.packing import Evolution, assemble_sequences, pack_pieces
 from tillcast.llm.tokens import Encoder, tokenize_pieces
 
 PIECE_COLUMNS = "doc_id bigint, piece int, length bigint"
-AWKWARD_PARTS = [*string.printable, *"éÉßµªİΣ̸́  \x00\x1c\x85", "'s", "'ll", "<|endoftext|>", "word"]
+AWKWARD_PARTS = [*string.printable, *"éÉßµªİΣ\u0301\u0338\u00a0\u2028\x00\x1c\x85"]
+AWKWARD_PARTS += ["'s", "'ll", "<|endoftext|>", "word"]
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:

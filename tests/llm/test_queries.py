@@ -50,7 +50,8 @@ def test_held_out_quality_is_predicted(spark, data_dir):
     labels = dict(sql_rows(data_dir, "SELECT doc_id, quality FROM labels"))
     rows = [row for row in queries.quality_scores(spark, data_dir).collect() if row.held_out and row.doc_id in labels]
     assert len(rows) > 50 and sum(row.predicted != labels[row.doc_id] for row in rows) <= 0.02 * len(rows)
-    assert not {row.doc_id for row in rows} & {row.doc_id for row in queries.trusted_documents(spark, data_dir).collect()}
+    trusted = {row.doc_id for row in queries.trusted_documents(spark, data_dir).collect()}
+    assert trusted.isdisjoint(row.doc_id for row in rows)
 
 
 def test_held_out_languages_are_predicted_and_not_learned(spark, data_dir):
@@ -108,4 +109,5 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
 def test_an_empty_corpus_passes_through_the_pipeline(spark, data_dir, tmp_path):
     for table in ("documents", "labels"):
         queries.read_table(spark, data_dir, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).collect() == []

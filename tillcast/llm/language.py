@@ -196,7 +196,8 @@ def _in_tasks(sample: DataFrame, tasks: int, work: Callable[..., Any], *seeds: i
         return pa.table({"task": share["task"][:1], "result": [pickle.dumps(result)]})
 
     shares = sample.withColumn("task", F.col("turn") % tasks).repartition(4 * tasks, "task").groupBy("task")
-    return [pickle.loads(result) for _, result in sorted(shares.applyInArrow(run, "task bigint, result binary").collect())]
+    results = shares.applyInArrow(run, "task bigint, result binary").collect()
+    return [pickle.loads(result) for _, result in sorted(results)]
 
 
 def _labelled_sample(documents: DataFrame, per_language: int, seed: int) -> tuple[list[str], DataFrame]:

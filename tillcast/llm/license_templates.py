@@ -110,7 +110,7 @@ LOOKALIKES = (
     "Released under a custom license.",
     "SPDX-License-Identifier: NOASSERTION",
     "The suspect was released under the terms of the agreement.",
-    "Drivers must be licensed under the law of the state.",
+    "Pilots must be licensed under the law of the state.",
     "You may not use this road without a license.",
     "The park is open to the general public, free of charge.",
     "All seats are reserved, and all rights of way are marked.",

@@ -5,6 +5,7 @@ rightmost if several tie. The choice depends only on the window's own text. Two
 ``gram + window - 1`` characters are therefore sure to share a kept hash, and its positions show where.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,3 +114,14 @@ def shared_positions(left: Column, right: Column) -> Column:
         return F.struct(*[side["positions"][at[name]].alias(name) for name, side in sides.items()])
 
     return F.transform(F.array_intersect(left["hashes"], right["hashes"]), locate)
+
+
+def compare_texts(documents: DataFrame, others: Mapping[str, str], winnowing: Winnowing = Winnowing()) -> DataFrame:
+    """Set each row's ``text`` beside other texts of that row, such as a later revision or a suspected source.
+
+    Adds ``fingerprint`` and, for each name and text column in ``others``, ``<name>_fingerprint`` and its
+    ``resemblance`` to the first, ``near_<name>``. Every row is kept, and nothing is shuffled.
+    """
+    prints = {f"{name}_fingerprint": winnowing.fingerprint(text) for name, text in others.items()}
+    likeness = {f"near_{name}": resemblance(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in others}
+    return documents.withColumns({"fingerprint": winnowing.fingerprint("text")} | prints).withColumns(likeness)
