@@ -5,15 +5,19 @@ All but the last return rows of those documents unchanged. The operators' docstr
 empty texts and repeated rows; an empty corpus passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm import queries
 from tillcast.llm.language import drop_unidentified
 from tillcast.llm.mixing import apply_mix
-from tillcast.llm.packing import pack_pieces
+from tillcast.llm.packing import assemble_sequences, pack_pieces
 from tillcast.llm.quality import drop_low_quality
 from tillcast.llm.simhash import drop_near_duplicates
 from tillcast.runtime import work_folder
+from tillcast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its training sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session("corpus-pipeline"), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
