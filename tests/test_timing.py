@@ -76,7 +76,8 @@ def test_a_fit_in_another_row_order_predicts_what_the_saved_model_does(features,
 def test_boosting_stops_early_only_on_validation_loss(features):
     noisy = features.withColumn("label", F.pmod(F.hash("customer_id"), F.lit(2)) + 1)
     assert fit_horizon_classifier(noisy).stages[1].getNumTrees < Boosting().trees == 100
-    assert fit_horizon_classifier(noisy, Boosting(trees=12, max_depth=1, validation_share=0)).stages[1].getNumTrees == 12
+    unvalidated = Boosting(trees=12, max_depth=1, validation_share=0)
+    assert fit_horizon_classifier(noisy, unvalidated).stages[1].getNumTrees == 12
 
 
 def flipped(features, whose):
@@ -201,7 +202,8 @@ def test_runs_are_trained_and_scored_from_their_two_dates(spark, regulars, train
 
 
 def test_a_run_gives_labels_only_to_those_known_at_its_cutoff(spark, tmp_path):
-    visits = [line(who, month, f"{month:02d}-15") for who, first in (("old", 1), ("new", 5)) for month in range(first, 13)]
+    months = {"old": range(1, 13), "new": range(5, 13)}
+    visits = [line(who, month, f"{month:02d}-15") for who in months for month in months[who]]
     shop = Shop(visits, settings=run("half_year", date_training_cutoff="6/30/2022"))
     rows = timing.timing_from_settings(spark, shop.write(tmp_path)).drop("day_diff_mean", "next_purchase")
     dates = date(2022, 6, 30), RUN_DATE
