@@ -6,7 +6,7 @@ three probabilities that add up to 1.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -37,9 +37,11 @@ class Boosting:
         split_penalty: The summed loss that a split must save. MLlib measures gain per row, so the penalty
             is divided by the number of rows: exact at a tree's root and milder below it.
         learning_rate: The weight of every tree after the first.
-        validation_share: The share of customers kept back to stop boosting once a tree no longer lowers their
-            loss. With 0, or if that share holds nobody, all ``trees`` are grown.
-        seed: Seeds that draw, and the sample from which MLlib picks candidate thresholds.
+        validation_share: The share of customers kept back from a trial of twice ``patience`` trees. If its
+            second half does not lower their loss, the trial is the model. Otherwise, or if that share holds
+            nobody, all ``trees`` are grown on all customers.
+        patience: See ``validation_share``.
+        seed: Seeds the draw of those customers, and the sample from which MLlib picks candidate thresholds.
     """
 
     trees: int = 100
@@ -48,31 +50,42 @@ class Boosting:
     split_penalty: float = 5.0
     learning_rate: float = 0.3
     validation_share: float = 0.15
+    patience: int = 10
     seed: int = 0
 
 
-def _fit_window(examples: DataFrame, timing_class: int, rows: int, boosting: Boosting) -> GBTClassificationModel:
-    """Learn who returns in the window of ``timing_class``, among those who did not return sooner."""
-    waiting = examples.where(F.col("label") <= timing_class)
-    kept_back = F.col("_kept_back")
-    checks, returners = waiting.agg(F.count_if(kept_back), F.count_if(F.col("label") == timing_class)).first()
-    validates = 0 < checks < rows
+def _grow(answers: DataFrame, timing_class: int, rows: int, boosting: Boosting) -> GBTClassificationModel:
     trees = GBTClassifier(
         labelCol="_returned",
         featuresCol="_features",
         predictionCol=f"_answer_{timing_class}",
-        # Where all answers are the same there is nothing to split, and later trees would repeat the first.
-        maxIter=boosting.trees if 0 < returners < rows else 1,
+        maxIter=boosting.trees,
         maxDepth=boosting.max_depth,
         minInstancesPerNode=boosting.min_leaf_weight,
-        minInfoGain=boosting.split_penalty / (rows - checks if validates else rows),
+        minInfoGain=boosting.split_penalty / rows,
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     )
-    if validates:
-        trees.setParams(validationIndicatorCol="_kept_back", validationTol=0.0)
     trees.setProbabilityCol(f"_chance_{timing_class}").setRawPredictionCol(f"_margin_{timing_class}")
-    return trees.fit(waiting.withColumn("_returned", (F.col("label") == timing_class).cast("double")))
+    return trees.fit(answers)
+
+
+def _fit_window(examples: DataFrame, timing_class: int, rows: int, boosting: Boosting) -> GBTClassificationModel:
+    """Learn who returns in the window of ``timing_class``, among those who did not return sooner."""
+    returned, kept_back = F.col("label") == timing_class, F.col("_kept_back")
+    answers = examples.where(F.col("label") <= timing_class).withColumn("_returned", returned.cast("double"))
+    checks, returners = answers.agg(F.count_if(kept_back), F.count_if(returned)).first()
+    if returners in (0, rows):
+        # With all answers the same there is nothing to split, and later trees would repeat the first.
+        return _grow(answers, timing_class, rows, replace(boosting, trees=1))
+    if 0 < checks < rows and 2 * boosting.patience < boosting.trees:
+        # MLlib's own early stop ends at the first tree that happens not to help, which is often far too soon.
+        trial_size = replace(boosting, trees=2 * boosting.patience)
+        trial = _grow(answers.where(~kept_back), timing_class, rows - checks, trial_size)
+        losses = list(trial.evaluateEachIteration(answers.where(kept_back)))
+        if losses.index(min(losses)) < boosting.patience:
+            return trial
+    return _grow(answers, timing_class, rows, boosting)
 
 
 def fit_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
