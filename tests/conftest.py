@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from tests.brute_force import Run
 from tests.shop import RUN_DATE, Shop, untidy_shop
@@ -71,3 +71,21 @@ def shop_clusters(shop_fit: Fit) -> dict[str, int]:
 def expected(shop: Shop, shop_clusters: dict[str, int]) -> Run:
     """The shop's standard run, by brute force."""
     return Run(shop, shop_clusters, Settings(RUN_DATE))
+
+
+@pytest.fixture
+def opened_parts(monkeypatch):
+    """Gives the parts of a stored table that have been opened since it was last asked."""
+    opened, read = [], DataFrameReader.parquet
+
+    def noting(reader, *paths):
+        opened.extend(paths)
+        return read(reader, *paths)
+
+    def parts(table):
+        found = {path.rpartition("=")[2] for path in opened if f"/{table}/" in path}
+        opened.clear()
+        return found
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    return parts

@@ -79,7 +79,8 @@ def test_ranking_needs_no_shuffle_join_or_python(shop_fit):
     assert [word for word in ("Exchange", "Join", "Cartesian", "Sort", "Window", "Python") if word in tree] == []
 
 
-def test_the_search_for_conflicts_shuffles_no_description(spark, shop_tables):
+def test_the_search_for_conflicts_shuffles_no_description(spark, shop_tables, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.frames.materialize", lambda frame: frame)
     with session_settings(spark, NO_BROADCASTS):
         moved = shuffles(conflicting_orders(shop_tables.lines))
     assert any("_fingerprint" in shuffle for shuffle in moved)

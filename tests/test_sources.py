@@ -144,18 +144,30 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, spa
     assert not any(folder in file for folder in table.superseded() for file in reopened.inputFiles())
 
 
-@pytest.mark.parametrize("span", [None, 1000], ids=["hashed", "ranges"])
-def test_a_small_change_reads_and_writes_only_its_own_part(spark, tmp_path, span):
+@pytest.mark.parametrize("layout", [{"part_count": 6}, {"span": 1000}], ids=["hashed", "ranges"])
+def test_a_small_change_reads_and_writes_only_its_own_part(spark, tmp_path, opened_parts, layout):
     rows = spark.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, id, 1) AS key", "id AS value")
-    table, change = KeyedTable(str(tmp_path), ["key"], rows, span, part_count=6), rows.where("key = 3")
+    table, change = KeyedTable(str(tmp_path / "table"), ["key"], rows, **layout), rows.where("key = 3")
     table.compact()
     with session_settings(spark, NO_BROADCASTS):
         table.upsert(change)
-        opened = {Path(file).parent.name for file in table.read(change.select("key")).inputFiles()}
+        assert_rows(table.read(change.select("key")), change)
+        (opened,) = opened_parts("table")
         assert_rows(table.read(), rows)
-        assert span is None or not shuffles(table.read())
-    assert len(list(tmp_path.glob("v000001/part=*"))) == 6
-    assert [part.name for part in tmp_path.glob("v000002/part=*")] == list(opened) and len(opened) == 1
+        assert "span" not in layout or not shuffles(table.read())
+    assert len(list(tmp_path.glob("table/v000001/part=*"))) == 6
+    assert [part.name for part in tmp_path.glob("table/v000002/part=*")] == [f"part={opened}"]
+
+
+def test_scattered_changes_wait_beside_their_ranges_only_while_they_can_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.runtime.MAX_BROADCAST_ROWS", 20)
+    rows = spark.range(600).selectExpr("id AS key", "0 AS value")
+    table, changed = KeyedTable(str(tmp_path), ["key"], rows, 100), F.expr("key % 50 = 0 OR key > 570")
+    table.upsert(rows.where(changed).withColumn("value", F.lit(1)))
+    written = spark.read.parquet(str(tmp_path / "v000002")).groupBy("part").count()
+    assert_rows(written, [*((part, 2) for part in range(5)), (5, 100)])
+    assert not shuffles(table.read())
+    assert_rows(table.read(), rows.withColumn("value", changed.cast("int")))
 
 
 def test_a_key_that_most_rows_share_is_split_when_changes_cannot_be_broadcast(spark, tmp_path):

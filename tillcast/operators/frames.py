@@ -15,6 +15,8 @@ from tillcast.runtime import is_small, materialize, shuffle_width
 POSITION_BITS = 33
 # A key is not split into parts of fewer rows than this.
 MIN_ROWS_PER_SALT = 200
+# The size, in 64-bit words, of the bitmap that stands in for keys too many to broadcast.
+SIEVE_WORDS = 2**21
 
 
 def unused_name(name: str, *frames: DataFrame) -> str:
@@ -42,6 +44,11 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return rows.join(table.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
 
 
+def _keyed_like(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` with the key types of ``rows``, because equal values of different types have different hashes."""
+    return table.withColumns({key: F.col(key).cast(rows.select(key).schema[0].dataType) for key in keys})
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A ``null_safe_join`` in which one key may hold any share of ``rows``, but only few rows of ``table``.
 
@@ -60,18 +67,31 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         marked = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col(key_hash), "left")
         return marked.withColumn(salt, value).drop(key_hash, salts)
 
-    # Equal values of different types have different hashes.
-    table = table.withColumns({key: F.col(key).cast(rows.select(key).schema[0].dataType) for key in keys})
     spread = with_salt(rows, F.spark_partition_id() % parts)
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    copied = with_salt(_keyed_like(table, rows, keys), F.explode(F.sequence(F.lit(0), parts - 1)))
     return null_safe_join(spread, copied, [*keys, salt], how).drop(salt)
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``table``, and a few others, without shuffling ``rows``.
+
+    The keys are hashed into a broadcast bitmap of fixed size. Ten million keys let 7% of the other rows through.
+    """
+    word, mask = unused_name("_word", rows), unused_name("_mask", rows)
+    own_word, own_bit = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(SIEVE_WORDS)), F.xxhash64(*keys).bitwiseAND(63)
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), own_bit.cast("int"))
+    bitmap = _keyed_like(table, rows, keys).groupBy(own_word.alias(word)).agg(F.bit_or(flag).alias(mask))
+    return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (flag.bitwiseAND(F.col(mask)) != 0), "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a narrow table that is cheap to count: by broadcast if it is short, otherwise by ``salted_join``."""
+    """Join a narrow table that is cheap to count: by broadcast if it is short, otherwise by ``salted_join``.
+
+    For a semi join, only the rows that pass ``sift`` are then shuffled.
+    """
     if is_small(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(materialize(sift(rows, table, keys)) if how == "left_semi" else rows, table, keys, how)
 
 
 def with_global_rank(frame: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

@@ -58,13 +58,14 @@ def with_repeats(distinct: DataFrame) -> DataFrame:
     return few.union(repeated(spread, F.least(copies - F.col("_made"), F.lit(COPIES_PER_PORTION))))
 
 
-def project_purchases(lines: DataFrame) -> DataFrame:
+def project_purchases(lines: DataFrame, *keep: str) -> DataFrame:
     """The purchases: every line with a customer, a date and a quantity, repeats and modifiers included.
 
     ``line_rows`` and ``spend`` are what the line, with its copies, adds to its customer's frequency and revenue.
     """
     typed = coerce_types(lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()))
     return drop_invalid_quantity(typed).select(
+        *keep,
         "customer_id",
         "order_date",
         "quantity",

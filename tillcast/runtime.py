@@ -57,12 +57,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows of a narrow table that may be broadcast; 0 if the session has broadcasts turned off."""
+    return 0 if spark.conf.get(BROADCAST_SETTING) == "-1" else MAX_BROADCAST_ROWS
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether a narrow table is short enough to broadcast. None is if the session has broadcasts turned off.
+    """Whether a narrow table is within the ``broadcast_limit``.
 
     The rows are counted, so the table should be stored, materialized or otherwise cheap to read.
     """
-    return frame.sparkSession.conf.get(BROADCAST_SETTING) != "-1" and frame.count() <= MAX_BROADCAST_ROWS
+    limit = broadcast_limit(frame.sparkSession)
+    return limit > 0 and frame.count() <= limit
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Upserts on plain Parquet, split into parts by key so that a change reads and writes only its own parts."""
 
 import json
+import math
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions.literals import empty_table
 from tillcast.operators.frames import lookup
-from tillcast.runtime import materialize
+from tillcast.runtime import broadcast_limit, materialize
 from tillcast.sources import files
 from tillcast.sources.schemas import ddl
 from tillcast.sources.versions import Versions
@@ -18,6 +21,7 @@ from tillcast.sources.versions import Versions
 LAYOUT_FILE = "_LAYOUT"
 # Parts for each core of the cluster that first writes a table. Ranges get more, as few of them change at a time.
 HASH_PARTS_PER_CORE, RANGE_PARTS_PER_CORE = 1, 64
+ROOM_TO_GROW = 4
 MAX_CHANGE_SETS = 8
 
 
@@ -31,6 +35,7 @@ class Layout:
         span: How many consecutive keys share a part; ``None`` if keys are hashed.
         part_count: The most parts there can be.
         parts: For each part with rows, the version that holds all of it and then those with its later changes.
+        pending: For each part with such changes, their number.
         note: What the writer said about this version.
     """
 
@@ -39,6 +44,7 @@ class Layout:
     span: int | None
     part_count: int
     parts: dict[str, list[str]] = field(default_factory=dict)
+    pending: dict[str, int] = field(default_factory=dict)
     note: str = ""
 
     @classmethod
@@ -51,23 +57,44 @@ class Layout:
         number = F.xxhash64(self.key[0]) if self.span is None else F.floor(F.col(self.key[0]) / self.span)
         return F.pmod(number, F.lit(self.part_count)).cast("string")
 
-    def parts_of(self, keys: DataFrame) -> set[str]:
-        """The parts in which some keys lie."""
-        return {part for (part,) in keys.select(self.part()).distinct().collect()}
+    def parts_of(self, keys: DataFrame) -> Counter[str]:
+        """How many of some keys lie in each part."""
+        return Counter(dict(keys.groupBy(self.part()).count().collect()))
+
+    def sized_for(self, rows: DataFrame) -> "Layout":
+        """This layout with ranges wide enough for the keys of ``rows`` to grow before new ones share old parts."""
+        if self.span is None:
+            return self
+        lowest, highest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        return replace(self, span=max(self.span, ROOM_TO_GROW * ((highest or 0) - (lowest or 0)) // self.part_count))
+
+    def with_changes(self, changes: Counter[str], max_pending: float) -> tuple["Layout", set[str]]:
+        """The parts that must be rewritten to take in ``changes``, and before them the layout of all others.
+
+        Those are new parts, parts with too many sets of changes, and then those with the most changes.
+        """
+        pending = Counter(self.pending) + changes
+        rewritten = {part for part in changes if not 0 < len(self.parts.get(part, ())) <= MAX_CHANGE_SETS}
+        waiting = sorted(pending.keys() - rewritten, key=lambda part: (pending[part], part))
+        totals = accumulate(pending[part] for part in waiting)
+        rewritten |= {part for part, total in zip(waiting, totals) if total > max_pending}
+        parts = {part: versions for part, versions in self.parts.items() if part not in rewritten}
+        return replace(self, parts=parts, pending={part: pending[part] for part in parts if pending[part]}), rewritten
 
 
 class KeyedTable:
     """A stored table in which newer rows replace all older rows with the same key. Keys must not be null.
 
-    Keys that rise over time are split into ranges of ``span``. An upsert rewrites the few ranges that it touches,
-    so reading is a plain scan. Other keys are hashed. As even a small upsert then touches many parts, it writes
-    only its own rows beside them, and each part is rewritten on its own after ``MAX_CHANGE_SETS`` of those.
+    Keys that rise over time are split into ranges, so that new ones only add parts; other keys are hashed. An
+    upsert writes just its own rows beside the parts that it touches, and each part is rewritten on its own after
+    ``MAX_CHANGE_SETS`` of those. Ranges are also rewritten, the most changed first, whenever the changes beside
+    them would be too many to broadcast. Reading a table of ranges therefore never shuffles its stored rows.
 
     Args:
         folder: Where the table is kept.
         key: The key columns. Several rows may share a key; they are replaced together.
         initial: The table's columns, and its rows until the first write.
-        span: How many consecutive values of the first key column share a part.
+        span: The fewest consecutive values of the first key column that share a part.
         part_count: The most parts, if not by the size of the cluster. It is fixed until the next ``replace``.
     """
 
@@ -106,14 +133,15 @@ class KeyedTable:
         """The note of the latest write, by which a retried step can tell that it has already been applied."""
         return self._layout(self.version()).note
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
         """The current rows, or only those that agree with ``matching``; then only their parts are opened.
 
-        ``matching`` holds the first key column and perhaps others. It is read several times.
+        ``matching`` holds the first key column and perhaps others. It is read several times. ``where`` is applied
+        before it, at the scan.
         """
         layout = self._layout(self.version())
         wanted = layout.parts if matching is None else layout.parts_of(matching)
-        rows = self._rows(layout, wanted) if self.is_stored() else self._initial
+        rows = (self._rows(layout, wanted) if self.is_stored() else self._initial).where(where)
         return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
     def parts_changed_since(self, version: str) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +152,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, note: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows.select(self.columns), replace(self._blank, note=note))
+        self._publish(rows.select(self.columns), replace(self._blank.sized_for(rows), note=note))
 
     def compact(self) -> None:
         """Rewrite every part with its changes applied. Older versions are then no longer needed."""
@@ -141,14 +169,14 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = materialize(changes.withColumn("_follows", F.lit(current.number if current else 0).cast("long")))
 
-        room = MAX_CHANGE_SETS if layout.span is None else 0
-        rewritten = {part for part in layout.parts_of(changes) if not 0 < len(layout.parts.get(part, ())) <= room}
+        layout = layout if current else layout.sized_for(changes)
+        max_pending = math.inf if layout.span is None else broadcast_limit(self._spark)
+        others, rewritten = layout.with_changes(layout.parts_of(changes), max_pending)
         written = changes.where(~(F.col("_deleted") & layout.part().isin(*rewritten)))
         if rewritten & layout.parts.keys():
             kept = lookup(self._rows(layout, rewritten), changes.select(layout.key), layout.key, "left_anti")
             written = written.unionByName(kept, allowMissingColumns=True)
-        others = {part: versions for part, versions in layout.parts.items() if part not in rewritten}
-        self._publish(written, replace(layout, parts=others, note=note))
+        self._publish(written, replace(others, note=note))
 
     def superseded(self) -> list[str]:
         """The folders of the versions that hold none of the current rows."""
@@ -185,6 +213,7 @@ class KeyedTable:
             return rows
         schema = StructType.fromDDL(layout.columns).add("_deleted", "boolean").add("_follows", "long")
         changes = self._spark.read.schema(schema).parquet(*change_sets)
-        age = F.rank().over(Window.partitionBy(*layout.key).orderBy(F.desc("_follows")))
+        newest_first = Window.partitionBy(*layout.key).orderBy(F.desc("_follows"))
+        age = F.rank().over(newest_first) if paths(slice(2, None)) else F.lit(1)
         latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
         return lookup(rows, changes.select(layout.key), layout.key, "left_anti").union(latest.select(rows.columns))

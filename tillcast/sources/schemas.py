@@ -78,8 +78,8 @@ SHORT_NAMES = {
 
 LINE_KEY = ("order_id", "line_no")
 
-# Check numbers rise with load order, so tables keyed by them are stored in ranges of this many.
-CHECKS_PER_PART = 100_000
+# Check numbers rise with load order, so tables keyed by them are stored in ranges of at least this many numbers.
+CHECKS_PER_PART = 1_000_000
 
 # The ingested table: each distinct line once. It is partitioned by outcome and order_date.
 INGESTED_COLUMNS = {SHORT_NAMES.get(name, name): data_type for name, data_type in LINE_COLUMNS.items()} | {
