@@ -62,7 +62,7 @@ def test_odd_rows(spark, model):
     assert_rows(drop_unidentified(documents, model), documents.where("length(text) > 100"))
 
 
-def test_without_labels_no_language_is_named(spark):
+def test_without_labels_no_language_is_named_or_rejected(spark):
     model = fit_language_model(corpus(spark, []))
-    assert model.judge("kalo", 0.5) == ("und", 0.0, True)
+    assert model.judge("kalo", 0.5) == ("und", 0.0, False)
     assert identify_languages(corpus(spark, []), model).collect() == []

@@ -118,7 +118,7 @@ class LanguageModel:
         """The likeliest language of a whole text, its calibrated probability, and whether it is rejected."""
         buckets = subword_buckets(text)
         if not len(buckets) or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not len(buckets)
         logits, count, familiarity = self.evidence(buckets)
         chances = _softmax(logits * self.sharpness * count**self.length_power)
         score = float(chances.max())
@@ -242,9 +242,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     """Add ``lang_pred``, its probability ``score``, and ``rejected``, from each whole text and without a shuffle.
 
     A text is rejected if its score is below ``min_score``, or if it is too unfamiliar to be in any learned
-    language; it still names the likeliest one, ties going to the first in order. A null text, one without a
-    letter, and every text under a model without languages is ``und``, with score 0, and rejected. Every row is
-    kept, and an empty corpus stays empty.
+    language; it still names the likeliest one, ties going to the first in order. A null text, or one without a
+    letter, is ``und`` with score 0, and rejected. A model without languages calls the others ``und`` too, but has
+    no ground to reject them. Every row is kept, and an empty corpus stays empty.
     """
     verdict = unused_name("_verdict", documents)
     judged = documents.withColumn(verdict, model.identify("text", min_score))
