@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, corpus, with_clashing_columns
-from tests.plans import shuffles
+from tests.plans import NO_BROADCASTS, session_settings, shuffles
 from tillcast.llm.sharding import assign_shards, rendezvous_shard, write_shards
 
 
@@ -30,7 +30,8 @@ def test_shards_fill_by_weight_and_changes_move_only_what_they_must(spark):
 def test_slots_are_gapless_and_repeatable_and_texts_move_once(spark):
     records = corpus(spark, [(n, f"text {n}") for n in range(3000)])
     sharded = assign_shards(records, [1] * 5)
-    assert sum("text#" in shuffle for shuffle in shuffles(sharded)) == 1
+    with session_settings(spark, NO_BROADCASTS):
+        assert sum("text#" in shuffle for shuffle in shuffles(assign_shards(records, [1] * 5))) == 1
     assert_gapless(sharded.collect())
     assert_rows(assign_shards(records.repartition(7), [1] * 5), sharded)
 

@@ -15,7 +15,7 @@ from tillcast.functions.literals import constant
 from tillcast.operators.frames import lookup, unused_name, with_group_position
 from tillcast.runtime import materialize, shuffle_width
 
-RANGES_PER_TASK = 8
+RANGES_PER_TASK = 32
 # A range of fewer rows is never too large for one task.
 MIN_CROWD = 1000
 
@@ -42,25 +42,32 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
     same shard and neighbouring slots, in no promised order. An empty table stays empty.
     """
     width = shuffle_width(records.sparkSession)
-    part, first, crowded = (unused_name(name, records) for name in ("_range", "_first_slot", "_crowded"))
+    part, first = unused_name("_range", records), unused_name("_first_slot", records)
+    ranges = ["shard", part]
     shard = rendezvous_shard(key, weights, seed)
     place = open_unit_hash(seed, key, F.lit("slot"))
     ranges_per_shard = math.ceil(RANGES_PER_TASK * width * max(weights) / sum(weights))
     placed = records.withColumns({"shard": shard, part: F.floor(place * ranges_per_shard)})
 
-    sizes = materialize(placed.groupBy("shard", part).count())
+    sizes = materialize(placed.groupBy(ranges).count())
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     crowd = max(MIN_CROWD, (total or 0) // width)
     slots_before = F.sum("count").over(Window.partitionBy("shard").orderBy(part)) - F.col("count")
-    ranges = sizes.select("shard", part, slots_before.alias(first), (F.col("count") > crowd).alias(crowded))
-    placed = lookup(placed, ranges, ["shard", part])
-
+    first_slots = sizes.select(*ranges, slots_before.alias(first))
     order = [place, F.col(key)]
-    position = F.row_number().over(Window.partitionBy("shard", part).orderBy(*order)) - 1
-    numbered = placed.where(~F.col(crowded)).withColumn("slot", position.cast("long"))
-    if (largest or 0) > crowd:
-        numbered = numbered.union(with_group_position(placed.where(crowded), ["shard", part], order, "slot"))
-    return numbered.withColumn("slot", F.col("slot") + F.col(first)).drop(part, first, crowded)
+    position = F.row_number().over(Window.partitionBy(*ranges).orderBy(*order)) - 1
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        # The join and the window have the same keys, so they share one shuffle.
+        return rows.join(first_slots, ranges).withColumn("slot", position)
+
+    if (largest or 0) <= crowd:
+        numbered = by_window(placed)
+    else:
+        crowded = materialize(first_slots.join(sizes.where(F.col("count") > crowd), ranges, "left_semi"))
+        spread_out = with_group_position(lookup(placed, crowded, ranges, "inner"), ranges, order, "slot")
+        numbered = by_window(lookup(placed, crowded, ranges, "left_anti")).unionByName(spread_out)
+    return numbered.withColumn("slot", F.col("slot") + F.col(first)).drop(part, first)
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
