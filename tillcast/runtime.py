@@ -62,18 +62,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return 0 if spark.conf.get(BROADCAST_SETTING) == "-1" else MAX_BROADCAST_ROWS
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a narrow table is within the ``broadcast_limit``.
+def is_small(frame: DataFrame, max_rows: float = math.inf) -> bool:
+    """Whether a narrow table is within the ``broadcast_limit``; one with wide rows should give ``max_rows``.
 
     The rows are counted, so the table should be stored, materialized or otherwise cheap to read.
     """
-    limit = broadcast_limit(frame.sparkSession)
+    limit = min(broadcast_limit(frame.sparkSession), max_rows)
     return limit > 0 and frame.count() <= limit
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, max_rows: float = math.inf) -> DataFrame:
     """Mark a table for broadcast if it ``is_small``; a longer one is left to a shuffle join."""
-    return F.broadcast(frame) if is_small(frame) else frame
+    return F.broadcast(frame) if is_small(frame, max_rows) else frame
 
 
 def shuffle_width(spark: SparkSession) -> int:
