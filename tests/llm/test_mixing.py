@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, corpus, with_clashing_columns
 from tests.plans import NO_BROADCASTS, session_settings
+from tillcast.functions.literals import constant
 from tillcast.llm.mixing import apply_mix, cycled_weights, named_weights, pivotal_round, plan_mix, source_targets
 
 
@@ -44,6 +45,27 @@ def test_short_and_long_documents_are_chosen_equally_often(spark):
     assert 3 * chosen[0] + 200 * chosen[1] == pytest.approx(0.3 * 2_030_000, abs=100)
 
 
+def _mix_of_equal_sources(spark, sizes, sources, budget):
+    documents = spark.range(0, sources * len(sizes), 1, 2).select(
+        F.col("id").alias("doc_id"), F.floor(F.col("id") / len(sizes)).cast("string").alias("source")
+    )
+    size = constant(sizes, "array<bigint>")[(F.col("doc_id") % len(sizes)).cast("int")]
+    return plan_mix(documents, cycled_weights([1]), budget, size=size).toPandas()
+
+
+def test_short_documents_make_up_for_a_long_one_and_all_keep_their_chance(spark):
+    plan = _mix_of_equal_sources(spark, [250, 150, *[5] * 120], sources=600, budget=0.45)
+    assert (plan.groupby("source").taken.sum() - 450).abs().max() <= 2.5
+    assert plan.groupby("size").copies.mean().tolist() == pytest.approx([0.45] * 3, abs=0.06)
+
+
+@pytest.mark.parametrize("budget, copies, taken", [(0.2, 0, 200), (0.9, 1, 900), (1.45, 1, 1400), (1.55, 2, 1600)])
+def test_a_document_that_outweighs_the_rest_goes_the_way_nearer_to_the_target(spark, budget, copies, taken):
+    plan = _mix_of_equal_sources(spark, [600, *[10] * 40], sources=20, budget=budget)
+    assert set(plan[plan["size"] == 600].copies) == {copies}
+    assert set(plan.groupby("source").taken.sum()) == {taken}
+
+
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
     documents = with_clashing_columns(corpus(spark, ODD_ROWS), "size", "copies", "_copies", "weight")
     plan = plan_mix(documents, named_weights({None: 1, "web": 1}), budget=9)

@@ -4,6 +4,9 @@ A source that should give 1.4 times its size gives each document once, and a sec
 Independent draws would miss the target by a sum of errors. In the pivotal method (Deville and Tillé, 1998) two
 documents pool their expected extra words and shift them at random until one has a whole copy or none. The other
 carries the rest to its next pairing, up a reduction tree, so that only one document per source is left to round.
+
+A long document would outlast all its short partners and be that last one, and rounding it would cost up to half its
+length. So each of a source's few long documents is first paired with all the shorter ones together.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +21,8 @@ from tillcast.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["doc_id", "source"]
+# A document is long if it holds more than this share of its source, which fewer than 64 can.
+LONG_SHARE = 1 / 64
 
 # Adds a column ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -125,6 +130,40 @@ def pivotal_round(fractions: DataFrame, seed: int, fan_in: int) -> DataFrame:
         nodes = -(-nodes // fan_in)
 
 
+def _pair_with_rest(pool: Column, document: Column) -> Column:
+    """One pivotal step between the longest document of a ``pool`` and the rest, which shares its mass evenly.
+
+    The odds leave every expected mass as it was, unless the rest could not make up for one of the two outcomes.
+    Then the outcome nearer to the target is certain.
+    """
+    rest = pool["size"] - document["size"]
+    excess = F.greatest(document["size"] - pool["mass"], F.lit(0.0))
+    shortfall = F.greatest(pool["mass"] - rest, F.lit(0.0))
+    wins = F.when(excess == shortfall, document["draw"] * pool["size"] < pool["mass"]).otherwise(excess < shortfall)
+    mass = pool["mass"] - F.when(wins, document["size"]).otherwise(0)
+    won = F.when(wins, F.concat(pool["won"], F.array(document["doc_id"]))).otherwise(pool["won"])
+    return F.struct(rest.alias("size"), mass.alias("mass"), won.alias("won"))
+
+
+def round_long_first(fractions: DataFrame, seed: int, fan_in: int) -> DataFrame:
+    """Decide each source's long documents, and leave the others to ``pivotal_round`` with the mass that remains.
+
+    All documents of a source must have the same ``fraction``, and sizes that add up to its ``source_size``.
+    """
+    is_long = F.col("size") > F.col("source_size") * LONG_SHARE
+    document = F.struct("size", "doc_id", open_unit_hash(seed, "doc_id", F.lit("long")).alias("draw"))
+    id_type = dict(fractions.dtypes)["doc_id"]
+    everything = F.struct("source_size", F.col("source_size") * F.col("fraction"), F.array())
+    start = everything.cast(f"struct<size bigint, mass double, won array<{id_type}>>")
+    outcome = F.aggregate(F.sort_array(F.collect_list(document), False), start, _pair_with_rest).alias("pool")
+    pools = materialize(fractions.where(is_long).groupBy("source", "source_size", "fraction").agg(outcome))
+
+    remaining = pools.select("source", F.least(F.try_divide("pool.mass", "pool.size"), F.lit(1.0)).alias("remaining"))
+    short = lookup(fractions.where(~is_long), remaining, ["source"])
+    short = short.withColumn("fraction", F.coalesce("remaining", "fraction")).where(F.col("fraction") > 0)
+    return pivotal_round(short, seed, fan_in).union(pools.select(F.explode("pool.won"), "source"))
+
+
 def plan_mix(
     documents: DataFrame,
     weigh: Weigher,
@@ -136,7 +175,8 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often the mix takes each document.
 
-    Each source misses its target by at most half of one of its documents. The plan depends on the rows and the
+    Each source misses its target by at most half of one of its documents, and by at most 1/128 of its size
+    unless a long document outweighs all the shorter ones together. The plan depends on the rows and the
     seed, not on their order or partitioning. Null is a source and an id like any other. Rows that share both
     count as one document, as large as all of them together. A document without size, such as a null or empty
     text, gets no copy. An empty corpus gives an empty plan.
@@ -163,7 +203,7 @@ def plan_mix(
 
     epochs = F.when(F.col("size") > 0, F.try_divide("target", "source_size")).otherwise(0.0)
     fractions = rated.withColumn("fraction", epochs - F.floor(epochs)).where(F.col("fraction") > 0)
-    chosen = pivotal_round(fractions, seed, fan_in).withColumn("extra", F.lit(1))
+    chosen = round_long_first(fractions, seed, fan_in).withColumn("extra", F.lit(1))
     copies = (F.floor(epochs) + F.coalesce("extra", F.lit(0))).cast("int")
     return null_safe_join(rated, chosen, DOCUMENT_KEY).select(
         *DOCUMENT_KEY, "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
