@@ -72,25 +72,34 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(spread, copied, [*keys, salt], how).drop(salt)
 
 
-def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The rows whose key is in ``table``, and a few others, without shuffling ``rows``.
 
     The keys are hashed into a broadcast bitmap of fixed size. Ten million keys let 7% of the other rows through.
+    With ``how="left_anti"`` the result is the rest: the rows whose key is surely not in ``table``.
     """
     word, mask = unused_name("_word", rows), unused_name("_mask", rows)
     own_word, own_bit = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(SIEVE_WORDS)), F.xxhash64(*keys).bitwiseAND(63)
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), own_bit.cast("int"))
     bitmap = _keyed_like(table, rows, keys).groupBy(own_word.alias(word)).agg(F.bit_or(flag).alias(mask))
-    return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (flag.bitwiseAND(F.col(mask)) != 0), "left_semi")
+    return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (flag.bitwiseAND(F.col(mask)) != 0), how)
+
+
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A null-safe anti join of stored tables that reads ``rows`` twice, but shuffles only those that pass ``sift``."""
+    cleared = salted_join(sift(rows, table, keys), table, keys, "left_anti")
+    return sift(rows, table, keys, "left_anti").union(cleared)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow table that is cheap to count: by broadcast if it is short, otherwise by ``salted_join``.
 
-    For a semi join, only the rows that pass ``sift`` are then shuffled.
+    For a semi or anti join, only the rows that pass ``sift`` are then shuffled.
     """
     if is_small(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
+    if how == "left_anti":
+        return without_keys(rows, table, keys)
     return salted_join(materialize(sift(rows, table, keys)) if how == "left_semi" else rows, table, keys, how)
 
 
