@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.plans import shuffles
 from tillcast.llm.quality import PositiveUnlabelled, drop_low_quality, estimate_prior, score_quality
 
 
@@ -39,9 +40,19 @@ def test_the_filter_leaves_its_rows_unchanged(documents, trusted):
     assert_rows(kept, documents.where("doc_id between 0 and 600 and doc_id % 4 > 0"))
 
 
+def test_the_filter_judges_rows_that_share_an_id_by_their_own_text_and_moves_none(spark, documents, trusted):
+    good = [(n, prose(80, 7)) for n in (4, None)]
+    plain = documents.select("doc_id", "text", "lang", "source")
+    kept = drop_low_quality(plain.union(corpus(spark, [*good, (None, spoiled(prose(60, 8), 0))])), trusted, 0.3)
+    expected = good + [row[:2] for row in ODD_ROWS if row[0] is None]
+    assert not any("text#" in shuffle for shuffle in shuffles(kept))
+    assert_rows(kept.where("doc_id = 4 or doc_id is null").select("doc_id", "text"), expected)
+
+
 def test_without_anything_to_learn_from_no_document_is_judged(spark, documents, trusted):
     assert {row.score for row in score_quality(documents, trusted.limit(0)).collect()} == {0.5}
     assert score_quality(corpus(spark, []), trusted).collect() == []
+    assert drop_low_quality(corpus(spark, []), trusted, 0.3).collect() == []
 
 
 @pytest.mark.parametrize("prior", [0.2, 0.5, 0.9])

@@ -93,3 +93,4 @@ def test_a_short_text_has_the_hash_that_spark_gives_it(spark):
 
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
+    assert drop_near_duplicates(corpus(spark, [])).collect() == []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.literals import constant
 from tillcast.llm.texts import CAPITAL, DIGIT, KIND_OF_CODE_POINT, KINDS, SPACE, SYMBOL, code_points, per_text
-from tillcast.operators.frames import bounded_sample, salted_join, unused_name
+from tillcast.operators.frames import bounded_sample, evaluate_once, salted_join, sift, unused_name
 from tillcast.runtime import materialize
 
 FEATURES = (
@@ -163,15 +163,9 @@ def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_sample: int
     return learner.classifier(estimate_prior(_score_histogram(trusted, ranker), _score_histogram(unlabelled, ranker)))
 
 
-def _scored(
-    documents: DataFrame, trusted_ids: DataFrame, columns: Sequence[str], max_sample: int, name: str
-) -> DataFrame:
-    features = unused_name("_features", documents)
-    measured = materialize(documents.select(*columns, text_features("text").alias(features)))
-    unlabelled = materialize(measured.select("doc_id", F.col(features).alias("features")))
+def _learn(unlabelled: DataFrame, trusted_ids: DataFrame, max_sample: int) -> QualityModel:
     trusted = salted_join(unlabelled, trusted_ids.select("doc_id").dropna().distinct(), ["doc_id"], "left_semi")
-    model = fit_quality_model(materialize(trusted), unlabelled, max_sample)
-    return measured.withColumn(name, model.score(F.col(features))).drop(features)
+    return fit_quality_model(materialize(trusted), unlabelled, max_sample)
 
 
 def score_quality(
@@ -189,12 +183,24 @@ def score_quality(
         columns: The columns to return beside the score; ``doc_id`` must be among them.
         max_sample: See ``fit_quality_model``.
     """
-    return _scored(documents, trusted_ids, columns, max_sample, "score")
+    features = unused_name("_features", documents)
+    measured = materialize(documents.select(*columns, text_features("text").alias(features)))
+    model = _learn(materialize(measured.select("doc_id", F.col(features).alias("features"))), trusted_ids, max_sample)
+    return measured.withColumn("score", model.score(F.col(features))).drop(features)
 
 
 def drop_low_quality(
     documents: DataFrame, trusted_ids: DataFrame, min_score: float, max_sample: int = MAX_SAMPLE
 ) -> DataFrame:
-    """The rows, unchanged, to which ``score_quality`` gives at least ``min_score``."""
-    score = unused_name("_score", documents)
-    return _scored(documents, trusted_ids, ["*"], max_sample, score).where(F.col(score) >= min_score).drop(score)
+    """The rows, unchanged, to which ``score_quality`` gives at least ``min_score``.
+
+    Texts are neither stored nor shuffled, so ``documents`` should be a stored table. A row is measured a second
+    time only if ``sift`` takes its id for a rejected one; its own text then decides, even if the id is shared.
+    """
+    measured = materialize(documents.select("doc_id", text_features("text").alias("features")))
+    model = _learn(measured, trusted_ids, max_sample)
+    rejected = materialize(measured.where(model.score(F.col("features")) < min_score).select("doc_id"))
+    features = unused_name("_features", documents)
+    suspects = evaluate_once(sift(documents, rejected, ["doc_id"]), **{features: text_features("text")})
+    cleared = suspects.where(model.score(F.col(features)) >= min_score).drop(features)
+    return sift(documents, rejected, ["doc_id"], "left_anti").union(cleared)

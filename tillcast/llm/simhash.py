@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_components, merge_roots
 from tillcast.llm.texts import per_text
 from tillcast.llm.vantage_tree import VantageTree
-from tillcast.operators.frames import bounded_sample, salted_join
+from tillcast.operators.frames import bounded_sample, lookup, salted_join, without_keys
 from tillcast.runtime import materialize, task_count
 
 SHINGLE_SEED = 42
@@ -155,12 +155,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits:
     """Keep, with all its columns, the document that names each group of ``near_duplicate_groups``.
 
     Rows that share a ``doc_id``, null included, are taken for repeats of one document, and only one of them stays.
+    A text is shuffled only if its id may be one that goes or is repeated; see ``without_keys``.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    firsts = materialize(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
-    repeated = materialize(documents.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    stays, is_repeated = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))), F.count("*") > 1
+    ids = groups.groupBy("doc_id").agg(stays.alias("stays"), is_repeated.alias("is_repeated"))
+    exceptions = materialize(ids.where(~F.col("stays") | F.col("is_repeated")))
+    single = without_keys(documents, exceptions.select("doc_id"), ["doc_id"])
+    repeated = exceptions.where("stays").select("doc_id")
     if repeated.isEmpty():
-        return salted_join(documents, firsts, ["doc_id"], "left_semi")
-    single = salted_join(documents, firsts.subtract(repeated), ["doc_id"], "left_semi")
-    several = salted_join(documents, firsts.intersect(repeated), ["doc_id"], "left_semi")
-    return single.union(several.dropDuplicates(["doc_id"]))
+        return single
+    return single.union(lookup(documents, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
