@@ -87,6 +87,21 @@ def test_odd_rows_get_the_plain_fingerprint_and_component(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in (None, -9008, 1, 3, 4, 5, 9001, 9004, 9005, 9006)])
 
 
+def test_rows_that_share_an_id_keep_one_row_of_each_of_their_groups(spark):
+    first, second, third, fourth, fifth = (prose(60, seed) for seed in range(5))
+    original = prose(3000, 5)
+    stay = [(1, first), (2, second), (2, third), (None, fourth), (None, fifth)]
+    go = [(2, first), (2, second), (None, third), (None, fourth)]
+    rows = [*stay, *go, (3, original, "aa"), (3, original, "bb"), (3, f"{original} more")]
+    forwards, backwards = (
+        drop_near_duplicates(with_clashing_columns(corpus(spark, order), "row", "_fingerprint", "leader")).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert_rows([row[:2] for row in forwards if row.doc_id != 3], stay)
+    assert len(forwards) == len(stay) + 1
+    assert_rows(forwards, backwards)
+
+
 def test_a_short_text_has_the_hash_that_spark_gives_it(spark):
     assert spark.range(1).select(simhash(F.lit("Two\twörds")) == F.xxhash64(F.lit("two wörds"))).first()[0]
 

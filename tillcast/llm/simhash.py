@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_components, merge_roots
 from tillcast.llm.texts import per_text
 from tillcast.llm.vantage_tree import VantageTree
-from tillcast.operators.frames import bounded_sample, lookup, salted_join, without_keys
+from tillcast.operators.frames import bounded_sample, lookup, salted_join, unused_name, without_keys
 from tillcast.runtime import materialize, task_count
 
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 2**15
 SAMPLE_PER_SHARD = 64
 LEAF_SIZE = 256
+MIN_SHARD_ROWS = 10_000
 # How many visitors, and how many of the pairs found, a task holds at a time.
 PORTION_ROWS = 200_000
 
@@ -109,7 +110,7 @@ def _link(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Recor
 
 
 def hamming_components(
-    fingerprints: DataFrame, max_bits: int = 2, min_shard_rows: int = 10_000, max_sample: int = 2_000_000
+    fingerprints: DataFrame, max_bits: int = 2, min_shard_rows: int = MIN_SHARD_ROWS, max_sample: int = 2_000_000
 ) -> DataFrame:
     """Add ``root`` to a stored table of distinct values of ``fingerprint``: the smallest one connected with it.
 
@@ -133,8 +134,19 @@ def hamming_components(
     return fingerprints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _groups(documents: DataFrame, shingle_words: int, max_bits: int, min_shard_rows: int) -> DataFrame:
+    """``near_duplicate_groups`` with ``leader``, the fingerprint of the document that names the group."""
+    printed = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    rooted = materialize(hamming_components(distinct, max_bits, min_shard_rows))
+    leader = F.min_by("fingerprint", F.struct(F.isnull("first_id"), "first_id", "fingerprint"))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), leader.alias("leader"))
+    components = salted_join(rooted, names, ["root"]).select("fingerprint", "component_id", "leader")
+    return salted_join(printed, components, ["fingerprint"])
+
+
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, min_shard_rows: int = 10_000
+    documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, min_shard_rows: int = MIN_SHARD_ROWS
 ) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, its ``fingerprint`` and its ``component_id``.
 
@@ -143,26 +155,33 @@ def near_duplicate_groups(
     Null and empty texts have the fingerprint 0 and are linked like any other. A null id never names a component,
     unless the component has no other. An empty corpus gives no rows.
     """
-    printed = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    rooted = materialize(hamming_components(distinct, max_bits, min_shard_rows))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = salted_join(rooted, names, ["root"]).select("fingerprint", "component_id")
-    return salted_join(printed, components, ["fingerprint"])
+    return _groups(documents, shingle_words, max_bits, min_shard_rows).drop("leader")
+
+
+def _one_per_group(rows: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
+    """Of ``rows`` that share ids, one for each of the ``groups`` that they name. Their texts tell them apart."""
+    fingerprint = unused_name("_fingerprint", rows)
+    key = ["doc_id", fingerprint]
+    leaders = materialize(groups.select("component_id", "leader").distinct().toDF(*key))
+    printed = materialize(rows.withColumn(fingerprint, simhash("text", shingle_words)))
+    chosen = F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*")))).alias("row")
+    return lookup(printed, leaders, key, "left_semi").groupBy(key).agg(chosen).select("row.*").drop(fingerprint)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep, with all its columns, the document that names each group of ``near_duplicate_groups``.
+    """Keep, with all its columns, exactly one row of each group of near duplicates: that with the smallest id.
 
-    Rows that share a ``doc_id``, null included, are taken for repeats of one document, and only one of them stays.
-    A text is shuffled only if its id may be one that goes or is repeated; see ``without_keys``.
+    Only texts make duplicates, so rows that share a ``doc_id``, null included, all stay if their texts are in
+    different groups. Within a group, their contents choose between them, whatever the order of the rows. An empty
+    corpus stays empty. A text is shuffled only if its id may be one that goes or is repeated; see ``without_keys``.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    stays, is_repeated = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))), F.count("*") > 1
-    ids = groups.groupBy("doc_id").agg(stays.alias("stays"), is_repeated.alias("is_repeated"))
+    groups = _groups(documents, shingle_words, max_bits, MIN_SHARD_ROWS)
+    names_group = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = groups.groupBy("doc_id").agg(F.bool_or(names_group).alias("stays"), (F.count("*") > 1).alias("is_repeated"))
     exceptions = materialize(ids.where(~F.col("stays") | F.col("is_repeated")))
     single = without_keys(documents, exceptions.select("doc_id"), ["doc_id"])
     repeated = exceptions.where("stays").select("doc_id")
     if repeated.isEmpty():
         return single
-    return single.union(lookup(documents, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+    rows, named = (lookup(table, repeated, ["doc_id"], "left_semi") for table in (documents, groups.where(names_group)))
+    return single.union(_one_per_group(rows, named, shingle_words))
