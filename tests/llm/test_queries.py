@@ -31,6 +31,19 @@ def test_nearest_embeddings_match_sql(spark, data_dir):
     assert_matches_sql(queries.nearest_embeddings(spark, data_dir), data_dir, queries_sql.NEAREST_EMBEDDINGS)
 
 
+def test_shingle_groups_match_sql(spark, data_dir):
+    assert_matches_sql(queries.shingle_groups(spark, data_dir), data_dir, queries_sql.SHINGLE_GROUPS)
+
+
+def test_embedding_codes_match_sql(spark, data_dir):
+    assert_matches_sql(queries.embedding_codes(spark, data_dir), data_dir, queries_sql.EMBEDDING_CODES)
+
+
+def test_standard_negatives_match_sql(spark, data_dir):
+    triples = queries.standard_negatives(queries.read_table(spark, data_dir, "embeddings"))
+    assert_matches_sql(triples, data_dir, queries_sql.STANDARD_NEGATIVES)
+
+
 def test_licences_are_those_that_a_reader_finds(spark, data_dir):
     signs = {
         "Apache": "under the Apache License",

@@ -5,16 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.jaccard import Similarity, jaccard_groups
 from tillcast.llm.language import LanguageModel, fit_language_model, identify_languages
 from tillcast.llm.licenses import find_licenses, fit_license_model, licenses_per_document
 from tillcast.llm.mixing import cycled_weights, plan_mix
+from tillcast.llm.negatives import Mining, mine_hard_negatives
 from tillcast.llm.packing import pack_pieces
 from tillcast.llm.quality import score_quality
-from tillcast.llm.search import quantize, top_k_search
+from tillcast.llm.search import top_k_search
 from tillcast.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from tillcast.llm.simhash import near_duplicate_groups
 from tillcast.llm.texts import text_bytes
 from tillcast.llm.tokens import tokenize_pieces
+from tillcast.llm.vector_codes import encode_vectors, fit_codebooks, with_label_error
+from tillcast.llm.vectors import quantize
 from tillcast.runtime import work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -26,6 +30,10 @@ KEY_BYTES = 8
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 2
 SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+CLOSE_COPIES = Similarity(shingle_words=4, threshold=0.85)
+CODE_SCALE, CODE_BYTES, CODEBOOK_ENTRIES, CODEBOOK_STEPS = 1024, 4, 256, 4
+ANCHOR_SPACING = 100
+MINING = Mining(positives=5, negatives=10, min_share=0.3, max_share=0.9)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,3 +139,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     identified = identify_languages(documents, standard_language_model(documents))
     return identified.select("doc_id", held_out_of_language().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and its group of documents linked by sharing 85% of them."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and error, the error of its whole label, and a digest of the codebooks."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", "label", quantize("embedding", CODE_SCALE).alias("vector"))
+    codebooks = fit_codebooks(vectors, CODE_BYTES, CODEBOOK_ENTRIES, CODEBOOK_STEPS)
+    return with_label_error(encode_vectors(vectors, codebooks).drop("vector")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def standard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding and each of its five positives, ten negatives with 30% to 90% of that score."""
+    vectors = embeddings.select("vec_id", "label", quantize("embedding").alias("vector"))
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % ANCHOR_SPACING == 0), MINING)

@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.vectors import as_matrix
 from tillcast.runtime import materialize, task_count
 
 # An impact is a component rounded to a multiple of this share of a typical component.
@@ -25,12 +25,6 @@ QUERIES_AT_ONCE = 64
 MATCH_COLUMNS = ("query_id", "vec_id", "score")
 
 
-def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """Each component as ``floor(scale * x)``; null if the vector is null or a component is null or not finite."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
-
-
 class Segment(NamedTuple):
     """The rows whose component in one dimension has the same quantised impact."""
 
@@ -101,17 +95,9 @@ class ImpactIndex:
         return (self._vectors[leaders] * queries).sum(axis=2).min(axis=0)
 
 
-def _as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Vectors as rows, the shorter ones filled up with zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
 def _search_cell(cell: pa.Table, k: int, skip_own: bool) -> pa.Table:
     cell = cell.sort_by("vec_id")
-    ids, vectors, asks = cell["vec_id"].to_numpy(), _as_matrix(cell["vector"]), cell["is_query"].to_numpy()
+    ids, vectors, asks = cell["vec_id"].to_numpy(), as_matrix(cell["vector"]), cell["is_query"].to_numpy()
     lengths = np.linalg.norm(vectors, axis=1)
     if lengths[asks].max(initial=0) * lengths[~asks].max(initial=0) >= 2.0**63:
         raise OverflowError("The scores may not fit in 64 bits; quantise with a smaller scale.")
