@@ -83,7 +83,7 @@ def opened_parts(monkeypatch):
         return read(reader, *paths)
 
     def parts(table):
-        found = {path.rpartition("=")[2] for path in opened if f"/{table}/" in path}
+        found = {path.rpartition("=")[2] for path in opened if f"/{table}/" in path and "/part=" in path}
         opened.clear()
         return found
 

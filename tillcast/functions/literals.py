@@ -18,6 +18,17 @@ def constant(value: Sequence[Any], data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
 
 
+def interval_of(value: Column, starts: Sequence[int]) -> Column:
+    """The position of the last of the ascending ``starts`` that is not above ``value``, or 0, by binary search."""
+    table = constant(starts, "array<bigint>")
+    steps = constant([2**power for power in reversed(range(len(starts).bit_length()))], "array<int>")
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(table, at + step) <= value, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def date_literal(day: date) -> Column:
     """A date of any year. ``lit`` fails before the year 1000, which a slip in a settings file can produce."""
     return F.lit(day.isoformat()).cast("date")

@@ -44,21 +44,26 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return rows.join(table.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
 
 
-def _keyed_like(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keyed_like(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` with the key types of ``rows``, because equal values of different types have different hashes."""
     return table.withColumns({key: F.col(key).cast(rows.select(key).schema[0].dataType) for key in keys})
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", estimates: DataFrame | None = None
+) -> DataFrame:
     """A ``null_safe_join`` in which one key may hold any share of ``rows``, but only few rows of ``table``.
 
-    The keys of ``rows`` are counted first, so they should be cheap to read. The commonest, at most one per
-    shuffle partition, are broadcast. Their rows go to different tasks by the partition they come from, which
-    also separates identical rows, and their rows of ``table`` are copied to all of those tasks.
+    The keys of ``rows`` are counted first, so they should be cheap to read, unless ``estimates`` gives the common
+    ones with their ``count``. The commonest, at most one per shuffle partition, are broadcast. Their rows go to
+    different tasks by the partition they come from, which also separates identical rows, and their rows of
+    ``table`` are copied to all of those tasks.
     """
     width = shuffle_width(rows.sparkSession)
     key_hash, salts, salt = (unused_name(name, rows, table) for name in ("_key_hash", "_salts", "_salt"))
     counts = rows.groupBy(F.xxhash64(*keys).alias(key_hash)).count()
+    if estimates is not None:
+        counts = keyed_like(estimates, rows, keys).groupBy(F.xxhash64(*keys)).sum("count").toDF(key_hash, "count")
     commonest = counts.where(F.col("count") > MIN_ROWS_PER_SALT).orderBy(F.desc("count"), key_hash).limit(width)
     hot = commonest.select(key_hash, F.least(F.ceil(F.col("count") / MIN_ROWS_PER_SALT), F.lit(width)).alias(salts))
     parts = F.coalesce(salts, F.lit(1)).cast("int")
@@ -68,7 +73,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return marked.withColumn(salt, value).drop(key_hash, salts)
 
     spread = with_salt(rows, F.spark_partition_id() % parts)
-    copied = with_salt(_keyed_like(table, rows, keys), F.explode(F.sequence(F.lit(0), parts - 1)))
+    copied = with_salt(keyed_like(table, rows, keys), F.explode(F.sequence(F.lit(0), parts - 1)))
     return null_safe_join(spread, copied, [*keys, salt], how).drop(salt)
 
 
@@ -81,7 +86,7 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "lef
     word, mask = unused_name("_word", rows), unused_name("_mask", rows)
     own_word, own_bit = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(SIEVE_WORDS)), F.xxhash64(*keys).bitwiseAND(63)
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), own_bit.cast("int"))
-    bitmap = _keyed_like(table, rows, keys).groupBy(own_word.alias(word)).agg(F.bit_or(flag).alias(mask))
+    bitmap = keyed_like(table, rows, keys).groupBy(own_word.alias(word)).agg(F.bit_or(flag).alias(mask))
     return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (flag.bitwiseAND(F.col(mask)) != 0), how)
 
 

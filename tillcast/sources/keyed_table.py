@@ -1,113 +1,60 @@
-"""Upserts on plain Parquet, split into parts by key so that a change reads and writes only its own parts."""
+"""Upserts on plain Parquet, laid out so that a change costs about the same however large the table is."""
 
-import json
 import math
-from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillcast.functions.literals import empty_table
-from tillcast.operators.frames import lookup
+from tillcast.functions.literals import constant, empty_table
+from tillcast.operators.frames import keyed_like, lookup
 from tillcast.runtime import broadcast_limit, materialize
-from tillcast.sources import files
+from tillcast.sources.layout import Layout
 from tillcast.sources.schemas import ddl
 from tillcast.sources.versions import Versions
 
-LAYOUT_FILE = "_LAYOUT"
-# Parts for each core of the cluster that first writes a table. Ranges get more, as few of them change at a time.
-HASH_PARTS_PER_CORE, RANGE_PARTS_PER_CORE = 1, 64
-ROOM_TO_GROW = 4
-MAX_CHANGE_SETS = 8
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where the rows of one version of a table are.
-
-    Attributes:
-        key: The key columns. The first decides a row's part.
-        columns: The table's columns, as DDL.
-        span: How many consecutive keys share a part; ``None`` if keys are hashed.
-        part_count: The most parts there can be.
-        parts: For each part with rows, the version that holds all of it and then those with its later changes.
-        pending: For each part with such changes, their number.
-        note: What the writer said about this version.
-    """
+# Ranges for each core of the cluster that first writes a table of them.
+RANGE_PARTS_PER_CORE = 64
+# Files are sorted by place and cut into small pages, of which Parquet's index skips those without a sought key.
+PAGE_ROWS = 250
+# Each sought key is a term of the scan's filter. For more keys than this, their whole parts are read.
+MAX_SOUGHT_KEYS = 256
+CHANGE_COLUMNS = "_deleted boolean, _follows bigint"
 
-    key: list[str]
-    columns: str
-    span: int | None
-    part_count: int
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    pending: dict[str, int] = field(default_factory=dict)
-    note: str = ""
 
-    @classmethod
-    def of_version(cls, spark: SparkSession, path: str) -> "Layout":
-        """The layout saved in a version's folder."""
-        return cls(**json.loads(files.read_text(spark, f"{path}/{LAYOUT_FILE}")))
-
-    def part(self) -> Column:
-        """The part of a row."""
-        number = F.xxhash64(self.key[0]) if self.span is None else F.floor(F.col(self.key[0]) / self.span)
-        return F.pmod(number, F.lit(self.part_count)).cast("string")
-
-    def parts_of(self, keys: DataFrame) -> Counter[str]:
-        """How many of some keys lie in each part."""
-        return Counter(dict(keys.groupBy(self.part()).count().collect()))
-
-    def sized_for(self, rows: DataFrame) -> "Layout":
-        """This layout with ranges wide enough for the keys of ``rows`` to grow before new ones share old parts."""
-        if self.span is None:
-            return self
-        lowest, highest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        return replace(self, span=max(self.span, ROOM_TO_GROW * ((highest or 0) - (lowest or 0)) // self.part_count))
-
-    def with_changes(self, changes: Counter[str], max_pending: float) -> tuple["Layout", set[str]]:
-        """The parts that must be rewritten to take in ``changes``, and before them the layout of all others.
-
-        Those are new parts, parts with too many sets of changes, and then those with the most changes.
-        """
-        pending = Counter(self.pending) + changes
-        rewritten = {part for part in changes if not 0 < len(self.parts.get(part, ())) <= MAX_CHANGE_SETS}
-        waiting = sorted(pending.keys() - rewritten, key=lambda part: (pending[part], part))
-        totals = accumulate(pending[part] for part in waiting)
-        rewritten |= {part for part, total in zip(waiting, totals) if total > max_pending}
-        parts = {part: versions for part, versions in self.parts.items() if part not in rewritten}
-        return replace(self, parts=parts, pending={part: pending[part] for part in parts if pending[part]}), rewritten
+def _at_places(places: Sequence[int]) -> str:
+    """A balanced tree of equalities, because Parquet's page index heeds only the two ends of an ``IN`` list."""
+    half = len(places) // 2
+    return f"({_at_places(places[:half])} OR {_at_places(places[half:])})" if half else f"_place = {places[0]}"
 
 
 class KeyedTable:
     """A stored table in which newer rows replace all older rows with the same key. Keys must not be null.
 
-    Keys that rise over time are split into ranges, so that new ones only add parts; other keys are hashed. An
-    upsert writes just its own rows beside the parts that it touches, and each part is rewritten on its own after
-    ``MAX_CHANGE_SETS`` of those. Ranges are also rewritten, the most changed first, whenever the changes beside
-    them would be too many to broadcast. Reading a table of ranges therefore never shuffles its stored rows.
+    Keys that rise over time are split into ranges, so that new ones only add parts. Other keys are hashed into parts
+    of bounded size, which split as the table grows. A lookup opens only its keys' parts, and for a few keys reads
+    only their pages. An upsert writes just its own rows beside the parts that it touches; a part is rewritten only
+    once a fair share of it has changed. Ranges are also rewritten, the most changed first, whenever the changes
+    beside them would be too many to broadcast. Reading a table of ranges therefore never shuffles its stored rows.
 
     Args:
         folder: Where the table is kept.
         key: The key columns. Several rows may share a key; they are replaced together.
         initial: The table's columns, and its rows until the first write.
         span: The fewest consecutive values of the first key column that share a part.
-        part_count: The most parts, if not by the size of the cluster. It is fixed until the next ``replace``.
+        part_count: The fewest hashed parts; or the most ranges, if not by the size of the cluster.
     """
 
     def __init__(
         self, folder: str, key: Sequence[str], initial: DataFrame, span: int | None = None, part_count: int = 0
     ):
-        self._spark = initial.sparkSession
-        self._folder = folder
-        self._versions = Versions(self._spark, folder, labelled=False)
+        self.spark = initial.sparkSession
+        self.folder = folder
+        self._versions = Versions(self.spark, folder, labelled=False)
         self._initial = initial
-        per_core = HASH_PARTS_PER_CORE if span is None else RANGE_PARTS_PER_CORE
-        part_count = part_count or per_core * self._spark.sparkContext.defaultParallelism
-        self._blank = Layout(list(key), ddl(dict(initial.dtypes)), span, part_count)
+        usual_count = 1 if span is None else RANGE_PARTS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        self._blank = Layout(list(key), ddl(dict(initial.dtypes)), span, part_count or usual_count)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
@@ -133,15 +80,20 @@ class KeyedTable:
         """The note of the latest write, by which a retried step can tell that it has already been applied."""
         return self._layout(self.version()).note
 
-    def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
-        """The current rows, or only those that agree with ``matching``; then only their parts are opened.
+    def read(self, matching: DataFrame | None = None, where: Column | str = "true", version: str = "") -> DataFrame:
+        """The current rows or those of an earlier ``version``: all, or only those that agree with ``matching``.
 
         ``matching`` holds the first key column and perhaps others. It is read several times. ``where`` is applied
         before it, at the scan.
         """
-        layout = self._layout(self.version())
-        wanted = layout.parts if matching is None else layout.parts_of(matching)
-        rows = (self._rows(layout, wanted) if self.is_stored() else self._initial).where(where)
+        layout = self._layout(version or self.version())
+        if not self.is_stored():
+            rows = self._initial
+        elif matching is None:
+            rows = self._rows(layout, layout.parts)
+        else:
+            rows = self._rows_around(layout, keyed_like(matching.select(layout.key[0]), self._initial, layout.key[:1]))
+        rows = rows.where(where)
         return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
     def parts_changed_since(self, version: str) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +104,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, note: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows.select(self.columns), replace(self._blank.sized_for(rows), note=note))
+        rows = rows.select(self.columns) if self._blank.span else materialize(rows.select(self.columns))
+        self._publish(rows, replace(self._blank.sized_for(rows), note=note))
 
     def compact(self) -> None:
         """Rewrite every part with its changes applied. Older versions are then no longer needed."""
@@ -169,14 +122,17 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = materialize(changes.withColumn("_follows", F.lit(current.number if current else 0).cast("long")))
 
-        layout = layout if current else layout.sized_for(changes)
-        max_pending = math.inf if layout.span is None else broadcast_limit(self._spark)
-        others, rewritten = layout.with_changes(layout.parts_of(changes), max_pending)
-        written = changes.where(~(F.col("_deleted") & layout.part().isin(*rewritten)))
-        if rewritten & layout.parts.keys():
-            kept = lookup(self._rows(layout, rewritten), changes.select(layout.key), layout.key, "left_anti")
-            written = written.unionByName(kept, allowMissingColumns=True)
-        self._publish(written, replace(others, note=note))
+        max_waiting = math.inf if layout.span is None else broadcast_limit(self.spark)
+        after = layout.making_room(layout.parts_of(changes), max_waiting) if current else layout.sized_for(changes)
+        # A deletion needs a row of its own only in a part whose older rows stay where they are.
+        has_older_rows = F.array_contains(constant(list(after.parts), "array<string>"), after.part(after.place()))
+        written = changes.where(~F.col("_deleted") | has_older_rows)
+        if after.parts != layout.parts:
+            folded = self._rows(layout, layout.parts.keys() - after.parts.keys())
+            merged = self._latest({part: list(layout.parts[part])[len(kept) :] for part, kept in after.parts.items()})
+            taken_up = merged.unionByName(folded, allowMissingColumns=True)
+            written = written.unionByName(lookup(taken_up, changes.select(layout.key), layout.key, "left_anti"))
+        self._publish(written, replace(after, note=note))
 
     def superseded(self) -> list[str]:
         """The folders of the versions that hold none of the current rows."""
@@ -184,36 +140,49 @@ class KeyedTable:
         return [version.path for version in self._versions.superseded() if version.name not in needed]
 
     def _layout(self, version: str) -> Layout:
-        return Layout.of_version(self._spark, f"{self._folder}/{version}") if version else self._blank
+        return Layout.of_version(self.spark, f"{self.folder}/{version}") if version else self._blank
 
     def _publish(self, rows: DataFrame, layout: Layout) -> None:
         """Write a version whose ``rows`` come on top of the parts that ``layout`` lists."""
+        placed = rows.withColumn("_place", layout.place()).withColumn("part", layout.part(F.col("_place")))
+        # Rebalancing gathers each part into few files, but splits a part that is too large for one task.
+        in_order = placed.hint("rebalance", "part").sortWithinPartitions("part", "_place")
 
         def write(path: str) -> None:
-            # Rebalancing gathers each part into few files, but splits a part that is too large for one task.
-            rows.withColumn("part", layout.part()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-            parts = dict(layout.parts)
-            for name in files.child_names(self._spark, path):
-                if part := name.partition("part=")[2]:
-                    parts[part] = [*parts.get(part, ()), path.rpartition("/")[2]]
-            files.write_text(self._spark, f"{path}/{LAYOUT_FILE}", json.dumps(asdict(replace(layout, parts=parts))))
+            in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy("part").parquet(path)
+            layout.save(self.spark, path)
 
         self._versions.publish(write)
 
-    def _rows(self, layout: Layout, wanted: Collection[str]) -> DataFrame:
-        def paths(versions: slice) -> list[str]:
-            listed = ((part, name) for part in sorted(wanted) for name in layout.parts.get(part, ())[versions])
-            return [f"{self._folder}/{name}/part={part}" for part, name in listed]
-
-        whole, change_sets = paths(slice(1)), paths(slice(1, None))
-        if not whole:
-            return empty_table(self._spark, layout.columns)
-        rows = self._spark.read.schema(layout.columns).parquet(*whole)
+    def _scan(self, versions: Mapping[str, Sequence[str]], sought: str) -> DataFrame:
+        """What the given versions of each part hold, with the ``CHANGE_COLUMNS``."""
+        columns = f"{self._blank.columns}, {CHANGE_COLUMNS}"
+        paths = [f"{self.folder}/{name}/part={part}" for part in sorted(versions) for name in versions[part]]
+        if not paths:
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(f"{columns}, _place bigint").parquet(*paths).where(sought).drop("_place")
+
+    def _latest(self, change_sets: Mapping[str, Sequence[str]], sought: str = "true") -> DataFrame:
+        """The newest change of each key, which may be a deletion."""
+        changes = self._scan(change_sets, sought)
+        if max(map(len, change_sets.values()), default=0) < 2:
+            return changes
+        age = F.rank().over(Window.partitionBy(*self._blank.key).orderBy(F.desc("_follows")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _rows(self, layout: Layout, wanted: Collection[str], sought: str = "true") -> DataFrame:
+        versions = {part: list(layout.parts.get(part, ())) for part in wanted}
+        rows = self._scan({part: names[:1] for part, names in versions.items()}, sought).select(self.columns)
+        change_sets = {part: names[1:] for part, names in versions.items() if len(names) > 1}
         if not change_sets:
             return rows
-        schema = StructType.fromDDL(layout.columns).add("_deleted", "boolean").add("_follows", "long")
-        changes = self._spark.read.schema(schema).parquet(*change_sets)
-        newest_first = Window.partitionBy(*layout.key).orderBy(F.desc("_follows"))
-        age = F.rank().over(newest_first) if paths(slice(2, None)) else F.lit(1)
-        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
-        return lookup(rows, changes.select(layout.key), layout.key, "left_anti").union(latest.select(rows.columns))
+        unchanged = lookup(rows, self._scan(change_sets, sought).select(layout.key), layout.key, "left_anti")
+        return unchanged.union(self._latest(change_sets, sought).where(~F.col("_deleted")).select(self.columns))
+
+    def _rows_around(self, layout: Layout, keys: DataFrame) -> DataFrame:
+        """The rows of some values of the first key column, among others that it would not pay to skip."""
+        keys = keys.dropna().distinct()
+        wanted = layout.parts_of(keys)
+        if wanted.total() > MAX_SOUGHT_KEYS or wanted.total() * PAGE_ROWS >= sum(map(layout.rows_in, wanted)):
+            return self._rows(layout, wanted)
+        return self._rows(layout, wanted, _at_places([place for (place,) in keys.select(layout.place()).collect()]))
