@@ -1,10 +1,13 @@
 """The timing model: it learns a planted rhythm, repeats itself, and survives saving."""
 
+import math
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,14 @@ from tests.shop import AWKWARD_TEXTS, RUN_DATE, Shop, line, run
 from tillcast import cli
 from tillcast.jobs.runs import run_folder
 from tillcast.jobs.timing import load_model, scan_customer_predictions, score_next_purchase, train_next_purchase
-from tillcast.operators.classifier import Boosting, fit_horizon_classifier, fit_on_train_split, predict_horizon
+from tillcast.operators.boosting import Boosting
+from tillcast.operators.classifier import (
+    fit_horizon_classifier,
+    fit_on_train_split,
+    predict_horizon,
+    tune_horizon_classifier,
+    tune_on_train_split,
+)
 from tillcast.operators.features import FEATURES, timing_features
 from tillcast.operators.lines import project_purchases
 from tillcast.operators.timing_metrics import cross_validate
@@ -75,9 +85,44 @@ def test_a_fit_in_another_row_order_predicts_what_the_saved_model_does(features,
 
 def test_boosting_stops_early_only_on_validation_loss(features):
     noisy = features.withColumn("label", F.pmod(F.hash("customer_id"), F.lit(2)) + 1)
-    assert fit_horizon_classifier(noisy).stages[1].getNumTrees < Boosting().trees == 100
-    unvalidated = Boosting(trees=12, max_depth=1, validation_share=0)
-    assert fit_horizon_classifier(noisy, unvalidated).stages[1].getNumTrees == 12
+    unpenalised = Boosting(trees=12, max_depth=1, split_penalty=0)
+    assert len(fit_horizon_classifier(noisy, unpenalised).rounds) < 12 and Boosting().trees == 100
+    unvalidated = tune_horizon_classifier(noisy, replace(unpenalised, validation_share=0))
+    assert len(unvalidated.model.rounds) == unvalidated.rounds == 12
+
+
+def test_the_trial_never_sees_the_validation_customers_but_the_model_does(features):
+    tuning = tune_on_train_split(features, SMALL_FOREST)
+    tried, untuned = tuning.with_trial(features), replace(SMALL_FOREST, validation_share=0)
+    assert tuning.model == fit_on_train_split(features, replace(untuned, trees=tuning.rounds))
+    other = tune_on_train_split(flipped(tried, F.col("is_validation")), SMALL_FOREST)
+    assert other.trial == tuning.trial and other.model != tuning.model
+    for rounds in 1, 2:
+        shortened = replace(tuning.trial, rounds=tuning.trial.rounds[:rounds])
+        rows = predict_horizon(shortened, tried).where("is_validation").collect()
+        losses = [-math.log(row[f"p{row.label}"]) for row in rows]
+        assert rows and [row.trial_losses[rounds - 1] for row in rows] == pytest.approx(losses)
+
+
+def test_the_chosen_rounds_and_the_losses_are_written_with_the_model(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(timing, "work_folder", lambda *_: str(tmp_path))
+    rows = timing.tune_timing_model(spark, str(data_root / "sf0.01")).collect()
+    train, test = ([row for row in rows if row.split == split] for split in ("train", "test"))
+    assert all((row.trial_losses is not None) == row.is_validation <= (row.split == "train") for row in rows)
+    curve = np.mean([row.trial_losses for row in train if row.is_validation], axis=0).round(9)
+    assert len(curve) == 100 and {row.rounds for row in rows} == {curve.argmin() + 1}
+
+    def summary(own):
+        loss = np.mean([-math.log(row[f"p{row.label}"]) for row in own])
+        return own[0].split, len(own), loss, np.mean([row.label == row.predicted_class for row in own])
+
+    def written(name):
+        return spark.read.csv(f"{Versions(spark, str(tmp_path)).current_path()}/{name}", header=True, inferSchema=True)
+
+    shares = Counter(row.label for row in train)
+    assert summary(test)[2] <= np.mean([-math.log(shares[row.label] / len(train)) for row in test]) - 0.25
+    assert_rows(written("loss"), [summary(train), summary(test)])
+    assert_rows(written("validation_curve"), [(n, loss, n == rows[0].rounds) for n, loss in enumerate(curve, 1)])
 
 
 def flipped(features, whose):
@@ -145,7 +190,8 @@ def test_cross_validation_gives_everyone_one_prediction(spark, regulars_dir, fea
 def test_only_inputs_that_the_trees_split_on_are_important(spark, regulars_dir, trained, model_folder, monkeypatch):
     model = load_model(spark, model_folder)
     monkeypatch.setattr(timing, "fit_on_train_split", lambda _: model)
-    used = {FEATURES[index] for trees in model.stages[1:] for index in trees.featureImportances.indices}
+    nodes = [node for trees in model.rounds for tree in trees for node in tree]
+    used = {FEATURES[node.input] for node in nodes if node.left != node.right}
     rows = timing.timing_feature_importance(spark, regulars_dir).orderBy("rank").collect()
     assert [row.rank for row in rows] == list(range(1, 16))
     assert {row.feature for row in rows if row.probability_shift > 0} <= used

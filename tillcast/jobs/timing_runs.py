@@ -17,7 +17,8 @@ from tillcast.jobs.timing import (
     publish_predictions,
     scan_customer_predictions,
 )
-from tillcast.operators.classifier import Boosting, fit_on_train_split
+from tillcast.operators.boosting import Boosting
+from tillcast.operators.classifier import tune_on_train_split
 from tillcast.runtime import concurrently
 from tillcast.settings import parse_timing_dates
 from tillcast.sources.reports import write_report
@@ -51,8 +52,8 @@ class TimingRuns:
             if features.where(F.col("split") == "train").isEmpty():
                 self._reject(names, "date_training_cutoff leaves no customer to train on")
                 return
-            model = fit_on_train_split(features, boosting)
-            saves = [partial(publish_fitted, model, features, self._folder(name, "model")) for name in names]
+            tuning = tune_on_train_split(features, boosting)
+            saves = [partial(publish_fitted, tuning, features, self._folder(name, "model")) for name in names]
             concurrently(self._spark, *saves)
 
         return self._for_each("training_cutoff", train_at, "training")

@@ -1,133 +1,127 @@
 """The timing model: boosted trees that predict which of three windows a customer's next purchase falls in.
 
-MLlib boosts only yes-or-no questions. The classes are consecutive windows of time, so two questions cover
-them: is the customer back in the first window, and if not, in the second? Multiplying the answers gives
-three probabilities that add up to 1.
+How many rounds to boost is read off a validation curve. A trial is grown on most customers, and its loss on the
+others is measured after every round. The model itself learns from all customers, and keeps the best number of rounds.
+No round depends on a later one, so both are grown in the same passes.
 """
 
 import logging
+import math
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.classes import LATE, MIDDLE, SOON, horizon_label
+from tillcast.functions.classes import LATE, MIDDLE, SOON, TIMING_CLASSES, horizon_label
 from tillcast.functions.hashing import uniform_draw
+from tillcast.functions.literals import literal_table
+from tillcast.operators.boosting import Boosting, Forest, grow_forests, softmax
 from tillcast.operators.features import FEATURES
-from tillcast.runtime import concurrently, materialize, task_count
+from tillcast.operators.frames import evaluate_once
+from tillcast.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
-MIN_ROWS_PER_TASK = 10_000
+LOSS_DECIMALS = 9
+CURVE_COLUMNS = "rounds int, mean_loss double, is_chosen boolean"
+
+
+def _inputs() -> Column:
+    return F.array(*FEATURES).cast("array<double>")
+
+
+def log_loss(chances: list[Column]) -> Column:
+    """Minus the natural logarithm of the probability that the class ``chances`` give the ``label``."""
+    return F.coalesce(0.0 - F.log(F.array(*chances)[F.col("label")]), F.lit(math.inf))
+
+
+def is_validation(boosting: Boosting) -> Column:
+    """Whether a customer is kept back from the trial. It depends only on their id and the seed."""
+    return uniform_draw(boosting.seed, F.lit("validation"), "customer_id") < boosting.validation_share
+
+
+def _losses_by_round(trial: Forest, inputs: Column, rounds: int) -> Column:
+    """A customer's loss after each round. The rounds that come after the trial's last change nothing."""
+    losses = F.transform(trial.margins_by_round(inputs), lambda own: log_loss(softmax(own, len(TIMING_CLASSES))))
+    idle = rounds - len(trial.rounds)
+
+    def padded(known: Column) -> Column:
+        return F.concat(F.slice(known, 2, rounds), F.array_repeat(F.element_at(known, -1), idle))
+
+    return F.transform(F.array(losses), padded)[0]
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """How the trees are grown.
+class Tuning:
+    """A model, and the trial by which its number of rounds was chosen.
 
     Attributes:
-        trees: The most trees per question.
-        max_depth: The most splits from a tree's root to a leaf.
-        min_leaf_weight: The fewest customers in a leaf.
-        split_penalty: The summed loss that a split must save. MLlib measures gain per row, so the penalty
-            is divided by the number of rows: exact at a tree's root and milder below it.
-        learning_rate: The weight of every tree after the first.
-        validation_share: The share of customers kept back from a trial of twice ``patience`` trees. If its
-            second half does not lower their loss, the trial is the model. Otherwise, or if that share holds
-            nobody, all ``trees`` are grown on all customers.
-        patience: See ``validation_share``.
-        seed: Seeds the draw of those customers, and the sample from which MLlib picks candidate thresholds.
+        model: Learned from all the given customers, validation ones included.
+        rounds: The first number of rounds with the least mean loss; the most allowed if nobody was kept back.
+        curve: The trial's mean loss on the validation customers after each round.
+        trial: Learned without those customers.
+        boosting: The settings of both.
     """
 
-    trees: int = 100
-    max_depth: int = 5
-    min_leaf_weight: int = 3
-    split_penalty: float = 5.0
-    learning_rate: float = 0.3
-    validation_share: float = 0.15
-    patience: int = 10
-    seed: int = 0
-
-
-def _grow(answers: DataFrame, timing_class: int, rows: int, boosting: Boosting) -> GBTClassificationModel:
-    trees = GBTClassifier(
-        labelCol="_returned",
-        featuresCol="_features",
-        predictionCol=f"_answer_{timing_class}",
-        maxIter=boosting.trees,
-        maxDepth=boosting.max_depth,
-        minInstancesPerNode=boosting.min_leaf_weight,
-        minInfoGain=boosting.split_penalty / rows,
-        stepSize=boosting.learning_rate,
-        seed=boosting.seed,
-    )
-    trees.setProbabilityCol(f"_chance_{timing_class}").setRawPredictionCol(f"_margin_{timing_class}")
-    return trees.fit(answers)
-
-
-def _fit_window(examples: DataFrame, timing_class: int, rows: int, boosting: Boosting) -> GBTClassificationModel:
-    """Learn who returns in the window of ``timing_class``, among those who did not return sooner."""
-    returned, kept_back = F.col("label") == timing_class, F.col("_kept_back")
-    answers = examples.where(F.col("label") <= timing_class).withColumn("_returned", returned.cast("double"))
-    checks, returners = answers.agg(F.count_if(kept_back), F.count_if(returned)).first()
-    if returners in (0, rows):
-        # With all answers the same there is nothing to split, and later trees would repeat the first.
-        return _grow(answers, timing_class, rows, replace(boosting, trees=1))
-    if 0 < checks < rows and 2 * boosting.patience < boosting.trees:
-        # MLlib's own early stop ends at the first tree that happens not to help, which is often far too soon.
-        trial_size = replace(boosting, trees=2 * boosting.patience)
-        trial = _grow(answers.where(~kept_back), timing_class, rows - checks, trial_size)
-        losses = list(trial.evaluateEachIteration(answers.where(kept_back)))
-        if losses.index(min(losses)) < boosting.patience:
-            return trial
-    return _grow(answers, timing_class, rows, boosting)
-
-
-def fit_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
-    """Learn ``label`` from the ``FEATURES``.
-
-    The rows are first laid out by customer id, so the model does not depend on their order. A window for
-    which there are no examples gets no trees and the probability 0.
+    model: Forest
+    rounds: int
+    curve: list[float]
+    trial: Forest
+    boosting: Boosting
+
+    def curve_report(self, spark: SparkSession) -> DataFrame:
+        """The ``CURVE_COLUMNS`` for each number of rounds. Without validation customers the losses are null."""
+        losses = enumerate(self.curve or [None] * self.boosting.trees, start=1)
+        rows = [{"rounds": count, "mean_loss": loss, "is_chosen": count == self.rounds} for count, loss in losses]
+        return literal_table(spark, rows, CURVE_COLUMNS)
+
+    def with_trial(self, features: DataFrame) -> DataFrame:
+        """Add ``is_validation``, for those train customers the ``trial_losses`` after each round, and ``rounds``."""
+        kept_back = (F.col("split") == "train") & is_validation(self.boosting)
+        losses = F.when(kept_back, _losses_by_round(self.trial, F.col("_inputs"), self.boosting.trees))
+        trial = {"is_validation": kept_back, "trial_losses": losses, "rounds": F.lit(self.rounds)}
+        return evaluate_once(features, _inputs=_inputs()).withColumns(trial).drop("_inputs")
+
+
+def tune_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) -> Tuning:
+    """Choose the number of rounds, and learn ``label`` from the ``FEATURES`` of all rows in so many.
+
+    The result does not depend on the order of the rows. The whole curve takes one pass.
     """
-    spark = train.sparkSession
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-    windows = (SOON, MIDDLE)
-    rows = dict(zip(windows, train.agg(*[F.count_if(F.col("label") <= window) for window in windows]).first()))
-    if rows[SOON] == 0:
-        logger.warning("No customer to learn from: the timing model will predict the latest class for everyone.")
-    laid_out = train.repartition(task_count(spark, rows[SOON], MIN_ROWS_PER_TASK), "customer_id")
-    vectors = assembler.transform(laid_out.sortWithinPartitions("customer_id"))
-    kept_back = uniform_draw(boosting.seed, F.lit("validation"), "customer_id") < boosting.validation_share
-    examples = materialize(vectors.select("label", "_features", kept_back.alias("_kept_back")))
-    fits = [partial(_fit_window, examples, window, count, boosting) for window, count in rows.items() if count]
-    return PipelineModel([assembler, *concurrently(spark, *fits)])
-
-
-def fit_on_train_split(features: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
-    """Learn from the customers whose ``split`` is ``"train"``."""
-    return fit_horizon_classifier(features.where(F.col("split") == "train"), boosting)
-
-
-def predict_horizon(model: PipelineModel, features: DataFrame) -> DataFrame:
+    examples = train.select("customer_id", _inputs(), "label", is_validation(boosting))
+    examples = materialize(examples.toDF("id", "inputs", "label", "kept_back"))
+    trial, full = grow_forests(examples, len(TIMING_CLASSES), [~F.col("kept_back"), F.lit(True)], boosting)
+    if not full.rounds:
+        logger.warning("Too few customers to learn from: the timing model will predict one class for everyone.")
+    losses = examples.where("kept_back").select(F.posexplode(_losses_by_round(trial, F.col("inputs"), boosting.trees)))
+    curve = [round(mean, LOSS_DECIMALS) for _, mean in sorted(losses.groupBy("pos").avg("col").collect())]
+    rounds = curve.index(min(curve)) + 1 if curve else boosting.trees
+    return Tuning(replace(full, rounds=full.rounds[:rounds]), rounds, curve, trial, boosting)
+
+
+def fit_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) -> Forest:
+    """The model of ``tune_horizon_classifier``."""
+    return tune_horizon_classifier(train, boosting).model
+
+
+def tune_on_train_split(features: DataFrame, boosting: Boosting = Boosting()) -> Tuning:
+    """Tune and learn on the customers whose ``split`` is ``"train"``."""
+    return tune_horizon_classifier(features.where(F.col("split") == "train"), boosting)
+
+
+def fit_on_train_split(features: DataFrame, boosting: Boosting = Boosting()) -> Forest:
+    """The model of ``tune_on_train_split``."""
+    return tune_on_train_split(features, boosting).model
+
+
+def predict_horizon(model: Forest, features: DataFrame) -> DataFrame:
     """Add the class probabilities ``p0`` to ``p2``, ``predicted_class`` and its wording, ``next_purchase``.
 
     Equally likely classes go to the lower, that is the later, one.
     """
-    answered = model.transform(features)
-
-    def chance(timing_class: int) -> Column:
-        column = f"_chance_{timing_class}"
-        return vector_to_array(F.col(column))[1] if column in answered.columns else F.lit(0.0)
-
-    soon, middle = chance(SOON), chance(MIDDLE)
-    likelihoods = answered.select(
-        *features.columns, ((1 - soon) * (1 - middle)).alias("p0"), ((1 - soon) * middle).alias("p1"), soon.alias("p2")
-    )
+    answered = evaluate_once(evaluate_once(features, _inputs=_inputs()), _margins=model.margins(F.col("_inputs")))
+    chances = enumerate(softmax(F.col("_margins"), len(TIMING_CLASSES)))
+    likelihoods = answered.select(*features.columns, *[value.alias(f"p{number}") for number, value in chances])
     best = F.greatest("p0", "p1", "p2")
     predicted = F.when(F.col("p0") == best, LATE).when(F.col("p1") == best, MIDDLE).otherwise(SOON)
     return likelihoods.withColumns({"predicted_class": predicted, "next_purchase": horizon_label(predicted)})

@@ -6,14 +6,14 @@ from datetime import date
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.classes import TIMING_CLASSES
 from tillcast.functions.hashing import random_group, uniform_draw
 from tillcast.functions.literals import constant, date_literal, literal_table
-from tillcast.operators.classifier import Boosting, fit_horizon_classifier, predict_horizon
+from tillcast.operators.boosting import Boosting, Forest
+from tillcast.operators.classifier import fit_horizon_classifier, log_loss, predict_horizon
 from tillcast.operators.features import FEATURES
 from tillcast.operators.frames import count_cells
 from tillcast.runtime import concurrently
@@ -64,6 +64,15 @@ def classifier_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def loss_and_accuracy(predictions: DataFrame) -> DataFrame:
+    """For each ``split`` that has any: its customers, their mean log loss, and the share predicted rightly."""
+    return predictions.groupBy("split").agg(
+        F.count("*").alias("customers"),
+        F.avg(log_loss([F.col("p0"), F.col("p1"), F.col("p2")])).alias("log_loss"),
+        F.avg((F.col("label") == F.col("predicted_class")).cast("int")).alias("accuracy"),
+    )
+
+
 def calibration(predictions: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
     """Per class and ``band`` of its predicted probability: the mean probability beside the share that came true.
 
@@ -117,7 +126,7 @@ def cross_validate(features: DataFrame, folds: int = FOLDS, boosting: Boosting =
     return reduce(DataFrame.unionByName, parts)
 
 
-def permutation_importance(model: PipelineModel, features: DataFrame) -> DataFrame:
+def permutation_importance(model: Forest, features: DataFrame) -> DataFrame:
     """Rank the inputs by how far the predictions move when each in turn is swapped for another customer's.
 
     ``probability_shift`` is the mean probability that moves to other classes, ``changed_share`` the share

@@ -35,6 +35,13 @@ def train_timing_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("customer_id", "label", "split", "predicted_class")
 
 
+def tune_timing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the timing model, and give the trial losses that chose its rounds beside its probabilities."""
+    predictions = train_next_purchase(Tables.in_folder(spark, data_dir), RUN_DATE, work_folder(spark, "timing-model"))
+    trial = ("is_validation", "trial_losses", "rounds")
+    return predictions.select("customer_id", "label", "split", *trial, "predicted_class", "p0", "p1", "p2")
+
+
 def score_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each customer's next-purchase window with a saved model, and return the written predictions."""
     folder = work_folder(spark, "timing")

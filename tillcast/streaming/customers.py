@@ -3,12 +3,12 @@
 They use the batch aggregates unchanged, so their results cannot depend on how lines fall into batches.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.jobs.timing import PREDICTION_COLUMNS
+from tillcast.operators.boosting import Forest
 from tillcast.operators.classifier import predict_horizon
 from tillcast.operators.customers import (
     RFM_COLUMNS,
@@ -79,7 +79,7 @@ class LiveTimingScores(StreamJob):
 
     inputs = PURCHASE_INPUTS
 
-    def __init__(self, spark: SparkSession, folder: str, model: PipelineModel):
+    def __init__(self, spark: SparkSession, folder: str, model: Forest):
         super().__init__(spark, folder)
         self._model = model
         self._customers = self.keyed_table("customers", ["customer_id"], f"{RHYTHM_SCHEMA}, {TOTALS_SCHEMA}")
