@@ -36,7 +36,7 @@ def test_trait_columns_are_matched_by_name_or_heading(spark, tmp_path):
     headings = ["Note", *reversed(TRAIT_HEADINGS.values()), "child_product_code"]
     values = ["new", "1", *["0"] * 15, "", '"007, XL"']
     (tmp_path / "traits.csv").write_bytes(f"{','.join(headings)}\r\n{','.join(values)}\r\n".encode("utf-8-sig"))
-    traits = scan_product_traits(spark, str(tmp_path / "traits.csv"))
+    traits = scan_product_traits(spark, str(tmp_path / "traits.csv"), TRAITS)
     assert traits.columns == ["item_id", *TRAITS]
     assert_rows(traits, [("007, XL", None, *[0] * 15, 1)])
 
@@ -44,7 +44,7 @@ def test_trait_columns_are_matched_by_name_or_heading(spark, tmp_path):
 def test_a_sheet_that_lacks_a_trait_is_refused(spark, tmp_path):
     (tmp_path / "traits.csv").write_text(",".join(["child_product_code", *TRAITS[1:]]) + "\n")
     with pytest.raises(SchemaError, match="column food is missing"):
-        scan_product_traits(spark, str(tmp_path / "traits.csv"))
+        scan_product_traits(spark, str(tmp_path / "traits.csv"), TRAITS)
 
 
 def test_reports_read_back_unchanged(spark, tmp_path):
@@ -84,7 +84,7 @@ def test_a_stopped_writer_leaves_the_current_version_alone(spark, tmp_path):
 def test_any_column_of_a_sheet_can_be_a_trait(spark, tmp_path):
     path = tmp_path / "traits.csv"
     path.write_text("kcal.100g,child_product_code,`hot`\n1.5,007, \n,7,2\n")
-    traits = scan_product_traits(spark, str(path), None)
+    traits = scan_product_traits(spark, str(path))
     assert traits.columns == ["item_id", "kcal.100g", "`hot`"]
     assert_rows(traits, [("007", 1.5, None), ("7", None, 2.0)])
     path.write_text("child_product_code,hot\n007,very\n")
@@ -123,7 +123,7 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, spa
         rows = [{"key": key, "value": value} for key, value in pairs(groups)]
         return literal_table(spark, rows, "key int, value int")
 
-    monkeypatch.setattr("tillcast.sources.keyed_table.MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr("tillcast.sources.layout.MAX_CHANGE_SETS", 2)
     rng = random.Random(5)
     model = {key: [0, 0] for key in range(12)}
     table = KeyedTable(str(tmp_path), ["key"], frame(model), span, part_count=7)
@@ -140,8 +140,9 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, spa
     assert_rows(table.read(wanted), [pair for pair in pairs(model) if pair[0] < 7])
     reopened = KeyedTable.open(spark, str(tmp_path)).read()
     assert_rows(reopened, pairs(model))
-    assert len(table.superseded()) == 7
-    assert not any(folder in file for folder in table.superseded() for file in reopened.inputFiles())
+    earlier = [f"{tmp_path}/v{number:06d}" for number in range(8, 0, -1)]
+    unread = [folder for folder in earlier if not any(folder in file for file in reopened.inputFiles())]
+    assert table.superseded() == unread and unread[-7:] == earlier[1:]
 
 
 @pytest.mark.parametrize("layout", [{"part_count": 6}, {"span": 1000}], ids=["hashed", "ranges"])

@@ -1,41 +1,76 @@
 """Loading of the raw extract and the trait sheet into checked, typed tables."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import sales_sum
 from tillcast.operators.catalogue import item_traits
-from tillcast.operators.lines import coerce_types, line_copies
+from tillcast.operators.lines import coerce_types, line_copies, with_repeats
+from tillcast.sources.reports import write_report
+from tillcast.sources.schemas import QUARANTINED, REJECTED, STORED
 from tillcast.sources.tables import Tables, scan_ingested, scan_product_traits
 from tillcast.sources.versions import Versions, label_of
 
 
 def outcome() -> Column:
     """Where a line goes: no job can use an undated one, so it is set aside."""
-    return F.when(F.isnull("order_date"), "quarantined").otherwise("stored")
+    return F.when(F.isnull("order_date"), QUARANTINED).otherwise(STORED)
+
 
+def _sorted_out(tables: Tables, keep_rejects: bool) -> DataFrame:
+    """The lines with their ``outcome``. Only those that are set aside keep their raw text."""
+    if not keep_rejects:
+        return tables.lines.withColumn("outcome", outcome())
+    rejected = F.when(F.size("bad_columns") > 0, REJECTED)
+    lines = tables.lines_with_faults.withColumn("outcome", rejected.otherwise(outcome()))
+    return lines.withColumn("raw_text", F.when(F.col("outcome") != STORED, F.col("raw_text")))
 
-def ingest_lines(tables: Tables, folder: str) -> DataFrame:
+
+def ingest_lines(tables: Tables, folder: str, keep_rejects: bool = False) -> DataFrame:
     """Store each distinct line of the extract once, typed and with its number of ``copies``, and read it back.
 
     The table is partitioned by ``outcome`` and ``order_date``. It is written once per state of the extract:
     loading the same files again reuses it. All jobs accept ``folder`` in place of an extract.
+
+    An unreadable value stops the load with the name of its column, and nothing is published. With ``keep_rejects``,
+    columns of other types are converted and the load goes on: such a row is set aside, where no job sees it, with
+    its faults and its raw text. Undated rows then keep theirs too, and ``unreadable_values`` is published as CSV in
+    the subfolder of that name. Either way the extract is read once.
     """
-    lines = tables.lines
+    spark, lines = tables.spark, _sorted_out(tables, keep_rejects)
     distinct = lines.groupBy(lines.drop("copies").columns).agg(F.sum(line_copies(lines)).alias("copies"))
-    typed = coerce_types(distinct).withColumn("outcome", outcome())
 
     def write(path: str) -> None:
         # Rebalancing gathers each date into few files, but splits a date that is too large for one task.
-        typed.hint("rebalance", "order_date").write.partitionBy("outcome", "order_date").parquet(path)
+        coerce_types(distinct).hint("rebalance", "order_date").write.partitionBy("outcome", "order_date").parquet(path)
+
+    label = label_of(tables.lines_stamp(), keep_rejects)
+    Versions(spark, folder).ensure(write, label)
+    stored = scan_ingested(spark, folder)
+    if keep_rejects:
+        report = unreadable_values(stored).coalesce(1).sortWithinPartitions("column_name")
+        Versions(spark, f"{folder}/unreadable_values").ensure(partial(write_report, report), label)
+    return stored
+
+
+def unreadable_values(stored: DataFrame) -> DataFrame:
+    """Per column of the extract that had any: its number of unreadable values, and the first of these as text."""
+    faults = stored.where(F.col("outcome") == REJECTED).select("copies", F.arrays_zip("bad_columns", "bad_values"))
+    values = faults.select("copies", F.inline(faults[1]).alias("column_name", "text"))
+    return values.groupBy("column_name").agg(F.sum("copies").alias("unreadable"), F.min("text").alias("example"))
+
 
-    Versions(tables.spark, folder).ensure(write, label_of(tables.lines_stamp()))
-    return scan_ingested(tables.spark, folder)
+def row_outcomes(stored: DataFrame) -> DataFrame:
+    """Every row that ``ingest_lines`` was given, repeats included, as ``stored``, ``undated`` or ``rejected``."""
+    return with_repeats(stored).replace(QUARANTINED, "undated", ["outcome"])
 
 
 def load_summary(stored: DataFrame) -> DataFrame:
-    """What ``ingest_lines`` stored for each business date; the null date stands for the quarantine."""
-    return stored.groupBy(F.col("order_date").alias("business_date")).agg(
+    """What ``ingest_lines`` stored for each business date; the null date stands for the undated rows."""
+    return stored.where(F.col("outcome") != REJECTED).groupBy(F.col("order_date").alias("business_date")).agg(
         F.sum("copies").alias("raw_rows"),
         F.count("*").alias("stored_rows"),
         F.count_if(F.isnull("quantity")).alias("null_quantities"),
@@ -44,12 +79,14 @@ def load_summary(stored: DataFrame) -> DataFrame:
     )
 
 
-def ingest_traits(spark: SparkSession, sheet_path: str, folder: str) -> DataFrame:
+def ingest_traits(
+    spark: SparkSession, sheet_path: str, folder: str, trait_cols: Sequence[str] | None = None
+) -> DataFrame:
     """Store one row per item of the trait sheet under ``items``, and the rows without a code under ``no_code``.
 
-    Returns the items as read back.
+    Every column but the code is kept, unless ``trait_cols`` names some. Returns the items as read back.
     """
-    sheet = scan_product_traits(spark, sheet_path)
+    sheet = scan_product_traits(spark, sheet_path, trait_cols)
     items = item_traits(sheet)
 
     def write(path: str) -> None:

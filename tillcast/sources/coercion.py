@@ -1,4 +1,9 @@
-"""Conversion of input columns that come in another type than the declared one."""
+"""Conversion of input columns that come in another type than the declared one. No value turns null unnoticed.
+
+Dates may come as timestamps, or as year-month-day or month/day/year text. Keys, counts and amounts may come as text
+or as other numbers; amounts are rounded to cents, and a floating-point NaN is a missing value. Anything else that
+does not fit its column's type is *unreadable*. Quantities and prices are declared as text, so they always fit.
+"""
 
 from collections.abc import Mapping
 
@@ -6,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import parse_number
-from tillcast.sources.schemas import check_columns
+from tillcast.sources.schemas import FAULT_COLUMNS, check_columns
 
 DATE_PATTERNS = ("yyyy-M-d", "M/d/yyyy")
 SECONDS_PER_DAY = 86_400
@@ -18,40 +23,62 @@ def _or_fail(converted: Column, original: Column, complaint: str) -> Column:
     return F.when(original.isNotNull(), F.coalesce(converted, error))
 
 
-def _as_date(name: str, found_type: str) -> Column:
+def _as_date(value: Column, found_type: str) -> Column:
     """The calendar day. A moment with a time zone is taken in UTC, so that the session's zone never matters."""
-    value = F.col(name)
     if found_type == "timestamp_ntz":
         return value.cast("date")
     if found_type == "timestamp":
         return F.date_from_unix_date(F.floor(F.unix_seconds(value) / SECONDS_PER_DAY).cast("int"))
     day = F.regexp_extract(value.cast("string"), _DAY_AND_TIME, 1)
-    parsed = F.coalesce(*[F.try_to_date(day, pattern) for pattern in DATE_PATTERNS])
-    return _or_fail(parsed, value, f"{name} is not a date")
-
+    return F.coalesce(*[F.try_to_date(day, pattern) for pattern in DATE_PATTERNS])
 
-def as_declared(table: DataFrame, declared: Mapping[str, str], path: str) -> DataFrame:
-    """The declared columns of ``table``, converted where their type differs.
 
-    Dates may come as timestamps, or as year-month-day or month/day/year text; one that cannot be read is an
-    error. Quantities and amounts may come as text or numbers, and a value that does not convert becomes null.
-    """
+def _conversions(table: DataFrame, declared: Mapping[str, str], path: str) -> dict[str, tuple[Column, Column]]:
+    """For each mistyped column, in the order of their names: its value, and that converted or null if unreadable."""
     found = dict(table.dtypes)
     check_columns({name: declared[name] for name in declared if name in found}, declared, path)
 
-    def converted(name: str, data_type: str) -> Column:
-        if data_type == "date" and found[name] != "date":
-            return _as_date(name, found[name])
-        return F.col(name).try_cast(data_type)
+    def convert(name: str) -> tuple[Column, Column]:
+        value = F.when(~F.isnan(name), F.col(name)) if found[name] in ("float", "double") else F.col(name)
+        converted = _as_date(value, found[name]) if declared[name] == "date" else value.try_cast(declared[name])
+        may_lose_fraction = declared[name].endswith("int") and found[name].startswith(("float", "double", "decimal"))
+        return value, F.when(converted == value, converted) if may_lose_fraction else converted
+
+    return {name: convert(name) for name in sorted(declared) if found[name] != declared[name]}
+
 
-    return table.select([converted(name, data_type).alias(name) for name, data_type in declared.items()])
+def as_declared(table: DataFrame, declared: Mapping[str, str], path: str) -> DataFrame:
+    """The declared columns of ``table`` in their declared types. Reading an unreadable value stops the job."""
+    checked = {}
+    for name, (value, converted) in _conversions(table, declared, path).items():
+        article = "an" if declared[name] == "int" else "a"
+        checked[name] = _or_fail(converted, value, f"{name} is not {article} {declared[name]}")
+    return table.select(*declared).withColumns(checked)
+
+
+def with_faults(table: DataFrame, declared: Mapping[str, str], path: str) -> DataFrame:
+    """Like ``as_declared``, but an unreadable value becomes null and is noted in the ``FAULT_COLUMNS``.
+
+    ``bad_columns`` names a row's unreadable columns in ascending order, ``bad_values`` gives their texts, and
+    ``raw_text`` is the whole row as it came, as JSON.
+    """
+    conversions = _conversions(table, declared, path)
+    texts = {name: F.when(F.isnull(typed), value.cast("string")) for name, (value, typed) in conversions.items()}
+    faults = {
+        "bad_columns": F.array_compact(F.array(*[F.when(F.isnotnull(text), name) for name, text in texts.items()])),
+        "bad_values": F.array_compact(F.array(*texts.values())),
+        "raw_text": F.to_json(F.struct(*declared), {"timeZone": "UTC"}),
+    }
+    typed = {name: converted for name, (_, converted) in conversions.items()}
+    noted = {name: faults[name].cast(data_type) for name, data_type in FAULT_COLUMNS.items()}
+    return table.select(*declared).withColumns(typed | noted)
 
 
-def trait_value(cell: Column, name: str, found_type: str, number_type: str) -> Column:
-    """A cell of the trait sheet as an ``int`` or ``double``: null if it is blank, an error if it is anything else."""
-    if found_type == number_type == "int":
+def trait_value(cell: Column, name: str, found_type: str, whole: bool) -> Column:
+    """A cell of the trait sheet as a number: null if it is blank, an error if it is anything else."""
+    if found_type == "int":
         return cell
     text = F.nullif(F.trim(cell.cast("string")), F.lit(""))
-    if number_type == "int":
+    if whole:
         return _or_fail(text.try_cast("int"), text, f"The trait {name} is not a whole number")
     return _or_fail(parse_number(text), text, f"The trait {name} is not a number")

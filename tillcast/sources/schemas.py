@@ -63,6 +63,9 @@ TRAIT_COLUMNS = {ITEM_CODE: "string"} | dict.fromkeys(TRAITS, "int")
 
 SETTING_COLUMNS = {"run_name": "string", "setting_field": "string", "setting_value": "string"}
 
+# What the recommender needs of a file of timing predictions.
+CLASS_COLUMNS = {"customer_id": "string", "predicted_class": "int"}
+
 SHORT_NAMES = {
     "dw_gc_header": "order_id",
     "token_primary_account_identifier": "customer_id",
@@ -81,12 +84,22 @@ LINE_KEY = ("order_id", "line_no")
 # Check numbers rise with load order, so tables keyed by them are stored in ranges of at least this many numbers.
 CHECKS_PER_PART = 1_000_000
 
+# Sales per item, day and daypart are kept in this subfolder of a merged line table.
+SALES_FOLDER = "item_sales"
+
+# Why a row could not be read in full, and the row as it came.
+FAULT_COLUMNS = {"bad_columns": "array<string>", "bad_values": "array<string>", "raw_text": "string"}
+
+# What becomes of a loaded row. Undated rows are quarantined, and those with an unreadable value rejected.
+STORED, QUARANTINED, REJECTED = "stored", "quarantined", "rejected"
+
 # The ingested table: each distinct line once. It is partitioned by outcome and order_date.
 INGESTED_COLUMNS = {SHORT_NAMES.get(name, name): data_type for name, data_type in LINE_COLUMNS.items()} | {
     "copies": "bigint",
     "quantity": "double",
     "unit_price": "double",
     "outcome": "string",
+    **FAULT_COLUMNS,
 }
 
 

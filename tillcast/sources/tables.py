@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources import files
-from tillcast.sources.coercion import as_declared, trait_value
-from tillcast.sources.keyed_table import LAYOUT_FILE, KeyedTable
+from tillcast.sources.coercion import as_declared, trait_value, with_faults
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.layout import LAYOUT_FILE
 from tillcast.sources.reports import csv_header, csv_reader
 from tillcast.sources.schemas import (
+    CLASS_COLUMNS,
     DELIVERY_COLUMNS,
+    FAULT_COLUMNS,
     FEED_COLUMNS,
     INGESTED_COLUMNS,
     ITEM_CODE,
     LINE_COLUMNS,
+    REJECTED,
+    SALES_FOLDER,
     SETTING_COLUMNS,
     TRAIT_HEADINGS,
     TRAITS,
@@ -54,19 +59,46 @@ def scan_transactions(spark: SparkSession, path: str, coerce: bool = False) -> D
         return scan_parquet(spark, path, LINE_COLUMNS, coerce)
     if files.holds(spark, Versions(spark, path).current_path(), LAYOUT_FILE):
         return KeyedTable.open(spark, path).read().drop(*DELIVERY_COLUMNS)
-    return scan_ingested(spark, path).drop("quantity", "unit_price", "outcome")
+    readable = scan_ingested(spark, path).where(F.col("outcome") != REJECTED)
+    return readable.drop("quantity", "unit_price", "outcome", *FAULT_COLUMNS)
 
 
-def scan_product_traits(spark: SparkSession, path: str, trait_cols: Sequence[str] | None = TRAITS) -> DataFrame:
+def stored_sales(spark: SparkSession, lines_folder: str) -> KeyedTable | None:
+    """The sales per item, day and daypart that are kept with a merged line table, if there are any."""
+    folder = f"{lines_folder}/{SALES_FOLDER}"
+    is_stored = files.holds(spark, lines_folder, SALES_FOLDER) and Versions(spark, folder).current()
+    return KeyedTable.open(spark, folder) if is_stored else None
+
+
+def _csv_by_place(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The headings of CSV files, and their cells as text in the columns ``c0``, ``c1`` and so on."""
+    headings = csv_header(spark, path)
+    return headings, csv_reader(spark).csv(path, schema=ddl({f"c{place}": "string" for place in range(len(headings))}))
+
+
+def scan_timing_classes(spark: SparkSession, path: str) -> DataFrame:
+    """``customer_id``, as text, and ``predicted_class``: from CSV, or from a folder that scoring has published to.
+
+    The two columns are matched by name, and any others ignored. A class that is no whole number is an error.
+    """
+    if not files.exists(spark, path):
+        raise SchemaError(f"{path}: there are no timing predictions")
+    if files.holds(spark, path, Versions.POINTER):
+        path = Versions(spark, path).current_path()
+    headings, cells = _csv_by_place(spark, path)
+    named = cells.select([F.col(f"c{headings.index(name)}").alias(name) for name in CLASS_COLUMNS if name in headings])
+    return as_declared(named, CLASS_COLUMNS, path)
+
+
+def scan_product_traits(spark: SparkSession, path: str, trait_cols: Sequence[str] | None = None) -> DataFrame:
     """The trait sheet as ``item_id`` and then its traits: from CSV if the path ends in ``.csv``, else from Parquet.
 
-    Columns are matched by name, in any order, and codes stay text. With ``None`` for ``trait_cols``, every column
-    but the code is a trait. The standard 17 are whole numbers; any other choice may hold fractions. A value that
-    is neither blank nor such a number is an error.
+    Columns are matched by name, in any order, and codes stay text. Unless ``trait_cols`` names some, every column
+    but the code is a trait. If it is ``TRAITS``, these 17 must be whole numbers; any other choice may hold
+    fractions. A value that is neither blank nor such a number is an error.
     """
     if path.lower().endswith(".csv"):
-        headings = csv_header(spark, path)
-        sheet = csv_reader(spark).csv(path, schema=ddl({f"c{place}": "string" for place in range(len(headings))}))
+        headings, sheet = _csv_by_place(spark, path)
     else:
         sheet = spark.read.parquet(path)
         headings, sheet = sheet.columns, sheet.toDF(*[f"c{place}" for place in range(len(sheet.columns))])
@@ -79,8 +111,8 @@ def scan_product_traits(spark: SparkSession, path: str, trait_cols: Sequence[str
     check_columns(found, {ITEM_CODE: "string"} | {name: found.get(name, "") for name in names}, path)
     if not names or len({"item_id", *map(str.lower, names)}) <= len(names):
         raise SchemaError(f"{path}: there must be a trait, and each needs a name of its own other than item_id")
-    number_type = "int" if trait_cols == TRAITS else "double"
-    values = [trait_value(F.col(f"c{places[name]}"), name, found[name], number_type).alias(name) for name in names]
+    whole = trait_cols == TRAITS
+    values = [trait_value(F.col(f"c{places[name]}"), name, found[name], whole).alias(name) for name in names]
     return sheet.select(F.col(f"c{places[ITEM_CODE]}").alias("item_id"), *values)
 
 
@@ -105,6 +137,7 @@ class Tables:
         lines_path: Whatever ``scan_transactions`` reads, or a list of several extracts.
         coerce: Whether to convert the columns of extracts and feeds that have another type than declared.
         trait_cols: The traits to use; ``None`` for every column of the sheet.
+        predictions_path: Timing predictions made elsewhere. With them, the recommender trains no timing model.
     """
 
     spark: SparkSession
@@ -113,7 +146,8 @@ class Tables:
     feed_path: str | None = None
     settings_path: str | None = None
     coerce: bool = False
-    trait_cols: Sequence[str] | None = TRAITS
+    trait_cols: Sequence[str] | None = None
+    predictions_path: str | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -141,6 +175,24 @@ class Tables:
             raise SchemaError("Only raw extracts can be read together; ingest them into one table instead.")
         return reduce(DataFrame.unionByName, tables)
 
+    @cached_property
+    def lines_with_faults(self) -> DataFrame:
+        """The lines of raw extracts in their declared types, with the ``FAULT_COLUMNS`` in place of errors."""
+        extracts = [with_faults(self.spark.read.parquet(path), LINE_COLUMNS, path) for path in self._line_paths()]
+        return with_short_names(reduce(DataFrame.unionByName, extracts))
+
+    @cached_property
+    def item_sales(self) -> DataFrame | None:
+        """The sales kept with a merged line table; ``None`` for other lines, or if a stopped merge left them behind."""
+        path, *others = self._line_paths()
+        sales = None if others else stored_sales(self.spark, path)
+        return sales.read() if sales and sales.last_note() == Versions(self.spark, path).current().name else None
+
+    @cached_property
+    def timing_classes(self) -> DataFrame:
+        """Each customer's class in the given timing predictions."""
+        return scan_timing_classes(self.spark, _given(self.predictions_path, "timing predictions"))
+
     @cached_property
     def traits(self) -> DataFrame:
         """The trait sheet as it is kept, with its repeated and missing codes."""
