@@ -80,14 +80,18 @@ def drop_modifier_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("modifier_code") == NO_MODIFIER)
 
 
+def of_listed_items(rows: DataFrame, traits: DataFrame) -> DataFrame:
+    """The rows whose item the trait sheet lists."""
+    return rows.join(broadcast_if_small(traits.select("item_id")), "item_id", "left_semi")
+
+
 def menu_lines(lines: DataFrame, traits: DataFrame) -> DataFrame:
     """The dated, ordinary lines of items that the trait sheet lists.
 
     Repeated rows are still among them. They cannot change which orders held an item, so only the steps
     that add up sales pay for ``dedupe_lines``.
     """
-    dated = drop_modifier_lines(lines).where(F.col("order_date").isNotNull())
-    return dated.join(broadcast_if_small(traits.select("item_id")), "item_id", "left_semi")
+    return of_listed_items(drop_modifier_lines(lines).where(F.col("order_date").isNotNull()), traits)
 
 
 def dedupe_lines(lines: DataFrame, *keep: str, checks: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from tillcast.functions.scores import hybrid_score, rank_key, ranked_slots
 from tillcast.operators.coclustering import CoClusters, fit_coclustering
 from tillcast.operators.content import attach_product_clusters, cluster_affinity
 from tillcast.operators.frames import evaluate_once, with_global_rank
-from tillcast.operators.lines import filter_daypart, menu_lines, split_as_of
+from tillcast.operators.lines import filter_daypart, menu_lines, of_listed_items, split_as_of
 from tillcast.operators.product_clusters import cluster_products
 from tillcast.operators.ratings import (
     CLUSTER_GROUPING,
@@ -167,25 +167,33 @@ def fit_on_menu(lines: DataFrame, menu: Menu, products: DataFrame, settings: Set
     return Fit(settings, model, profiles, products, future)
 
 
-def menus_and_products(lines: DataFrame, traits: DataFrame, runs: Sequence[Settings]) -> tuple[list[Menu], DataFrame]:
-    """What ``fit_on_menu`` needs for some runs: the universe of each, and the product clusters of all."""
+def menus_and_products(
+    lines: DataFrame, traits: DataFrame, runs: Sequence[Settings], sales: DataFrame | None = None
+) -> tuple[list[Menu], DataFrame]:
+    """What ``fit_on_menu`` needs for some runs: the universe of each, and the product clusters of all.
+
+    The universes come from ``sales``, the lines' stored ``daily_sales``, if there are any.
+    """
+    listed_sales = None if sales is None else of_listed_items(sales, traits)
     menus, products = concurrently(
-        lines.sparkSession, lambda: pick_menus(lines, runs), lambda: cluster_products(traits)
+        lines.sparkSession, lambda: pick_menus(lines, runs, listed_sales), lambda: cluster_products(traits)
     )
     return menus, products
 
 
-def fit_recommenders(lines: DataFrame, traits: DataFrame, runs: Sequence[Settings]) -> list[Fit]:
+def fit_recommenders(
+    lines: DataFrame, traits: DataFrame, runs: Sequence[Settings], sales: DataFrame | None = None
+) -> list[Fit]:
     """Fit several runs side by side, each on the raw lines through its run date."""
     listed = menu_lines(lines, traits)
-    menus, products = menus_and_products(listed, traits, runs)
+    menus, products = menus_and_products(listed, traits, runs, sales)
     fits = [partial(fit_on_menu, listed, menu, products, settings) for menu, settings in zip(menus, runs)]
     return concurrently(lines.sparkSession, *fits)
 
 
-def fit_recommender(lines: DataFrame, traits: DataFrame, settings: Settings) -> Fit:
+def fit_recommender(lines: DataFrame, traits: DataFrame, settings: Settings, sales: DataFrame | None = None) -> Fit:
     """Fit on raw lines through the run date. Options that narrow the output never narrow the fit."""
-    return fit_recommenders(lines, traits, [settings])[0]
+    return fit_recommenders(lines, traits, [settings], sales)[0]
 
 
 def filter_by_horizon(profiles: DataFrame, predictions: DataFrame, timing_class: int) -> DataFrame:

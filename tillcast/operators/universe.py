@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, reduce
 from operator import or_
 
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.literals import constant, literal_table
 from tillcast.functions.numbers import sales_sum
-from tillcast.operators.lines import dedupe_lines, in_daypart, is_history
-from tillcast.runtime import materialize
+from tillcast.operators.lines import dedupe_lines, drop_modifier_lines, in_daypart, is_history, of_listed_items
+from tillcast.runtime import broadcast_if_small, materialize
 from tillcast.settings import UNIVERSE_SIZE, Settings, SettingsError
 
 MAX_MENU_ITEMS = 100_000
+SALES_PERIOD = ("order_date", "daypart")
 
 
 def best_selling_first() -> list[Column]:
@@ -40,6 +42,32 @@ def product_universe(history: DataFrame, size: int = UNIVERSE_SIZE, by: Sequence
     return top_sellers(item_sales(dedupe_lines(history, *by, "item_id", "gross_sales"), by), size, by)
 
 
+def daily_sales(lines: DataFrame) -> DataFrame:
+    """``item_sales`` per day and daypart of the distinct, dated, ordinary lines of all items, listed or not.
+
+    The result grows with the calendar and the menu, not with the lines, and any universe can be picked from it.
+    """
+    sold = drop_modifier_lines(lines).where(F.isnotnull("order_date") & F.isnotnull("item_id"))
+    return item_sales(dedupe_lines(sold, *SALES_PERIOD, "item_id", "gross_sales"), SALES_PERIOD)
+
+
+def add_up_sales(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``item_sales``, added up per item and ``by`` group."""
+    return sales.groupBy(*by, "item_id").agg(sales_sum().alias("gross_sales"), F.sum("line_rows").alias("line_rows"))
+
+
+def with_sales_ranks(sales: DataFrame, traits: DataFrame, run_date: date, size: int = UNIVERSE_SIZE) -> DataFrame:
+    """``daily_sales`` with each item's ``sales_rank`` in the universe and ``daypart_rank`` in that of the daypart."""
+    history = of_listed_items(sales, traits).where(is_history(run_date))
+
+    def ranks(name: str, *by: str) -> DataFrame:
+        universe = top_sellers(add_up_sales(history, by), size, by)
+        return broadcast_if_small(materialize(universe.select(*by, "item_id", F.col("sales_rank").alias(name))))
+
+    overall = sales.join(ranks("sales_rank"), "item_id", "left")
+    return overall.join(ranks("daypart_rank", "daypart"), ["daypart", "item_id"], "left")
+
+
 @dataclass(frozen=True)
 class Menu:
     """One run's universe. It holds at most ``MAX_MENU_ITEMS`` codes, so it is safe to send to every task.
@@ -91,14 +119,15 @@ def attach_slots(lines: DataFrame, menu: Menu) -> DataFrame:
     return lines.join(F.broadcast(menu.table(lines.sparkSession)), "item_id", "left")
 
 
-def pick_menus(lines: DataFrame, runs: Sequence[Settings]) -> list[Menu]:
-    """The universe of each run, from one pass over the menu lines.
+def pick_menus(lines: DataFrame, runs: Sequence[Settings], sales: DataFrame | None = None) -> list[Menu]:
+    """The universe of each run, from one pass over the menu lines, or over their ``daily_sales`` if given.
 
-    This is the recommender's only step that reads all columns, so runs should share it.
+    Without ``sales`` this is the recommender's only step that reads all columns, so runs should share it.
     """
     scopes = [is_history(run.run_date) & in_daypart(run.daypart) for run in runs]
     flags = {f"in_run_{index}": scope for index, scope in enumerate(scopes)}
-    distinct = dedupe_lines(lines.where(reduce(or_, scopes)).withColumns(flags), "item_id", "gross_sales", *flags)
+    scoped = (lines if sales is None else sales).where(reduce(or_, scopes)).withColumns(flags)
+    distinct = dedupe_lines(scoped, "item_id", "gross_sales", *flags) if sales is None else scoped
     per_run = distinct.select("*", F.posexplode(F.array(*flags)).alias("run", "in_run")).where("in_run")
     largest = min(max(run.universe_size for run in runs), MAX_MENU_ITEMS + 1)
     ranked = top_sellers(item_sales(per_run, ["run"]), largest, ["run"]).select("run", "sales_rank", "item_id")

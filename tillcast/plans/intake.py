@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.scores import time_decay_weight
-from tillcast.jobs.corrections import customer_table, line_table, merge_feed, refresh_customers
+from tillcast.jobs.corrections import customer_table, line_table, merge_feed, refresh_customers, sales_table
 from tillcast.jobs.decayed_weights import DecayedWeights
 from tillcast.jobs.ingest import ingest_lines, ingest_traits, load_summary
 from tillcast.operators.customers import RFM_COLUMNS, recency
 from tillcast.operators.lines import PURCHASE_INPUTS, dedupe_lines, is_history, period
 from tillcast.operators.quality import conflicting_orders, monthly_faults, unlisted_item_sales
-from tillcast.plans.defaults import MONTHLY_DECAY, NEXT_MONTH_END, RUN_DATE, menu_lines_in, purchases_in
+from tillcast.operators.universe import with_sales_ranks
+from tillcast.plans.defaults import FEED_END, MONTHLY_DECAY, NEXT_MONTH_END, RUN_DATE, menu_lines_in, purchases_in
 from tillcast.runtime import work_folder
 from tillcast.sources.reports import write_report
-from tillcast.sources.schemas import LINE_KEY, with_warehouse_names
+from tillcast.sources.schemas import LINE_KEY, TRAITS, with_warehouse_names
 from tillcast.sources.tables import Tables
 
 
@@ -26,7 +27,7 @@ def load_product_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trait sheet as CSV, the form in which it is edited, and load that into one row per item."""
     folder = work_folder(spark, "traits")
     write_report(with_warehouse_names(Tables.in_folder(spark, data_dir).traits), f"{folder}/sheet.csv")
-    return ingest_traits(spark, f"{folder}/sheet.csv", f"{folder}/loaded")
+    return ingest_traits(spark, f"{folder}/sheet.csv", f"{folder}/loaded", TRAITS)
 
 
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,17 @@ def refresh_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return recency(customers.read()).select(*RFM_COLUMNS, "is_new")
 
 
+def refresh_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extract with its sales per item, day and daypart, merge the feed, and rank the items by those sales."""
+    tables = Tables.in_folder(spark, data_dir)
+    lines = line_table(tables.lines, work_folder(spark, "item-sales"))
+    sales = sales_table(lines)
+    merge_feed(lines, tables.feed)
+    return with_sales_ranks(sales.read(), tables.traits, FEED_END).select(
+        "item_id", "order_date", "daypart", "gross_sales", "line_rows", "sales_rank", "daypart_rank"
+    )
+
+
 def advance_decayed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store decayed order weights at the run date, move them on by a month, and return the item rates."""
     lines = menu_lines_in(spark, data_dir)

@@ -84,6 +84,28 @@ known AS (
 SELECT rfm.*, known.customer_id IS NULL AS is_new FROM rfm LEFT JOIN known ON rfm.customer_id = known.customer_id
 """
 
+REFRESH_ITEM_SALES = f"""
+WITH {MERGED},
+sales AS (
+    SELECT item_id, order_date, daypart, coalesce(sum(gross_sales), 0)::DECIMAL(20, 2) AS gross_sales,
+           count(*) AS line_rows
+    FROM (SELECT DISTINCT {SHORT_COLUMNS} FROM merged)
+    WHERE order_date IS NOT NULL AND modifier_code = 'N/A' AND item_id IS NOT NULL GROUP BY ALL
+),
+history AS (SELECT * FROM sales WHERE order_date <= DATE '2023-01-31' AND {IS_LISTED}),
+overall AS (
+    SELECT item_id, (row_number() OVER (ORDER BY sum(gross_sales) DESC, item_id))::INT AS sales_rank
+    FROM history GROUP BY item_id QUALIFY sales_rank <= 125
+),
+by_daypart AS (
+    SELECT daypart, item_id,
+           (row_number() OVER (PARTITION BY daypart ORDER BY sum(gross_sales) DESC, item_id))::INT AS daypart_rank
+    FROM history GROUP BY daypart, item_id QUALIFY daypart_rank <= 125
+)
+SELECT sales.*, sales_rank, daypart_rank
+FROM sales LEFT JOIN overall USING (item_id) LEFT JOIN by_daypart USING (daypart, item_id)
+"""
+
 ADVANCE_DECAYED_RATES = f"""
 WITH {MENU}, so_far AS (SELECT * FROM menu_lines WHERE order_date <= {_MONTH_END}),
 {rates("so_far", weight(_MONTH_END), "DOUBLE")}
