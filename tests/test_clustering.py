@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import grouped
 from tests.compare import assert_rows, sql_rows
 from tests.shop import Shop, item
+from tests.work import measured
 from tillcast.operators.product_clusters import cluster_products
 from tillcast.operators.tiers import cluster_metric
 from tillcast.plans import customers, intake, steps, tastes
@@ -155,6 +156,13 @@ def test_every_one_of_thousands_of_vectors_has_a_say_in_any_row_order(spark):
     assert_rows(cluster_products(sheet.repartition(3).sortWithinPartitions("b"), runs=2), products)
 
 
+def test_seeding_takes_a_few_passes_however_many_clusters_there_are(spark, shop_tables):
+    for k in 10, 25:
+        with measured(spark) as work:
+            products = cluster_products(shop_tables.traits, k)
+        assert work.jobs <= 16 and products.select("cluster_id").distinct().count() == k
+
+
 def test_product_clusters_ignore_order_and_repetition(shop_tables, shop_clusters):
     scrambled = shop_tables.traits.union(shop_tables.traits.limit(30)).repartition(3).orderBy(F.hash("item_id"))
     assert dict(cluster_products(scrambled).select("item_id", "cluster_id").collect()) == shop_clusters

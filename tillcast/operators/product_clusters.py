@@ -1,12 +1,15 @@
 """K-means clusters of menu items with similar traits.
 
-Several k-means++ runs (Arthur and Vassilvitskii, 2007) advance together over all distinct trait vectors, each
-weighted by its number of items. Every draw of a centre and every Lloyd step is one aggregate for all runs, and
-only centres leave the cluster. The run that ends with the least squared distance wins.
+The fit covers all distinct trait vectors, each weighted by its number of items. It is seeded by oversampling
+(Bahmani et al., 2012): each of a few passes draws several times as many candidates as there are clusters, preferring
+vectors far from the earlier ones. The candidates, weighted by the items nearest to them, are a summary of fixed size,
+which k-means++ reduces to starting centres. The best few starts then take Lloyd steps over all vectors, one
+aggregate for all of them per step, and the run that ends with the least squared distance wins.
 """
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,10 @@ from tillcast.operators.catalogue import trait_names, trait_vectors
 from tillcast.runtime import materialize, task_count
 
 PRODUCT_CLUSTERS = 10
-RUNS = 10
+SEEDING_PASSES = 3
+CANDIDATES_PER_CLUSTER_AND_PASS = 3
+SEEDING_TRIALS = 40
+RUNS = 3
 MAX_STEPS = 300
 MIN_VECTORS_PER_TASK = 500
 
@@ -40,22 +46,50 @@ def _per_run(vectors: DataFrame, runs: dict[int, Centres]) -> DataFrame:
     return vectors.select("*", F.inline(constant(rows, "array<struct<run int, centres array<array<double>>>>")))
 
 
-def _seed(vectors: DataFrame, k: int, runs: int, seed: int) -> dict[int, Centres]:
-    """Draw each next centre with odds of weight times squared distance, as the winner of an exponential race."""
-    nearest = _nearest(F.col("centres"))
-    odds = F.col("weight") * F.coalesce("squared_distance", F.lit(1.0))
-    speed = odds / -F.log(open_unit_hash(seed, "run", F.size("centres"), "traits"))
-    winner = F.max(F.struct(speed, "traits"))["traits"]
-    drawn: dict[int, Centres] = {run: [] for run in range(runs)}
+def _placed(vectors: DataFrame, centres: Centres) -> DataFrame:
+    return vectors.select("*", _nearest(constant(centres, "array<array<double>>")))
+
+
+def _oversample(vectors: DataFrame, per_pass: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for centres, and the number of items that lie nearest to each.
+
+    A pass draws with odds of weight times squared distance, as the first few of an exponential race.
+    """
+    odds, candidates = F.col("weight") * F.coalesce("squared_distance", F.lit(1.0)), []
+    for number in range(SEEDING_PASSES):
+        speed = odds / -F.log(open_unit_hash(seed, F.lit(number), "traits"))
+        racing = _placed(vectors, candidates).where(odds > 0).orderBy(speed.desc(), "traits")
+        candidates += [row.traits for row in racing.limit(per_pass).collect()]
+    nearest, weights = zip(*sorted(_placed(vectors, candidates).groupBy("cluster_id").sum("weight").collect()))
+    return np.array(candidates)[list(nearest)], np.array(weights)
+
+
+def _reduce(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, Centres]:
+    """The cost and the centres, in order, of one weighted k-means++ run (Arthur and Vassilvitskii, 2007)."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.square(candidates[:, None] - centres).sum(axis=2)
+
+    drawn, odds = [], weights
     for _ in range(k):
-        for run, centre in _per_run(vectors, drawn).select("*", nearest).groupBy("run").agg(winner).collect():
-            drawn[run].append(centre)
-    return drawn
+        drawn.append((odds / random.exponential(size=len(odds))).argmax())
+        odds = weights * distances(candidates[drawn]).min(axis=1)
+    centres, cost = candidates[drawn], np.inf
+    while (lower := weights @ distances(centres).min(axis=1)) < cost:
+        shares = weights * (distances(centres).argmin(axis=1) == np.arange(k)[:, None])
+        totals = shares.sum(axis=1, keepdims=True)
+        centres, cost = np.divide(shares @ candidates, totals, out=centres, where=totals > 0), lower
+    return cost, sorted(centres.tolist())
+
+
+def _seed(vectors: DataFrame, k: int, runs: int, seed: int) -> dict[int, Centres]:
+    summary, random = _oversample(vectors, CANDIDATES_PER_CLUSTER_AND_PASS * k, seed), np.random.default_rng(seed)
+    trials = sorted(_reduce(*summary, k, random) for _ in range(max(SEEDING_TRIALS, runs)))
+    return {run: centres for run, (_, centres) in enumerate(trials[:runs])}
 
 
 def _worst_fit(vectors: DataFrame, centres: Centres) -> list[float]:
-    placed = _per_run(vectors, {0: centres}).select("traits", _nearest(F.col("centres")))
-    return placed.agg(F.max(F.struct("squared_distance", "traits"))["traits"]).first()[0]
+    return _placed(vectors, centres).agg(F.max(F.struct("squared_distance", "traits"))["traits"]).first()[0]
 
 
 def _best_settled(vectors: DataFrame, moving: dict[int, Centres]) -> Centres:
@@ -91,7 +125,7 @@ def cluster_products(traits: DataFrame, k: int = PRODUCT_CLUSTERS, seed: int = 0
         tasks = task_count(traits.sparkSession, distinct, MIN_VECTORS_PER_TASK)
         vectors = materialize(vectors.repartition(tasks)) if tasks > 1 else vectors.coalesce(1)
         centres = _best_settled(vectors, _seed(vectors, min(k, distinct), runs, seed))
-    return items.select("*", _nearest(constant(centres, "array<array<double>>")))
+    return _placed(items, centres)
 
 
 def cluster_profiles(products: DataFrame) -> DataFrame:
