@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -288,3 +289,27 @@ def test_hit_rate_by_timing_class(query, expected, classes):
         members = {customer: rankings[customer] for customer in rankings if classes.get(customer) == timing_class}
         rows += [(timing_class, *rates) for rates in expected.hit_rates(members)]
     assert_rows(query(backtests.hit_rate_by_timing_class), rows)
+
+
+def test_calibration_sets_scores_beside_later_rates(spark, shop, shop_dir, expected):
+    lines = [
+        ((row["customer_id"], row["order_id"]), row["item_id"])
+        for row in shop.lines
+        if row["order_date"] and row["order_date"] > RUN_DATE
+        if row["modifier_code"] == "N/A" and row["item_id"] in expected.clusters
+    ]
+    later = grouped(((customer, items) for (customer, _), items in grouped(lines, set).items()), list)
+    pairs = [
+        (row.is_actual, row.score, fmean(row.item_id in items for items in later[row.customer_id]))
+        for row in expected.rows()
+        if row.customer_id in later
+    ]
+    rows = []
+    for is_actual in 0, 1:
+        own = [(score, rate) for kind, score, rate in pairs if kind == is_actual]
+        for band in range(10):
+            in_band = [pair for pair in own if min(int(round(10 * pair[0], 9)), 9) == band]
+            measures = zip(*[(score, rate, (score - rate) ** 2) for score, rate in in_band])
+            means = list(map(fmean, measures)) or [None] * 3
+            rows.append((is_actual, band, len(in_band), *means, len(own), fmean(rate for _, rate in own)))
+    assert_rows(backtests.recommendation_calibration(spark, shop_dir), rows)

@@ -7,15 +7,19 @@ the question for every basket size.
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import constant, literal_table
+from tillcast.functions.scores import RANK_DECIMALS, rank_key
 from tillcast.operators.frames import evaluate_once
+from tillcast.operators.ratings import order_count, order_profiles, own_rate
 from tillcast.operators.recommender import Fit
-from tillcast.operators.universe import Menu, restrict_to_universe
+from tillcast.operators.universe import Menu, attach_slots, restrict_to_universe
 from tillcast.settings import BASKET_SIZE
 
+SCORE_BANDS = 10
+
 
 def order_baskets(future: DataFrame, menu: Menu, by: Sequence[str] = ()) -> DataFrame:
     """Per order with a universe line: its earliest date and, as ``ordered``, its slots. Works on a stream."""
@@ -117,3 +121,36 @@ def compare_baskets(
     named = tried.withColumn("name", name).select("name.*", "basket", "ordered")
     groups = literal_table(customers.sparkSession, names, columns)
     return hit_rate_at_k(named, groups.columns, groups)
+
+
+def score_calibration(fit: Fit, bands: int = SCORE_BANDS) -> DataFrame:
+    """Per ``band`` of scores, for bought and for unbought items: how the scores compare with later order rates.
+
+    Every rated item counts for every rated customer with a later order. Its later rate is the share of all their
+    later orders that held it. The bands are equally wide and count from 0; an empty one has null means.
+    ``all_pairs`` and ``all_later_rate`` cover all bands. Pairs are made and added up within their customer's task.
+    """
+    later = order_profiles(attach_slots(fit.future, fit.model.menu), {"later_inclusions": "slot"}, order_count())
+    customers = fit.customers(later.withColumnRenamed("orders", "later_orders"))
+    slot, score = F.col("slot"), F.col("score")
+    pairs = customers.withColumn("slot", F.explode(constant(fit.model.coclusters.rated_slots, "array<int>"))).select(
+        own_rate(slot).isNotNull().cast("int").alias("is_actual"),
+        fit.model.score(slot, fit.settings.content_ratio).alias("score"),
+        (F.coalesce(F.try_element_at("later_inclusions", slot), F.lit(0)) / F.col("later_orders")).alias("later_rate"),
+    )
+    band = F.least(F.floor(rank_key(score * bands) / 10**RANK_DECIMALS), F.lit(bands - 1)).cast("int")
+    grid = [{"is_actual": is_actual, "band": number} for is_actual in (0, 1) for number in range(bands)]
+    cells = (
+        pairs.withColumn("band", band)
+        .unionByName(literal_table(pairs.sparkSession, grid, "is_actual int, band int"), allowMissingColumns=True)
+        .groupBy("is_actual", "band")
+        .agg(
+            F.count(score).alias("pairs"),
+            F.avg(score).alias("mean_score"),
+            F.avg("later_rate").alias("mean_later_rate"),
+            F.avg((score - F.col("later_rate")) ** 2).alias("mean_squared_error"),
+        )
+    )
+    kind = Window.partitionBy("is_actual")
+    all_pairs, all_rates = F.sum("pairs").over(kind), F.sum(F.col("pairs") * F.col("mean_later_rate")).over(kind)
+    return cells.coalesce(1).withColumns({"all_pairs": all_pairs, "all_later_rate": F.try_divide(all_rates, all_pairs)})

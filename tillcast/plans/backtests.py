@@ -20,6 +20,7 @@ from tillcast.operators.backtest import (
     next_order,
     order_baskets,
     rank_hits,
+    score_calibration,
 )
 from tillcast.operators.campaigns import basket_turnover
 from tillcast.operators.frames import evaluate_once
@@ -88,6 +89,11 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def recommendation_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores beside customers' later order rates, for bought and unbought items, to see which are overconfident."""
+    return score_calibration(fit_in(spark, data_dir))
+
+
 def baseline_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rates of two yardsticks: each customer's own favourites, and the best sellers for everyone."""
     menu, history, future = _menu_history_and_future(spark, data_dir)
