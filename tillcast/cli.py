@@ -7,17 +7,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.jobs.corrections import customer_table, line_table, refresh_customers
-from tillcast.jobs.ingest import ingest_lines, load_summary
-from tillcast.jobs.recommend import recommend
+from tillcast.jobs.corrections import customer_table, line_table, refresh_customers, sales_table
+from tillcast.jobs.ingest import ingest_lines, load_summary, unreadable_values
+from tillcast.jobs.recommend import recommend, recommend_from_files
 from tillcast.jobs.refresh import refresh_all
 from tillcast.jobs.runs import run_all
 from tillcast.jobs.timing import score_next_purchase, train_next_purchase
 from tillcast.jobs.timing_runs import TimingRuns
-from tillcast.operators.classifier import Boosting
-from tillcast.operators.timing_metrics import classifier_accuracy
+from tillcast.operators.boosting import Boosting
+from tillcast.operators.timing_metrics import classifier_accuracy, loss_and_accuracy
 from tillcast.plans import (
     backtests,
     collaborative,
@@ -33,13 +34,15 @@ from tillcast.plans import (
 from tillcast.session import build_session
 from tillcast.settings import Settings, SettingsError
 from tillcast.sources import files
-from tillcast.sources.keyed_table import LAYOUT_FILE, KeyedTable
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.layout import LAYOUT_FILE
 from tillcast.sources.schemas import TRAITS, SchemaError
 from tillcast.sources.tables import Tables
 from tillcast.sources.versions import Versions
 
 QUERY_MODULES = (intake, steps, customers, timing, tastes, collaborative, recommendations, backtests, estimates, live)
 SHOWN_ROWS = 50
+TRAIT_CHOICES = {("all",): None, ("standard",): TRAITS}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -57,8 +60,8 @@ def _show(frame: DataFrame) -> None:
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
-    trait_cols = None if args.trait_cols == ["all"] else args.trait_cols
-    return Tables(spark, args.lines, args.traits, args.feed, args.settings, args.coerce, trait_cols)
+    trait_cols = TRAIT_CHOICES.get(tuple(args.trait_cols), args.trait_cols)
+    return Tables(spark, args.lines, args.traits, args.feed, args.settings, args.coerce, trait_cols, args.predictions)
 
 
 def _boosting(args: argparse.Namespace) -> Boosting:
@@ -84,6 +87,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         _require(args, "cutoff", "model")
         predictions = train_next_purchase(_tables(spark, args), args.cutoff, args.model, _boosting(args))
         _show(classifier_accuracy(predictions).orderBy("split", "label"))
+        _show(loss_and_accuracy(predictions).orderBy("split"))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,8 +101,9 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the recommendations and their reports."""
-    print(recommend(_tables(spark, args), _settings(args), args.output, args.resume, _boosting(args)).path)
+    """Write the recommendations and their reports. A timing class is predicted first, unless --predictions has it."""
+    inputs = _tables(spark, args), _settings(args), args.output, args.resume
+    print((recommend_from_files(*inputs) if args.predictions else recommend(*inputs, _boosting(args))).path)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,13 +113,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load extracts into a typed table split by date, which the other commands accept as --lines."""
-    _show(load_summary(ingest_lines(_tables(spark, args), args.output)).orderBy("business_date"))
+    stored = ingest_lines(_tables(spark, args), args.output, args.keep_rejects)
+    _show(load_summary(stored).orderBy("business_date"))
+    if args.keep_rejects:
+        _show(unreadable_values(stored).orderBy("column_name"))
 
 
 def _apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a feed into the stored customer totals and lines; the other commands accept those as --lines."""
+    """Merge a feed into the stored lines, item sales and customer totals; other commands take those as --lines."""
     tables = _tables(spark, args)
     lines = line_table(tables.lines, f"{args.output}/lines")
+    sales_table(lines)
     refresh_customers(customer_table(lines, f"{args.output}/customers"), lines, tables.feed)
     print(f"{args.output}/lines")
 
@@ -155,10 +164,12 @@ _OPTIONS = {
     "--cutoff": {"help": "last day of history, as YYYY-MM-DD", "type": date.fromisoformat},
     "--run-date": {"help": "last day of history, as YYYY-MM-DD", "type": date.fromisoformat},
     "--coerce": {"help": "convert dates and numbers that have another type than declared", "action": "store_true"},
-    "--trait-cols": {"help": "the traits to cluster on, or 'all'; by default the standard 17", "nargs": "+"},
-    "--trees": {"help": "most boosted trees per time window", "type": int, "default": Boosting.trees},
+    "--keep-rejects": {"help": "convert types, and set rows with unreadable values aside", "action": "store_true"},
+    "--predictions": {"help": "CSV with customer_id and predicted_class, or the --output of score"},
+    "--trait-cols": {"help": "the traits to cluster on, or 'standard' for the usual 17; by default all", "nargs": "+"},
+    "--trees": {"help": "most rounds of boosting", "type": int, "default": Boosting.trees},
     "--validation-share": {
-        "help": "share of customers whose loss stops the boosting early; 0 grows all trees",
+        "help": "share of customers whose loss chooses the number of rounds; 0 takes the most",
         "type": float,
         "default": Boosting.validation_share,
     },
@@ -184,21 +195,22 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, action: Callable, required: str = "", optional: str = "") -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action, traits=None, feed=None, settings=None, trait_cols=TRAITS)
+        command.set_defaults(action=action, traits=None, feed=None, settings=None, predictions=None, trait_cols=["all"])
         for option in f"{required} {optional}".split():
             details = (_OPTIONS | _RECOMMENDER_OPTIONS)[option]
             command.add_argument(option, required=option in required.split(), **details)
         return command
 
+    one_run = "--lines --traits --run-date --output"
     boosting = "--coerce --trees --validation-share"
     recommending = f"{boosting} --trait-cols {' '.join(_RECOMMENDER_OPTIONS)}"
     add_command("train", _train, "--lines", f"--cutoff --model --settings --output {boosting}")
     add_command("score", _score, "--lines --output", f"--run-date --model --settings {boosting}")
-    add_command("recommend", _recommend, "--lines --traits --run-date --output", f"{recommending} --resume")
-    add_command("run", _run, "--lines --traits --settings --output", f"{boosting} --trait-cols")
-    add_command("ingest", _ingest, "--lines --output", "--coerce")
+    add_command("recommend", _recommend, one_run, f"{recommending} --predictions --resume")
+    add_command("run", _run, "--lines --traits --settings --output", f"{boosting} --trait-cols --predictions")
+    add_command("ingest", _ingest, "--lines --output", "--coerce --keep-rejects")
     add_command("apply-feed", _apply_feed, "--lines --feed --output", "--coerce")
-    add_command("refresh", _refresh, "--lines --traits --run-date --output", f"--feed {recommending}")
+    add_command("refresh", _refresh, one_run, f"--feed {recommending}")
     add_command("superseded", _superseded, "--output")
 
     query = add_command("query", _query)
@@ -218,3 +230,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(build_session(), args)
     except (SettingsError, SchemaError) as error:
         parser.exit(2, f"tillcast: {error}\n")
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        parser.exit(2, f"tillcast: {error.getMessageParameters()['errorMessage']}\n")

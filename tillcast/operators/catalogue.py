@@ -1,13 +1,16 @@
-"""The hand-kept trait sheet, reduced to one row per item."""
-
-from functools import reduce
-from operator import or_
+"""The hand-kept trait sheet, reduced to one row per item. Every column after ``item_id`` is a trait."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.frames import unused_name
 from tillcast.runtime import broadcast_if_small
-from tillcast.sources.schemas import TRAITS
+
+
+def _by_place(traits: DataFrame) -> DataFrame:
+    """The rows that have a code, with the traits under names that need no quoting."""
+    names = [f"trait_{place}" for place in range(1, len(traits.columns))]
+    return traits.toDF("item_id", *names).dropna(subset="item_id")
 
 
 def item_traits(traits: DataFrame) -> DataFrame:
@@ -15,25 +18,23 @@ def item_traits(traits: DataFrame) -> DataFrame:
 
     ``sheet_rows``, ``has_blank`` and ``has_conflict`` tell the sheet's keepers where to look.
     """
-    filled = {trait: F.coalesce(trait, F.lit(0)) for trait in TRAITS}
-    return (
-        traits.where(F.col("item_id").isNotNull())
-        .groupBy("item_id")
-        .agg(
-            *[F.max(value).alias(trait) for trait, value in filled.items()],
-            F.count("*").alias("sheet_rows"),
-            F.bool_or(reduce(or_, map(F.isnull, TRAITS))).alias("has_blank"),
-            (F.min(F.array(*filled.values())) != F.max(F.array(*filled.values()))).alias("has_conflict"),
-        )
-    )
+    numbered = _by_place(traits)
+    cells = numbered.columns[1:]
+    filled = [F.coalesce(cell, F.lit(0)) for cell in cells]
+    notes = {
+        "sheet_rows": F.count("*"),
+        "has_blank": F.bool_or(F.array_contains(F.array(*map(F.isnull, cells)), True)),
+        "has_conflict": F.min(F.array(*filled)) != F.max(F.array(*filled)),
+    }
+    items = numbered.groupBy("item_id").agg(*map(F.max, filled), *notes.values())
+    return items.toDF(*traits.columns, *[unused_name(name, traits) for name in notes])
 
 
 def trait_vectors(traits: DataFrame) -> DataFrame:
-    """Like ``item_traits``, but with all columns after ``item_id``, however named, as one vector ``traits``."""
-    names = traits.columns[1:]
-    numbered = traits.toDF("item_id", *[f"trait_{place}" for place in range(len(names))]).dropna(subset="item_id")
+    """Like ``item_traits``, but with the traits as one vector ``traits``."""
+    numbered = _by_place(traits)
     vector = F.array(*[F.max(F.coalesce(column, F.lit(0))).cast("double") for column in numbered.columns[1:]])
-    return numbered.groupBy("item_id").agg(vector.alias("traits", metadata={"names": names}))
+    return numbered.groupBy("item_id").agg(vector.alias("traits", metadata={"names": traits.columns[1:]}))
 
 
 def trait_names(items: DataFrame) -> list[str]:

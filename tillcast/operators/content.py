@@ -1,17 +1,20 @@
 """The content half of the recommender: how much a customer likes each kind of item."""
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import constant
 from tillcast.functions.scores import content_affinity, order_share, rank_key
-from tillcast.operators.catalogue import item_traits
+from tillcast.operators.catalogue import trait_names, trait_vectors
 from tillcast.operators.product_clusters import PRODUCT_CLUSTERS
 from tillcast.operators.ratings import CLUSTER_GROUPING, order_count, order_profiles
 from tillcast.runtime import broadcast_if_small
-from tillcast.sources.schemas import TRAITS
 
 AUDIENCE_SIZE = 100
+TRAITS_PER_MASK = 63
 
 
 def attach_product_clusters(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,18 +52,27 @@ def customer_cluster_grid(history: DataFrame, products: DataFrame, k: int = PROD
 
 
 def customer_trait_grid(history: DataFrame, traits: DataFrame) -> DataFrame:
-    """Every customer's orders, share and affinity for each trait. An order's traits travel as one bit mask."""
-    mask = sum(F.when(F.col(trait) > 0, 1 << bit).otherwise(0) for bit, trait in enumerate(TRAITS))
-    masks = item_traits(traits).select("item_id", mask.alias("mask"))
+    """Every customer's orders, share and affinity for each trait of the sheet.
+
+    An order has a trait if one of its items has a value above 0. Its traits travel as bits of a few integers.
+    """
+    items = trait_vectors(traits)
+    names = trait_names(items)
+    words = {f"mask_{word}": places for word, places in enumerate(batched(range(len(names)), TRAITS_PER_MASK))}
+
+    def mask(places: Sequence[int]) -> Column:
+        return sum(F.shiftleft((F.col("traits")[place] > 0).cast("long"), bit) for bit, place in enumerate(places))
+
+    masks = items.select("item_id", *[mask(places).alias(word) for word, places in words.items()])
     orders = (
         history.where(F.col("customer_id").isNotNull())
         .join(broadcast_if_small(masks), "item_id")
         .groupBy("customer_id", "order_id")
-        .agg(F.bit_or("mask").alias("mask"))
+        .agg(*[F.bit_or(word).alias(word) for word in words])
     )
-    counts = F.array(*[F.sum(F.getbit("mask", F.lit(bit))) for bit in range(len(TRAITS))])
+    counts = F.array(*[F.sum(F.getbit(word, F.lit(bit))) for word in words for bit in range(len(words[word]))])
     customers = orders.groupBy("customer_id").agg(
-        F.count("*").alias("orders"), F.map_from_arrays(constant(TRAITS, "array<string>"), counts).alias("held")
+        F.count("*").alias("orders"), F.map_from_arrays(constant(names, "array<string>"), counts).alias("held")
     )
     grid = customers.select("customer_id", "orders", F.explode("held").alias("trait", "trait_orders"))
     share = order_share(F.col("trait_orders"), F.col("orders"))
