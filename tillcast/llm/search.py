@@ -1,20 +1,29 @@
 """Exact top-k search by inner product, over an impact-ordered index (Anh and Moffat, 2006).
 
-Spark deals the vectors into shards and the queries into blocks, both of bounded size, so nothing is broadcast.
-A task indexes one shard and answers one block; the shards' best are then merged per query.
+Each shard of the vectors is indexed once. Blocks of queries then pass the stored indexes, and carry along the scores
+that they have already reached; see ``sharded_search``.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.vectors import as_matrix
-from tillcast.runtime import materialize, task_count
+from tillcast.functions.literals import constant, empty_table
+from tillcast.llm.sharded_search import (
+    BLOCK_COMPONENTS,
+    SHARD_ROWS,
+    Leaders,
+    Shard,
+    ShardedVectors,
+    one_row_per_id,
+    query_blocks,
+)
+from tillcast.llm.vectors import as_matrix, require_64_bits, with_width
 
 # An impact is a component rounded to a multiple of this share of a typical component.
 IMPACT_STEP = 0.25
@@ -22,51 +31,61 @@ PROOF_ATTEMPTS = 8
 # Reading stops once no more than this share of a shard can still be among the best.
 RESCORED_SHARE = 0.125
 QUERIES_AT_ONCE = 64
-MATCH_COLUMNS = ("query_id", "vec_id", "score")
+RESULT_COLUMNS = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
-class Segment(NamedTuple):
-    """The rows whose component in one dimension has the same quantised impact."""
+def index_shard(ids: np.ndarray, vectors: np.ndarray) -> Shard:
+    """The arrays of an ``ImpactIndex`` over one row of integers for each of the ascending ``ids``.
 
-    dimension: int
-    impact: float
-    rows: np.ndarray
+    A segment holds the rows whose component in one dimension has the same quantised impact. It is listed as its
+    stretch, its dimension, and the start and end of its ``postings``.
+    """
+    unread = vectors.astype(np.float64)
+    step = max(1.0, IMPACT_STEP * math.sqrt(np.square(unread).sum() / max(np.count_nonzero(unread), 1)))
+    impacts = np.rint(unread / step) * step
+    rows, dimensions = np.nonzero(impacts)
+    impacts = impacts[rows, dimensions]
+    order = np.lexsort((dimensions, impacts, -np.abs(impacts)))
+    rows, dimensions, impacts = rows[order], dimensions[order], impacts[order]
+    stretches = np.arange(len(rows)) * PROOF_ATTEMPTS // max(len(rows), 1)
+    starts = np.flatnonzero(np.diff([stretches, dimensions, impacts], prepend=-1).any(axis=0))
+    # Covers the rounding of the single-precision accumulators.
+    margin, lengths = np.linalg.norm(unread, axis=1) * (vectors.shape[1] + 8) * 2.0**-21, []
+    for read in stretches == np.arange(PROOF_ATTEMPTS)[:, None]:
+        unread[rows[read], dimensions[read]] -= impacts[read]
+        lengths.append(np.linalg.norm(unread, axis=1) + margin)
+    return {
+        "ids": ids,
+        "vectors": vectors,
+        "postings": rows.astype(np.min_scalar_type(len(ids))),
+        "segments": np.column_stack([stretches[starts], dimensions[starts], starts, np.append(starts, len(rows))[1:]]),
+        "impacts": impacts[starts],
+        "unread": np.array(lengths, np.float32),
+    }
 
 
 class ImpactIndex:
-    """The postings of one shard, in segments by descending size of impact.
+    """The postings of one shard, as ``index_shard`` made them, in segments by descending size of impact.
 
     The segments are read in stretches. For the end of each, the index knows the length of what remains unread
     of every vector, which by the Cauchy-Schwarz inequality bounds what its score can still gain.
-
-    Args:
-        ids: The ids of the vectors, ascending.
-        vectors: One row of integers for each id.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._stretches: list[tuple[list[Segment], np.ndarray]] = []
+    def __init__(self, shard: Shard):
+        self._ids, self._vectors, postings = shard["ids"], shard["vectors"], shard["postings"].astype(np.intp)
+        self._stretches: list[tuple[list, np.ndarray]] = [([], unread) for unread in shard["unread"]]
+        for (stretch, dimension, start, end), impact in zip(shard["segments"], shard["impacts"].tolist()):
+            self._stretches[stretch][0].append((dimension, impact, postings[start:end]))
         self.postings_read = 0
 
-        unread = vectors.astype(np.float64)
-        step = max(1.0, IMPACT_STEP * math.sqrt(np.square(unread).sum() / max(np.count_nonzero(unread), 1)))
-        impacts = np.rint(unread / step) * step
-        rows, dimensions = np.nonzero(impacts)
-        impacts = impacts[rows, dimensions]
-        # Covers the rounding of the single-precision accumulators.
-        margin = np.linalg.norm(unread, axis=1) * (vectors.shape[1] + 8) * 2.0**-21
-
-        for stretch in np.array_split(np.lexsort((dimensions, impacts, -np.abs(impacts))), PROOF_ATTEMPTS):
-            ends = np.flatnonzero((np.diff(dimensions[stretch]) != 0) | (np.diff(impacts[stretch]) != 0)) + 1
-            runs = filter(len, np.split(stretch, ends))
-            segments = [Segment(dimensions[run[0]], float(impacts[run[0]]), rows[run]) for run in runs]
-            unread[rows[stretch], dimensions[stretch]] -= impacts[stretch]
-            self._stretches.append((segments, (np.linalg.norm(unread, axis=1) + margin).astype(np.float32)))
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> Iterator[tuple[int, int, int]]:
-        """Yield ``(query id, vector id, score)`` for the ``k`` best of each query, one score at a time."""
-        partial = np.zeros((len(self._ids), len(ids)), np.float32)
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool, floors: np.ndarray | float = -np.inf
+    ) -> Iterator[tuple[int, int, int]]:
+        """Yield ``(query id, vector id, score)`` for the ``k`` best of each query, one score at a time.
+
+        Matches below a query's floor, a score that other shards have already reached, may be left out.
+        """
+        partial, floors = np.zeros((len(self._ids), len(ids)), np.float32), np.broadcast_to(floors, len(ids))
         if skip_own:
             partial[self._ids[:, None] == ids] = -np.inf
         for attempt, (segments, unread) in enumerate(self._stretches, 1):
@@ -76,7 +95,7 @@ class ImpactIndex:
                 self.postings_read += len(rows) * len(ids)
 
             ceiling = partial + np.outer(unread, np.linalg.norm(weights, axis=0))
-            possible = (ceiling >= self._proven_score(partial, queries, k)) & (partial > -np.inf)
+            possible = (ceiling >= np.maximum(floors, self._proven_score(partial, queries, k))) & (partial > -np.inf)
             done = (possible.sum(axis=0) <= max(k, RESCORED_SHARE * len(self._ids))) | (attempt == PROOF_ATTEMPTS)
             for query in np.flatnonzero(done):
                 members = np.flatnonzero(possible[:, query])
@@ -85,7 +104,7 @@ class ImpactIndex:
                     yield ids[query], self._ids[members[best]], scores[best]
             if done.all():
                 return
-            ids, queries, partial = ids[~done], queries[~done], partial.compress(~done, axis=1)
+            ids, queries, floors, partial = ids[~done], queries[~done], floors[~done], partial.compress(~done, axis=1)
 
     def _proven_score(self, partial: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Per query, a score that ``k`` candidates are known to reach: the lowest exact score of the leaders."""
@@ -95,22 +114,24 @@ class ImpactIndex:
         return (self._vectors[leaders] * queries).sum(axis=2).min(axis=0)
 
 
-def _search_cell(cell: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    cell = cell.sort_by("vec_id")
-    ids, vectors, asks = cell["vec_id"].to_numpy(), as_matrix(cell["vector"]), cell["is_query"].to_numpy()
-    lengths = np.linalg.norm(vectors, axis=1)
-    if lengths[asks].max(initial=0) * lengths[~asks].max(initial=0) >= 2.0**63:
-        raise OverflowError("The scores may not fit in 64 bits; quantise with a smaller scale.")
-    index = ImpactIndex(ids[~asks], vectors[~asks])
-    asking = np.flatnonzero(asks)
-    batches = np.split(asking, range(QUERIES_AT_ONCE, len(asking), QUERIES_AT_ONCE))
-    matches = [match for batch in batches for match in index.search(ids[batch], vectors[batch], k, skip_own)]
-    return pa.table(list(np.array(matches, np.int64).reshape(-1, 3).T), MATCH_COLUMNS)
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
+
+
+def _search_block(shards: ShardedVectors, block: pa.Table, k: int, skip_own: bool) -> DataFrame:
+    ids, vectors = _ids_and_vectors(block.sort_by("vec_id"))
 
+    def search(shard: Shard, leaders: Leaders) -> None:
+        index, queries = ImpactIndex(shard), with_width(vectors, shard["vectors"].shape[1])
+        require_64_bits(math.prod(np.linalg.norm(side, axis=1).max() for side in (queries, shard["vectors"])), "scores")
+        for start in range(0, len(ids), QUERIES_AT_ONCE):
+            batch = slice(start, start + QUERIES_AT_ONCE)
+            matches = list(index.search(ids[batch], queries[batch], k, skip_own, leaders.floors[batch]))
+            query_ids, vec_ids, scores = np.array(matches, np.int64).reshape(-1, 3).T
+            leaders.offer(np.searchsorted(ids, query_ids), vec_ids, scores)
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    whole = vectors.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
-    return materialize(whole.groupBy("vec_id").agg(F.max(F.col("vector").cast("array<bigint>")).alias("vector")))
+    query_id = constant(ids.tolist(), "array<bigint>")[F.col("question").cast("int")]
+    return shards.best(search, len(ids), k).withColumn("query_id", query_id).drop("question")
 
 
 def top_k_search(
@@ -118,41 +139,29 @@ def top_k_search(
     queries: DataFrame,
     k: int,
     skip_own: bool = True,
-    shard_rows: int = 8192,
-    block_rows: int = 8192,
+    shard_rows: int = SHARD_ROWS,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer; ties go to the smaller ``vec_id``.
 
     A row takes no part if its id, its vector or a component is null. Shorter vectors, the empty one included,
     end in zeros. Of rows that share an id, the one with the greatest vector counts. If either table is empty,
-    so is the result.
+    so is the result. Indexing a shard takes about 100 bytes per component, so very long vectors need small shards.
 
     Args:
         vectors: The candidates, with an integer ``vec_id`` and an integer array ``vector``; see ``quantize``.
         queries: A table with the same two columns.
         k: How many matches to return per query.
         skip_own: Whether the candidate with the query's id is passed over.
-        shard_rows: About how many candidates a task holds.
-        block_rows: About how many queries a task holds.
+        shard_rows: About how many candidates a task holds at a time.
+        block_components: The most components of queries that are broadcast at a time.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-    indexed = dealt(vectors, "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
-    asking = dealt(queries, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
-    # A cell is few bytes but much work, so adaptive execution must not merge the tasks.
-    tasks = task_count(vectors.sparkSession, 2 * shards * blocks, 1)
-    cells = indexed.unionByName(asking).repartition(tasks, "shard", "block").groupBy("shard", "block")
-    schema = ", ".join(f"{name} bigint" for name in MATCH_COLUMNS)
-    matches = cells.applyInArrow(lambda cell: _search_cell(cell, k, skip_own), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    shards = ShardedVectors(one_row_per_id(vectors), lambda rows: index_shard(*_ids_and_vectors(rows)), shard_rows)
+    blocks = query_blocks(one_row_per_id(queries), block_components)
+    found = [_search_block(shards, block, k, skip_own) for block in blocks]
+    return reduce(DataFrame.unionByName, found, empty_table(vectors.sparkSession, RESULT_COLUMNS))

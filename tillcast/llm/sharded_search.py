@@ -11,11 +11,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import empty_table
+from tillcast.llm.texts import limit_batch_bytes
 from tillcast.llm.vectors import is_whole
 from tillcast.operators.frames import with_global_rank
 from tillcast.runtime import materialize, task_count
@@ -113,6 +114,7 @@ class ShardedVectors:
 
     def __init__(self, vectors: DataFrame, prepare: Callable[[pa.Table], Shard], shard_rows: int = SHARD_ROWS):
         self._spark = vectors.sparkSession
+        limit_batch_bytes(self._spark)
         # A shard is few bytes but much work, so the number of tasks is not left to adaptive execution.
         self._tasks = task_count(self._spark, vectors.count(), shard_rows)
         dealt = vectors.repartition(self._tasks, "vec_id")
@@ -127,7 +129,8 @@ class ShardedVectors:
         context = self._spark.sparkContext
         rank = F.row_number().over(Window.partitionBy("question").orderBy(F.desc("score"), "vec_id"))
         best, to_beat = empty_table(self._spark, MATCH_COLUMNS), np.full((2, questions), NO_SCORE)
-        shared_search, first, end = context.broadcast(search), 0, WAVE_GROWTH
+        # A plain broadcast would carry only the name of the search's code, which executors may not have.
+        shared_search, first, end = context.broadcast(cloudpickle.dumps(search)), 0, WAVE_GROWTH
         while True:
             shared_to_beat = context.broadcast(to_beat)
             found = self._wave(first, end, shared_search, shared_to_beat, k)
@@ -142,11 +145,9 @@ class ShardedVectors:
 
     def _wave(self, first: int, end: int, search: Broadcast, to_beat: Broadcast, k: int) -> DataFrame:
         def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            leaders = None
+            search_shard, leaders = cloudpickle.loads(search.value), Leaders(*to_beat.value, k)
             for shard in (shard for batch in batches for shard in batch["shard"]):
-                leaders = leaders or Leaders(*to_beat.value, k)
-                search.value(dict(np.load(io.BytesIO(shard.as_py()))), leaders)
-            if leaders:
-                yield leaders.matches()
+                search_shard(dict(np.load(io.BytesIO(shard.as_py()))), leaders)
+            yield leaders.matches()
 
         return self._shards.where(F.col("task").between(first, end - 1)).mapInArrow(search_task, MATCH_COLUMNS)

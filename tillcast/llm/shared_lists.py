@@ -14,7 +14,7 @@ import numpy as np
 
 from tillcast.llm.limbs import exact_products, split_limbs
 from tillcast.llm.sharded_search import Leaders, Shard
-from tillcast.llm.vectors import require_64_bits
+from tillcast.llm.vectors import require_64_bits, with_width
 
 SPLIT_STEPS = 3
 FIRST_STRIDE, LONGEST_STRIDE = 64, 4096
@@ -90,8 +90,7 @@ class AnchorSearch:
 
     def __call__(self, shard: Shard, leaders: Leaders) -> int:
         """Offer ``leaders`` every candidate of a shard that belongs among them. Returns how many pairs were scored."""
-        width = self.anchors["vectors"].shape[1]
-        vectors = np.pad(shard["vectors"], [(0, 0), (0, width)])[:, :width]
+        vectors = with_width(shard["vectors"], self.anchors["vectors"].shape[1])
         directions, lengths, limbs = _directions(vectors), np.linalg.norm(vectors, axis=1), split_limbs(vectors)
         scored = 0
         for cone in self.cones:

@@ -28,6 +28,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray
     return matrix
 
 
+def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
+    """Rows cut or filled up with zeros, which leaves their inner products with rows of that width as they are."""
+    return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
+
+
 def require_64_bits(largest: float, what: str) -> None:
     """Refuse to go on if results may be as large as ``largest`` and that is beyond a 64-bit integer."""
     if largest * (1 + 1e-9) >= 2.0**63:
