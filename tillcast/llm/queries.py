@@ -19,6 +19,7 @@ from tillcast.llm.texts import text_bytes
 from tillcast.llm.tokens import tokenize_pieces
 from tillcast.llm.vector_codes import encode_vectors, fit_codebooks, with_label_error
 from tillcast.llm.vectors import quantize
+from tillcast.llm.winnowing import compare_texts
 from tillcast.runtime import work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -141,6 +142,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out_of_language().alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def revision_report(texts: DataFrame) -> DataFrame:
+    """The fingerprints of each ``text`` and its ``edited_text``, and its likeness to that and to ``next_text``."""
+    compared = compare_texts(texts, {"edited": "edited_text", "next": "next_text"}, encoded=("text", "edited_text"))
+    return compared.select(
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2(text_bytes("edited_text"), 256).alias("edited_sha256"),
+        *[F.col(name)["encoded"].alias(name) for name in ("fingerprint", "edited_fingerprint")],
+        "near_edited",
+        "near_next",
+    )
+
+
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of four-word shingles, and its group of documents linked by sharing 85% of them."""
     return jaccard_groups(read_table(spark, data_dir, "documents"), CLOSE_COPIES)

@@ -5,7 +5,8 @@ rightmost if several tie. The choice depends only on the window's own text. Two
 ``gram + window - 1`` characters are therefore sure to share a kept hash, and its positions show where.
 """
 
-from collections.abc import Mapping
+import base64
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +51,18 @@ def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return (~chosen & (BLOCK - 1)).astype(np.int32)
 
 
+def encode_fingerprint(hashes: np.ndarray, positions: np.ndarray) -> str:
+    """A whole fingerprint as Base64. Each kept hash takes six bytes, and its distance from the one before two."""
+    steps = np.diff(positions, prepend=0).astype(np.uint64)
+    return base64.b64encode(((hashes.view(np.uint64) << PLACE_BITS) | steps).astype(">u8")).decode()
+
+
+def decode_fingerprint(encoded: str) -> dict[str, np.ndarray]:
+    """Undo ``encode_fingerprint``."""
+    entries = np.frombuffer(base64.b64decode(encoded), ">u8")
+    return {"hashes": (entries >> PLACE_BITS).astype(np.int64), "positions": (entries % BLOCK).cumsum(dtype=np.int32)}
+
+
 @dataclass(frozen=True)
 class Winnowing:
     """How densely texts are fingerprinted.
@@ -85,12 +98,20 @@ class Winnowing:
             last = places[-1] + start
         return {"hashes": np.concatenate(hashes).view(np.int64), "positions": np.concatenate(positions)}
 
-    def fingerprint(self, text: Column | str) -> Column:
+    def fingerprint(self, text: Column | str, encoded: bool = False) -> Column:
         """A struct of a whole text's kept ``hashes`` and their ``positions``, in code points from 0.
 
         A text shorter than a window keeps its smallest hash, and one shorter than a gram the hash of all of it.
-        Null and empty texts keep none. Equal texts have equal fingerprints.
+        Null and empty texts keep none. Equal texts have equal fingerprints. A very long text needs about ten bytes
+        of memory per character. With ``encoded``, a field of that name holds the fingerprint as one string.
         """
+
+        def with_string(whole: str) -> dict:
+            found = self.of_text(whole)
+            return found | {"encoded": encode_fingerprint(**found)}
+
+        if encoded:
+            return per_text(with_string, pa.struct([*FINGERPRINT_TYPE, ("encoded", pa.string())]), text)
         return per_text(self.of_text, FINGERPRINT_TYPE, text)
 
 
@@ -116,12 +137,16 @@ def shared_positions(left: Column, right: Column) -> Column:
     return F.transform(F.array_intersect(left["hashes"], right["hashes"]), locate)
 
 
-def compare_texts(documents: DataFrame, others: Mapping[str, str], winnowing: Winnowing = Winnowing()) -> DataFrame:
+def compare_texts(
+    documents: DataFrame, others: Mapping[str, str], winnowing: Winnowing = Winnowing(), encoded: Collection[str] = ()
+) -> DataFrame:
     """Set each row's ``text`` beside other texts of that row, such as a later revision or a suspected source.
 
     Adds ``fingerprint`` and, for each name and text column in ``others``, ``<name>_fingerprint`` and its
-    ``resemblance`` to the first, ``near_<name>``. Every row is kept, and nothing is shuffled.
+    ``resemblance`` to the first, ``near_<name>``. The fingerprints of the text columns in ``encoded`` also come as
+    strings. Every row is kept, and nothing is shuffled.
     """
-    prints = {f"{name}_fingerprint": winnowing.fingerprint(text) for name, text in others.items()}
+    texts = {"fingerprint": "text"} | {f"{name}_fingerprint": text for name, text in others.items()}
+    prints = {name: winnowing.fingerprint(text, text in encoded) for name, text in texts.items()}
     likeness = {f"near_{name}": resemblance(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in others}
-    return documents.withColumns({"fingerprint": winnowing.fingerprint("text")} | prints).withColumns(likeness)
+    return documents.withColumns(prints).withColumns(likeness)
