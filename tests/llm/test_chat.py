@@ -1,6 +1,7 @@
 """Chat formatting. All conversations are made up for the test."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 from tests.plans import shuffles
-from tillcast.llm.chat import ChatTemplate, format_chats
+from tillcast.llm.chat import ChatTemplate, audit_chats, format_chats
 
 TURN_COLUMNS = "conv_id bigint, turn bigint, role string, text string"
 BRACKETS = ChatTemplate("[INST]", "[/INST]", "$more", "</s>", reserved=(), trained_roles=("assistant", "tool"))
@@ -17,9 +18,8 @@ BRACKETS = ChatTemplate("[INST]", "[/INST]", "$more", "</s>", reserved=(), train
 def read_back(chats, template: ChatTemplate) -> dict:
     """Per conversation, its turns and its trained texts."""
     formatted = F.col("formatted")
-    parsed = chats.select(
-        "segment", "conv_id", template.parse(formatted), template.trained_texts(formatted, F.col("loss_spans"))
-    )
+    read = template.parse(formatted, F.col("open_role")), template.trained_texts(formatted, F.col("loss_spans"))
+    parsed = chats.select("segment", "conv_id", *read)
     found = {}
     for _, conv_id, turns, trained in sorted(parsed.collect(), key=lambda row: row.segment):
         earlier_turns, earlier_trained = found.get(conv_id, ([], []))
@@ -34,7 +34,7 @@ def test_adjacent_turns_of_a_role_share_one_heading(spark):
     assert len(shuffles(chats)) == 1
     user, assistant = r"<|start|>user<|message|>Hello<|next|>a<b [x] \n<|end|>", "<|start|>assistant<|message|>"
     start = len(user + assistant)
-    assert_rows(chats, [(1, 0, 1, rf"{user}{assistant}😀 <\/s><|next|><|end|>", [(start, 7), (start + 15, 0)])])
+    assert_rows(chats, [(1, 0, 1, rf"{user}{assistant}😀 <\/s><|next|><|end|>", [(start, 7), (start + 15, 0)], None)])
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS], ids=["default", "brackets"])
@@ -75,3 +75,19 @@ def test_an_overlong_conversation_is_cut_into_bounded_segments(spark):
     assert_rows(sizes, [(segment, 7, 16 if segment < 6 else 4) for segment in range(7)])
     found = read_back(chats, ChatTemplate())
     assert len(found) == 201 and found[0][1] == [row[3] for row in endless]
+
+
+def test_the_joined_segments_and_their_digests_do_not_depend_on_the_limit(spark):
+    draw = random.Random(3)
+    roles = {0: ["assistant"] * 48, None: draw.choices(["user", "<|end|>", "assistant"], [1, 1, 3], k=300), 2: ["user"]}
+    rows = [(conv_id, turn, role, f"</s> {turn}") for conv_id in roles for turn, role in enumerate(roles[conv_id])]
+    table = spark.createDataFrame(rows, TURN_COLUMNS)
+    cut, uncut = format_chats(table, max_turns=16), format_chats(table, max_turns=1_000_000)
+    segments, expected = sorted(cut.collect(), key=lambda row: row.segment), []
+    for conv_id, formatted in uncut.select("conv_id", "formatted").collect():
+        assert "".join(row.formatted for row in segments if row.conv_id == conv_id) == formatted
+        lines = "".join(f"{role}\n{text}\n" for own, _, role, text in rows if own == conv_id)
+        trained = "".join(text for own, _, role, text in rows if own == conv_id and role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, trained)]
+        expected.append((conv_id, len(roles[conv_id]), digests[0], len(trained), digests[1], len(formatted)))
+    assert_rows(audit_chats(cut), expected)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.frames import evaluate_once, lookup, with_group_position
 from tillcast.runtime import materialize
 
+_NEIGHBOURS = {"role_before": 1, "role_after": -1}
 _BLOCKS = "array<struct<role string, texts array<string>>>"
 _CURSOR = "struct<at bigint, spans array<struct<start bigint, length bigint>>>"
 
@@ -73,8 +74,18 @@ class ChatTemplate:
         """Undo ``escape``."""
         return F.regexp_replace(text, self._opening(r"\\++") + r"\\", "$1")
 
-    def parse(self, formatted: Column) -> Column:
-        """The turns of a formatted text as they were before merging: an array of ``role`` and ``text``."""
+    def heading(self, role: Column) -> Column:
+        """What comes before the first text of a role."""
+        return F.concat(F.lit(self.turn_start), self.escape(role), F.lit(self.role_end))
+
+    def parse(self, formatted: Column, open_role: Column | None = None) -> Column:
+        """The turns of a formatted text as they were before merging: an array of ``role`` and ``text``.
+
+        A segment that goes on under a heading of the one before needs its ``open_role`` to be read alone.
+        """
+        if open_role is not None:
+            reopened = F.concat(self.heading(open_role), F.substr(formatted, F.lit(len(self.joiner) + 1)))
+            formatted = F.coalesce(reopened, formatted)
 
         def split(text: Column, control: str) -> Column:
             return F.split(text, _literally(control), -1)
@@ -93,14 +104,24 @@ class ChatTemplate:
 
 
 def _in_segments(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``segment`` and ``segments``. Only the turns of overlong conversations have to be numbered for it."""
-    whole = {"segments": F.lit(1).cast("long"), "segment": F.lit(0).cast("long")}
+    """Add ``segment`` and ``segments``. Only the turns of overlong conversations have to be numbered for it.
+
+    The turns on both sides of a cut also send the other side a row with just ``role_before`` or ``role_after``.
+    """
+    no_role = F.lit(None).cast("string")
+    whole = {"segments": F.lit(1).cast("long"), "segment": F.lit(0).cast("long")} | dict.fromkeys(_NEIGHBOURS, no_role)
     counts = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / max_turns).alias("segments"))
     overlong = materialize(counts.where(F.col("segments") > 1))
     if overlong.count() == 0:
         return turns.withColumns(whole)
     numbered = with_group_position(lookup(turns, overlong, ["conv_id"], "inner"), ["conv_id"], [F.col("said")], "at")
-    cut = numbered.withColumn("segment", F.floor(F.col("at") / max_turns)).drop("at")
+    at = F.col("at")
+    cut = numbered.withColumn("segment", F.floor(at / max_turns)).drop("at")
+    for name, step in _NEIGHBOURS.items():
+        segment = F.floor((at + step) / max_turns)
+        beside_cut = numbered.where((segment != F.floor(at / max_turns)) & segment.between(0, F.col("segments") - 1))
+        notes = beside_cut.select("conv_id", "segments", segment.alias("segment"), F.col("said.role").alias(name))
+        cut = cut.unionByName(notes, allowMissingColumns=True)
     return lookup(turns, overlong, ["conv_id"], "left_anti").withColumns(whole).unionByName(cut)
 
 
@@ -120,14 +141,17 @@ def _merge_roles(turns: Column, template: ChatTemplate) -> Column:
 def _marked_texts(blocks: Column, template: ChatTemplate) -> Column:
     """Each ``text`` with what the template puts ``before`` and ``after`` it, and whether it is ``trained``."""
 
-    def mark(block: Column) -> Column:
-        heading = F.concat(F.lit(template.turn_start), template.escape(block["role"]), F.lit(template.role_end))
+    def mark(block: Column, place: Column) -> Column:
+        is_open = (place == 0) & (block["role"] == F.col("role_before"))
+        stays_open = (place == F.size(blocks) - 1) & (block["role"] == F.col("role_after"))
+        heading = F.when(is_open, template.joiner).otherwise(template.heading(block["role"]))
+        ending = F.when(stays_open, "").otherwise(template.turn_end)
         return F.transform(
             block["texts"],
             lambda text, index: F.struct(
                 F.when(index == 0, heading).otherwise(template.joiner).alias("before"),
                 text.alias("text"),
-                F.when(index == F.size(block["texts"]) - 1, template.turn_end).otherwise("").alias("after"),
+                F.when(index == F.size(block["texts"]) - 1, ending).otherwise("").alias("after"),
                 block["role"].isin(*template.trained_roles).alias("trained"),
             ),
         )
@@ -151,16 +175,58 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_
     Turns are ordered by number, unnumbered ones last, and ties by role and text. Every row is kept, repeats too.
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation. An empty table gives
     no rows. So that no task gathers an unbounded group, a conversation of more than ``max_turns`` comes as several
-    segments, each well-formed, which joined in order read back as the whole.
+    segments, which joined in order are exactly the text that it would have uncut. A task holds a few copies of a
+    segment's texts, so very long turns call for a lower ``max_turns``.
 
     Returns:
         ``conv_id``, ``segment`` from 0, the conversation's number of ``segments``, the ``formatted`` text, and
-        ``loss_spans``: the ``start`` and ``length`` in it of each trained text, in code points from 0.
+        ``loss_spans``: the ``start`` and ``length`` in it of each trained text, in code points from 0. If a segment
+        goes on under the last heading of the one before, ``open_role`` names that role.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     said = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("said"))
     key = ["conv_id", "segment", "segments"]
-    chats = _in_segments(said, max_turns).groupBy(key).agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    chats = evaluate_once(chats, marked=_marked_texts(_merge_roles(F.col("turns"), template), template))
+    gathered = F.sort_array(F.collect_list("said")).alias("turns"), *[F.max(name).alias(name) for name in _NEIGHBOURS]
+    chats = _in_segments(said, max_turns).groupBy(key).agg(*gathered)
+    chats = evaluate_once(chats, blocks=_merge_roles(F.col("turns"), template))
+    chats = evaluate_once(chats, marked=_marked_texts(F.col("blocks"), template))
     formatted = F.array_join(F.transform("marked", lambda part: F.concat(part.before, part.text, part.after)), "")
-    return chats.select(*key, formatted.alias("formatted"), _loss_spans(F.col("marked")).alias("loss_spans"))
+    open_role = F.when(F.col("blocks")[0]["role"] == F.col("role_before"), F.col("role_before")).alias("open_role")
+    return chats.select(*key, formatted.alias("formatted"), _loss_spans(F.col("marked")).alias("loss_spans"), open_role)
+
+
+def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read the result of ``format_chats`` back into digests, by which it can be checked against its source rows.
+
+    SHA-256 cannot be made from parts, so here, unlike in formatting, one task holds all of an overlong conversation.
+
+    Returns:
+        Per conversation: ``n_turns``, the ``turns_sha256`` of each role and text followed by a line break, the
+        ``loss_chars`` and ``loss_sha256`` of the trained texts, and ``formatted_chars``.
+    """
+    parsed = chats.withColumn("turns", template.parse(F.col("formatted"), F.col("open_role")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    segments = parsed.select(
+        "conv_id",
+        "segment",
+        "segments",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(template.trained_texts(F.col("formatted"), F.col("loss_spans")), "").alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "").alias(name)
+
+    overlong = segments.where("segments > 1").groupBy("conv_id")
+    joined = overlong.agg(F.sum("n_turns"), in_order("lines"), in_order("trained"), F.sum("formatted_chars"))
+    whole = segments.where("segments = 1").drop("segment", "segments").union(joined)
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
