@@ -1,12 +1,23 @@
 """The quality classifier. The junk is made up by spoiling invented prose."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns
 from tests.plans import shuffles
-from tillcast.llm.quality import PositiveUnlabelled, drop_low_quality, estimate_prior, score_quality
+from tillcast.llm.quality import (
+    FEATURES,
+    PositiveUnlabelled,
+    drop_low_quality,
+    estimate_prior,
+    measure_text,
+    score_quality,
+    triple_rarities,
+)
 
 
 def spoiled(text: str, way: int) -> str:
@@ -31,10 +42,33 @@ def test_junk_is_found_among_unlabelled_documents_without_an_example_of_it(docum
     scores = dict(rows)
     assert len(rows) == documents.count() and all(0 <= score <= 1 for _, score in rows)
     assert [n for n in range(300, 601) if scores[n] < 0.3] == list(range(300, 601, 4))
-    assert scores[9001] == scores[9002] and scores[9006] == scores[9007] > 0.5 < scores[9005]
+    assert scores[9001] == scores[9002] == scores[9003] == 0 and scores[9006] == scores[9007] > 0.5 < scores[9005]
     assert_rows(score_quality(documents.repartition(5), trusted, ["doc_id"], max_sample=400), rows)
 
 
+def test_gibberish_and_keyword_spam_are_learned_from_all_portions(spark, trusted, monkeypatch):
+    monkeypatch.setattr("tillcast.llm.quality.PORTION_ROWS", 300)
+    draw, keywords = random.Random(0), prose(40, 0).lower().replace(".", "").split()
+    gibberish = [" ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=5)) for _ in range(300)) for _ in range(40)]
+    spam = [" ".join(draw.choices(keywords, k=300)) for _ in range(40)]
+    documents = corpus(spark, enumerate([*(prose(50 + n % 300, n) for n in range(800)), *gibberish, *spam]))
+    rejected = {doc_id for doc_id, score in score_quality(documents, trusted, ["doc_id"]).collect() if score < 0.3}
+    assert rejected >= set(range(800, 880)) and len(rejected) <= 80 + 0.005 * 800
+
+
+def test_the_word_features_equal_plain_counts(spark):
+    texts = [prose(30 + n, n) for n in range(5)] + ["Xq xq Xq"]
+    triples = [[f" {text.lower()} "[start : start + 3] for start in range(len(text))] for text in texts]
+    holders = Counter(triple for own in triples for triple in set(own))
+    rarities = triple_rarities(corpus(spark, [*enumerate(texts), (9, None)]))
+    for text, own in zip(texts, triples):
+        found, words = dict(zip(FEATURES, measure_text(text, rarities), strict=True)), text.split()
+        rarity = sum(np.log(max(holders.values()) / holders[triple]) for triple in own) / (len(text) + 60)
+        recurring = sum(word in words[max(place - 30, 0) : place] for place, word in enumerate(words))
+        assert found["rarity_of_character_triples"] == pytest.approx(rarity, rel=1e-5)
+        assert found["words_used_shortly_before"] ** 2 == pytest.approx(recurring / (len(words) + 10))
+
+
 def test_the_filter_leaves_its_rows_unchanged(documents, trusted):
     kept = drop_low_quality(documents, trusted, 0.3).where("doc_id between 0 and 600")
     assert_rows(kept, documents.where("doc_id between 0 and 600 and doc_id % 4 > 0"))
@@ -44,23 +78,24 @@ def test_the_filter_judges_rows_that_share_an_id_by_their_own_text_and_moves_non
     good = [(n, prose(80, 7)) for n in (4, None)]
     plain = documents.select("doc_id", "text", "lang", "source")
     kept = drop_low_quality(plain.union(corpus(spark, [*good, (None, spoiled(prose(60, 8), 0))])), trusted, 0.3)
-    expected = good + [row[:2] for row in ODD_ROWS if row[0] is None]
+    expected = good + [row[:2] for row in ODD_ROWS if row[0] is None and row[1]]
     assert not any("text#" in shuffle for shuffle in shuffles(kept))
     assert_rows(kept.where("doc_id = 4 or doc_id is null").select("doc_id", "text"), expected)
 
 
 def test_without_anything_to_learn_from_no_document_is_judged(spark, documents, trusted):
-    assert {row.score for row in score_quality(documents, trusted.limit(0)).collect()} == {0.5}
+    rows = score_quality(documents, trusted.limit(0)).collect()
+    assert {(bool((row.text or "").split()), row.score) for row in rows} == {(True, 0.5), (False, 0.0)}
     assert score_quality(corpus(spark, []), trusted).collect() == []
     assert drop_low_quality(corpus(spark, []), trusted, 0.3).collect() == []
 
 
 @pytest.mark.parametrize("prior", [0.2, 0.5, 0.9])
 def test_the_prior_and_the_boundary_of_two_overlapping_classes_are_recovered(prior):
-    random = np.random.default_rng(0)
-    good = random.random(8000) < prior
-    unlabelled = random.normal(size=(8000, 2)) + 3 * ~good[:, None]
-    known = random.normal(size=(3000, 2))
+    draw = np.random.default_rng(0)
+    good = draw.random(8000) < prior
+    unlabelled = draw.normal(size=(8000, 2)) + 3 * ~good[:, None]
+    known = draw.normal(size=(3000, 2))
     learner = PositiveUnlabelled(known, unlabelled)
     ranker = learner.ranker()
     scores = [1 / (1 + np.exp(-rows @ ranker.weights - ranker.intercept)) for rows in (known, unlabelled)]

@@ -4,11 +4,15 @@ The unlabelled corpus is a mix of good text and junk. If the share of good text
 estimated as the loss on the corpus less that share of the loss on trusted text. Training minimises this unbiased
 risk while keeping the estimate from going below zero (Kiryo et al., 2017). The share itself is estimated from
 how much of the corpus looks as good as the trusted documents do (Garg et al., 2021).
+
+The unlabelled term covers the whole corpus. It is dealt at random into portions, each task descends the risk of its
+portion against the trusted sample, and Spark averages their weights (Zinkevich et al., 2010).
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import constant
-from tillcast.llm.texts import CAPITAL, DIGIT, KIND_OF_CODE_POINT, KINDS, SPACE, SYMBOL, code_points, per_text
+from tillcast.functions.numbers import repeatable_sum
+from tillcast.llm.texts import (
+    CAPITAL,
+    DIGIT,
+    KIND_OF_CODE_POINT,
+    KINDS,
+    SPACE,
+    SYMBOL,
+    code_points,
+    limit_batch_bytes,
+    per_text,
+    text_bytes,
+)
 from tillcast.operators.frames import bounded_sample, evaluate_once, salted_join, sift, unused_name
 from tillcast.runtime import materialize
 
@@ -29,13 +45,18 @@ FEATURES = (
     "words_starting_with_symbols",
     "words_equal_to_the_previous",
     "repeated_word_triples",
+    "words_used_shortly_before",
     "repeated_lines",
     "mean_word_length",
+    "rarity_of_character_triples",
 )
 # Shares are taken as if each text had this much more plain prose, so that a few words never look extreme.
 EXTRA_CHARACTERS, EXTRA_WORDS, EXTRA_LINES = 60, 10, 4
+NEARBY_WORDS = 30
+TRIPLE_BITS = 18
 
 MAX_SAMPLE = 20_000
+PORTION_ROWS = 20_000
 DESCENT_STEPS = 400
 LEARNING_RATE = 1.0
 WEIGHT_DECAY = 1e-4
@@ -43,26 +64,56 @@ SCORE_BINS = 1000
 PRIOR_RISK = 0.1
 
 
-def measure_text(text: str) -> list[float]:
-    """The ``FEATURES`` of a whole text: the square roots of the shares, and the logarithm of the word length."""
+def _character_triples(text: str) -> np.ndarray:
+    """The bucket of every run of three characters, whatever their case."""
+    points = code_points(f" {text.lower()} ")
+    sums = points[:-2] * 0x9E3779B1 + points[1:-1] * 0x85EBCA77 + points[2:]
+    return ((sums ^ (sums >> 15)) * 0xC2B2AE3D) >> (32 - TRIPLE_BITS)
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(2**TRIPLE_BITS, np.int64)
+    for data in (data for batch in batches for data in batch.column(0).to_pylist()):
+        counts[_character_triples(data.decode(errors="replace"))] += 1
+    yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["bucket", "texts"])
+
+
+def triple_rarities(documents: DataFrame) -> np.ndarray:
+    """For each hashed character triple, the logarithm of how much fewer texts hold it than the commonest."""
+    limit_batch_bytes(documents.sparkSession)
+    counted = documents.select(text_bytes("text")).mapInArrow(_count_triples, "bucket bigint, texts bigint")
+    buckets, texts = counted.groupBy("bucket").sum("texts").toArrow()
+    counts = np.ones(2**TRIPLE_BITS, np.float32)
+    counts[buckets.to_numpy()] = texts.to_numpy()
+    return np.log(counts.max() / counts)
+
+
+def measure_text(text: str, rarities: np.ndarray) -> list[float] | None:
+    """The ``FEATURES`` of a whole text, the shares as their square roots; none if it has no word."""
+    words = np.fromiter(map(hash, text.split()), np.int64)
+    if not len(words):
+        return None
     kinds = KIND_OF_CODE_POINT[code_points(f" {text} ")]
     characters = np.bincount(kinds, minlength=len(KINDS))
     symbol, space = kinds == SYMBOL, kinds == SPACE
-    words = np.fromiter(map(hash, text.split()), np.int64)
     triples = np.sort(words[:-2] * 31 + words[1:-1] * 1009 + words[2:])
+    places = np.argsort(words, kind="stable")
+    recurring = (np.diff(words[places]) == 0) & (np.diff(places) <= NEARBY_WORDS)
     lines = list(filter(None, map(str.strip, text.splitlines())))
     odd_words = symbol[:-1] & space[1:], space[:-1] & symbol[1:], words[1:] == words[:-1], triples[1:] == triples[:-1]
+    length = len(text) + EXTRA_CHARACTERS
     shares = [
-        *(characters[[CAPITAL, DIGIT, SYMBOL]] / (len(text) + EXTRA_CHARACTERS)),
-        *(np.count_nonzero(odd) / (len(words) + EXTRA_WORDS) for odd in odd_words),
+        *(characters[[CAPITAL, DIGIT, SYMBOL]] / length),
+        *(np.count_nonzero(odd) / (len(words) + EXTRA_WORDS) for odd in (*odd_words, recurring)),
         (len(lines) - len(set(lines))) / (len(lines) + EXTRA_LINES),
     ]
-    return [*np.sqrt(shares), math.log((len(text) + EXTRA_CHARACTERS) / (len(words) + EXTRA_WORDS))]
+    rarity = float(rarities[_character_triples(text)].sum()) / length
+    return [*np.sqrt(shares), math.log(length / (len(words) + EXTRA_WORDS)), rarity]
 
 
-def text_features(text: Column | str) -> Column:
-    """The ``FEATURES`` of each text as an array. A null text is an empty one."""
-    return per_text(measure_text, pa.list_(pa.float32()), text)
+def text_features(text: Column | str, rarities: np.ndarray) -> Column:
+    """The ``FEATURES`` of each text as an array, given the corpus's ``triple_rarities``; null without a word."""
+    return per_text(partial(measure_text, rarities=rarities), pa.list_(pa.float32()), text)
 
 
 @dataclass(frozen=True)
@@ -74,10 +125,10 @@ class QualityModel:
     prior: float = 0.5
 
     def score(self, features: Column) -> Column:
-        """From 0 to 1, higher for good text."""
+        """From 0 to 1, higher for good text; 0 for a text that has no features."""
         terms = F.zip_with(features, constant(self.weights, "array<double>"), lambda value, weight: value * weight)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        return 1 / (1 + F.exp(-margin))
+        return F.coalesce(1 / (1 + F.exp(-margin)), F.lit(0.0))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -85,7 +136,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class PositiveUnlabelled:
-    """Fits models to samples of the features of trusted and of unlabelled documents."""
+    """Fits models to the features of trusted documents and of a portion of the unlabelled ones."""
 
     def __init__(self, trusted: np.ndarray, unlabelled: np.ndarray):
         self._centre = trusted.mean(axis=0)
@@ -137,9 +188,23 @@ def estimate_prior(trusted_counts: np.ndarray, unlabelled_counts: np.ndarray) ->
     return float(min(unlabelled[best] / trusted[best], 1.0))
 
 
-def _sampled_features(measured: DataFrame, max_rows: int) -> np.ndarray:
-    features = bounded_sample(measured, max_rows, "doc_id").toArrow()["features"]
-    return pc.list_flatten(features).to_numpy().astype(np.float64).reshape(-1, len(FEATURES))
+def _feature_matrix(measured: pa.Table) -> np.ndarray:
+    """The features as rows in sorted order, so that sums over them are repeatable."""
+    rows = pc.list_flatten(measured["features"]).to_numpy().astype(np.float64).reshape(-1, len(FEATURES))
+    return rows[np.lexsort(rows.T)]
+
+
+def _averaged(
+    portions: DataFrame, trusted: np.ndarray, fit: Callable[[PositiveUnlabelled], QualityModel]
+) -> QualityModel:
+    def fit_portion(rows: pa.Table) -> pa.Table:
+        model = fit(PositiveUnlabelled(trusted, _feature_matrix(rows)))
+        return pa.table({"place": range(len(FEATURES) + 1), "weight": [model.intercept, *model.weights]})
+
+    fitted = portions.groupBy("portion").applyInArrow(fit_portion, "place bigint, weight double")
+    means = fitted.groupBy("place").agg(repeatable_sum(F.col("weight")) / F.count("*"))
+    intercept, *weights = (mean for _, mean in sorted(means.collect()))
+    return QualityModel(tuple(weights), intercept)
 
 
 def _score_histogram(measured: DataFrame, model: QualityModel) -> np.ndarray:
@@ -152,15 +217,19 @@ def _score_histogram(measured: DataFrame, model: QualityModel) -> np.ndarray:
 def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_sample: int = MAX_SAMPLE) -> QualityModel:
     """Learn from two stored tables of ``doc_id`` and ``features``.
 
-    The weights are fitted on at most ``max_sample`` rows of each; the prior is estimated over all rows. If either
-    table is empty there is nothing to learn, and the model scores every text 0.5.
+    The weights are fitted on all unlabelled rows, repeats counting once, and on at most ``max_sample`` trusted ones.
+    The prior is estimated over all rows of both. Rows without features take no part. If either table has no others
+    there is nothing to learn, and the model gives all features the score 0.5.
     """
-    samples = [_sampled_features(measured, max_sample) for measured in (trusted, unlabelled)]
-    if not all(map(len, samples)):
+    trusted, unlabelled = trusted.dropna(subset="features"), unlabelled.dropna(subset="features")
+    known, rows = _feature_matrix(bounded_sample(trusted, max_sample, "doc_id").toArrow()), unlabelled.count()
+    if not len(known) or not rows:
         return QualityModel()
-    learner = PositiveUnlabelled(*samples)
-    ranker = learner.ranker()
-    return learner.classifier(estimate_prior(_score_histogram(trusted, ranker), _score_histogram(unlabelled, ranker)))
+    portion = F.pmod(F.xxhash64("doc_id", "features"), F.lit(math.ceil(rows / PORTION_ROWS))).alias("portion")
+    portions = materialize(unlabelled.distinct().select(portion, "features"))
+    ranker = _averaged(portions, known, PositiveUnlabelled.ranker)
+    prior = estimate_prior(_score_histogram(trusted, ranker), _score_histogram(unlabelled, ranker))
+    return replace(_averaged(portions, known, partial(PositiveUnlabelled.classifier, prior=prior)), prior=prior)
 
 
 def _learn(unlabelled: DataFrame, trusted_ids: DataFrame, max_sample: int) -> QualityModel:
@@ -173,9 +242,10 @@ def score_quality(
 ) -> DataFrame:
     """Learn from the corpus what sets junk apart from its trusted documents, and add every row's ``score``.
 
-    The score depends on the text alone, so equal texts tie; null and empty texts show no fault and score like
-    plain prose. Every row is kept, whether its id is null or repeated. Without a trusted document all scores
-    are 0.5, and an empty corpus stays empty. Texts are measured once and never shuffled.
+    A row's score depends on its text alone, so equal texts tie; null texts and those without a word score 0. Every
+    row is kept, whether its id is null or repeated. Without a trusted document all other scores are 0.5, and an empty
+    corpus stays empty. Texts are read twice and never shuffled. They are measured whole, however long, at about 30
+    bytes of memory per character.
 
     Args:
         documents: Has ``doc_id`` and ``text``. All of it is the unlabelled set.
@@ -184,7 +254,8 @@ def score_quality(
         max_sample: See ``fit_quality_model``.
     """
     features = unused_name("_features", documents)
-    measured = materialize(documents.select(*columns, text_features("text").alias(features)))
+    measure = text_features("text", triple_rarities(documents))
+    measured = materialize(documents.select(*columns, measure.alias(features)))
     model = _learn(materialize(measured.select("doc_id", F.col(features).alias("features"))), trusted_ids, max_sample)
     return measured.withColumn("score", model.score(F.col(features))).drop(features)
 
@@ -197,10 +268,11 @@ def drop_low_quality(
     Texts are neither stored nor shuffled, so ``documents`` should be a stored table. A row is measured a second
     time only if ``sift`` takes its id for a rejected one; its own text then decides, even if the id is shared.
     """
-    measured = materialize(documents.select("doc_id", text_features("text").alias("features")))
+    measure = text_features("text", triple_rarities(documents))
+    measured = materialize(documents.select("doc_id", measure.alias("features")))
     model = _learn(measured, trusted_ids, max_sample)
     rejected = materialize(measured.where(model.score(F.col("features")) < min_score).select("doc_id"))
     features = unused_name("_features", documents)
-    suspects = evaluate_once(sift(documents, rejected, ["doc_id"]), **{features: text_features("text")})
+    suspects = evaluate_once(sift(documents, rejected, ["doc_id"]), **{features: measure})
     cleared = suspects.where(model.score(F.col(features)) >= min_score).drop(features)
     return sift(documents, rejected, ["doc_id"], "left_anti").union(cleared)
