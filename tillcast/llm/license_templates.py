@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 
 class Family(NamedTuple):
@@ -24,10 +25,11 @@ def _gnu(code: str, title: str, *versions: str) -> Family:
         "as published by the Free Software Foundation"
     )
     numbered = [name for version in versions for name in (f"{title}, version {version}", f"{code}v{version}")]
-    return Family((title, f"GNU {code}", *numbered), (notice, f"SPDX-License-Identifier: {code}-3.0-or-later"))
+    others = f"SPDX-License-Identifier: {code}-3.0-or-later", *(f"{title} Version {version}" for version in versions)
+    return Family((title, f"GNU {code}", *numbered), (notice, *others))
 
 
-# Public licence names, and the opening sentences of the licences' published notices.
+# Public licence names, the titles of the licences' texts, and the opening sentences of their published notices.
 FAMILIES = {
     "MIT": Family(
         ("MIT License", "MIT"),
@@ -61,7 +63,11 @@ FAMILIES = {
     ),
     "MPL": Family(
         ("Mozilla Public License 2.0", "MPL-2.0"),
-        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+        (
+            "Mozilla Public License Version 1.1",
+            "Mozilla Public License Version 2.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ),
     ),
     "GPL": _gnu("GPL", "GNU General Public License", "2", "3"),
     "LGPL": _gnu("LGPL", "GNU Lesser General Public License", "2.1", "3"),
@@ -75,12 +81,13 @@ FAMILIES = {
     "public-domain": Family(
         ("CC0 1.0", "Unlicense"),
         (
+            "CC0 1.0 Universal",
             "This is free and unencumbered software released into the public domain.",
             "This work is dedicated to the public domain.",
             "This work is in the public domain.",
         ),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
         (),
         (
             "All rights reserved.",
@@ -103,6 +110,15 @@ DECLARATIONS = (
     "SPDX-License-Identifier: {}",
 )
 
+# The ways in which a text names a licence without being under it.
+MENTIONS = (
+    "This file is not licensed under the {}.",
+    "It is not released under {}.",
+    "Text is not available under a {}.",
+    "This work is no longer distributed under the terms of the {}.",
+    "These terms are compatible with the {}.",
+)
+
 # Made-up sentences that use the words of a notice but declare none of the families.
 LOOKALIKES = (
     "Licensed under the Example Community License, Version 1.0.",
@@ -130,3 +146,8 @@ def templates() -> list[tuple[str, str]]:
         for family, (names, notices) in FAMILIES.items()
         for wording in (*notices, *(declaration.format(name) for name in names for declaration in DECLARATIONS))
     ]
+
+
+def mentions() -> list[tuple[str, str]]:
+    """Wordings that name a licence, but stand for no family."""
+    return [(UNKNOWN, mention.format(name)) for names, _ in FAMILIES.values() for name in names for mention in MENTIONS]

@@ -2,8 +2,8 @@
 
 A multinomial logistic regression over word n-grams names each paragraph's licence family, or ``unknown``. It
 learns the families from templates that are damaged and set among the corpus's own prose, and ``unknown`` from
-that prose alone. Held-out examples calibrate its probabilities. A prediction counts as confirmed only if the
-paragraph also resembles a template of that family.
+that prose alone and from denials and mere mentions. Held-out examples calibrate its probabilities. A prediction
+counts as confirmed only if the paragraph also resembles a template of that family.
 """
 
 import zlib
@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.hashing import open_unit_hash
 from tillcast.functions.literals import constant, literal_table
+from tillcast.functions.numbers import repeatable_sum
 from tillcast.llm import license_templates
-from tillcast.llm.license_templates import LOOKALIKES, UNKNOWN
+from tillcast.llm.license_templates import LOOKALIKES, PROPRIETARY, UNKNOWN
 from tillcast.operators.frames import bounded_sample, evaluate_once
 from tillcast.runtime import materialize
 
-LINE_BREAK = "\n"
 BLANK_LINE = r"\n\s*\n"
+# A line break in the middle of a sentence is only wrapping. Any other ends a paragraph, as does one before a tag.
+PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\s?\n)|(?=\W{0,9}SPDX-))"
+# A paragraph that declares a licence may go on to offer others, but "or later" is about versions of the same one.
+DECLARATION = r"(?i)(licen[cs]ed|released|available) under|License-Identifier"
+ALTERNATIVE = r"\s(?:or|OR|AND)\s(?!later|any later|\(at your option)"
 
 VARIANTS_PER_TEMPLATE = 6
 DAMAGED_WORD_SHARE = 0.08
@@ -63,10 +68,10 @@ def _positions_in(vocabulary: Sequence[str], ngrams: Column | str) -> Column:
     return F.array_distinct(F.array_compact(found))
 
 
-def _similarity(features: Column, size: Column, template: Column) -> Column:
-    """The share of a template's n-grams that a paragraph of ``size`` n-grams has, or of its own if it has fewer."""
+def _similarity(features: Column, template: Column) -> Column:
+    """The share of a template's n-grams that a paragraph has, or of its own known ones if it has fewer."""
     return F.size(F.array_intersect(features, template)) / F.least(
-        F.size(template), F.greatest(size, F.lit(2 * FRAGMENT_WORDS - 1))
+        F.size(template), F.greatest(F.size(features), F.lit(2 * FRAGMENT_WORDS - 1))
     )
 
 
@@ -153,7 +158,7 @@ def fit_license_model(
     documents: DataFrame,
     templates: Sequence[tuple[str, str]] | None = None,
     max_sample: int = 2000,
-    separator: str = LINE_BREAK,
+    separator: str = PARAGRAPH_BREAK,
     seed: int = 0,
 ) -> LicenseModel:
     """Train the classifier. It also learns from an empty corpus, then without prose.
@@ -165,7 +170,7 @@ def fit_license_model(
         separator: A regular expression for what lies between paragraphs.
         seed: Selects the random draws.
     """
-    templates = license_templates.templates() if templates is None else templates
+    templates = license_templates.templates() + license_templates.mentions() if templates is None else templates
     families = [UNKNOWN, *sorted({family for family, _ in templates} - {UNKNOWN})]
     labelled = [*templates, *((UNKNOWN, text) for text in LOOKALIKES)]
     rows = [{"number": n, "label": families.index(family), "text": text} for n, (family, text) in enumerate(labelled)]
@@ -183,7 +188,7 @@ def fit_license_model(
     prose = _with_ngrams(_background(documents, max_sample, separator, seed), F.col("words"))
     prose = evaluate_once(prose, features=_positions_in(vocabulary, "ngrams"))
     every_template = F.flatten(constant(by_family, "array<array<array<int>>>"))
-    is_notice = F.exists(every_template, lambda other: _similarity(F.col("features"), F.size("ngrams"), other) >= 0.5)
+    is_notice = F.exists(every_template, lambda other: _similarity(F.col("features"), other) >= 0.5)
     examples = _examples(wordings, len(rows), materialize(prose.where(~is_notice).select("words", "draw")), seed)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="ngrams", outputCol="features")
@@ -194,29 +199,41 @@ def fit_license_model(
     return _calibrate(model, examples.where("held_out"))
 
 
+def _alternatives(passage: Column) -> Column:
+    """A paragraph as it is or, if it offers a choice of licences, as one declaration for each."""
+    lead = F.lit("Licensed under ")
+    offers = F.transform(F.split(passage, ALTERNATIVE), lambda part, at: F.concat_ws("", F.when(at > 0, lead), part))
+    may_declare = passage.contains(" under") | passage.contains("-Identifier")
+    return F.when(may_declare & passage.rlike(DECLARATION), offers).otherwise(F.array(passage))
+
+
 def find_licenses(
-    documents: DataFrame, model: LicenseModel, min_similarity: float = 0.7, separator: str = LINE_BREAK
+    documents: DataFrame, model: LicenseModel, min_similarity: float = 0.7, separator: str = PARAGRAPH_BREAK
 ) -> DataFrame:
     """Classify every paragraph of every text, without a shuffle, and return those that are not ``unknown``.
 
-    A paragraph has one family, ties going to ``unknown`` and then to the first by name. Null and empty texts
-    give no rows, and a repeated row gives its findings again. Hard-wrapped text is best split at ``BLANK_LINE``.
+    A paragraph has one family for each licence that it offers, ties going to ``unknown`` and then to the first by
+    name. Null and empty texts give no rows, and a repeated row gives its findings again. Very long texts are read
+    whole; a task holds the text, and about 100 bytes per word of one paragraph.
 
     Returns:
         ``doc_id``, the ``paragraph`` number from 0, its text as ``passage``, its ``family`` with the calibrated
         ``probability``, and the ``similarity`` to the family's nearest template. It is ``confirmed`` if it is
-        likelier than not and at least ``min_similarity`` alike.
+        likelier than not and at least ``min_similarity`` alike. Its ``evidence`` is the probability times the share
+        of the paragraph that a template accounts for, so a notice weighs more than a name in a long clause.
     """
     paragraphs = documents.select("doc_id", F.posexplode(F.split("text", separator)).alias("paragraph", "passage"))
-    paragraphs = evaluate_once(paragraphs, words=_words("passage"))
+    offers = paragraphs.withColumn("offer", F.explode(_alternatives(F.col("passage"))))
+    paragraphs = evaluate_once(offers, words=_words("offer"))
     paragraphs = evaluate_once(paragraphs, features=_positions_in(model.vocabulary, _ngrams("words")))
     paragraphs = evaluate_once(paragraphs, logits=model.logits("features"))
     label = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
     named = paragraphs.where(label > 0)
 
     templates = constant(model.templates, "array<array<array<int>>>")[label]
-    similarities = F.transform(templates, lambda other: _similarity(F.col("features"), 2 * F.size("words") - 1, other))
+    similarities = F.transform(templates, lambda other: _similarity(F.col("features"), other))
     probability = _probability("logits", F.array_max("logits"))
+    matched = F.array_max(F.transform(templates, lambda other: F.size(F.array_intersect("features", other))))
     return evaluate_once(named, similarity=F.array_max(similarities), probability=probability).select(
         "doc_id",
         "paragraph",
@@ -225,24 +242,33 @@ def find_licenses(
         "probability",
         "similarity",
         ((F.col("probability") > 0.5) & (F.col("similarity") >= min_similarity)).alias("confirmed"),
+        (F.col("probability") * matched / F.greatest(2 * F.size("words") - 1, F.lit(1))).alias("evidence"),
     )
 
 
 def licenses_per_document(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Sum up ``find_licenses`` in one row per distinct ``doc_id`` of the corpus, null included.
 
+    Many notices reserve all rights before they grant some, so ``proprietary`` names only a document with no other.
+
     Returns:
-        ``doc_id``, its likeliest confirmed ``license`` or ``unknown``, all confirmed ``licenses`` in order, the
-        ``paragraphs`` that state them, and the number of ``unconfirmed`` predictions, which deserve a look.
+        ``doc_id``, the confirmed ``license`` with the most evidence or ``unknown``, all confirmed ``licenses`` in
+        order, the ``paragraphs`` that state them, and the number of ``unconfirmed`` predictions, which deserve a look.
     """
 
-    def confirmed(value: Column) -> Column:
-        return F.when(F.col("confirmed"), value)
+    def confirmed(name: str) -> Column:
+        return F.when(F.col("confirmed"), F.col(name))
 
     rows = findings.unionByName(documents.select("doc_id"), allowMissingColumns=True)
-    return rows.groupBy("doc_id").agg(
-        F.coalesce(F.max(confirmed(F.struct("probability", "family")))["family"], F.lit(UNKNOWN)).alias("license"),
-        F.sort_array(F.collect_set(confirmed(F.col("family")))).alias("licenses"),
-        F.sort_array(F.collect_set(confirmed(F.col("paragraph")))).alias("paragraphs"),
+    families = rows.groupBy("doc_id", confirmed("family").alias("family")).agg(
+        repeatable_sum(confirmed("evidence")).alias("evidence"),
+        F.collect_set(confirmed("paragraph")).alias("paragraphs"),
         F.count_if(~F.col("confirmed")).alias("unconfirmed"),
     )
+    strongest = F.max(F.struct(F.col("family") != PROPRIETARY, "evidence", "family"))["family"]
+    return families.groupBy("doc_id").agg(
+        F.coalesce(strongest, F.lit(UNKNOWN)).alias("license"),
+        F.sort_array(F.collect_list("family")).alias("licenses"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("paragraphs")))).alias("paragraphs"),
+        F.sum("unconfirmed").alias("unconfirmed"),
+    )
