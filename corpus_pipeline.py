@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return rows of those documents unchanged. The operators' docstrings say what becomes of nulls,
-empty texts and repeated rows; an empty corpus passes through every stage.
+empty texts and repeated rows; an empty corpus passes through every stage. Every stage reads a very long text whole,
+in one task, and needs up to about 50 bytes of memory per character for it; only packing cuts it into pieces.
 """
 
 import argparse

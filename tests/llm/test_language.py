@@ -1,5 +1,7 @@
 """Language identification, on three invented languages."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -28,6 +30,21 @@ def test_subwords_stay_inside_words():
     assert sorted(subword_buckets("One,  two3")) == sorted([*subword_buckets("two"), *subword_buckets("one")])
 
 
+def test_a_verdict_is_the_softmax_of_plainly_averaged_subwords(model):
+    def bucket(subword: str) -> int:
+        value = 0
+        for character in subword:
+            value = value * 0x01000193 + (1 if character == " " else ord(character) + 1)
+        return value * 0x9E3779B1 % 2**32 >> 15
+
+    for text in "Kaö", "Mi-eau 7 Ber", prose(5000, 1, "cc"):
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+        buckets = [bucket(word[at : at + n]) for word in words for n in (2, 3, 4) for at in range(len(word) - n + 1)]
+        logits = model.embeddings[buckets].mean(axis=0, dtype=float) @ model.output
+        odds = np.exp((logits - logits.max()) * model.sharpness * len(buckets) ** model.length_power)
+        assert model.judge(text, 0.5)[:2] == (model.languages[odds.argmax()], pytest.approx(1 / odds.sum(), rel=1e-4))
+
+
 def test_unseen_texts_are_identified_with_calibrated_scores(model):
     def trials(words: int) -> np.ndarray:
         verdicts = [(lang, model.judge(prose(words, 5000 + n, lang), 0.5)) for n in range(100) for lang in SYLLABLES]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, corpus, with_clashing_columns
+from tests.llm.test_sharding import plain_draw
 from tests.plans import NO_BROADCASTS, session_settings
 from tillcast.functions.literals import constant
 from tillcast.llm.mixing import apply_mix, cycled_weights, named_weights, pivotal_round, plan_mix, source_targets
@@ -45,6 +46,34 @@ def test_short_and_long_documents_are_chosen_equally_often(spark):
     assert 3 * chosen[0] + 200 * chosen[1] == pytest.approx(0.3 * 2_030_000, abs=100)
 
 
+def plain_pivotal_tree(sizes: dict[int, int], fraction: float, seed: int, fan_in: int) -> set[int]:
+    nodes, won = -(-len(sizes) // fan_in), set()
+    masses = {doc: size * fraction for doc, size in sizes.items()}
+    places = {doc: int(plain_draw(seed, doc) * nodes) for doc in sizes}
+    while True:
+        holders = {}
+        for doc in sorted(places, key=lambda doc: (sizes[doc], doc), reverse=True):
+            if (holder := holders.setdefault(places[doc], doc)) != doc:
+                mass = masses[holder] + masses[doc]
+                most, least = min(sizes[holder], mass), max(mass - sizes[doc], 0)
+                holder_gains = plain_draw(seed, doc, nodes) * (most - least) < masses[holder] - least
+                stays, other = (holder, doc) if holder_gains else (doc, holder)
+                if sizes[stays] <= mass:
+                    won, mass, stays = won | {stays}, mass - sizes[stays], other
+                holders[places[doc]], masses[stays] = stays, mass
+        places = {doc: node // fan_in for node, doc in holders.items()}
+        if nodes == 1:
+            return won | {doc for doc in places if 2 * masses[doc] >= sizes[doc]}
+        nodes = -(-nodes // fan_in)
+
+
+def test_the_tree_chooses_what_plain_pairing_does(spark):
+    sizes = {doc: 1 + doc * 7 % 40 for doc in range(150)}
+    rows = [(doc, "s", size, 0.375, len(sizes)) for doc, size in sizes.items()]
+    table = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, fraction double, documents int")
+    assert {row.doc_id for row in pivotal_round(table, 5, 6).collect()} == plain_pivotal_tree(sizes, 0.375, 5, 6)
+
+
 def _mix_of_equal_sources(spark, sizes, sources, budget):
     documents = spark.range(0, sources * len(sizes), 1, 2).select(
         F.col("id").alias("doc_id"), F.floor(F.col("id") / len(sizes)).cast("string").alias("source")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns
 from tillcast.llm.island import Island
-from tillcast.llm.packing import Evolution, assemble_sequences, pack_pieces
+from tillcast.llm.packing import Evolution, _epoch, assemble_sequences, pack_pieces
 from tillcast.llm.tokens import Encoder, tokenize_pieces
 
 PIECE_COLUMNS = "doc_id bigint, piece int, length bigint"
@@ -105,3 +105,29 @@ def test_odd_pieces(spark):
     assert pack_pieces(tokenize_pieces(corpus(spark, []), tokenizer_file())).collect() == []
     with pytest.raises(Exception, match="does not fit"):
         pack_pieces(pieces, 9)
+
+
+def fewest_bins(lengths: list[int], capacity: int, rooms: tuple[int, ...] = ()) -> int:
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    choices = [(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate([*rooms, capacity])]
+    return min(fewest_bins(rest, capacity, choice) for choice in choices if min(choice) >= 0)
+
+
+@settings(deadline=None, derandomize=True, max_examples=60)
+@given(st.lists(st.integers(15, 60), min_size=1, max_size=9))
+def test_small_pools_reach_the_optimum_of_an_exhaustive_search(lengths):
+    island = Island(np.sort(lengths)[::-1], 100, np.random.default_rng(0))
+    elite = island.evolve(island.founders(4), 4, 36)[0]
+    assert island.fewest_possible <= fewest_bins(lengths, 100) == elite.max() + 1
+
+
+def test_an_elite_reaches_the_next_island_in_the_next_epoch(spark):
+    lengths, apart, tight = [5, 4, 3, 3, 3, 2], [0, 1, 2, 3, 4, 5], [0, 1, 0, 1, 1, 0]
+    rows = [(0, number, False, lengths, [packing]) for number, packing in enumerate([tight, apart, apart])]
+    columns = "pool bigint, island int, is_migrant boolean, lengths array<int>, packings array<array<int>>"
+    populations = spark.createDataFrame(rows, columns)
+    for epoch in range(2):
+        populations = _epoch(populations, epoch, 10, Evolution(generations=0), 1)
+    assert [row.packings[0] for row in sorted(populations.where("NOT is_migrant").collect())] == [tight, tight, apart]

@@ -1,9 +1,13 @@
 """The ready-made corpus queries and the pipeline, on the generated tables."""
 
+import os
 from collections import Counter
+from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
@@ -78,7 +82,8 @@ def test_held_out_languages_are_predicted_and_not_learned(spark, data_dir):
 def test_one_more_shard_takes_rows_only_into_itself(spark, data_dir):
     rows = queries.document_shards(spark, data_dir).collect()
     assert_gapless(rows)
-    assert_rows([row[:2] for row in rows], sql_rows(data_dir, "SELECT doc_id, strlen(text) + 8 FROM documents"))
+    texts = sql_rows(data_dir, "SELECT doc_id, encode(text) FROM documents")
+    assert_rows([row[:3] for row in rows], [(doc_id, len(data) + 8, crc32(data)) for doc_id, data in texts])
     assert {row.shard for row in rows} == set(range(24))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
 
@@ -95,6 +100,10 @@ def test_simhash_groups_match_brute_force(spark, data_root):
 def test_packing_wastes_less_than_two_sequences(spark, data_dir):
     rows = queries.packed_pieces(spark, data_dir).collect()
     assert count_sequences(rows, 2048) < sum(row.length for row in rows) / 2048 + 2
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    texts = sql_rows(data_dir, "SELECT doc_id, text FROM documents")
+    ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for n, text in texts}
+    assert all(row.ids_crc32 == crc32(ids[row.doc_id][row.start : row.start + 2048]) for row in rows)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):

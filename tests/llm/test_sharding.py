@@ -1,8 +1,11 @@
 """Rendezvous sharding."""
 
+import math
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -27,6 +30,20 @@ def test_shards_fill_by_weight_and_changes_move_only_what_they_must(spark):
     assert all((retired != before) == (before == 1) for before, _, retired in rows)
 
 
+def plain_draw(seed: int, key: int, *numbers: int) -> float:
+    value = 42
+    for data in struct.pack("<i", seed), struct.pack("<q", key), *(struct.pack("<i", number) for number in numbers):
+        value = xxhash.xxh64_intdigest(data, value)
+    return ((value >> 12) + 0.5) / 2**52
+
+
+def test_every_key_goes_to_the_highest_of_plain_bids(spark):
+    weights = [1, 2.5, 0, 4]
+    for key, shard in spark.range(-200, 200).select("id", rendezvous_shard("id", weights, seed=3)).collect():
+        bids = [weight / -math.log(plain_draw(3, key, number)) for number, weight in enumerate(weights)]
+        assert shard == bids.index(max(bids))
+
+
 def test_slots_are_gapless_and_repeatable_and_texts_move_once(spark):
     records = corpus(spark, [(n, f"text {n}") for n in range(3000)])
     sharded = assign_shards(records, [1] * 5)

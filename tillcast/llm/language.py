@@ -244,7 +244,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     A text is rejected if its score is below ``min_score``, or if it is too unfamiliar to be in any learned
     language; it still names the likeliest one, ties going to the first in order. A null text, or one without a
     letter, is ``und`` with score 0, and rejected. A model without languages calls the others ``und`` too, but has
-    no ground to reject them. Every row is kept, and an empty corpus stays empty.
+    no ground to reject them. Every row is kept, and an empty corpus stays empty. A very long text needs about 50
+    bytes of memory per character.
     """
     verdict = unused_name("_verdict", documents)
     judged = documents.withColumn(verdict, model.identify("text", min_score))

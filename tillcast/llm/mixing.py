@@ -179,7 +179,8 @@ def plan_mix(
     unless a long document outweighs all the shorter ones together. The plan depends on the rows and the
     seed, not on their order or partitioning. Null is a source and an id like any other. Rows that share both
     count as one document, as large as all of them together. A document without size, such as a null or empty
-    text, gets no copy. An empty corpus gives an empty plan.
+    text, gets no copy. An empty corpus gives an empty plan. A very long text is held whole only while its words are
+    counted, at about 70 bytes per word.
 
     Args:
         documents: Has ``doc_id``, ``source``, and ``text`` unless ``size`` is given.
@@ -211,7 +212,12 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: every row of ``documents``, unchanged, as often as ``plan_mix`` decided."""
+    """The mixed corpus: every row of ``documents``, unchanged, as often as ``plan_mix`` decided.
+
+    Rows that share an id and a source, null or not, share their number of copies. Rows that the plan lacks or gives
+    no copy, such as null and empty texts, are left out, and an empty corpus or plan gives no rows. Each text is
+    shuffled once, whole, before it is repeated.
+    """
     copies = unused_name("_copies", documents)
     taken = plan.where(F.col("copies") > 0).select(*DOCUMENT_KEY, F.col("copies").alias(copies))
     kept = salted_join(documents, taken, DOCUMENT_KEY, "inner")

@@ -131,7 +131,11 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: its ``length``, its pieces' ``offsets`` and its ``ids``."""
+    """One row per ``sequence_id`` of packed token pieces: its ``length``, its pieces' ``offsets`` and its ``ids``.
+
+    A task holds one sequence at a time, however long the documents were. Every piece counts, repeats too; one with
+    null ``ids`` makes those of its sequence null. An empty table gives no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(pieces, F.lit(b""), lambda joined, piece: F.concat(joined, piece["ids"]))
     totals = F.sum("length").alias("length"), pieces["offset"].alias("offsets"), ids.alias("ids")

@@ -39,7 +39,8 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
     has overfilled is numbered by several tasks.
 
     Every row is kept and only its key is read. Null is a key like any other. Rows with the same key get the
-    same shard and neighbouring slots, in no promised order. An empty table stays empty.
+    same shard and neighbouring slots, in no promised order. An empty table stays empty. Texts are only moved,
+    each as a whole, however long.
     """
     width = shuffle_width(records.sparkSession)
     part, first = unused_name("_range", records), unused_name("_first_slot", records)
@@ -71,7 +72,11 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write the result of ``assign_shards`` as a new Parquet table with a folder per shard, and read it back."""
+    """Write the result of ``assign_shards`` as a new Parquet table with a folder per shard, and read it back.
+
+    Rows come back unchanged, with their nulls and repeats. A shard without rows has no folder, and an empty table
+    reads back empty. An existing ``path`` is an error. A very long text is never split, so it must fit in memory.
+    """
     ordered = sharded.sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path, compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)

@@ -153,7 +153,8 @@ def near_duplicate_groups(
     The component is named by the smallest ``doc_id`` that can be reached in steps of at most ``max_bits``
     differing bits. Equal fingerprints are merged before the search, so the number of exact copies adds no work.
     Null and empty texts have the fingerprint 0 and are linked like any other. A null id never names a component,
-    unless the component has no other. An empty corpus gives no rows.
+    unless the component has no other. An empty corpus gives no rows. A very long text is read whole, at about 70
+    bytes of memory per word.
     """
     return _groups(documents, shingle_words, max_bits, min_shard_rows).drop("leader")
 

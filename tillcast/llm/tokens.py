@@ -107,7 +107,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, max_length: int =
     """Encode each whole text, append ``end_id``, and cut only what is longer than ``max_length`` ids.
 
     A null or empty text is one piece of just the end id, and broken UTF-8 reads as U+FFFD. Every row is encoded,
-    whether its id is null or repeated. An empty corpus gives no rows.
+    whether its id is null or repeated. An empty corpus gives no rows. A task holds a few copies of a very long text,
+    and all of its ids.
 
     Args:
         documents: Has ``doc_id`` and ``text``.
