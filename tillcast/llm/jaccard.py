@@ -23,14 +23,17 @@ from pyspark.sql import functions as F
 from tillcast.llm.bitmap_tiles import Tile, shingle_set
 from tillcast.llm.components import connected_components
 from tillcast.llm.texts import per_text
-from tillcast.operators.frames import salted_join, sift
+from tillcast.operators.frames import lookup, salted_join, sift
 from tillcast.runtime import materialize
 
 # The first pass counts this many times as many of a set's shingles as a partner may lack.
 PROBE_MARGIN = 5 / 3
 PROBE_BITS = 48
-MAX_BLOCK_SETS = 1024
-# In the first comparison of a crowded band, one set in so many also visits a second block, to connect the blocks.
+# One set in so many shows which shingles are common enough to be spread over several tasks. It changes no result.
+SCOUT_SPACING = 16
+# The most sets in a block. Where each set goes to one tile only, small blocks spread the work at no cost.
+BLOCK_SETS, FIRST_BLOCK_SETS = 1024, 128
+# In that first comparison, one set in so many also visits a second block, to connect the blocks.
 VISITOR_SPACING = 8
 BAND_KEY = ["hub", "band"]
 TILE_KEY = [*BAND_KEY, "first_block", "second_block"]
@@ -109,7 +112,9 @@ def _seats(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """
     held = candidates.select("set_id", "size", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("hub"))
-    shared = salted_join(held, holders.where("holders > 1"), ["shingle"], "inner")
+    scouted = held.where(F.hash("set_id") % SCOUT_SPACING == 0).groupBy("shingle")
+    estimates = scouted.agg((F.count("*") * SCOUT_SPACING).alias("count")).where(F.col("count") > SCOUT_SPACING)
+    shared = salted_join(held, holders.where("holders > 1"), ["shingle"], "inner", estimates)
     runs = shared.groupBy("set_id", "size", "holders", "hub").count()
     from_here = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("hub")))
     first_runs = runs.withColumn("from_here", from_here).where(similarity.may_suffice(F.col("from_here")))
@@ -130,14 +135,14 @@ def _prepare(documents: DataFrame, similarity: Similarity) -> _Sets:
     return _Sets(members, classes, candidates, materialize(_seats(candidates, similarity)))
 
 
-def _dealt(seats: DataFrame, similarity: Similarity) -> DataFrame:
+def _dealt(seats: DataFrame, similarity: Similarity, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Seat each set in its own ``band`` and the one below, and deal it into a ``block`` there.
 
     Bands whose sets are all in one ``group`` have nothing left to find. Where one group fills more than a block, it
     gets blocks of its own, which come after the ``mixed_blocks``.
     """
     own_band = F.floor(F.log(1.01 / similarity.threshold, F.col("size")))
-    weight = F.greatest("size", F.lit(math.ceil(similarity.block_shingles / MAX_BLOCK_SETS)))
+    weight = F.greatest("size", F.lit(math.ceil(similarity.block_shingles / block_sets)))
     banded = seats.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
     banded = banded.withColumn("is_resident", F.col("band") == own_band)
     resides = F.max("is_resident").alias("is_resident")
@@ -151,7 +156,7 @@ def _dealt(seats: DataFrame, similarity: Similarity) -> DataFrame:
     )
     draw, mixed = F.xxhash64("set_id"), F.col("mixed_blocks")
     block = F.when(F.col("group") == F.col("large_group"), mixed + F.pmod(draw, "own_blocks"))
-    seated = salted_join(banded, materialize(bands.where("is_open")), BAND_KEY, "inner")
+    seated = lookup(banded, materialize(bands.where("is_open")), BAND_KEY, "inner")
     return seated.withColumn("block", block.otherwise(F.pmod(draw, mixed)))
 
 
@@ -179,8 +184,9 @@ def _links(tiles: DataFrame, candidates: DataFrame, threshold: Fraction, spannin
         left, right, shared = np.array(list(tile.links(threshold, spanning)), np.int64).reshape(-1, 3).T
         return pa.table({"left": ids[left], "right": ids[right], "shared": shared})
 
-    seats = tiles.select(*TILE_KEY, "set_id", "size", "is_resident", "block", "group")
-    filled = seats.join(candidates.select("set_id", "shingles").hint("merge"), "set_id")
+    seats = materialize(tiles.select(*TILE_KEY, "set_id", "size", "is_resident", "block", "group"))
+    seated = sift(candidates.select("set_id", "shingles"), seats, ["set_id"])
+    filled = seats.join(seated.hint("merge"), "set_id")
     return filled.groupBy(TILE_KEY).applyInArrow(compare, "left bigint, right bigint, shared bigint")
 
 
@@ -211,7 +217,7 @@ def jaccard_groups(documents: DataFrame, similarity: Similarity = Similarity())
         return _links(tiles, sets.candidates, similarity.ratio, spanning=True).select("left", "right")
 
     one_seat = sets.seats.groupBy("set_id", "size").agg(F.min("hub").alias("hub")).withColumn("group", F.col("set_id"))
-    roots = connected_components(links(_first_tiles(_dealt(one_seat, similarity))))
+    roots = connected_components(links(_first_tiles(_dealt(one_seat, similarity, FIRST_BLOCK_SETS))))
     roots = connected_components(roots.union(links(_all_tiles(_dealt(_grouped(sets.seats, roots), similarity)))))
 
     grouped = _grouped(sets.candidates.select("set_id", "digest"), roots)
