@@ -9,7 +9,6 @@ keep them small. A set is left out if too many of its shingles occur in no other
 one of their first few (Chaudhuri, Ganti and Kaushik, 2006).
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -31,8 +30,9 @@ PROBE_MARGIN = 5 / 3
 PROBE_BITS = 48
 # One set in so many shows which shingles are common enough to be spread over several tasks. It changes no result.
 SCOUT_SPACING = 16
-# The most sets in a block. Where each set goes to one tile only, small blocks spread the work at no cost.
-BLOCK_SETS, FIRST_BLOCK_SETS = 1024, 128
+# A crowded band is first cut into more blocks of few sets, and beyond so many of those into larger ones, because
+# each block is copied for every other. Where each set goes to one tile only, the blocks stay small.
+SMALL_BLOCK_SETS, MAX_SMALL_BLOCKS, MAX_BLOCK_SETS = 64, 32, 1024
 # In that first comparison, one set in so many also visits a second block, to connect the blocks.
 VISITOR_SPACING = 8
 BAND_KEY = ["hub", "band"]
@@ -108,7 +108,8 @@ def _seats(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The hubs of each set. Two similar sets always have one in common.
 
     Shingles are ordered by their number of holders and then by hub. A shingle can be the first that a set shares
-    with a partner only if it and the later ones would suffice for a link.
+    with a partner only if it and the later ones would suffice for a link. ``room`` is the size of the largest
+    partner for which they would.
     """
     held = candidates.select("set_id", "size", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("hub"))
@@ -118,7 +119,21 @@ def _seats(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     runs = shared.groupBy("set_id", "size", "holders", "hub").count()
     from_here = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("hub")))
     first_runs = runs.withColumn("from_here", from_here).where(similarity.may_suffice(F.col("from_here")))
-    return first_runs.select("set_id", "size", "hub").distinct()
+    share, whole = similarity.ratio.as_integer_ratio()
+    both = F.call_function("div", F.max("from_here") * (share + whole), F.lit(share))
+    return materialize(first_runs.groupBy("set_id", "size", "hub").agg((both - F.col("size")).alias("room")))
+
+
+def _with_company(seats: DataFrame) -> DataFrame:
+    """The seats at whose hub some set fits their ``room`` and has room for them.
+
+    This leaves out the many copies of one text that are each edited a little too much to match any other.
+    """
+    offers = seats.select("hub", "size", "room").union(seats.select("hub", "room", F.lit(0)))
+    by_size = offers.groupBy("hub", "size").agg(F.max("room").alias("room"))
+    most_room = F.max("room").over(Window.partitionBy("hub").orderBy("size"))
+    offered = by_size.select("hub", "size", most_room).toDF("hub", "room", "offered")
+    return salted_join(seats, offered, ["hub", "room"]).where("offered >= size").select("set_id", "size", "hub")
 
 
 def _prepare(documents: DataFrame, similarity: Similarity) -> _Sets:
@@ -132,27 +147,35 @@ def _prepare(documents: DataFrame, similarity: Similarity) -> _Sets:
     whole = wanted.select(F.inline(F.array(similarity.describe("text", probes_only=False))))
     candidates = materialize(whole.dropDuplicates(["digest"]).withColumn("set_id", F.monotonically_increasing_id()))
     members = described.select("doc_id", F.col("size").alias("n_shingles"), "digest")
-    return _Sets(members, classes, candidates, materialize(_seats(candidates, similarity)))
+    return _Sets(members, classes, candidates, materialize(_with_company(_seats(candidates, similarity))))
 
 
-def _dealt(seats: DataFrame, similarity: Similarity, block_sets: int = BLOCK_SETS) -> DataFrame:
+def _dealt(seats: DataFrame, similarity: Similarity, max_small_blocks: int | None = MAX_SMALL_BLOCKS) -> DataFrame:
     """Seat each set in its own ``band`` and the one below, and deal it into a ``block`` there.
 
     Bands whose sets are all in one ``group`` have nothing left to find. Where one group fills more than a block, it
     gets blocks of its own, which come after the ``mixed_blocks``.
     """
+
+    def blocks(weight: Column, sets: Column) -> Column:
+        small_blocks = F.least(F.ceil(sets / SMALL_BLOCK_SETS), F.lit(max_small_blocks))
+        return F.greatest(F.ceil(weight / similarity.block_shingles), small_blocks)
+
     own_band = F.floor(F.log(1.01 / similarity.threshold, F.col("size")))
-    weight = F.greatest("size", F.lit(math.ceil(similarity.block_shingles / block_sets)))
     banded = seats.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
     banded = banded.withColumn("is_resident", F.col("band") == own_band)
-    resides = F.max("is_resident").alias("is_resident")
-    groups = banded.groupBy(*BAND_KEY, "group").agg(F.sum(weight).alias("weight"), resides)
-    own_weight = F.when(F.max("weight") > similarity.block_shingles, F.max("weight")).otherwise(0)
+    groups = banded.groupBy(*BAND_KEY, "group").agg(
+        F.sum(F.greatest("size", F.lit(similarity.block_shingles // MAX_BLOCK_SETS))).alias("weight"),
+        F.count("*").alias("sets"),
+        F.max("is_resident").alias("is_resident"),
+    )
+    large = F.max(F.when(blocks(F.col("weight"), F.col("sets")) > 1, F.struct("weight", "sets", "group")))
+    own_weight, own_sets = (F.coalesce(large[name], F.lit(0)) for name in ("weight", "sets"))
     bands = groups.groupBy(BAND_KEY).agg(
-        ((F.count("*") > 1) & resides).alias("is_open"),
-        F.when(own_weight > 0, F.max(F.struct("weight", "group"))["group"]).alias("large_group"),
-        F.ceil(own_weight / similarity.block_shingles).alias("own_blocks"),
-        F.ceil((F.sum("weight") - own_weight) / similarity.block_shingles).alias("mixed_blocks"),
+        ((F.count("*") > 1) & F.max("is_resident")).alias("is_open"),
+        large["group"].alias("large_group"),
+        blocks(own_weight, own_sets).alias("own_blocks"),
+        blocks(F.sum("weight") - own_weight, F.sum("sets") - own_sets).alias("mixed_blocks"),
     )
     draw, mixed = F.xxhash64("set_id"), F.col("mixed_blocks")
     block = F.when(F.col("group") == F.col("large_group"), mixed + F.pmod(draw, "own_blocks"))
@@ -217,7 +240,7 @@ def jaccard_groups(documents: DataFrame, similarity: Similarity = Similarity())
         return _links(tiles, sets.candidates, similarity.ratio, spanning=True).select("left", "right")
 
     one_seat = sets.seats.groupBy("set_id", "size").agg(F.min("hub").alias("hub")).withColumn("group", F.col("set_id"))
-    roots = connected_components(links(_first_tiles(_dealt(one_seat, similarity, FIRST_BLOCK_SETS))))
+    roots = connected_components(links(_first_tiles(_dealt(one_seat, similarity, max_small_blocks=None))))
     roots = connected_components(roots.union(links(_all_tiles(_dealt(_grouped(sets.seats, roots), similarity)))))
 
     grouped = _grouped(sets.candidates.select("set_id", "digest"), roots)
