@@ -9,5 +9,9 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need not have this package installed.
+from tillcast import functions
+
+# Tasks carry the code that they run, so executors need not have this package installed. Models that go to tasks
+# also have methods for building columns, and take the functions for that along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(functions)
