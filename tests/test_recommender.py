@@ -110,7 +110,7 @@ def test_ranking(shop_fit, expected, options):
 
 
 def test_runs_that_share_the_standard_fit(query, shop_fit, expected, classes, monkeypatch):
-    monkeypatch.setattr("tillcast.jobs.recommend.fit_recommender", lambda *args: replace(shop_fit, settings=args[-1]))
+    monkeypatch.setattr("tillcast.jobs.recommend.fit_recommender", lambda *args: replace(shop_fit, settings=args[2]))
     assert_rows(query(recommendations.recommend_products), expected.rows())
     assert_rows(query(recommendations.recommend_shortlists), expected.rows(replace(STANDARD, max_new_items=10)))
     due = [(*row[:5], row.score, row.rank, 2) for row in expected.rows() if classes.get(row.customer_id) == 2]
