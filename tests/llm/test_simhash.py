@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.plans import session_settings
 from tillcast.llm.components import connected_components
-from tillcast.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups, simhash
+from tillcast.llm.lanes import Lanes
+from tillcast.llm.simhash import (
+    drop_near_duplicates,
+    hamming_components,
+    near_duplicate_groups,
+    simhash,
+    spread_lookups,
+)
 from tillcast.llm.vantage_tree import VantageTree
 
 
@@ -55,13 +63,34 @@ def test_the_tree_finds_every_pair_once_and_prunes_most(max_bits):
     assert compared < 0.15 * len(points) ** 2
 
 
-def test_no_link_is_lost_at_the_boundaries_of_many_shards(spark):
+@pytest.mark.parametrize("crowding", [1.5, 0.3])
+def test_no_link_is_lost_at_the_boundaries_of_many_shards_or_between_their_lanes(spark, monkeypatch, crowding):
+    monkeypatch.setattr("tillcast.llm.lanes.CROWDING", crowding)
     prints = clustered_prints(1500).view(np.int64).tolist()
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint").coalesce(2)
     expected = [(value, min(component)) for component in plain_components(prints, 2) for value in component]
     assert_rows(hamming_components(table, 2, min_shard_rows=1), expected)
 
 
+def test_a_crowded_shard_shares_its_lookups_among_lanes_on_different_tasks():
+    lanes = Lanes.balance(np.array([10] * 20 + [200] + [10] * 20), 10)
+    crowded = lanes.of_shard(20)
+    assert len(set(lanes.tasks[crowded])) == len(crowded) == 10
+    answered = np.array([lanes.answers(lane, np.arange(5000, dtype=np.uint64) << 12) for lane in crowded])
+    assert (answered.sum(axis=0) == 1).all()
+    assert answered.sum(axis=1).max() < 600
+
+
+def test_all_tasks_get_a_like_share_when_a_third_of_the_fingerprints_crowd_together(spark):
+    prints = clustered_prints(12_000).view(np.int64).tolist()
+    table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint").coalesce(2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        gathered, _ = spread_lookups(table, 2, min_shard_rows=100)
+        rows = [row["count"] for row in gathered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows) >= 12
+    assert max(rows) < 1.3 * np.mean(rows)
+
+
 def test_a_shuffled_chain_and_a_large_star_are_two_components(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1600)), (7, 7), (None, 3)]

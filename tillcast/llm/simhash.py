@@ -2,8 +2,9 @@
 
 A tree over a sample of the fingerprints divides the space into shards. Every distinct fingerprint resides in one
 shard, and visits those later shards whose boundary lies within its reach. A task builds a second tree over the
-residents of a shard and queries it with residents and visitors. The sample only balances the shards: whatever
-it holds, every pair within the distance is found.
+residents of a shard and queries it with residents and visitors. Shards are placed on the tasks by their expected
+lookups, and a crowded one is searched in several ``Lanes``. The sample only balances the work: whatever it holds,
+every pair within the distance is found.
 """
 
 import math
@@ -19,16 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components, merge_roots
+from tillcast.llm.lanes import Lanes
 from tillcast.llm.texts import per_text
 from tillcast.llm.vantage_tree import VantageTree
 from tillcast.operators.frames import bounded_sample, lookup, salted_join, unused_name, without_keys
-from tillcast.runtime import materialize, task_count
+from tillcast.runtime import materialize, shuffle_width
 
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 2**15
-SAMPLE_PER_SHARD = 64
+SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 2_000_000
 LEAF_SIZE = 256
-MIN_SHARD_ROWS = 10_000
+# Shards are added until each task has several. Then they grow, because each boundary adds visitors.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS, SHARDS_PER_TASK = 1_000, 250_000, 4
 # How many visitors, and how many of the pairs found, a task holds at a time.
 PORTION_ROWS = 200_000
 
@@ -66,41 +69,52 @@ def _portions(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _route(batches: Iterator[pa.RecordBatch], shards: VantageTree, max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Address each fingerprint to its own shard, and to the later ones that may hold a neighbour."""
+def _callers(points: np.ndarray, shards: VantageTree, max_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield each shard with the points that look up neighbours in it, and which of them visit from an earlier one."""
+    home = np.empty(len(points), np.int32)
+    for shard, residents in shards.reach(points, 0):
+        home[residents] = shard
+    for shard, near in shards.reach(points, max_bits):
+        sent = near[home[near] <= shard]
+        yield shard, points[sent], home[sent] < shard
+
+
+def _route(
+    batches: Iterator[pa.RecordBatch], shards: VantageTree, lanes: Lanes, max_bits: int
+) -> Iterator[pa.RecordBatch]:
+    """Address each fingerprint to all lanes of its own shard, and to one lane of each shard that it visits."""
     for points in _portions(batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches):
-        home = np.empty(len(points), np.int32)
-        for shard, residents in shards.reach(points, 0):
-            home[residents] = shard
-        for shard, near in shards.reach(points, max_bits):
-            sent = near[home[near] <= shard]
-            columns = [np.full(len(sent), shard, np.int32), home[sent] < shard, points[sent].view(np.int64)]
-            yield pa.record_batch(columns, ["shard", "is_visitor", "fingerprint"])
+        for shard, callers, is_visitor in _callers(points, shards, max_bits):
+            for lane in lanes.of_shard(shard):
+                sent = ~is_visitor | lanes.answers(lane, callers)
+                address = np.full(sent.sum(), lane, np.int32)
+                columns = [lanes.tasks[address], address, is_visitor[sent], callers[sent].view(np.int64)]
+                yield pa.record_batch(columns, ["task", "lane", "is_visitor", "fingerprint"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
-    """Cut sorted batches wherever the shard changes or its visitors begin."""
+    """Cut sorted batches wherever the lane changes or its visitors begin."""
     for batch in filter(len, batches):
-        shard, is_visitor, points = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        cuts = np.flatnonzero(np.diff(shard) | np.diff(is_visitor)) + 1
+        lane, is_visitor, points = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        cuts = np.flatnonzero(np.diff(lane) | np.diff(is_visitor)) + 1
         for start, run in zip([0, *cuts], np.split(points.view(np.uint64), cuts)):
-            yield shard[start], is_visitor[start], run
+            yield int(lane[start]), is_visitor[start], run
 
 
-def _link(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Link each resident to the root of its component in the shard, and each visitor to its neighbours' roots."""
+def _link(batches: Iterator[pa.RecordBatch], lanes: Lanes, max_bits: int) -> Iterator[pa.RecordBatch]:
+    """Link each resident to the root of its component in the lane, and each visitor to its neighbours' roots."""
 
     def links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
         pairs = np.unique(np.column_stack([left, right])[left != right].view(np.int64), axis=0)
         return pa.record_batch(list(pairs.T), ["left", "right"])
 
-    for (_, is_visitor), runs in groupby(_runs(batches), itemgetter(0, 1)):
+    for (lane, is_visitor), runs in groupby(_runs(batches), itemgetter(0, 1)):
         arrivals = map(itemgetter(2), runs)
         if not is_visitor:
             tree = VantageTree(np.sort(np.concatenate(list(arrivals))), LEAF_SIZE)
-            roots = np.arange(len(tree.points))
-            for pairs in _portions(tree.neighbours(tree.points, max_bits)):
-                roots = merge_roots(roots, *pairs.T)
+            roots, asking = np.arange(len(tree.points)), np.flatnonzero(lanes.answers(lane, tree.points))
+            for pairs in _portions(tree.neighbours(tree.points[asking], max_bits)):
+                roots = merge_roots(roots, asking[pairs[:, 0]], pairs[:, 1])
             yield links(tree.points, tree.points[roots])
             continue
         # A shard's sampled fingerprints reside in it, so its tree has been built before its visitors arrive.
@@ -109,27 +123,41 @@ def _link(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Recor
                 yield links(visitors[pairs[:, 0]], tree.points[roots[pairs[:, 1]]])
 
 
+def spread_lookups(
+    points: DataFrame, max_bits: int, min_shard_rows: int = MIN_SHARD_ROWS, max_sample: int = MAX_SAMPLE
+) -> tuple[DataFrame, Lanes]:
+    """Each ``lane`` with its residents and then its visitors, in partitions of about equal work; and the lanes."""
+    rows, width = points.count(), shuffle_width(points.sparkSession)
+    small_shards = min(math.ceil(rows / min_shard_rows), SHARDS_PER_TASK * width)
+    shard_count = max(1, small_shards, math.ceil(rows / MAX_SHARD_ROWS))
+    sample = bounded_sample(points, min(shard_count * SAMPLE_PER_SHARD, max_sample), "fingerprint").toArrow()
+    shards = VantageTree(sample[0].to_numpy().view(np.uint64), math.ceil(1.5 * len(sample) / shard_count))
+
+    loads = np.zeros(len(shards.leaves))
+    for shard, callers, _ in _callers(shards.points, shards, max_bits):
+        loads[shard] = len(callers)
+    task_count = max(min(math.ceil(len(loads) / 2), width), len(loads) // SHARDS_PER_TASK)
+    lanes = Lanes.balance(loads, task_count)
+    routed = points.mapInArrow(
+        lambda batches: _route(batches, shards, lanes, max_bits),
+        "task int, lane int, is_visitor boolean, fingerprint bigint",
+    )
+    return routed.repartitionById(task_count, "task").drop("task").sortWithinPartitions("lane", "is_visitor"), lanes
+
+
 def hamming_components(
-    fingerprints: DataFrame, max_bits: int = 2, min_shard_rows: int = MIN_SHARD_ROWS, max_sample: int = 2_000_000
+    fingerprints: DataFrame, max_bits: int = 2, min_shard_rows: int = MIN_SHARD_ROWS, max_sample: int = MAX_SAMPLE
 ) -> DataFrame:
     """Add ``root`` to a stored table of distinct values of ``fingerprint``: the smallest one connected with it.
 
     Args:
         fingerprints: The table; it is read several times.
         max_bits: Fingerprints are linked if they differ in at most so many bits.
-        min_shard_rows: Shards hold between about this and a hundred times as many fingerprints.
-        max_sample: The most fingerprints from which the shards' boundaries are chosen.
+        min_shard_rows: Shards hold between about so many fingerprints and ``MAX_SHARD_ROWS``.
+        max_sample: The most fingerprints from which the shards' boundaries and loads are taken.
     """
-    points = fingerprints.select("fingerprint")
-    shard_count = task_count(points.sparkSession, points.count(), min_shard_rows)
-    sample = bounded_sample(points, min(shard_count * SAMPLE_PER_SHARD, max_sample), "fingerprint").toArrow()
-    shards = VantageTree(sample[0].to_numpy().view(np.uint64), math.ceil(1.5 * len(sample) / shard_count))
-
-    routed = points.mapInArrow(
-        lambda batches: _route(batches, shards, max_bits), "shard int, is_visitor boolean, fingerprint bigint"
-    )
-    gathered = routed.repartition(len(shards.leaves), "shard").sortWithinPartitions("shard", "is_visitor")
-    links = gathered.mapInArrow(lambda batches: _link(batches, max_bits), "left bigint, right bigint")
+    gathered, lanes = spread_lookups(fingerprints.select("fingerprint"), max_bits, min_shard_rows, max_sample)
+    links = gathered.mapInArrow(lambda batches: _link(batches, lanes, max_bits), "left bigint, right bigint")
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     return fingerprints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
