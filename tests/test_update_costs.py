@@ -14,7 +14,7 @@ from tests.shop import RUN_DATE, Shop, delivery, item, line
 from tests.test_streaming import Inbox
 from tests.work import measured
 from tillcast.settings import Settings
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import PAGE_ROWS, KeyedTable
 from tillcast.sources.layout import MAX_CHANGE_SETS, Layout
 from tillcast.sources.schemas import FEED_COLUMNS, LINE_COLUMNS
 from tillcast.sources.tables import Tables
@@ -100,6 +100,33 @@ def test_a_batch_of_corrections_to_baskets(spark, traits, tmp_path):
     assert_level(*map(work_at, SIZES))
 
 
+def test_a_lookup_of_more_keys_than_one_filter_takes_still_reads_only_their_pages(spark, tmp_path):
+    rows = spark.range(1_000_000).selectExpr("string(id) AS key", "id AS value")
+    table = KeyedTable(str(tmp_path), ["key"], rows)
+    table.compact()
+    chosen = range(0, 1_000_000, 2000)
+    with measured(spark) as work:
+        found = table.read(spark.range(0, 1_000_000, 2000).selectExpr("string(id) AS key")).collect()
+    assert_rows(found, [(str(number), number) for number in chosen])
+    assert work.read < 1.1 * len(chosen) * PAGE_ROWS
+
+
+@pytest.mark.parametrize("span", [None, 500], ids=["hashed", "ranges"])
+def test_a_lookup_may_seek_in_some_changed_parts_and_read_others_whole(spark, tmp_path, monkeypatch, span):
+    monkeypatch.setattr("tillcast.sources.layout.PART_ROWS", 500)
+    for name, value in {"PAGE_ROWS": 10, "KEYS_PER_SCAN": 12, "MAX_SEEKING_SCANS": 2}.items():
+        monkeypatch.setattr(f"tillcast.sources.keyed_table.{name}", value)
+    rows = spark.range(4000).selectExpr("id AS key", "0 AS value")
+    table = KeyedTable(str(tmp_path), ["key"], rows, span)
+    for value, step in (1, 200), (2, 400):
+        table.upsert(rows.where(f"key % {step} = 0").withColumn("value", F.lit(value)), rows.where("key % 1000 = 100"))
+    with measured(spark) as work:
+        found = table.read(spark.range(0, 4500, 100).toDF("key")).collect()
+    kept = (key for key in range(0, 4000, 100) if key % 1000 != 100)
+    assert_rows(found, [(key, (key % 200 == 0) + (key % 400 == 0)) for key in kept])
+    assert 500 < work.read < 3500
+
+
 @given(stored=st.integers(1, 240_000), batch=st.integers(1, 2000))
 def test_a_changed_row_is_written_only_a_few_times_over_many_batches(stored, batch):
     layout, written = Layout(["key"], "key int", None, 1, parts={"0": {"first": stored}}), 0

@@ -1,8 +1,10 @@
 """Upserts on plain Parquet, laid out so that a change costs about the same however large the table is."""
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from tillcast.sources.versions import Versions
 RANGE_PARTS_PER_CORE = 64
 # Files are sorted by place and cut into small pages, of which Parquet's index skips those without a sought key.
 PAGE_ROWS = 250
-# Each sought key is a term of the scan's filter. For more keys than this, their whole parts are read.
-MAX_SOUGHT_KEYS = 256
+# Each sought key is a term of one scan's filter. Parts whose keys fit into none of these scans are read whole.
+KEYS_PER_SCAN, MAX_SEEKING_SCANS = 256, 32
 CHANGE_COLUMNS = "_deleted boolean, _follows bigint"
 
 
@@ -29,14 +31,25 @@ def _at_places(places: Sequence[int]) -> str:
     return f"({_at_places(places[:half])} OR {_at_places(places[half:])})" if half else f"_place = {places[0]}"
 
 
+def _seeking_scans(wanted: Counter[str], layout: Layout) -> dict[str, int]:
+    """Deal the parts in which it pays to skip pages into numbered scans, those with the fewest keys first."""
+    scans, scan, terms = {}, 0, 0
+    for keys, part in sorted((keys, part) for part, keys in wanted.items() if keys * PAGE_ROWS < layout.rows_in(part)):
+        scan, terms = (scan, terms + keys) if terms + keys <= KEYS_PER_SCAN else (scan + 1, keys)
+        if terms > KEYS_PER_SCAN or scan == MAX_SEEKING_SCANS:
+            break
+        scans[part] = scan
+    return scans
+
+
 class KeyedTable:
     """A stored table in which newer rows replace all older rows with the same key. Keys must not be null.
 
     Keys that rise over time are split into ranges, so that new ones only add parts. Other keys are hashed into parts
-    of bounded size, which split as the table grows. A lookup opens only its keys' parts, and for a few keys reads
-    only their pages. An upsert writes just its own rows beside the parts that it touches; a part is rewritten only
-    once a fair share of it has changed. Ranges are also rewritten, the most changed first, whenever the changes
-    beside them would be too many to broadcast. Reading a table of ranges therefore never shuffles its stored rows.
+    of bounded size, which split as the table grows. A lookup opens only its keys' parts, and of a part that holds
+    few of them reads only their pages. An upsert writes just its own rows beside the parts that it touches; a part is
+    rewritten only once a fair share of it has changed. Ranges are also rewritten, the most changed first, whenever the
+    changes beside them would be too many to broadcast. Reading a table of ranges thus never shuffles its stored rows.
 
     Args:
         folder: Where the table is kept.
@@ -154,15 +167,19 @@ class KeyedTable:
 
         self._versions.publish(write)
 
-    def _scan(self, versions: Mapping[str, Sequence[str]], sought: str) -> DataFrame:
-        """What the given versions of each part hold, with the ``CHANGE_COLUMNS``."""
-        columns = f"{self._blank.columns}, {CHANGE_COLUMNS}"
-        paths = [f"{self.folder}/{name}/part={part}" for part in sorted(versions) for name in versions[part]]
+    def _scan(self, versions: Mapping[str, Sequence[str]], sought: Mapping[str, str] | None) -> DataFrame:
+        """What the given versions of each part hold, with the ``CHANGE_COLUMNS``. ``sought`` filters some parts."""
+        columns, paths = f"{self._blank.columns}, {CHANGE_COLUMNS}", defaultdict(list)
+        for part in sorted(versions):
+            for name in versions[part]:
+                paths[(sought or {}).get(part, "true")].append(f"{self.folder}/{name}/part={part}")
         if not paths:
             return empty_table(self.spark, columns)
-        return self.spark.read.schema(f"{columns}, _place bigint").parquet(*paths).where(sought).drop("_place")
+        reader = self.spark.read.schema(f"{columns}, _place bigint")
+        scans = (reader.parquet(*folders).where(condition).drop("_place") for condition, folders in paths.items())
+        return reduce(DataFrame.union, scans)
 
-    def _latest(self, change_sets: Mapping[str, Sequence[str]], sought: str = "true") -> DataFrame:
+    def _latest(self, change_sets: Mapping[str, Sequence[str]], sought: Mapping[str, str] | None = None) -> DataFrame:
         """The newest change of each key, which may be a deletion."""
         changes = self._scan(change_sets, sought)
         if max(map(len, change_sets.values()), default=0) < 2:
@@ -170,7 +187,7 @@ class KeyedTable:
         age = F.rank().over(Window.partitionBy(*self._blank.key).orderBy(F.desc("_follows")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _rows(self, layout: Layout, wanted: Collection[str], sought: str = "true") -> DataFrame:
+    def _rows(self, layout: Layout, wanted: Collection[str], sought: Mapping[str, str] | None = None) -> DataFrame:
         versions = {part: list(layout.parts.get(part, ())) for part in wanted}
         rows = self._scan({part: names[:1] for part, names in versions.items()}, sought).select(self.columns)
         change_sets = {part: names[1:] for part, names in versions.items() if len(names) > 1}
@@ -183,6 +200,11 @@ class KeyedTable:
         """The rows of some values of the first key column, among others that it would not pay to skip."""
         keys = keys.dropna().distinct()
         wanted = layout.parts_of(keys)
-        if wanted.total() > MAX_SOUGHT_KEYS or wanted.total() * PAGE_ROWS >= sum(map(layout.rows_in, wanted)):
-            return self._rows(layout, wanted)
-        return self._rows(layout, wanted, _at_places([place for (place,) in keys.select(layout.place()).collect()]))
+        scans, places = _seeking_scans(wanted, layout), defaultdict(list)
+        if scans:
+            placed = keys.select(layout.part(layout.place()).alias("part"), layout.place())
+            is_sought = F.array_contains(constant(list(scans), "array<string>"), F.col("part"))
+            for part, place in placed.where(is_sought).collect():
+                places[scans[part]].append(place)
+        conditions = {scan: _at_places(own) for scan, own in places.items()}
+        return self._rows(layout, wanted, {part: conditions[scan] for part, scan in scans.items()})
