@@ -13,6 +13,7 @@ from tests.plans import NO_BROADCASTS, session_settings, shuffles
 from tests.shop import AWKWARD_TEXTS, write_table
 from tillcast.functions.literals import literal_table
 from tillcast.operators.lines import coerce_types
+from tillcast.sources.files import read_text
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.reports import read_report, write_report
 from tillcast.sources.schemas import LINE_COLUMNS, TRAIT_HEADINGS, TRAITS, SchemaError
@@ -66,6 +67,16 @@ def note_writer(text):
     return write
 
 
+def test_a_reader_who_has_opened_the_pointer_keeps_a_whole_name(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    versions.publish(note_writer("first"), "monday")
+    with (tmp_path / "CURRENT").open() as pointer:
+        versions.publish(note_writer("second"), "tuesday")
+        assert pointer.read() == "v000001-monday"
+    assert (tmp_path / "CURRENT").read_text() == read_text(spark, f"{tmp_path}/CURRENT") == "v000002-tuesday"
+    assert not list(tmp_path.glob("*_CURRENT*"))
+
+
 def test_a_stopped_writer_leaves_the_current_version_alone(spark, tmp_path):
     versions = Versions(spark, str(tmp_path / "output"))
     with pytest.raises(FileNotFoundError):

@@ -1,10 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Object stores, which show a file only once it is whole, and cannot rename in one step.
+WHOLE_WRITE_SCHEMES = {"s3", "s3a", "gs"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +48,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_text``, but whoever reads the file meanwhile finds all of its old content or all of the new."""
+    system, location = _locate(spark, path)
+    if system.getUri().getScheme() in WHOLE_WRITE_SCHEMES:
+        return write_text(spark, path, text)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f"_{location.getName()}-{uuid.uuid4().hex}")
+    write_text(spark, draft.toString(), text)
+    if not system.rename(draft, location):
+        # HDFS puts a file in the place of another only when told to.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, path)

@@ -100,7 +100,7 @@ class Versions:
         version = self._after(self._all(), label)
         write(version.path)
         # The pointer goes first: a job stopped between the two writes is redone, which sets it again.
-        files.write_text(self._spark, f"{self._folder}/{self.POINTER}", version.name)
+        files.replace_text(self._spark, f"{self._folder}/{self.POINTER}", version.name)
         files.create_marker(self._spark, f"{version.path}/{PUBLISHED_MARKER}")
         return version.path
 
