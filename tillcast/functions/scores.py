@@ -19,11 +19,11 @@ RANK_DECIMALS = 9
 SLOT_BITS = 31
 
 
-def time_decay_weight(order_date: Column, as_of: date, decay: float) -> Column:
+def time_decay_weight(order_date: Column, as_of: date | Column, decay: float) -> Column:
     """``(1 + decay) ** -months``, the months running from ``order_date`` to ``as_of``. It is never 0."""
     if decay == 0:
         return F.lit(1.0)
-    months = F.datediff(date_literal(as_of), order_date) / DAYS_PER_MONTH
+    months = F.datediff(date_literal(as_of) if isinstance(as_of, date) else as_of, order_date) / DAYS_PER_MONTH
     return F.greatest(F.pow(F.lit(1.0 + decay), -months), F.lit(SMALLEST_WEIGHT))
 
 

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.literals import date_literal
 from tillcast.functions.numbers import weight_sum
 from tillcast.functions.scores import order_share, ranked_slots, time_decay_weight
 from tillcast.operators.universe import Menu, attach_slots
@@ -59,6 +60,24 @@ def order_totals(lines: DataFrame, groupings: Mapping[str, str], total: Column,
     return facets.groupBy(*by, "customer_id", "facet").agg(total.alias("total"))
 
 
+def daily_order_counts(lines: DataFrame, groupings: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``total`` number of each customer's orders per facet and ``order_date``."""
+    facets = _order_facets(lines, list(groupings.values()), by)
+    return facets.groupBy(*by, "customer_id", "facet", "order_date").agg(order_count().alias("total"))
+
+
+def weigh_daily_counts(counts: DataFrame, key: str, decay: float, earliest: date | None = None) -> DataFrame:
+    """Turn the ``total`` orders per customer, ``key`` and ``order_date`` into one time-decayed ``total`` per key.
+
+    A customer's weights are ``as_of`` their own latest order, or of ``earliest`` if that is later. Waiting would
+    shrink them all by one factor and move no rate, so a customer without news need not be weighed again.
+    """
+    as_of = F.max("order_date").over(Window.partitionBy("customer_id"))
+    dated = counts.withColumn("as_of", F.greatest(as_of, date_literal(earliest)) if earliest else as_of)
+    weight = F.col("total") * time_decay_weight(F.col("order_date"), F.col("as_of"), decay)
+    return dated.groupBy("customer_id", key, "as_of").agg(weight_sum(weight).alias("total"))
+
+
 def gather_profiles(totals: DataFrame, groupings: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Turn ``order_totals`` into profiles. The maps are sorted by key."""
     facet, width = F.col("facet"), len(groupings)
@@ -78,13 +97,13 @@ def order_profiles(lines: DataFrame, groupings: Mapping[str, str], total: Column
     return gather_profiles(order_totals(lines, groupings, total, by), groupings, by)
 
 
-def with_whole_orders(lines: DataFrame) -> DataFrame:
+def with_whole_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each line with a customer twice: as it is, and with a null item that stands for its whole order.
 
     Stored counts that must follow single orders use this long form in place of profiles.
     """
     item_or_order = F.explode(F.array("item_id", F.lit(None))).alias("item_id")
-    return lines.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", item_or_order, "order_date")
+    return lines.where("customer_id IS NOT NULL").select(*by, "customer_id", "order_id", item_or_order, "order_date")
 
 
 def rated_customers(profiles: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from tillcast.plans.defaults_sql import (
     MENU,
     MERGED,
     SHORT_COLUMNS,
+    lines,
     number,
     purchases,
     rates,
+    weight,
 )
 
 _DELIVERIES = f"""deliveries AS (
@@ -51,6 +53,13 @@ STREAM_GAP_FEATURES = f"WITH {purchases()} SELECT * FROM rhythms"
 
 STREAM_INCLUSION_RATES = f"WITH {MENU}, {rates('menu_lines')} SELECT * FROM rates"
 
+STREAM_DECAYED_RATES = f"""
+WITH {MERGED}, {lines("merged")},
+menu_lines AS (SELECT * FROM lines WHERE order_date IS NOT NULL AND modifier_code = 'N/A' AND {IS_LISTED}),
+{rates("menu_lines", weight("DATE '2023-01-31'"), "DOUBLE")}
+SELECT * FROM rates
+"""
+
 STREAM_NEXT_ORDER_HITS = f"""
 WITH {LATER_ORDERS}, {FAVOURITES}
 SELECT customer_id, order_id, order_date, min(rank) FILTER (list_contains(items, item_id)) AS first_hit_rank
