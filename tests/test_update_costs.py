@@ -127,6 +127,29 @@ def test_a_lookup_may_seek_in_some_changed_parts_and_read_others_whole(spark, tm
     assert 500 < work.read < 3500
 
 
+def test_replacing_keys_of_many_rows_gathers_each_key_once(spark, tmp_path):
+    def work_at(rows_per_key):
+        numbers = spark.range(0, 2000 * rows_per_key, 1, 2)
+        rows = numbers.selectExpr("sha2(string(id % 2000), 256) AS key", "id AS value")
+        table = KeyedTable(str(tmp_path / str(rows_per_key)), ["key"], rows)
+        table.compact()
+        with measured(spark) as work:
+            stored = table.upsert(rows.where("value % 2 = 0").withColumn("value", F.lit(-1).cast("long")))
+        assert stored.count() == table.read().where("value = -1").count() == 1000 * rows_per_key
+        return work
+
+    assert work_at(100).returned_bytes < 2 * work_at(1).returned_bytes
+
+
+def test_opening_a_table_with_waiting_changes_runs_no_job(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("string(id) AS key", "id AS value")
+    table = KeyedTable(str(tmp_path), ["key"], rows)
+    assert_rows(table.upsert(rows.where("value = 1"), deleted=rows.where("value = 2")), [("1", 1)])
+    with measured(spark) as work:
+        current = table.read()
+    assert work.jobs == 0 and current.count() == 999
+
+
 @given(stored=st.integers(1, 240_000), batch=st.integers(1, 2000))
 def test_a_changed_row_is_written_only_a_few_times_over_many_batches(stored, batch):
     layout, written = Layout(["key"], "key int", None, 1, parts={"0": {"first": stored}}), 0

@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Jobs run, rows read from and written to files, and rows and bytes shuffled."""
+    """Jobs run, rows read from and written to files, rows and bytes shuffled, and bytes that tasks sent back."""
 
     jobs: int = 0
     read: int = 0
     written: int = 0
     shuffled: int = 0
     shuffled_bytes: int = 0
+    returned_bytes: int = 0
 
     def add(self, event: dict) -> None:
         self.jobs += event["Event"] == "SparkListenerJobStart"
@@ -27,6 +28,7 @@ class Work:
             self.written += task["Output Metrics"]["Records Written"]
             self.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            self.returned_bytes += task["Result Size"]
 
 
 @contextmanager

@@ -96,12 +96,15 @@ def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return sift(rows, table, keys, "left_anti").union(cleared)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", at_most: float = math.inf
+) -> DataFrame:
     """Join a narrow table that is cheap to count: by broadcast if it is short, otherwise by ``salted_join``.
 
-    For a semi or anti join, only the rows that pass ``sift`` are then shuffled.
+    For a semi or anti join, only the rows that pass ``sift`` are then shuffled. A caller who knows that ``table``
+    has ``at_most`` so many rows can spare it the count.
     """
-    if is_small(table):
+    if is_small(table, at_most=at_most):
         return null_safe_join(rows, F.broadcast(table), keys, how)
     if how == "left_anti":
         return without_keys(rows, table, keys)

@@ -62,13 +62,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return 0 if spark.conf.get(BROADCAST_SETTING) == "-1" else MAX_BROADCAST_ROWS
 
 
-def is_small(frame: DataFrame, max_rows: float = math.inf) -> bool:
+def is_small(frame: DataFrame, max_rows: float = math.inf, at_most: float = math.inf) -> bool:
     """Whether a narrow table is within the ``broadcast_limit``; one with wide rows should give ``max_rows``.
 
-    The rows are counted, so the table should be stored, materialized or otherwise cheap to read.
+    Unless it is enough to know that it has ``at_most`` so many rows, they are counted, so the table should be stored,
+    materialized or otherwise cheap to read.
     """
     limit = min(broadcast_limit(frame.sparkSession), max_rows)
-    return limit > 0 and frame.count() <= limit
+    return limit > 0 and (at_most <= limit or frame.count() <= limit)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: float = math.inf) -> DataFrame:

@@ -99,15 +99,19 @@ class KeyedTable:
         ``matching`` holds the first key column and perhaps others. It is read several times. ``where`` is applied
         before it, at the scan.
         """
-        layout = self._layout(version or self.version())
+        layout, sought = self._layout(version or self.version()), math.inf
         if not self.is_stored():
             rows = self._initial
         elif matching is None:
             rows = self._rows(layout, layout.parts)
         else:
-            rows = self._rows_around(layout, keyed_like(matching.select(layout.key[0]), self._initial, layout.key[:1]))
+            matching = matching.dropna(subset=layout.key[0])
+            keys = keyed_like(matching.select(layout.key[0]), self._initial, layout.key[:1]).distinct()
+            wanted = layout.parts_of(keys)
+            rows = self._rows_around(layout, keys, wanted)
+            sought = sum(wanted.values()) if matching.dtypes == keys.dtypes else math.inf
         rows = rows.where(where)
-        return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi", sought)
 
     def parts_changed_since(self, version: str) -> tuple[DataFrame, DataFrame]:
         """All rows of the parts that have been written since ``version``: as they were then, and as they are."""
@@ -124,8 +128,8 @@ class KeyedTable:
         """Rewrite every part with its changes applied. Older versions are then no longer needed."""
         self.replace(self.read(), self.last_note())
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, note: str = "") -> None:
-        """Atomically remove the keys of ``deleted`` and of ``rows``, and add ``rows``."""
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, note: str = "") -> DataFrame:
+        """Atomically remove the keys of ``deleted`` and of ``rows``, and add ``rows``. Returns these, materialized."""
         if not self.is_stored() and not self._initial.isEmpty():
             self.compact()
         current, layout = self._versions.current(), self._layout(self.version())
@@ -136,7 +140,8 @@ class KeyedTable:
         changes = materialize(changes.withColumn("_follows", F.lit(current.number if current else 0).cast("long")))
 
         max_waiting = math.inf if layout.span is None else broadcast_limit(self.spark)
-        after = layout.making_room(layout.parts_of(changes), max_waiting) if current else layout.sized_for(changes)
+        changed = layout.parts_of(changes) if current else Counter()
+        after = layout.making_room(changed, max_waiting) if current else layout.sized_for(changes)
         # A deletion needs a row of its own only in a part whose older rows stay where they are.
         has_older_rows = F.array_contains(constant(list(after.parts), "array<string>"), after.part(after.place()))
         written = changes.where(~F.col("_deleted") | has_older_rows)
@@ -144,8 +149,9 @@ class KeyedTable:
             folded = self._rows(layout, layout.parts.keys() - after.parts.keys())
             merged = self._latest({part: list(layout.parts[part])[len(kept) :] for part, kept in after.parts.items()})
             taken_up = merged.unionByName(folded, allowMissingColumns=True)
-            written = written.unionByName(lookup(taken_up, changes.select(layout.key), layout.key, "left_anti"))
+            written = written.unionByName(self._untouched(taken_up, changes, sum(changed.values())))
         self._publish(written, replace(after, note=note))
+        return changes.where(~F.col("_deleted")).select(self.columns)
 
     def superseded(self) -> list[str]:
         """The folders of the versions that hold none of the current rows."""
@@ -187,19 +193,23 @@ class KeyedTable:
         age = F.rank().over(Window.partitionBy(*self._blank.key).orderBy(F.desc("_follows")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
+    def _untouched(self, rows: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
+        """The ``rows`` whose key no change has. A hashed key often has many rows, but is broadcast only once."""
+        keys = changes.select(self._blank.key)
+        return lookup(rows, keys if self._blank.span else keys.distinct(), keys.columns, "left_anti", change_count)
+
     def _rows(self, layout: Layout, wanted: Collection[str], sought: Mapping[str, str] | None = None) -> DataFrame:
         versions = {part: list(layout.parts.get(part, ())) for part in wanted}
         rows = self._scan({part: names[:1] for part, names in versions.items()}, sought).select(self.columns)
         change_sets = {part: names[1:] for part, names in versions.items() if len(names) > 1}
         if not change_sets:
             return rows
-        unchanged = lookup(rows, self._scan(change_sets, sought).select(layout.key), layout.key, "left_anti")
+        waiting = sum(layout.parts[part][name] for part, names in change_sets.items() for name in names)
+        unchanged = self._untouched(rows, self._scan(change_sets, sought), waiting)
         return unchanged.union(self._latest(change_sets, sought).where(~F.col("_deleted")).select(self.columns))
 
-    def _rows_around(self, layout: Layout, keys: DataFrame) -> DataFrame:
-        """The rows of some values of the first key column, among others that it would not pay to skip."""
-        keys = keys.dropna().distinct()
-        wanted = layout.parts_of(keys)
+    def _rows_around(self, layout: Layout, keys: DataFrame, wanted: Counter[str]) -> DataFrame:
+        """The rows of some ``keys``, so many ``wanted`` in each part, among others that it would not pay to skip."""
         scans, places = _seeking_scans(wanted, layout), defaultdict(list)
         if scans:
             placed = keys.select(layout.part(layout.place()).alias("part"), layout.place())
