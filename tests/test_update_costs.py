@@ -127,6 +127,18 @@ def test_a_lookup_may_seek_in_some_changed_parts_and_read_others_whole(spark, tm
     assert 500 < work.read < 3500
 
 
+def test_the_plan_of_a_lookup_does_not_grow_with_its_scans(spark, tmp_path, monkeypatch):
+    for name, value in {"PAGE_ROWS": 10, "KEYS_PER_SCAN": 1}.items():
+        monkeypatch.setattr(f"tillcast.sources.keyed_table.{name}", value)
+    rows = spark.range(1200).selectExpr("id AS key", "0 AS value")
+    table = KeyedTable(str(tmp_path), ["key"], rows, span=100)
+    table.upsert(rows.where("key % 100 = 0").withColumn("value", F.lit(1)))
+    few, many = (table.read(spark.range(0, end, 100).toDF("key")) for end in (200, 1200))
+    joins = [found._jdf.queryExecution().optimizedPlan().toString().count("Join") for found in (few, many)]
+    assert joins[0] == joins[1]
+    assert_rows(many, [(key, 1) for key in range(0, 1200, 100)])
+
+
 def test_replacing_keys_of_many_rows_gathers_each_key_once(spark, tmp_path):
     def work_at(rows_per_key):
         numbers = spark.range(0, 2000 * rows_per_key, 1, 2)

@@ -22,6 +22,8 @@ RANGE_PARTS_PER_CORE = 64
 PAGE_ROWS = 250
 # Each sought key is a term of one scan's filter. Parts whose keys fit into none of these scans are read whole.
 KEYS_PER_SCAN, MAX_SEEKING_SCANS = 256, 32
+# Such a filter is costly to plan and compile, so it is used only if it leaves at most this share of a part to read.
+MAX_SOUGHT_SHARE = 0.25
 CHANGE_COLUMNS = "_deleted boolean, _follows bigint"
 
 
@@ -34,7 +36,8 @@ def _at_places(places: Sequence[int]) -> str:
 def _seeking_scans(wanted: Counter[str], layout: Layout) -> dict[str, int]:
     """Deal the parts in which it pays to skip pages into numbered scans, those with the fewest keys first."""
     scans, scan, terms = {}, 0, 0
-    for keys, part in sorted((keys, part) for part, keys in wanted.items() if keys * PAGE_ROWS < layout.rows_in(part)):
+    sparse = (part for part, keys in wanted.items() if keys * PAGE_ROWS <= MAX_SOUGHT_SHARE * layout.rows_in(part))
+    for keys, part in sorted((wanted[part], part) for part in sparse):
         scan, terms = (scan, terms + keys) if terms + keys <= KEYS_PER_SCAN else (scan + 1, keys)
         if terms > KEYS_PER_SCAN or scan == MAX_SEEKING_SCANS:
             break
@@ -147,8 +150,8 @@ class KeyedTable:
         written = changes.where(~F.col("_deleted") | has_older_rows)
         if after.parts != layout.parts:
             folded = self._rows(layout, layout.parts.keys() - after.parts.keys())
-            merged = self._latest({part: list(layout.parts[part])[len(kept) :] for part, kept in after.parts.items()})
-            taken_up = merged.unionByName(folded, allowMissingColumns=True)
+            merging = {part: list(layout.parts[part])[len(kept) :] for part, kept in after.parts.items()}
+            taken_up = self._latest(self._scan(merging), merging).unionByName(folded, allowMissingColumns=True)
             written = written.unionByName(self._untouched(taken_up, changes, sum(changed.values())))
         self._publish(written, replace(after, note=note))
         return changes.where(~F.col("_deleted")).select(self.columns)
@@ -173,8 +176,12 @@ class KeyedTable:
 
         self._versions.publish(write)
 
-    def _scan(self, versions: Mapping[str, Sequence[str]], sought: Mapping[str, str] | None) -> DataFrame:
-        """What the given versions of each part hold, with the ``CHANGE_COLUMNS``. ``sought`` filters some parts."""
+    def _scan(self, versions: Mapping[str, Sequence[str]], sought: Mapping[str, str] | None = None) -> DataFrame:
+        """What the given versions of each part hold, with the ``CHANGE_COLUMNS``. ``sought`` filters some parts.
+
+        The few rows that several filters find are materialized. Otherwise the optimizer would copy each later join
+        into every scan, and describe all their long filters again whenever it revises the plan.
+        """
         columns, paths = f"{self._blank.columns}, {CHANGE_COLUMNS}", defaultdict(list)
         for part in sorted(versions):
             for name in versions[part]:
@@ -182,12 +189,14 @@ class KeyedTable:
         if not paths:
             return empty_table(self.spark, columns)
         reader = self.spark.read.schema(f"{columns}, _place bigint")
-        scans = (reader.parquet(*folders).where(condition).drop("_place") for condition, folders in paths.items())
-        return reduce(DataFrame.union, scans)
-
-    def _latest(self, change_sets: Mapping[str, Sequence[str]], sought: Mapping[str, str] | None = None) -> DataFrame:
-        """The newest change of each key, which may be a deletion."""
-        changes = self._scan(change_sets, sought)
+        whole = [reader.parquet(*paths.pop("true"))] if "true" in paths else []
+        found = [reader.parquet(*folders).where(condition) for condition, folders in paths.items()]
+        if len(found) > 1:
+            found = [materialize(reduce(DataFrame.union, found))]
+        return reduce(DataFrame.union, whole + found).drop("_place")
+
+    def _latest(self, changes: DataFrame, change_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Of the ``changes`` that some ``change_sets`` hold, the newest of each key, which may be a deletion."""
         if max(map(len, change_sets.values()), default=0) < 2:
             return changes
         age = F.rank().over(Window.partitionBy(*self._blank.key).orderBy(F.desc("_follows")))
@@ -205,8 +214,9 @@ class KeyedTable:
         if not change_sets:
             return rows
         waiting = sum(layout.parts[part][name] for part, names in change_sets.items() for name in names)
-        unchanged = self._untouched(rows, self._scan(change_sets, sought), waiting)
-        return unchanged.union(self._latest(change_sets, sought).where(~F.col("_deleted")).select(self.columns))
+        changes = self._scan(change_sets, sought)
+        added = self._latest(changes, change_sets).where(~F.col("_deleted")).select(self.columns)
+        return self._untouched(rows, changes, waiting).union(added)
 
     def _rows_around(self, layout: Layout, keys: DataFrame, wanted: Counter[str]) -> DataFrame:
         """The rows of some ``keys``, so many ``wanted`` in each part, among others that it would not pay to skip."""
