@@ -2,26 +2,28 @@
 
 Each round adds one tree per class to the margins of a softmax. A pass over the rows deepens all growing trees of all
 models by one level: tasks add up gradients per node, input and bin, Spark adds up the tasks, and only those sums leave
-the cluster. They are integers, so a model does not depend on the order or partitioning of the rows. A fitted model is
-applied by Spark expressions alone.
+the cluster. They are integers, so a model does not depend on the order or partitioning of the rows. The rows are binned
+once and stay on the executors in blocks. There are at most ``trees * max_depth`` passes, however many rows there are.
 """
 
 import json
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import constant
 from tillcast.operators.frames import bounded_sample
-from tillcast.runtime import materialize, task_count
+from tillcast.runtime import keep_on_executors, tasks_per_pass
 
 # Tasks carry the code that they run, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +33,9 @@ GRADIENT_UNIT = 2.0**-24
 MIN_ROWS_PER_TASK = 10_000
 # After so many passes the rows' margins are stored, so that a pass applies only the last few trees.
 PASSES_PER_CHECKPOINT = 25
+BLOCK_ROWS = 50_000
+# The most tasks whose sums are added up in one place. More are merged on the executors first.
+MAX_SUMS_PER_MERGE = 32
 
 
 @dataclass(frozen=True)
@@ -127,44 +132,123 @@ def softmax(margins: Column, classes: int) -> list[Column]:
     return [own / sum(odds) for own in odds]
 
 
+def _leaves_below(at: int, tree: Tree, inputs: np.ndarray, number: type) -> np.ndarray:
+    node = tree[at]
+    if node.left == at:
+        return number(at)
+    left, right = _leaves_below(node.left, tree, inputs, number), _leaves_below(node.right, tree, inputs, number)
+    goes_left = (inputs[node.input] <= node.threshold).view(np.uint8)
+    # The same as np.where, which branches on every row and is many times slower.
+    return right ^ (goes_left * (left ^ right))
+
+
 def _leaves(tree: Tree, inputs: np.ndarray) -> np.ndarray:
-    left, right, _, chosen, threshold = map(np.array, zip(*tree))
-    rows, at = np.arange(len(inputs)), np.zeros(len(inputs), int)
-    while (left[at] != at).any():
-        at = np.where(inputs[rows, chosen[at]] <= threshold[at], left[at], right[at])
-    return at
+    """The leaf of each row. ``inputs`` has one line per input, so that a split is a few operations on whole lines."""
+    number = np.min_scalar_type(len(tree)).type
+    return _leaves_below(0, tree, inputs, number) if len(tree) > 1 else np.zeros(inputs.shape[1], number)
+
+
+def _margins_after(rounds: list[list[Tree]], inputs: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The ``margins``, one line per class, after some more rounds."""
+    margins = margins.copy()
+    for trees in rounds:
+        for own, tree in zip(margins, trees):
+            own += np.array([node.value for node in tree]).take(_leaves(tree, inputs))
+    return margins
+
+
+class _Bins:
+    """The bins of all inputs. Laid end to end, they are the *cells* of a histogram."""
+
+    def __init__(self, thresholds: np.ndarray):
+        self.thresholds = [np.unique(own) for own in thresholds]
+        sizes = [len(own) + 1 for own in self.thresholds]
+        self.first_cells = np.cumsum([0, *sizes[:-1]])
+        self.cell_inputs = np.arange(len(sizes)).repeat(sizes)
+
+    def of(self, inputs: np.ndarray) -> np.ndarray:
+        """The bin of each value. A missing one is in its input's last."""
+        return np.array(list(map(np.searchsorted, self.thresholds, inputs)), np.min_scalar_type(BINS - 1))
+
+    def on_values(self, tree: Tree) -> Tree:
+        """A tree that splits at bins, turned into one that splits at their upper ends."""
+        return [
+            node if node.left == at else node._replace(threshold=float(self.thresholds[node.input][node.threshold]))
+            for at, node in enumerate(tree)
+        ]
+
+
+# For each model, some of its rows: their bins per input, and per class whether it is their label and their margin.
+_Block = dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _as_blocks(bins: _Bins, bases: list[list[float]], rows: Iterable[Row]) -> Iterator[_Block]:
+    """Pack rows of inputs, label and, for each model, whether it learns from the row."""
+    for batch in batched(rows, BLOCK_ROWS):
+        inputs, labels, *members = zip(*batch)
+        binned, truth = bins.of(np.array(inputs, float).T), np.array(labels) == np.arange(len(bases[0]))[:, None]
+        yield {
+            model: (binned.compress(own, 1), truth.compress(own, 1), np.array(base)[:, None].repeat(own.sum(), 1))
+            for model, (own, base) in enumerate(zip(np.array(members, bool), bases))
+        }
+
+
+def _advanced(recent: dict[int, list[list[Tree]]], block: _Block) -> _Block:
+    """The block with the ``recent`` rounds in its margins, and without the models that have ended."""
+    return {
+        model: (binned, truth, _margins_after(recent[model], binned, margins))
+        for model, (binned, truth, margins) in block.items()
+        if model in recent
+    }
+
+
+def _histograms(bins: _Bins, requests: dict[int, tuple], block: _Block) -> np.ndarray:
+    """Per requested leaf, the first and the second derivatives of the block's loss, summed by cell.
+
+    Both are added in one sweep, as the parts of a complex number. A block's sums are whole and too small to be rounded.
+    """
+    found = []
+    for model, (recent, trees, wanted) in requests.items():
+        binned, truth, margins = block[model]
+        margins = _margins_after(recent, binned, margins)
+        odds = np.exp(margins - margins.max(axis=0))
+        all_odds, leaves = odds.sum(axis=0), [_leaves(tree, binned) for tree in trees]
+        for label, leaf in wanted:
+            rows = np.flatnonzero(leaves[label] == leaf)
+            chances = odds[label].take(rows) / all_odds.take(rows)
+            derivatives = np.column_stack([chances - truth[label].take(rows), 2 * chances * (1 - chances)])
+            paired = np.rint(derivatives / GRADIENT_UNIT).view(complex).ravel()
+            sums = np.zeros(len(bins.cell_inputs), complex)
+            for first, own in zip(bins.first_cells, binned.take(rows, axis=1) if leaf else binned):
+                np.add.at(sums[first:], own.astype(np.intp), paired)
+            found.append([sums.real, sums.imag])
+    return np.array(found).astype(np.int64)
 
 
 @dataclass
 class _Growth:
-    """A model in the making: the rounds not yet in the stored margins, the growing trees and their open leaves."""
+    """A model in the making, whose trees split at bins.
+
+    Attributes:
+        recent: The rounds that are not yet in the stored margins.
+        trees: The growing trees.
+        open_leaves: The class and place of each leaf that the next pass sums up: a root, or the lighter of two.
+        siblings: For the latter, the other leaf and their parent's histogram, of which the other's is the rest.
+        depth: The levels grown so far.
+    """
 
     recent: list[list[Tree]]
     trees: list[Tree] = field(default_factory=list)
     open_leaves: list[tuple[int, int]] = field(default_factory=list)
+    siblings: dict[tuple[int, int], tuple[int, np.ndarray]] = field(default_factory=dict)
     depth: int = 0
 
     def plant(self, classes: int) -> None:
-        self.trees, self.depth = [[Node(0, 0)] for _ in range(classes)], 0
+        self.trees, self.siblings, self.depth = [[Node(0, 0)] for _ in range(classes)], {}, 0
         self.open_leaves = [(label, 0) for label in range(classes)]
 
-    def histograms(self, inputs: np.ndarray, cells: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> list:
-        """Per open leaf, the first and the second derivatives of some rows' loss, summed by input and bin."""
-        for trees in self.recent:
-            margins = margins + np.array([np.array(tree)[_leaves(tree, inputs), 2] for tree in trees]).T
-        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-        chances = odds / odds.sum(axis=1, keepdims=True)
-        slopes = chances - (labels[:, None] == np.arange(len(self.trees)))
-        derivatives = np.rint(np.array([slopes, 2 * chances * (1 - chances)]) / GRADIENT_UNIT)
-        leaves, width = [_leaves(tree, inputs) for tree in self.trees], inputs.shape[1]
-        members = [(label, leaves[label] == leaf) for label, leaf in self.open_leaves]
-        return [
-            [np.bincount(cells[rows].ravel(), order[rows, label].repeat(width), width * BINS) for order in derivatives]
-            for label, rows in members
-        ]
-
-    def deepen(self, histograms: Iterator[np.ndarray], thresholds: np.ndarray, boosting: Boosting) -> None:
-        """Give each open leaf its value, and split it where that gains most, if it gains enough."""
+    def deepen(self, histograms: Iterator[np.ndarray], bins: _Bins, boosting: Boosting) -> None:
+        """Give each leaf of the last level its value, and split it where that gains most, if it gains enough."""
 
         def worth(sums: np.ndarray) -> np.ndarray:
             return sums[0] ** 2 / (sums[1] + boosting.leaf_penalty)
@@ -172,47 +256,38 @@ class _Growth:
         def leaf_at(place: int, sums: np.ndarray) -> Node:
             return Node(place, place, float(-boosting.learning_rate * sums[0] / (sums[1] + boosting.leaf_penalty)))
 
-        opened, self.depth = [], self.depth + 1
-        for (label, leaf), histogram in zip(self.open_leaves, histograms):
-            tree, below = self.trees[label], histogram.cumsum(axis=2) * GRADIENT_UNIT
-            whole, above = below[:, 0, -1], below[:, :, -1:] - below
+        level = dict(zip(self.open_leaves, histograms))
+        for (label, leaf), (sibling, parent) in self.siblings.items():
+            level[label, sibling] = parent - level[label, leaf]
+        self.siblings, self.depth = {}, self.depth + 1
+        for (label, leaf), histogram in sorted(level.items()):
+            tree, running = self.trees[label], histogram.cumsum(axis=1)
+            # The bins of every input add up to the same total.
+            total = running[:, -1:] // len(bins.thresholds)
+            whole, below = total[:, 0] * GRADIENT_UNIT, (running - total * bins.cell_inputs) * GRADIENT_UNIT
+            above = whole[:, None] - below
             allowed = np.minimum(below[1], above[1]) >= boosting.min_leaf_weight
             gains = np.where(allowed, worth(below) + worth(above) - worth(whole), 0)
-            chosen, cut = map(int, np.unravel_index(gains.argmax(), gains.shape))
+            cell = gains.argmax()
             tree[leaf] = leaf_at(leaf, whole)
-            if gains[chosen, cut] > boosting.split_penalty:
-                left, right = len(tree), len(tree) + 1
-                tree[leaf] = Node(left, right, tree[leaf].value, chosen, float(thresholds[chosen, cut]))
-                tree += [leaf_at(left, below[:, chosen, cut]), leaf_at(right, above[:, chosen, cut])]
-                opened += [(label, left), (label, right)]
-        self.open_leaves = opened if self.depth < boosting.max_depth else []
+            if gains[cell] > boosting.split_penalty:
+                left, right, chosen = len(tree), len(tree) + 1, int(bins.cell_inputs[cell])
+                tree[leaf] = Node(left, right, tree[leaf].value, chosen, int(cell - bins.first_cells[chosen]))
+                tree += [leaf_at(left, below[:, cell]), leaf_at(right, above[:, cell])]
+                lighter, heavier = (left, right) if below[1, cell] <= above[1, cell] else (right, left)
+                self.siblings[label, lighter] = heavier, histogram
+        self.open_leaves = list(self.siblings) if self.depth < boosting.max_depth else []
 
 
 def _as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _summed_histograms(examples: DataFrame, growing: dict[str, _Growth], thresholds: np.ndarray) -> np.ndarray:
-    """One pass: the ``histograms`` of all open leaves. Each model has a column of margins, null outside its rows."""
-    width = len(thresholds)
-    shape = sum(len(growth.open_leaves) for growth in growing.values()), 2, width, BINS
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(math.prod(shape), np.int64)
-        for batch in batches:
-            inputs, labels, found = _as_matrix(batch["inputs"], width), batch["label"].to_numpy(), []
-            cells = np.array(list(map(np.searchsorted, thresholds, inputs.T))).T + np.arange(width) * BINS
-            for column, growth in growing.items():
-                own = batch[column].is_valid().to_numpy(zero_copy_only=False)
-                margins = _as_matrix(batch[column], len(growth.trees))
-                found += growth.histograms(inputs[own], cells[own], labels[own], margins)
-            sums += np.ravel(found).astype(np.int64)
-        yield pa.record_batch([np.flatnonzero(sums), sums[sums != 0]], ["cell", "total"])
-
-    cells, totals = examples.mapInArrow(add_up, "cell bigint, total bigint").groupBy("cell").sum("total").toArrow()
-    histograms = np.zeros(shape, np.int64)
-    histograms.flat[cells.to_numpy()] = totals.to_numpy()
-    return histograms
+def _summed_histograms(blocks: RDD, growing: dict[int, _Growth], bins: _Bins) -> np.ndarray:
+    """One pass: the histograms of all open leaves."""
+    requests = {model: (growth.recent, growth.trees, growth.open_leaves) for model, growth in growing.items()}
+    merges = max(1, math.ceil(math.log(blocks.getNumPartitions(), MAX_SUMS_PER_MERGE)))
+    return blocks.map(partial(_histograms, bins, requests)).treeReduce(np.add, merges)
 
 
 def _thresholds(examples: DataFrame, boosting: Boosting) -> np.ndarray:
@@ -234,33 +309,37 @@ def grow_forests(examples: DataFrame, classes: int, subsets: Sequence[Column], b
         subsets: For each model, whether it learns from a row.
         boosting: The settings.
     """
-    members = {f"margins_{number}": subset for number, subset in enumerate(subsets)}
     tallies = [F.array(*[F.count_if(own & (F.col("label") == label)) for label in range(classes)]) for own in subsets]
     rows, *counts = examples.agg(F.count("*"), *tallies).first()
-    forests = {column: Forest(np.log1p(own).tolist(), boosting.max_depth) for column, own in zip(members, counts)}
+    forests = [Forest(np.log1p(own).tolist(), boosting.max_depth) for own in counts]
     if rows == 0:
-        return list(forests.values())
-    thresholds, tasks = _thresholds(examples, boosting), task_count(examples.sparkSession, rows, MIN_ROWS_PER_TASK)
-    starts = [F.when(own, constant(forests[name].base, "array<double>")).alias(name) for name, own in members.items()]
-    examples = materialize(examples.select("inputs", "label", *starts).repartition(tasks))
-    growing, passes = {column: _Growth([]) for column in forests}, 0
-    while growing:
-        for growth in growing.values():
-            if not growth.open_leaves:
-                growth.plant(classes)
-        histograms = iter(_summed_histograms(examples.coalesce(tasks), growing, thresholds))
-        for column, growth in list(growing.items()):
-            growth.deepen(histograms, thresholds, boosting)
-            has_split = max(map(len, growth.trees)) > 1
-            if has_split and not growth.open_leaves:
-                forests[column].rounds.append(growth.trees)
-                growth.recent.append(growth.trees)
-            if not has_split or len(forests[column].rounds) >= boosting.trees:
-                del growing[column]
-        passes += 1
-        if growing and passes % PASSES_PER_CHECKPOINT == 0:
-            for column, growth in growing.items():
-                recent, growth.recent = replace(forests[column], rounds=growth.recent), []
-                examples = examples.withColumn(column, recent.margins(F.col("inputs"), F.col(column)))
-            examples = materialize(examples)
-    return list(forests.values())
+        return forests
+    spark, bins = examples.sparkSession, _Bins(_thresholds(examples, boosting))
+    spread = examples.select("inputs", "label", *subsets).repartition(tasks_per_pass(spark, rows, MIN_ROWS_PER_TASK))
+    pack = partial(_as_blocks, bins, [forest.base for forest in forests])
+    blocks = keep_on_executors(spark, spread.rdd.mapPartitions(pack))
+    growing, passes = {model: _Growth([]) for model in range(len(forests))}, 0
+    try:
+        while growing:
+            for growth in growing.values():
+                if not growth.open_leaves:
+                    growth.plant(classes)
+            histograms = iter(_summed_histograms(blocks, growing, bins))
+            for model, growth in list(growing.items()):
+                growth.deepen(histograms, bins, boosting)
+                has_split = max(map(len, growth.trees)) > 1
+                if has_split and not growth.open_leaves:
+                    forests[model].rounds.append(list(map(bins.on_values, growth.trees)))
+                    growth.recent.append(growth.trees)
+                if not has_split or len(forests[model].rounds) >= boosting.trees:
+                    del growing[model]
+            passes += 1
+            if growing and passes % PASSES_PER_CHECKPOINT == 0:
+                recent = {model: growth.recent for model, growth in growing.items()}
+                outdated, blocks = blocks, keep_on_executors(spark, blocks.map(partial(_advanced, recent)))
+                outdated.unpersist()
+                for growth in growing.values():
+                    growth.recent = []
+    finally:
+        blocks.unpersist()
+    return forests

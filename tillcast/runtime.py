@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +40,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def _allow_checkpoints(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    _allow_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 
+def keep_on_executors(spark: SparkSession, blocks: RDD) -> RDD:
+    """Compute ``blocks`` once and cache them until they are unpersisted. Lost ones are read from the shared folder."""
+    _allow_checkpoints(spark)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Lost blocks are recomputed."""
@@ -92,6 +103,12 @@ def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
     return max(min(small_tasks, shuffle_width(spark)), math.ceil(small_tasks / MAX_TASK_GROWTH))
 
 
+def tasks_per_pass(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """A ``task_count`` for rows that are read in hundreds of short passes: one task per core, until these are full."""
+    full_tasks = math.ceil(rows / (min_rows_per_task * MAX_TASK_GROWTH))
+    return min(task_count(spark, rows, min_rows_per_task), max(spark.sparkContext.defaultParallelism, full_tasks))
+
+
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
