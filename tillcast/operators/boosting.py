@@ -113,6 +113,17 @@ class Forest:
         """The margin of each class for an array of ``inputs``, counted from ``start`` if not from the base."""
         return F.aggregate(self._steps(inputs), constant(self.base, "array<double>") if start is None else start, _plus)
 
+    def margins_in_batches(self, inputs: Column) -> Column:
+        """The same ``margins`` to the last bit, from Arrow batches. That needs Python workers, but is much faster."""
+
+        @F.arrow_udf("array<double>")
+        def forest_margins(arrays: pa.Array) -> pa.Array:
+            lines = np.ascontiguousarray(_as_matrix(arrays, len(arrays[0])).T)
+            margins = _margins_after(self.rounds, lines, np.array(self.base)[:, None].repeat(len(arrays), 1))
+            return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * len(self.base), margins.T.ravel())
+
+        return forest_margins(inputs)
+
     def margins_by_round(self, inputs: Column) -> Column:
         """The ``margins`` before the first round and after each."""
 

@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 LOSS_DECIMALS = 9
 CURVE_COLUMNS = "rounds int, mean_loss double, is_chosen boolean"
+# Expressions walk every tree row by row. A model of more rounds than this is applied to whole batches instead.
+MAX_ROUNDS_AS_EXPRESSION = 25
 
 
 def _inputs() -> Column:
@@ -119,7 +121,8 @@ def predict_horizon(model: Forest, features: DataFrame) -> DataFrame:
 
     Equally likely classes go to the lower, that is the later, one.
     """
-    answered = evaluate_once(evaluate_once(features, _inputs=_inputs()), _margins=model.margins(F.col("_inputs")))
+    margins = model.margins if len(model.rounds) <= MAX_ROUNDS_AS_EXPRESSION else model.margins_in_batches
+    answered = evaluate_once(evaluate_once(features, _inputs=_inputs()), _margins=margins(F.col("_inputs")))
     chances = enumerate(softmax(F.col("_margins"), len(TIMING_CLASSES)))
     likelihoods = answered.select(*features.columns, *[value.alias(f"p{number}") for number, value in chances])
     best = F.greatest("p0", "p1", "p2")
