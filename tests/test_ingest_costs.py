@@ -30,3 +30,16 @@ def test_a_load_with_rejects_shuffles_each_line_once(spark, tmp_path):
         stored.groupBy("outcome", "copies").count(),
         [("stored", 1, 2990), ("stored", 2, 10), ("quarantined", 2, 1), ("rejected", 2, 3)],
     )
+
+
+def test_a_busy_day_a_long_check_and_a_much_repeated_line_are_shared_among_tasks(spark, tmp_path):
+    busy_day = [line("u1", number, "03-01") for number in range(3000)]
+    long_check = [line("u2", -1, "03-02") | {"line_no": number} for number in range(3000)]
+    lines = busy_day + long_check + busy_day[:1] * 10_000 + long_check[:5]
+    with measured(spark) as work:
+        stored = ingest_lines(Tables.in_folder(spark, Shop(lines).write(tmp_path)), str(tmp_path / "lines"))
+    # The long check moves twice; the copies of the repeated line are counted where they are read.
+    assert work.shuffled < 10_000
+    assert max(rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()) < 1200
+    copies = Counter((row["order_id"], row["line_no"]) for row in lines)
+    assert_rows(stored.select("order_id", "line_no", "copies"), [(*key, count) for key, count in copies.items()])

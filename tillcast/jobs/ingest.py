@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,13 @@ from tillcast.functions.numbers import sales_sum
 from tillcast.operators.catalogue import item_traits
 from tillcast.operators.copies import count_copies, count_copies_by_date
 from tillcast.operators.lines import coerce_types, with_repeats
+from tillcast.runtime import session_with
 from tillcast.sources.reports import write_report
 from tillcast.sources.schemas import QUARANTINED, REJECTED, STORED
 from tillcast.sources.tables import Tables, scan_ingested, scan_product_traits
 from tillcast.sources.versions import Versions, label_of
 
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 # Whole lines take many times more room in memory than in Parquet, so an extract is read in small pieces.
 EXTRACT_BYTES_PER_TASK = 8 * 2**20
 
@@ -47,7 +50,8 @@ def ingest_lines(tables: Tables, folder: str, keep_rejects: bool = False) -> Dat
     check numbers are read beforehand, to share out the lines.
     """
     spark, pieces = tables.spark, math.ceil(tables.lines_size() / EXTRACT_BYTES_PER_TASK)
-    lines = _sorted_out(tables, keep_rejects)
+    in_pieces = session_with(spark, {SCAN_TASKS_SETTING: str(max(pieces, spark.sparkContext.defaultParallelism))})
+    lines = _sorted_out(replace(tables, spark=in_pieces), keep_rejects)
 
     def write(path: str) -> None:
         distinct = count_copies_by_date(lines) if pieces > 1 else count_copies(lines).hint("rebalance", "order_date")

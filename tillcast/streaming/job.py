@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.functions.literals import empty_table
-from tillcast.runtime import SHUFFLE_WIDTH_SETTING, task_count
+from tillcast.runtime import SHUFFLE_WIDTH_SETTING, session_with, task_count
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming.sources import replay
 
@@ -19,9 +19,7 @@ MIN_ROWS_PER_STATE_PARTITION = 50_000
 
 def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same stream in a copy of its session that has further ``settings``, which no other query then sees."""
-    spark, session = stream.sparkSession, stream.sparkSession.newSession()
-    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    spark, session = stream.sparkSession, session_with(stream.sparkSession, settings)
     view = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(view)
     try:
