@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import CoClustering, clip, draw
 from tests.compare import assert_rows
+from tests.work import measured
 from tillcast.operators.coclustering import fit_coclustering
 from tillcast.operators.ratings import own_rates
 from tillcast.plans import collaborative
@@ -56,3 +57,24 @@ def test_the_model_is_the_same_to_the_last_bit_in_any_layout(shop_fit, monkeypat
     monkeypatch.setattr("tillcast.operators.coclustering.MIN_CUSTOMERS_PER_TASK", 25)
     scattered = materialize(shop_fit.profiles.repartition(3).sortWithinPartitions(F.hash("customer_id")))
     assert fit_coclustering(scattered, own_rates(), len(shop_fit.model.menu.items)) == shop_fit.model.coclusters
+
+
+def test_a_further_epoch_costs_one_job_and_no_shuffle(spark, shop_fit):
+    cached_before, works = spark.sparkContext._jsc.getPersistentRDDs().size(), []
+    for epochs in (0, 2):
+        with measured(spark) as work:
+            fit_coclustering(shop_fit.profiles, own_rates(), len(shop_fit.model.menu.items), epochs=epochs)
+        works.append(work)
+    assert works[1].shuffled == works[0].shuffled
+    assert works[1].jobs - works[0].jobs == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+
+
+def test_the_model_does_not_depend_on_blocks_or_merges(shop_fit, monkeypatch):
+    def fitted():
+        return fit_coclustering(shop_fit.profiles, own_rates(), len(shop_fit.model.menu.items), epochs=2)
+
+    in_one_block = fitted()
+    for name, value in {"BLOCK_CUSTOMERS": 3, "MIN_CUSTOMERS_PER_TASK": 1, "MAX_SUMS_PER_MERGE": 3}.items():
+        monkeypatch.setattr(f"tillcast.operators.coclustering.{name}", value)
+    assert fitted() == in_one_block
