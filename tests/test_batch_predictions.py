@@ -1,10 +1,11 @@
 """Models of many rounds are applied to whole batches, with the results of the row-by-row expressions."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.plans import plan_of
-from tillcast.operators.boosting import Forest, Node
-from tillcast.operators.classifier import predict_horizon
+from tillcast.operators.boosting import Boosting, Forest, Node
+from tillcast.operators.classifier import Tuning, predict_horizon
 from tillcast.operators.features import FEATURES
 
 
@@ -25,3 +26,25 @@ def test_a_long_model_predicts_the_same_from_batches(spark, monkeypatch):
 
     monkeypatch.setattr("tillcast.operators.classifier.MAX_ROUNDS_AS_EXPRESSION", 40)
     assert in_batches.collect() == predict_horizon(model, features).drop(*FEATURES).collect()
+
+
+def test_a_long_trial_gives_the_same_losses_from_batches(spark, monkeypatch):
+    random = np.random.default_rng(1)
+
+    def stump() -> list[Node]:
+        return [Node(1, 2, 0.0, int(random.integers(len(FEATURES)))), *[Node(at, at, random.normal()) for at in (1, 2)]]
+
+    trial = Forest([0.1, 0.2, 0.3], 1, [[stump(), stump(), stump()] for _ in range(30)])
+    tuning = Tuning(trial, 30, [], trial, Boosting(trees=32))
+    values = random.choice([-1.0, 0.0, 0.5, None, np.nan], (200, len(FEATURES))).tolist()
+    columns = "customer_id string, label int, " + ", ".join(f"{name} double" for name in FEATURES)
+    customers = spark.createDataFrame([(str(at), at % 3, *own) for at, own in enumerate(values)], columns).coalesce(1)
+    train, test = (customers.withColumn("split", F.lit(split)) for split in ("train", "test"))
+    in_batches = tuning.with_trial(train).drop(*FEATURES)
+    assert plan_of(in_batches).partition("\n\n")[0].count("ArrowEvalPython") == 1
+    assert {row.trial_losses for row in tuning.with_trial(test).collect()} == {None}
+
+    monkeypatch.setattr("tillcast.operators.classifier.MAX_ROUNDS_AS_EXPRESSION", 30)
+    rows = in_batches.collect()
+    assert rows == tuning.with_trial(train).drop(*FEATURES).collect()
+    assert {(row.is_validation, len(row.trial_losses or [])) for row in rows} == {(True, 32), (False, 0)}

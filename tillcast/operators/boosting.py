@@ -115,12 +115,14 @@ class Forest:
 
     def margins_in_batches(self, inputs: Column) -> Column:
         """The same ``margins`` to the last bit, from Arrow batches. That needs Python workers, but is much faster."""
+        # Tasks get plain lists: the class would bring along imports of this package.
+        base, rounds = self.base, self.rounds
 
         @F.arrow_udf("array<double>")
         def forest_margins(arrays: pa.Array) -> pa.Array:
             lines = np.ascontiguousarray(_as_matrix(arrays, len(arrays[0])).T)
-            margins = _margins_after(self.rounds, lines, np.array(self.base)[:, None].repeat(len(arrays), 1))
-            return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * len(self.base), margins.T.ravel())
+            margins = _margins_after(rounds, lines, np.array(base)[:, None].repeat(len(arrays), 1))
+            return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * len(base), margins.T.ravel())
 
         return forest_margins(inputs)
 
@@ -132,6 +134,26 @@ class Forest:
 
         return F.aggregate(self._steps(inputs), constant([self.base], "array<array<double>>"), extend)
 
+    def margins_by_round_in_batches(self, inputs: Column) -> Column:
+        """The same ``margins_by_round`` to the last bit, from Arrow batches. Null ``inputs`` are skipped, as null."""
+        base, rounds = self.base, self.rounds
+
+        @F.arrow_udf("array<array<double>>")
+        def forest_margins_by_round(arrays: pa.Array) -> pa.Array:
+            given, classes, steps = arrays.drop_null(), len(base), len(rounds) + 1
+            if not len(given):
+                return pa.nulls(len(arrays), pa.list_(pa.list_(pa.float64())))
+            lines = np.ascontiguousarray(_as_matrix(given, len(given[0])).T)
+            margins = [np.array(base)[:, None].repeat(len(given), 1)]
+            for trees in rounds:
+                margins.append(_margins_after([trees], lines, margins[-1]))
+            values = np.transpose(margins, (2, 0, 1)).ravel()
+            by_round = pa.ListArray.from_arrays(np.arange(len(given) * steps + 1) * classes, values)
+            ends = arrays.is_valid().to_numpy(zero_copy_only=False).cumsum() * steps
+            return pa.ListArray.from_arrays(np.append(0, ends), by_round, mask=arrays.is_null())
+
+        return forest_margins_by_round(inputs)
+
 
 def _plus(margins: Column, step: Column) -> Column:
     return F.zip_with(margins, step, lambda margin, change: margin + change)

@@ -34,7 +34,8 @@ def _inputs() -> Column:
 
 def log_loss(chances: list[Column]) -> Column:
     """Minus the natural logarithm of the probability that the class ``chances`` give the ``label``."""
-    return F.coalesce(0.0 - F.log(F.array(*chances)[F.col("label")]), F.lit(math.inf))
+    own = F.coalesce(*[F.when(F.col("label") == label, chance) for label, chance in enumerate(chances)])
+    return F.coalesce(0.0 - F.log(own), F.lit(math.inf))
 
 
 def is_validation(boosting: Boosting) -> Column:
@@ -44,7 +45,9 @@ def is_validation(boosting: Boosting) -> Column:
 
 def _losses_by_round(trial: Forest, inputs: Column, rounds: int) -> Column:
     """A customer's loss after each round. The rounds that come after the trial's last change nothing."""
-    losses = F.transform(trial.margins_by_round(inputs), lambda own: log_loss(softmax(own, len(TIMING_CLASSES))))
+    is_short = len(trial.rounds) <= MAX_ROUNDS_AS_EXPRESSION
+    margins = trial.margins_by_round(inputs) if is_short else trial.margins_by_round_in_batches(inputs)
+    losses = F.transform(margins, lambda own: log_loss(softmax(own, len(TIMING_CLASSES))))
     idle = rounds - len(trial.rounds)
 
     def padded(known: Column) -> Column:
@@ -82,7 +85,7 @@ class Tuning:
         kept_back = (F.col("split") == "train") & is_validation(self.boosting)
         losses = F.when(kept_back, _losses_by_round(self.trial, F.col("_inputs"), self.boosting.trees))
         trial = {"is_validation": kept_back, "trial_losses": losses, "rounds": F.lit(self.rounds)}
-        return evaluate_once(features, _inputs=_inputs()).withColumns(trial).drop("_inputs")
+        return evaluate_once(features, _inputs=F.when(kept_back, _inputs())).withColumns(trial).drop("_inputs")
 
 
 def tune_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) -> Tuning:
