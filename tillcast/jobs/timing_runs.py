@@ -14,7 +14,7 @@ from tillcast.jobs.timing import (
     PREDICTION_COLUMNS,
     features_by_date,
     publish_fitted,
-    publish_predictions,
+    publish_shared_predictions,
     scan_customer_predictions,
 )
 from tillcast.operators.boosting import Boosting
@@ -53,8 +53,7 @@ class TimingRuns:
                 self._reject(names, "date_training_cutoff leaves no customer to train on")
                 return
             tuning = tune_on_train_split(features, boosting)
-            saves = [partial(publish_fitted, tuning, features, self._folder(name, "model")) for name in names]
-            concurrently(self._spark, *saves)
+            publish_fitted(tuning, features, [self._folder(name, "model") for name in names])
 
         return self._for_each("training_cutoff", train_at, "training")
 
@@ -64,9 +63,8 @@ class TimingRuns:
         self._reject(untrained, "no model has been trained for it")
 
         def score_at(run_date: date, names: list[str]) -> None:
-            publish = partial(publish_predictions, self._features_at(run_date))
             folders = [(self._folder(name, "model"), self._folder(name, "predictions")) for name in names]
-            concurrently(self._spark, *[partial(publish, *pair) for pair in folders])
+            publish_shared_predictions(self._features_at(run_date), folders)
 
         return self._for_each("run_date", score_at, "scoring")
 
