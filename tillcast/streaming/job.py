@@ -14,6 +14,11 @@ from tillcast.streaming.sources import replay
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_DEFAULTS = {
+    STATE_STORE_SETTING: ROCKSDB_STATE_STORE,
+    # To report the state's number of rows, RocksDB would look up every key once more before writing it.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 MIN_ROWS_PER_STATE_PARTITION = 50_000
 
 
@@ -63,7 +68,7 @@ class StreamJob(ABC):
                 this at the first start.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = {STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)}
+        settings = {name: self.spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
         if partitions is not None:
             settings[SHUFFLE_WIDTH_SETTING] = str(partitions)
         writer = self.writer(_in_own_session(stream, settings))
