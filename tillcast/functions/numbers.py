@@ -10,6 +10,7 @@ HIGH_PART_SCALE = 1e4
 LOW_PART_SCALE = 1e9
 WEIGHT_BITS = 30
 MIN_EXACT_WEIGHT = 1e-13
+WORD_BITS = 64
 
 
 def parse_number(text: Column) -> Column:
@@ -29,9 +30,18 @@ def repeatable_sum(value: Column) -> Column:
     doubles add without error. Unlike decimal arithmetic this is as fast as a plain sum, and where a total
     grows too large for it, it only loses its last bits instead of overflowing.
     """
+    return sum_of_parts(*whole_parts(value))
+
+
+def whole_parts(value: Column) -> list[Column]:
+    """The two whole numbers into which ``repeatable_sum`` splits a value. They can be added up in several steps."""
     scaled = value * HIGH_PART_SCALE
     high = F.rint(scaled)
-    low = F.rint((scaled - high) * LOW_PART_SCALE)
+    return [high, F.rint((scaled - high) * LOW_PART_SCALE)]
+
+
+def sum_of_parts(high: Column, low: Column) -> Column:
+    """Aggregate: the ``repeatable_sum`` of values that come as their ``whole_parts``, or as sums of these."""
     return F.coalesce((F.sum(high) + F.sum(low) / LOW_PART_SCALE) / HIGH_PART_SCALE, F.lit(0.0))
 
 
@@ -53,6 +63,11 @@ def sales_sum(gross_sales: Column | str = "gross_sales") -> Column:
     return F.coalesce(F.sum(gross_sales), F.lit(0)).cast("decimal(20,2)")
 
 
+def bit_at(position: Column) -> Column:
+    """A long with just the bit at ``position``, modulo ``WORD_BITS``. ``bit_or`` gathers these into a set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(WORD_BITS - 1).cast("int"))
+
+
 def clip_to_unit(value: Column) -> Column:
     """``value`` limited to the range from 0 to 1."""
     return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))

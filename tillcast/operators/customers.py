@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.classes import NO_RETURN_DAYS, horizon_class
 from tillcast.functions.literals import constant
-from tillcast.functions.numbers import repeatable_sum
+from tillcast.functions.numbers import WORD_BITS, bit_at, repeatable_sum, sum_of_parts, whole_parts
 from tillcast.operators.lines import is_history
 
 REVENUE_DECIMALS = 4
+SPEND_PARTS = ("spend_high", "spend_low")
 
 # Days back to the first, second and third previous purchase day.
 LAG_COLUMNS = ("day_diff", "day_diff2", "day_diff3")
@@ -31,9 +32,13 @@ def frequency() -> Column:
     return F.sum("line_rows").alias("frequency")
 
 
-def revenue() -> Column:
-    """Aggregate: price times quantity, summed. Refunds lower it, and lines without a price add nothing."""
-    return F.round(repeatable_sum(F.col("spend")), REVENUE_DECIMALS).alias("revenue")
+def revenue(in_parts: bool = False) -> Column:
+    """Aggregate: price times quantity, summed. Refunds lower it, and lines without a price add nothing.
+
+    With ``in_parts`` the rows have the ``SPEND_PARTS`` in place of their ``spend``.
+    """
+    total = sum_of_parts(*map(F.col, SPEND_PARTS)) if in_parts else repeatable_sum(F.col("spend"))
+    return F.round(total, REVENUE_DECIMALS).alias("revenue")
 
 
 def purchase_dates() -> Column:
@@ -48,13 +53,39 @@ def purchase_days(purchases: DataFrame) -> DataFrame:
     )
 
 
+def purchase_spans(purchases: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Purchases added up per customer and span of 64 days, with their ``dates`` and as ``order_date`` the last one.
+
+    The days are gathered as the bits of one number. Collecting them as a set would make Spark sort every purchase
+    and leave generated code.
+    """
+    day = F.unix_date("order_date")
+    spans = purchases.groupBy(*by, "customer_id", day.bitwiseAND(-WORD_BITS).alias("_first_day")).agg(
+        F.bit_or(bit_at(day)).alias("_days"),
+        F.max("order_date").alias("order_date"),
+        F.sum("line_rows").alias("line_rows"),
+        *[F.sum(part).alias(name) for name, part in zip(SPEND_PARTS, whole_parts(F.col("spend")))],
+        *more,
+    )
+    offsets = F.filter(constant(list(range(WORD_BITS)), "array<int>"), lambda at: F.getbit("_days", at).cast("boolean"))
+    dates = F.transform(offsets, lambda at: F.date_from_unix_date(F.col("_first_day") + at))
+    return spans.withColumn("dates", dates).drop("_first_day", "_days")
+
+
 def customer_totals(purchases: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """``last_date``, ``frequency``, ``revenue`` and any further aggregates per customer. Works on a stream."""
     return purchases.groupBy(*by, "customer_id").agg(
-        F.max("order_date").alias("last_date"), frequency(), revenue(), *more
+        F.max("order_date").alias("last_date"), frequency(), revenue("spend" not in purchases.columns), *more
     )
 
 
+def span_totals(spans: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The ``customer_totals`` of ``purchase_spans``, which may overlap, with the distinct ``dates``, earliest first."""
+    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates")
+    # A customer's few spans lie in different tasks, so aggregating them before the shuffle would save nothing.
+    return customer_totals(spans.repartition("customer_id"), dates, *more, by=by)
+
+
 def customer_history(purchases: DataFrame, cutoff: date | Column, by: Sequence[str] = ()) -> DataFrame:
     """Totals and ``dates`` through ``cutoff`` for each customer who had bought by then.
 

@@ -12,15 +12,19 @@ from tillcast.operators.boosting import Forest
 from tillcast.operators.classifier import predict_horizon
 from tillcast.operators.customers import (
     RFM_COLUMNS,
+    SPEND_PARTS,
     buying_rhythm,
     customer_totals,
     purchase_dates,
+    purchase_spans,
     recency,
     require_gap_history,
+    span_totals,
 )
 from tillcast.operators.features import assemble_features
 from tillcast.operators.lines import PURCHASE_INPUTS, project_purchases
 from tillcast.runtime import materialize
+from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.schemas import ddl
 from tillcast.streaming.job import StreamJob
 
@@ -29,6 +33,8 @@ RHYTHM_SCHEMA = (
     "customer_id string, purchase_days int, last_date date, "
     "day_diff int, day_diff2 int, day_diff3 int, day_diff_mean double, day_diff_std double"
 )
+# What a summary must keep for further purchases to be added to it exactly.
+RUNNING_COLUMNS = {"known_dates": "array<date>"} | dict.fromkeys(SPEND_PARTS, "double")
 
 
 class LiveCustomerTotals(StreamJob):
@@ -75,6 +81,7 @@ class LiveTimingScores(StreamJob):
 
     A batch moves everyone's recency and may move the tiers, so all customers are scored again after each.
     That reads their stored summaries, not their lines; only the summaries that the batch changes are written.
+    The summaries are the job's whole state. They note the last batch added, so a repeated one is not added twice.
     """
 
     inputs = PURCHASE_INPUTS
@@ -82,17 +89,29 @@ class LiveTimingScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: Forest):
         super().__init__(spark, folder)
         self._model = model
-        self._customers = self.keyed_table("customers", ["customer_id"], f"{RHYTHM_SCHEMA}, {TOTALS_SCHEMA}")
+        columns = f"{RHYTHM_SCHEMA}, {TOTALS_SCHEMA}, {ddl(RUNNING_COLUMNS)}"
+        self._customers = self.keyed_table("customers", ["customer_id"], columns)
         self._predictions = self.keyed_table("predictions", ["customer_id"], ddl(PREDICTION_COLUMNS))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        customers = buying_rhythm(customer_totals(project_purchases(stream), purchase_dates()))
-        return customers.writeStream.outputMode("update").foreachBatch(self._apply)
+        customers = self._customers
+        if customers.is_stored() and KeyedTable.open(self.spark, customers.folder).columns != customers.columns:
+            raise RuntimeError(f"The summaries in {self.folder} lack their purchase dates. Backfill a new folder.")
+        return project_purchases(stream).drop("quantity", "unit_price").writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return self._predictions.read()
 
-    def _apply(self, changed: DataFrame, _batch_id: int) -> None:
-        self._customers.upsert(changed)
-        everyone = materialize(self._customers.read())
+    def _add(self, purchases: DataFrame, note: str) -> None:
+        fresh = materialize(purchase_spans(purchases))
+        stored = self._customers.read(materialize(fresh.select("customer_id").distinct()))
+        earlier = stored.withColumnsRenamed({"last_date": "order_date", "frequency": "line_rows"})
+        spans = earlier.withColumnRenamed("known_dates", "dates").select(fresh.columns).union(fresh)
+        totals = span_totals(spans, *[F.sum(name).alias(name) for name in SPEND_PARTS])
+        self._customers.upsert(buying_rhythm(totals.withColumn("known_dates", F.col("dates"))), note=note)
+
+    def _apply(self, purchases: DataFrame, batch_id: int) -> None:
+        if self._customers.last_note() != str(batch_id):
+            self._add(purchases, str(batch_id))
+        everyone = materialize(self._customers.read().drop(*RUNNING_COLUMNS))
         self._predictions.replace(predict_horizon(self._model, assemble_features(everyone)))
