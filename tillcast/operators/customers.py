@@ -98,7 +98,8 @@ def customer_history(purchases: DataFrame, cutoff: date | Column, by: Sequence[s
         *[F.when(past, F.col(name)).alias(name) for name in ("order_date", "line_rows", "spend")],
         F.when(~past, F.col("order_date")).alias("later_date"),
     )
-    totals = customer_totals(masked, purchase_dates(), F.min("later_date").alias("next_date"), by=by)
+    spans = purchase_spans(masked, F.min("later_date").alias("later_date"), by=by)
+    totals = span_totals(spans, F.min("later_date").alias("next_date"), by=by)
     return totals.where(F.col("last_date").isNotNull())
 
 

@@ -57,6 +57,6 @@ def feature_snapshots(purchases: DataFrame, cutoffs: Sequence[date]) -> DataFram
 
 
 def timing_features(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Features as of ``cutoff`` with each customer's ``label`` and ``split``, from one scan and one shuffle."""
+    """Features as of ``cutoff`` with each customer's ``label`` and ``split``, from one scan."""
     customers = materialize(buying_rhythm(customer_history(purchases, cutoff)))
     return train_test_split(next_purchase_gap(assemble_features(customers)))

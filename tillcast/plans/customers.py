@@ -31,7 +31,7 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buying rhythm of each customer with at least four purchase days."""
-    history = customers.customer_totals(past_purchases_in(spark, data_dir), customers.purchase_dates())
+    history = customers.span_totals(customers.purchase_spans(past_purchases_in(spark, data_dir)))
     return customers.require_gap_history(customers.buying_rhythm(history)).select(*customers.RHYTHM_COLUMNS)
 
 
