@@ -2,7 +2,11 @@
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
+from tests.compare import assert_rows
 from tests.plans import plan_of
+from tillcast.operators.campaigns import target_list
 from tillcast.operators.recommender import recommendation_basket
 
 VARIANTS = [
@@ -31,3 +35,11 @@ def test_baskets_are_ranked_in_one_step_on_batches(shop_fit):
     baskets = recommendation_basket(shop_fit.model.place(shop_fit.profiles), shop_fit.model, shop_fit.settings)
     tree = plan_of(baskets).partition("\n\n")[0]
     assert tree.count("ArrowEvalPython") == 1 and "Exchange" not in tree
+
+
+def test_the_new_item_of_a_target_is_picked_in_batches(shop_fit):
+    everyone = shop_fit.profiles.selectExpr("customer_id", "2 AS predicted_class", "'' AS segment", "0 AS recency")
+    targets, model = target_list(shop_fit, everyone), shop_fit.model
+    best_new = model.menu.item_at(F.get(model.top_n_unseen(shop_fit.settings.content_ratio, 1), 0))
+    assert plan_of(targets).partition("\n\n")[0].count("ArrowEvalPython") == 1
+    assert_rows(targets.select("customer_id", "new_item"), shop_fit.customers().select("customer_id", best_new))

@@ -17,7 +17,8 @@ def target_list(fit: Fit, predictions: DataFrame, timing_class: int = SOON) -> D
     """The customers predicted in ``timing_class``, each with their usual item and the best one they never had."""
     model, ratio = fit.model, fit.settings.content_ratio
     due = predictions.where(F.col("predicted_class") == timing_class).select("customer_id", "segment", "recency")
-    picked = evaluate_once(fit.customers(due), usual=favourite_slots(1)[0], new=F.get(model.top_n_unseen(ratio, 1), 0))
+    best_new = F.get(model.top_n_unseen(ratio, 1, in_batches=True), 0)
+    picked = evaluate_once(fit.customers(due), usual=favourite_slots(1)[0], new=best_new)
     usual, new = F.col("usual"), F.col("new")
     return picked.select(
         "customer_id",
