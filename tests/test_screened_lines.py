@@ -1,9 +1,11 @@
 """Repeated lines are sought only in the checks that can hold one."""
 
 from tests.compare import assert_rows
+from tests.shop import RUN_DATE
 from tests.work import measured
 from tillcast.operators.lines import dedupe_lines
-from tillcast.operators.universe import daily_sales
+from tillcast.operators.universe import daily_sales, pick_menu
+from tillcast.settings import Settings
 
 LINES = 8000
 
@@ -35,3 +37,13 @@ def test_screening_keeps_variants_and_copes_with_odd_keys(spark):
     screened, compared = dedupe_lines(lines, screen=True), dedupe_lines(lines)
     assert screened.dtypes == compared.dtypes
     assert_rows(screened, compared)
+
+
+def test_the_universe_is_picked_without_shuffling_every_line(spark):
+    lines = checks_of_eight_lines(spark)
+    repeats = lines.where("order_id % 100 = 0 AND item_id = '2'")
+    with measured(spark) as work:
+        menu = pick_menu(lines.union(repeats), Settings(RUN_DATE))
+    sales = {code: sum(number % 5 for number in range(int(code), LINES, 3)) for code in "012"}
+    assert menu.best_sellers == sorted(sales, key=lambda code: (-sales[code], code))
+    assert work.shuffled < LINES / 4

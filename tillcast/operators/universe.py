@@ -121,14 +121,14 @@ def attach_slots(lines: DataFrame, menu: Menu) -> DataFrame:
 
 
 def pick_menus(lines: DataFrame, runs: Sequence[Settings], sales: DataFrame | None = None) -> list[Menu]:
-    """The universe of each run, from one pass over the menu lines, or over their ``daily_sales`` if given.
+    """The universe of each run, from the menu lines, or from their ``daily_sales`` if given.
 
     Without ``sales`` this is the recommender's only step that reads all columns, so runs should share it.
     """
     scopes = [is_history(run.run_date) & in_daypart(run.daypart) for run in runs]
     flags = {f"in_run_{index}": scope for index, scope in enumerate(scopes)}
     scoped = (lines if sales is None else sales).where(reduce(or_, scopes)).withColumns(flags)
-    distinct = dedupe_lines(scoped, "item_id", "gross_sales", *flags) if sales is None else scoped
+    distinct = dedupe_lines(scoped, "item_id", "gross_sales", *flags, screen=True) if sales is None else scoped
     per_run = distinct.select("*", F.posexplode(F.array(*flags)).alias("run", "in_run")).where("in_run")
     largest = min(max(run.universe_size for run in runs), MAX_MENU_ITEMS + 1)
     ranked = top_sellers(item_sales(per_run, ["run"]), largest, ["run"]).select("run", "sales_rank", "item_id")
