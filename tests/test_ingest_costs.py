@@ -1,15 +1,21 @@
 """Loading a large extract moves each line once, through tasks of a bounded size. All lines here are made up."""
 
+import random
 from collections import Counter
+from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.plans import session_settings
 from tests.shop import Shop, line
 from tests.test_rejects import text_extract
 from tests.work import measured
+from tillcast import cli
 from tillcast.jobs.ingest import ingest_lines
+from tillcast.operators.copies import count_copies, count_copies_by_date
 from tillcast.sources.tables import Tables
 
 
@@ -52,3 +58,32 @@ def test_equal_lines_of_differently_typed_extracts_meet_in_one_shuffle(spark, tm
         stored = ingest_lines(Tables(spark, [typed, str(tmp_path / "american")], coerce=True), str(tmp_path / "lines"))
     assert work.shuffled < 3500
     assert_rows(stored.groupBy("copies").count(), [(2, 1500)])
+
+
+def test_what_lines_have_in_common_is_not_shuffled_with_each(spark, tmp_path):
+    rng = random.Random(0)
+    customers, items = ([rng.randbytes(size).hex() for _ in range(40)] for size in (32, 8))
+    lines = [line(rng.choice(customers), at // 4, "03-01", rng.choice(items), at % 4) for at in range(4000)]
+    with measured(spark) as work:
+        stored = ingest_lines(Tables.in_folder(spark, Shop(lines).write(tmp_path)), str(tmp_path / "lines"))
+    assert work.shuffled_bytes < 15 * len(lines)
+    assert_rows(stored.select(*lines[0], "copies"), [(*row.values(), 1) for row in lines])
+
+
+def test_lines_in_parcels_are_compared_on_every_column(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.parcels.PILE_BYTES", 1)
+    lists = [None, [], [""], [None], ["a", "b"], ["ab", ""], [None, "a"], [None, "b"]]
+    variants = list(product([None, 1], [None, 0], [None, date(1500, 3, 1)], [None, "", "\0é"], lists))
+    rows = [(*variant, copies) for copies in (1, 5) for variant in variants] + [(2, 1, None, "alone", ["a"], 3)]
+    columns = "order_id long, line_no int, order_date date, note string, faults array<string>, copies int"
+    lines = spark.createDataFrame(rows, columns)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert sorted(count_copies_by_date(lines).collect(), key=str) == sorted(count_copies(lines).collect(), key=str)
+        assert count_copies_by_date(lines.where("copies = 0")).collect() == []
+
+
+def test_an_unreadable_date_stops_a_large_load_and_is_named(spark, tmp_path, capsys):
+    extract = text_extract(tmp_path, {"order_date": "3/1/2022"}, {"order_date": "11/31/2022"})
+    with pytest.raises(SystemExit):
+        cli.main(["ingest", "--lines", extract, "--coerce", "--output", str(tmp_path / "lines")])
+    assert "tillcast: business_date is not a date: 11/31/2022" in capsys.readouterr().err
