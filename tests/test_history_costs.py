@@ -31,3 +31,16 @@ def test_a_history_equals_the_totals_of_single_purchases_to_the_last_bit(spark):
     plain = customer_totals(purchases.where(is_history(RUN_DATE)), purchase_dates())
     later = purchases.where(~is_history(RUN_DATE)).groupBy("customer_id").agg(F.min("order_date"))
     assert sorted(history.collect()) == sorted(plain.join(later, "customer_id", "left").collect())
+
+
+def test_dropping_lines_without_a_quantity_does_not_parse_it_again(shop_tables):
+    plan = plan_of(customer_history(project_purchases(shop_tables.lines), RUN_DATE))
+    assert plan.count("cast(actqtysold") + plan.count("cast(quantity_text") == 2
+
+
+def test_every_day_of_a_span_is_found_alone_and_among_all_others(spark):
+    days = [date(1970, 1, 1) + timedelta(step) for step in range(-64, 64)]
+    rows = [{"customer_id": name, "order_date": day} for day in days for name in ("daily", str(day))]
+    purchases = literal_table(spark, rows, "customer_id string, order_date date, line_rows int, spend double")
+    found = dict(customer_history(purchases, RUN_DATE).select("customer_id", "dates").collect())
+    assert found == {"daily": days} | {str(day): [day] for day in days}

@@ -1,6 +1,7 @@
 """Parsing of numeric text, and sums whose result does not depend on the order of the rows."""
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def parse_number(text: Column) -> Column:
     A plain cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal.
     """
     value = text.try_cast("double")
-    is_decimal = F.ltrim(text, F.lit(DECIMAL_CHARACTERS)) == ""
+    is_decimal = ~text.rlike(f"[^{re.escape(DECIMAL_CHARACTERS)}]")
     return F.when(is_decimal & (F.abs(value) < math.inf), value)
 
 

@@ -53,6 +53,17 @@ def purchase_days(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _dates_of(bits: Column, first_day: Column) -> Column:
+    """The date of each set bit, earliest first. Array functions are interpreted, so a step looks up a whole byte."""
+    set_bits = constant([[at for at in range(8) if byte >> at & 1] for byte in range(256)], "array<array<int>>")
+
+    def of_byte(start: Column) -> Column:
+        byte = F.call_function("shiftright", bits, start).bitwiseAND(255).cast("int")
+        return F.transform(set_bits[byte], lambda at: F.date_from_unix_date(first_day + start + at))
+
+    return F.flatten(F.transform(constant(list(range(0, WORD_BITS, 8)), "array<int>"), of_byte))
+
+
 def purchase_spans(purchases: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """Purchases added up per customer and span of 64 days, with their ``dates`` and as ``order_date`` the last one.
 
@@ -67,9 +78,7 @@ def purchase_spans(purchases: DataFrame, *more: Column, by: Sequence[str] = ())
         *[F.sum(part).alias(name) for name, part in zip(SPEND_PARTS, whole_parts(F.col("spend")))],
         *more,
     )
-    offsets = F.filter(constant(list(range(WORD_BITS)), "array<int>"), lambda at: F.getbit("_days", at).cast("boolean"))
-    dates = F.transform(offsets, lambda at: F.date_from_unix_date(F.col("_first_day") + at))
-    return spans.withColumn("dates", dates).drop("_first_day", "_days")
+    return spans.withColumn("dates", _dates_of(F.col("_days"), F.col("_first_day"))).drop("_first_day", "_days")
 
 
 def customer_totals(purchases: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.hashing import row_fingerprint
 from tillcast.functions.literals import date_literal
 from tillcast.functions.numbers import bit_at, parse_number
-from tillcast.operators.frames import lookup, sift
+from tillcast.operators.frames import evaluate_once, lookup, sift
 from tillcast.runtime import broadcast_if_small, shuffle_width
 from tillcast.settings import ALL_DAYPARTS
 from tillcast.sources.schemas import LINE_KEY
@@ -64,6 +64,9 @@ def project_purchases(lines: DataFrame, *keep: str) -> DataFrame:
     ``line_rows`` and ``spend`` are what the line, with its copies, adds to its customer's frequency and revenue.
     """
     typed = coerce_types(lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()))
+    # Spark fails to checkpoint the aggregates of a micro-batch that has passed through this step.
+    if not lines.isStreaming:
+        typed = evaluate_once(typed, _quantity=F.col("quantity")).withColumn("quantity", F.col("_quantity"))
     return drop_invalid_quantity(typed).select(
         *keep,
         "customer_id",
