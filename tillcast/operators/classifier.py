@@ -43,11 +43,14 @@ def is_validation(boosting: Boosting) -> Column:
     return uniform_draw(boosting.seed, F.lit("validation"), "customer_id") < boosting.validation_share
 
 
+def _margins_by_round(trial: Forest, inputs: Column) -> Column:
+    is_short = len(trial.rounds) <= MAX_ROUNDS_AS_EXPRESSION
+    return trial.margins_by_round(inputs) if is_short else trial.margins_by_round_in_batches(inputs)
+
+
 def _losses_by_round(trial: Forest, inputs: Column, rounds: int) -> Column:
     """A customer's loss after each round. The rounds that come after the trial's last change nothing."""
-    is_short = len(trial.rounds) <= MAX_ROUNDS_AS_EXPRESSION
-    margins = trial.margins_by_round(inputs) if is_short else trial.margins_by_round_in_batches(inputs)
-    losses = F.transform(margins, lambda own: log_loss(softmax(own, len(TIMING_CLASSES))))
+    losses = F.transform(_margins_by_round(trial, inputs), lambda own: log_loss(softmax(own, len(TIMING_CLASSES))))
     idle = rounds - len(trial.rounds)
 
     def padded(known: Column) -> Column:
@@ -56,6 +59,14 @@ def _losses_by_round(trial: Forest, inputs: Column, rounds: int) -> Column:
     return F.transform(F.array(losses), padded)[0]
 
 
+def _validation_curve(trial: Forest, examples: DataFrame, rounds: int) -> list[float]:
+    """The means of ``_losses_by_round``. A round's loss is taken in generated code, and only if the round was grown."""
+    margins = examples.select("label", F.posexplode(_margins_by_round(trial, F.col("inputs"))))
+    losses = margins.select("pos", log_loss(softmax(F.col("col"), len(TIMING_CLASSES))).alias("loss"))
+    means = [round(mean, LOSS_DECIMALS) for _, mean in sorted(losses.groupBy("pos").avg("loss").collect())]
+    return (means + means[-1:] * rounds)[1 : rounds + 1]
+
+
 @dataclass(frozen=True)
 class Tuning:
     """A model, and the trial by which its number of rounds was chosen.
@@ -98,8 +109,7 @@ def tune_horizon_classifier(train: DataFrame, boosting: Boosting = Boosting()) -
     trial, full = grow_forests(examples, len(TIMING_CLASSES), [~F.col("kept_back"), F.lit(True)], boosting)
     if not full.rounds:
         logger.warning("Too few customers to learn from: the timing model will predict one class for everyone.")
-    losses = examples.where("kept_back").select(F.posexplode(_losses_by_round(trial, F.col("inputs"), boosting.trees)))
-    curve = [round(mean, LOSS_DECIMALS) for _, mean in sorted(losses.groupBy("pos").avg("col").collect())]
+    curve = _validation_curve(trial, examples.where("kept_back"), boosting.trees)
     rounds = curve.index(min(curve)) + 1 if curve else boosting.trees
     return Tuning(replace(full, rounds=full.rounds[:rounds]), rounds, curve, trial, boosting)
 
